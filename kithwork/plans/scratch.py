@@ -1,0 +1,84 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Writing a table cuts its lineage in a way that survives the loss of any executor. It also tells
+the planner the table's true size, on which the choice of a broadcast then rests.
+"""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from kithwork.sources.folders import locate
+from kithwork.sources.tables import read_table
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="kithwork-"))
+    return context.getCheckpointDir()
+
+
+class ScratchFolder:
+    """A folder made for this run under the shared folder. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = f"{shared_folder(spark).rstrip('/')}/kithwork-{uuid.uuid4().hex}"
+        self._file_system, self._made = locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now, once nothing will read it again."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path for output that need not outlive the application."""
+    return f"{ScratchFolder(spark).path}/{name}"
+
+
+class SavedTable:
+    """Rows computed once and stored, which a loop can replace step by step.
+
+    Keyword arguments are aggregates to take while the rows are written, so that a loop can test
+    for convergence without a second job. Their values are in ``measures``.
+    """
+
+    rows: DataFrame
+    measures: dict[str, Any]
+
+    def __init__(self, rows: DataFrame, **measures: Column) -> None:
+        self._store(rows, measures)
+
+    def replace(self, rows: DataFrame, **measures: Column) -> None:
+        """Store the next state, which may be derived from this one, and then drop this one."""
+        superseded = self._folder
+        self._store(rows, measures)
+        superseded.discard()
+
+    def discard(self) -> None:
+        """Free the storage. Plans built on ``rows`` can no longer run."""
+        self._folder.discard()
+
+    def _store(self, rows: DataFrame, measures: dict[str, Column]) -> None:
+        spark, observation = rows.sparkSession, Observation()
+        if measures:
+            rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
+        self._folder = ScratchFolder(spark)
+        rows.write.mode("append").parquet(self._folder.path)
+        self.rows = read_table(spark, self._folder.path, rows.schema)
+        self.measures = observation.get if measures else {}
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and return them as a stored table, for plans that use them twice."""
+    return SavedTable(rows).rows

@@ -1,0 +1,46 @@
+"""Named intermediate results that a later run can pick up."""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kithwork.sources import folders
+from kithwork.sources.text import read_lines
+
+FINISHED = "_FINISHED"
+
+
+@dataclass(frozen=True)
+class Stages:
+    """The stages of one job over one input, each in ``<folder>/<name>/attempt-*``.
+
+    Every attempt writes to a folder of its own and is marked only after its last file is in
+    place. A half-written attempt is therefore never read, and never needs clearing away.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def finished_path(self, name: str) -> str | None:
+        """Where the stage's result lies, if an attempt has finished."""
+        stage = f"{self.folder}/{name}"
+        attempts = (f"{stage}/{attempt}" for attempt in folders.child_names(self.spark, stage))
+        return next((a for a in attempts if folders.exists(self.spark, f"{a}/{FINISHED}")), None)
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stage as a Parquet table. ``build`` is called only if it has not finished before."""
+        return self.spark.read.parquet(self._run(name, build, "parquet"))
+
+    def lines(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like ``table``, for a single text column that is kept as plain text."""
+        return read_lines(self.spark, self._run(name, build, "text"))
+
+    def _run(self, name: str, build: Callable[[], DataFrame], file_format: str) -> str:
+        path = self.finished_path(name)
+        if path is None:
+            path = f"{self.folder}/{name}/attempt-{uuid.uuid4().hex}"
+            build().write.save(path, file_format)
+            folders.write_note(self.spark, f"{path}/{FINISHED}")
+        return path

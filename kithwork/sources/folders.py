@@ -1,0 +1,67 @@
+"""Folders on any file system that Spark can reach. Nothing here overwrites or deletes."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The sorted numbers N of a folder's entries that are called ``<prefix>N``."""
+    names = child_names(spark, path)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small new file, such as a marker or a status record."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` rather than let a job write over earlier output."""
+    if exists(spark, path):
+        raise FileExistsError(f"output folder already exists: {path}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a draft folder to write into, and rename it to ``path`` if the block succeeds.
+
+    Readers never see half an output, and a failed attempt does not block the next. Drafts start
+    with an underscore, which hides them from Spark's readers.
+    """
+    refuse_existing(spark, path)
+    file_system, location = locate(spark, path)
+    parent = file_system.makeQualified(location).getParent().toString()
+    draft = f"{parent.rstrip('/')}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    refuse_existing(spark, path)
+    if not file_system.rename(locate(spark, draft)[1], location):
+        raise OSError(f"could not publish {draft} as {path}")
