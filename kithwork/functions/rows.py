@@ -1,11 +1,18 @@
-"""Making several rows out of one."""
+"""Testing a row for nulls, and making several rows out of one."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def present(*columns: str) -> Column:
+    """Whether none of ``columns`` is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+
+
 def fan_out(names: Sequence[str], *rows: Sequence[Column | str]) -> Column:
     """A generator of ``rows`` with the columns ``names``; a union would read its input per row."""
 

@@ -4,7 +4,8 @@ Those modules state each exact result in the plainest way, without regard to sca
 run them; the tests compare the jobs with them.
 """
 
-LINKS = "SELECT DISTINCT follower_id, followee_id FROM follow_edges WHERE follower_id <> followee_id"
+LINKS = """
+    SELECT DISTINCT follower_id, followee_id FROM follow_edges WHERE follower_id <> followee_id"""
 
 TIMED_LINKS = """
     SELECT follower_id, followee_id, min(follow_time) AS follow_time FROM follow_edges

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.numbers import ceil_div
-from kithwork.functions.rows import fan_out
+from kithwork.functions.rows import fan_out, present
 from kithwork.operators.links import ENDS
 from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup
@@ -24,7 +24,7 @@ def adjacency_shards(follows: DataFrame, shard_size: int = 10_000) -> DataFrame:
         ["follower_id", "followee_id", nobody],
         ["followee_id", nobody, "follower_id"],
     )
-    ends = follows.dropna(subset=ENDS).select("rel_id", sides)
+    ends = follows.where(present(*ENDS)).select("rel_id", sides)
     crowded = materialize(
         ends.groupBy("user_id")
         .agg(ceil_div(F.count("*"), shard_size).alias("n_shards"))

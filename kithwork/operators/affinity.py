@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from kithwork.functions.rows import present
 from kithwork.operators.links import links
 from kithwork.plans.scratch import materialize
 from kithwork.plans.two_hop import best_two_hop
@@ -16,6 +17,7 @@ def follow_suggestions(follows: DataFrame, k: int = 5) -> DataFrame:
 
 def co_visited_pages(activity: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
     """For each page, the ``k`` pages that share the most distinct visitors with it."""
-    visited = materialize(activity.select("by_who", "what_page").dropna().distinct())
+    visit = ["by_who", "what_page"]
+    visited = materialize(activity.where(present(*visit)).select(*visit).distinct())
     best = best_two_hop(visited.select("what_page", "by_who"), visited, k, min_paths=min_shared)
     return best.toDF("page_id", "place", "other_page_id", "n_shared")

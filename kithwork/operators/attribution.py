@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithwork.functions.rows import present
 from kithwork.operators.links import ENDS
 from kithwork.plans.skew import lookup
 
 
 def dated_visits(activity: DataFrame) -> DataFrame:
     """Log rows with a user, a page and an hour, with the ids named as in the follow records."""
-    return activity.dropna(subset=["by_who", "what_page", "action_time"]).withColumnsRenamed(
+    return activity.where(present("by_who", "what_page", "action_time")).withColumnsRenamed(
         {"by_who": "follower_id", "what_page": "followee_id"}
     )
 
 
 def dated_follows(follows: DataFrame) -> DataFrame:
     """Follow records with both ids and an hour."""
-    return follows.dropna(subset=[*ENDS, "follow_time"]).select("rel_id", *ENDS, "follow_time")
+    return follows.where(present(*ENDS, "follow_time")).select("rel_id", *ENDS, "follow_time")
 
 
 def follower_visit_share(activity: DataFrame, follows: DataFrame) -> DataFrame:

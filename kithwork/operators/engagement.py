@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.functions.clock import DAY, PERIOD, span_no
+from kithwork.functions.rows import present
 from kithwork.plans.skew import lookup
 
 
 def user_activity_summary(activity: DataFrame) -> DataFrame:
     """Each user's number of log rows and exact number of distinct pages."""
     return (
-        activity.dropna(subset="by_who")
+        activity.where(present("by_who"))
         .groupBy(F.col("by_who").alias("user_id"))
         .agg(F.count("*").alias("n_actions"), F.count_distinct("what_page").alias("n_pages"))
     )
@@ -22,7 +23,7 @@ def user_activity_summary(activity: DataFrame) -> DataFrame:
 
 def active_spans(activity: DataFrame, length: int, name: str) -> DataFrame:
     """``by_who`` and, as ``name``, each span of ``length`` hours in which they acted."""
-    dated = activity.dropna(subset=["by_who", "action_time"])
+    dated = activity.where(present("by_who", "action_time"))
     return dated.select("by_who", span_no("action_time", length).alias(name)).distinct()
 
 
@@ -33,7 +34,7 @@ def activity_sessions(activity: DataFrame, max_gap: int = 2) -> DataFrame:
     of any size is counted by many tasks. An action that was delivered twice counts once.
     """
     moment = ["by_who", "action_time"]
-    dated = activity.dropna(subset=moment)
+    dated = activity.where(present(*moment))
     hour = F.col("action_time")
     in_order = Window.partitionBy("by_who").orderBy("action_time")
     continues = F.coalesce(hour - F.lag(hour).over(in_order) <= max_gap, F.lit(False))

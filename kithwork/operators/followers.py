@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kithwork.functions.clock import DAY, PERIOD, span_no
 from kithwork.functions.numbers import or_zero
-from kithwork.functions.rows import fan_out
+from kithwork.functions.rows import fan_out, present
 from kithwork.functions.text import or_unknown, trimmed
 from kithwork.operators.links import timed_links
 from kithwork.plans.ranking import above_mean
@@ -16,7 +16,7 @@ from kithwork.plans.ranking import above_mean
 
 def count_per_page(rows: DataFrame, id_column: str, name: str) -> DataFrame:
     """``page_id`` and the number of ``rows`` that hold it in ``id_column``."""
-    ids = rows.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("page_id"))
+    ids = rows.where(present(id_column)).select(F.col(id_column).alias("page_id"))
     return ids.groupBy("page_id").agg(F.count("*").alias(name))
 
 

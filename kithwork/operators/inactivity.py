@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.clock import IDLE_CUTOFF, IDLE_HOURS
+from kithwork.functions.rows import present
 from kithwork.functions.text import trimmed
 from kithwork.operators.links import links
 from kithwork.operators.profiles import NO_REGION, nicknames
 from kithwork.plans.skew import lookup
 
 
+def action_times(activity: DataFrame) -> DataFrame:
+    """``user_id`` and ``action_time`` of the log rows that have both."""
+    dated = activity.where(present("by_who", "action_time"))
+    return dated.select(F.col("by_who").alias("user_id"), "action_time")
+
+
 def last_activity(activity: DataFrame) -> DataFrame:
     """The hour of every user's latest action."""
-    return (
-        activity.dropna(subset=["by_who", "action_time"])
-        .groupBy(F.col("by_who").alias("user_id"))
-        .agg(F.max("action_time").alias("last_time"))
-    )
+    return action_times(activity).groupBy("user_id").agg(F.max("action_time").alias("last_time"))
 
 
 def active_users(activity: DataFrame, key: str, cutoff: int = IDLE_CUTOFF) -> DataFrame:
@@ -24,7 +27,7 @@ def active_users(activity: DataFrame, key: str, cutoff: int = IDLE_CUTOFF) -> Da
 
     The time filter reaches the scan, so the older part of the log is skipped.
     """
-    recent = activity.where((F.col("action_time") > cutoff) & F.col("by_who").isNotNull())
+    recent = activity.where((F.col("action_time") > cutoff) & present("by_who"))
     return recent.select(F.col("by_who").alias(key)).distinct().withColumn("is_active", F.lit(True))
 
 

@@ -7,9 +7,17 @@ regard to direction. Both are plain aggregations, so repeated records shrink bef
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.functions.rows import present
+
 ENDS = ["follower_id", "followee_id"]
 
 
+def mentioned_users(follows: DataFrame) -> DataFrame:
+    """Every ``user_id`` at either end of a record, even if the other end is null or the same."""
+    ends = follows.select(F.explode(F.array(*ENDS)).alias("user_id"))
+    return ends.where(present("user_id")).distinct()
+
+
 def between_two_users(follows: DataFrame) -> DataFrame:
     """The follow records that name two different users."""
     return follows.where(F.col("follower_id") != F.col("followee_id"))
@@ -22,13 +30,13 @@ def links(follows: DataFrame) -> DataFrame:
 
 def timed_links(follows: DataFrame) -> DataFrame:
     """The links with ``follow_time``, the hour they were first made. Undated ones are left out."""
-    dated = between_two_users(follows).dropna(subset="follow_time")
+    dated = between_two_users(follows).where(present("follow_time"))
     return dated.groupBy(*ENDS).agg(F.min("follow_time").alias("follow_time"))
 
 
 def pair_records(follows: DataFrame) -> DataFrame:
     """Add ``lo_id``, ``hi_id`` and ``is_up``, which tells that the follower is ``lo_id``."""
-    return follows.dropna(subset=ENDS).withColumns(
+    return follows.where(present(*ENDS)).withColumns(
         {
             "lo_id": F.least(*ENDS),
             "hi_id": F.greatest(*ENDS),

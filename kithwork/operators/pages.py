@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.clock import WEEK, span_no
-from kithwork.functions.rows import fan_out
+from kithwork.functions.rows import fan_out, present
 from kithwork.functions.text import or_unknown
 from kithwork.operators.followers import count_per_page
 from kithwork.operators.profiles import nicknames, stated_regions
@@ -50,7 +50,7 @@ def top_pages(activity: DataFrame, profiles: DataFrame, k: int = 10) -> DataFram
 
 def top_pages_by_region(activity: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pages that the users of each region access most."""
-    visits = activity.dropna(subset=["by_who", "what_page"]).groupBy("by_who", "what_page").count()
+    visits = activity.where(present("by_who", "what_page")).groupBy("by_who", "what_page").count()
     counts = (
         lookup(visits, stated_regions(profiles, "by_who"), "by_who", skewed_like=activity)
         .groupBy("region_code", F.col("what_page").alias("page_id"))
@@ -73,7 +73,7 @@ def trending_pages(activity: DataFrame, k: int = 10) -> DataFrame:
     week = span_no("action_time", WEEK)
     entries = fan_out(["week_no", "change"], [week, F.lit(1)], [week + 1, F.lit(-1)])
     gains = (
-        activity.dropna(subset=["what_page", "action_time"])
+        activity.where(present("what_page", "action_time"))
         .select(F.col("what_page").alias("page_id"), entries)
         .groupBy("week_no", "page_id")
         .agg(F.count_if(F.col("change") > 0).alias("n_accesses"), F.sum("change").alias("gain"))

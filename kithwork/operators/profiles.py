@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.functions.rows import present
 from kithwork.functions.text import joined, trimmed
 from kithwork.plans.skew import lookup
 
@@ -13,7 +14,7 @@ NO_REGION = 0
 def hobby_frequency(profiles: DataFrame) -> DataFrame:
     """The number of profiles per hobby. Padding is ignored, case is not."""
     return (
-        profiles.dropna(subset="hobby")
+        profiles.where(present("hobby"))
         .groupBy(trimmed("hobby").alias("hobby"))
         .agg(F.count("*").alias("n_profiles"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithwork.functions.clock import IDLE_CUTOFF
 from kithwork.functions.numbers import or_zero
-from kithwork.functions.rows import fan_out
+from kithwork.functions.rows import fan_out, present
 from kithwork.operators.followers import in_degrees, out_degrees
 from kithwork.operators.pages import page_access_counts
 from kithwork.plans.ranking import above_mean
@@ -22,7 +22,7 @@ def role_counts(follows: DataFrame, activity: DataFrame) -> DataFrame:
     return (
         mentions(follows, follower="follower_id", followee="followee_id")
         .union(mentions(activity, visitor="by_who", page="what_page"))
-        .dropna(subset="user_id")
+        .where(present("user_id"))
         .groupBy("user_id")
         .agg(*(F.count_if(F.col("role") == role).alias(f"n_as_{role}") for role in roles))
     )
@@ -43,7 +43,7 @@ def user_scorecard(
     single partitioning.
     """
     acting = (
-        activity.dropna(subset="by_who")
+        activity.where(present("by_who"))
         .groupBy(F.col("by_who").alias("page_id"))
         .agg(
             F.count("*").alias("n_actions"),

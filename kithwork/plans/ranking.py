@@ -1,4 +1,4 @@
-"""Top-k lists and comparisons with a global mean, none of which gathers a table in one task."""
+"""Top-k lists, row numbers and comparisons with a mean, without gathering rows in one task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.functions.numbers import floor_div
+from kithwork.plans.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -26,6 +27,28 @@ def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFram
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: each row's position from 1 across the files of a scan, taken in name order.
+
+    A first pass counts the rows of each file split. A row's number is then its split's offset plus
+    its position in the split, so the rows themselves are not sorted. A split is always read front
+    to back, which gives a retried task the same numbers.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    rows = scan.withColumn("_split", split).withColumn("_at", F.monotonically_increasing_id())
+    sizes = rows.groupBy("_split").agg(F.count("*").alias("n"), F.min("_at").alias("first"))
+    # One row per file split: no longer than the scan's own list of tasks.
+    rows_before = F.sum("n").over(Window.orderBy("_split")) - F.col("n")
+    offsets = materialize(sizes.select("_split", (rows_before - F.col("first")).alias("_offset")))
+    number = F.col("_offset") + F.col("_at") + 1
+    return rows.join(offsets, "_split").select(number.alias(name), *scan.columns)
+
+
+def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """A stored copy of ``rows`` with ``name``, each one's position from 1 in ``order``."""
+    return materialize(number_in_file_order(materialize(rows.orderBy(*order)), name))
+
+
 def above_mean(rows: DataFrame, count: str) -> Column:
     """Whether the column ``count`` is strictly above its mean over ``rows``.
 

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.text import joined
-from kithwork.operators import engagement, followers, inactivity, pages, profiles, reciprocity, words
+from kithwork.operators import (
+    engagement,
+    followers,
+    inactivity,
+    pages,
+    profiles,
+    reciprocity,
+    words,
+)
 from kithwork.plans.scratch import materialize
 from kithwork.reports.running import Report, Run
 from kithwork.sources.feeds import ACTIVITY, FOLLOWS, PROFILES

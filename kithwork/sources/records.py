@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.functions.rows import present
 from kithwork.functions.text import field, has_fields, to_integer, trimmed
 from kithwork.sources.feeds import Feed
 
@@ -66,7 +67,7 @@ def usable_records(
         faults = [short if name == SHORT else ~short & F.isnull(name) for name in fail_on]
         faulty = parsed.where(F.array_contains(F.array(*faults), True))
         reject_any(faulty.select("file_name", "line"), f"unusable line in the {feed.name} feed")
-    return parsed.where(~short).dropna(subset=list(columns)).drop("is_short")
+    return parsed.where(~short & present(*columns)).drop("is_short")
 
 
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithwork.functions.text import joined
-from kithwork.plans.scratch import materialize
+from kithwork.plans.ranking import number_in_file_order
 from kithwork.sources.folders import publishing
 
 Paths = str | list[str]
@@ -23,26 +23,8 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``read_lines`` with ``line_id``, the position from 1 across the files in name order.
-
-    A first pass counts the lines of each file split. A line's number is then its split's offset
-    plus its position in the split, so the lines themselves are never sorted. A split is always
-    read front to back, which gives a retried task the same numbers.
-    """
-    split = ["file_name", "split_start"]
-    lines = spark.read.text(paths).select(
-        source_file(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
-    lines = lines.withColumn("position", F.monotonically_increasing_id())
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("position").alias("first"))
-    # One row per file split: no longer than the scan's own list of tasks.
-    lines_before = F.sum("n").over(Window.orderBy(*split)) - F.col("n")
-    offsets = materialize(sizes.select(*split, (lines_before - F.col("first")).alias("offset")))
-    return lines.join(offsets, split).select(
-        (F.col("offset") + F.col("position") + 1).alias("line_id"), "file_name", "line"
-    )
+    """``read_lines`` with ``line_id``, the position from 1 across the files in name order."""
+    return number_in_file_order(read_lines(spark, paths), "line_id")
 
 
 class TextFiles:

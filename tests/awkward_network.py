@@ -23,7 +23,7 @@ def tables(seed=1):
         "follow_edges": _follows(dice, 9000),
         "activity_log": _activity(dice, 9000),
         "profile_lines": _lines(dice, _profiles(dice, WORDS) + _profiles(dice, WORDS)[:150]),
-        "follow_lines": _lines(dice, _follows(dice, 9000, first_id=8000) + _follows(dice, 50, 9500)),
+        "follow_lines": _lines(dice, _follows(dice, 9000, 8000) + _follows(dice, 50, 9500)),
         "activity_lines": _lines(dice, _activity(dice, 1200)),
         "text_lines": _numbered(
             dice, [" ".join(dice.choices(WORDS, k=dice.randrange(6))) for _ in range(300)]
