@@ -39,12 +39,11 @@ def has_fields(line: Column, n_fields: int) -> Column:
 
 
 def field(line: Column, field_no: int) -> Column:
-    """A field of a comma-separated line, counting from 1; null if the line ends before it.
+    """A field, counting from 1, of a comma-separated line that is known to have that many.
 
     This slices the line's bytes. ``F.split`` would decode all of it and copy out every field.
     """
-    through_field = F.substring_index(line, ",", field_no)
-    return F.when(has_fields(line, field_no), F.substring_index(through_field, ",", -1))
+    return F.substring_index(F.substring_index(line, ",", field_no), ",", -1)
 
 
 def words(line: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.draws import Dice
-from kithwork.graph.edges import EdgeSet, both_ways, degrees, loops
+from kithwork.graph.edges import EdgeSet, both_ways, degrees, is_own, loops
 from kithwork.operators.links import friends
 from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
@@ -45,11 +45,10 @@ def _move(members: DataFrame, edges: EdgeSet, n_ends: int, pass_no: int) -> Data
     """Everyone's next label, and the ``surplus`` that they add to modularity before the move."""
     volumes = members.groupBy("label").agg(F.sum("n_friends").alias("volume"))
     offers = lookup(members.select("user_id", "label"), volumes, "label")
-    is_own = F.col("src") == F.col("user_id")
     options = (
         edges.send(offers)
         .groupBy("user_id", "n_friends", "label", "volume")
-        .agg(F.count_if(~is_own).alias("n_inside"), F.bool_or(is_own).alias("is_home"))
+        .agg(F.count_if(~is_own()).alias("n_inside"), F.bool_or(is_own()).alias("is_home"))
     )
 
     def surplus(volume: Column) -> Column:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithwork.graph.edges import EdgeSet, both_ways, degrees
+from kithwork.graph.edges import EdgeSet, both_ways, degrees, is_own, loops
 from kithwork.operators.links import neighbours
 from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
 
-_STEPS_PER_PASS = 4
-_PEELS_PER_PASS = 16
+_OPENING_STEPS = 6
+_DOMINO_BLOCKS = 4
+_STEPS_PER_BLOCK = 10
 
 
 def core_numbers(follows: DataFrame) -> DataFrame:
@@ -18,73 +19,70 @@ def core_numbers(follows: DataFrame) -> DataFrame:
     Each user starts from their degree and repeatedly takes the h-index of their neighbours'
     levels, which falls to the core number and no further (Montresor, De Pellegrini and Miorandi,
     "Distributed k-core decomposition", 2013). Large drops come in the first steps. What remains is
-    a long domino run of drops by one, which ``_peel`` follows at a fraction of the cost.
+    a long domino run of drops by one, which ``_topple`` follows at a fraction of the cost.
     """
     pairs = materialize(neighbours(follows))
     users = materialize(degrees(pairs, "n_neighbours"))
-    levels = SavedTable(users.toDF("user_id", "level"))
-    with EdgeSet(both_ways(pairs)) as edges:
-        while True:
-            current = levels.rows
-            for _ in range(_STEPS_PER_PASS):
-                current = _h_index(edges.send(current))
-            levels.replace(current)
-            if not _peel(edges, levels):
-                break
-    cores = levels.rows.select("user_id", F.col("level").cast("int").alias("core_number"))
+    n_short = F.count_if(F.col("spare") < 0)
+    with EdgeSet(both_ways(pairs).union(loops(users))) as edges:
+        levels = users.toDF("user_id", "level")
+        for _ in range(_OPENING_STEPS):
+            levels = _assess(edges, levels).select("user_id", "level")
+        state = SavedTable(_assess(edges, levels), n_short=n_short)
+        while state.measures["n_short"]:
+            fallen = _topple(edges, state.rows)
+            lowered = F.least("level", F.col("held") - F.col("drop"))
+            levels = state.rows.join(fallen.rows.withColumn("drop", F.lit(1)), "user_id", "left")
+            state.replace(_assess(edges, levels.withColumn("level", lowered)), n_short=n_short)
+            fallen.discard()
+    cores = state.rows.select("user_id", F.col("level").cast("int").alias("core_number"))
     return users.join(cores, "user_id")
 
 
-def _h_index(received: DataFrame) -> DataFrame:
-    """The largest h such that h of the received levels are h or more.
+def _assess(edges: EdgeSet, levels: DataFrame) -> DataFrame:
+    """Each user's new ``level``, the one they ``held``, and their ``spare`` support for that one.
 
-    The window sees a histogram, and a graph of E edges has only O(sqrt(E)) different levels.
+    The new level is the largest h such that h neighbours are on level h or higher. The window sees
+    a histogram, and a graph of E edges has only O(sqrt(E)) different levels.
     """
-    at_least = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("level")))
+    level, support, is_held = F.col("level"), F.col("support"), F.col("is_held")
+    from_the_top = Window.partitionBy("user_id").orderBy(level.desc())
     return (
-        received.groupBy("user_id", "level")
-        .count()
-        .select("user_id", F.least("level", at_least).alias("level"))
+        edges.send(levels.select("user_id", "level"))
+        .groupBy("user_id", "level")
+        .agg(F.count_if(~is_own()).alias("n"), F.bool_or(is_own()).alias("is_held"))
+        .withColumn("support", F.sum("n").over(from_the_top))
         .groupBy("user_id")
-        .agg(F.max("level").alias("level"))
+        .agg(
+            F.max(F.least(level, support)).alias("level"),
+            F.max(F.when(is_held, level)).alias("held"),
+            F.max(F.when(is_held, support - level)).alias("spare"),
+        )
     )
 
 
-def _peel(edges: EdgeSet, levels: SavedTable) -> bool:
-    """Lower by one each user who cannot hold their level, and all who then cannot either.
+def _topple(edges: EdgeSet, assessed: DataFrame) -> SavedTable:
+    """The users who cannot hold their level, and those whom they bring down in the next steps.
 
-    Neighbours on higher levels keep supporting a user throughout, and those on lower levels never
-    did. So only edges within a level take part, and only on levels where someone is about to
-    fall. Returns whether anyone fell; if not, the levels are the core numbers.
+    A drop by one takes support only from neighbours on the same level. So only edges within the
+    affected levels take part, and only the fallen send anything.
     """
-    level, own = F.col("level"), F.col("own")
-    received = lookup(edges.send(levels.rows), levels.rows.toDF("user_id", "own"), "user_id")
-    needs = SavedTable(
-        received.groupBy("user_id", "own").agg(
-            (own - F.count_if(level > own)).alias("need"), F.count_if(level == own).alias("n_peers")
-        ),
-        n_short=F.count_if(F.col("n_peers") < F.col("need")),
-    )
-    if not needs.measures["n_short"]:
-        return False
-    shaky_levels = needs.rows.where(F.col("n_peers") < F.col("need")).select("own").distinct()
-    at_risk = materialize(lookup(needs.rows, shaky_levels, "own").select("user_id", "need"))
-    peers = lookup(received.where(level == own), at_risk, "user_id")
-    peers = SavedTable(peers.select("src", F.col("user_id").alias("dst"), "need"))
+    short = assessed.where(F.col("spare") < 0)
+    at_risk = materialize(lookup(assessed.drop("level"), short.select("held").distinct(), "held"))
+    received = edges.send(at_risk.select("user_id", "held"))
+    peers = lookup(received, at_risk, ["user_id", "held"])
+    peers = SavedTable(peers.select("src", F.col("user_id").alias("dst"), "spare"))
 
-    standing, n_before = SavedTable(at_risk.select("user_id"), n=F.count("*")), None
+    fallen = SavedTable(short.select("user_id"), n=F.count("*"))
     with EdgeSet(peers.rows) as peer_edges:
-        while standing.measures["n"] not in (0, n_before):
-            current, n_before = standing.rows, standing.measures["n"]
-            for _ in range(_PEELS_PER_PASS):
-                spare = (F.count("*") - F.max("need")).alias("spare")
-                supported = peer_edges.send(current).groupBy("user_id").agg(spare)
-                current = supported.where(F.col("spare") >= 0).select("user_id")
-            standing.replace(current, n=F.count("*"))
-
-    fallen = at_risk.join(standing.rows, "user_id", "left_anti")
-    lowered = (level - F.col("need").isNotNull().cast("int")).alias("level")
-    levels.replace(levels.rows.join(fallen, "user_id", "left").select("user_id", lowered))
-    for table in (needs, peers, standing):
-        table.discard()
-    return True
+        for _ in range(_DOMINO_BLOCKS):
+            current, n_before = fallen.rows, fallen.measures["n"]
+            for _ in range(_STEPS_PER_BLOCK):
+                left = (F.max("spare") - F.count("*")).alias("left")
+                hit = peer_edges.send(current).groupBy("user_id").agg(left)
+                current = hit.where(F.col("left") < 0).select("user_id")
+            fallen.replace(current, n=F.count("*"))
+            if fallen.measures["n"] == n_before:
+                break
+    peers.discard()
+    return fallen

@@ -31,6 +31,11 @@ def loops(users: DataFrame, *more: Column | str) -> DataFrame:
     return users.select(F.col("user_id").alias("src"), F.col("user_id").alias("dst"), *more)
 
 
+def is_own() -> Column:
+    """Whether a row from ``EdgeSet.send`` came over the receiver's own loop."""
+    return F.col("src") == F.col("user_id")
+
+
 class EdgeSet:
     """Edges from ``src`` to ``dst``, partitioned once so that each step shuffles only values.
 

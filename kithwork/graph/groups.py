@@ -14,7 +14,9 @@ from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
 
 _STEPS_PER_PASS = 4
-_PASSES_BEFORE_JUMPING = 2
+_PASSES_BEFORE_LEAPING = 2
+_SIDES = ("upstream", "downstream")
+_LOWEST_RANK = -(2**63)
 
 
 def connected_groups(follows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -51,11 +53,12 @@ def strong_groups(follows: DataFrame) -> DataFrame:
     """
     edges = SavedTable(links(follows).toDF("src", "dst"), n=F.count("*"))
     users = materialize(degrees(edges.rows, "n_links").select("user_id"))
-    found = [users.limit(0).withColumn("label", F.col("user_id"))]
+    found = [_labelled(users.limit(0), 0, "user_id")]
     while edges.measures["n"]:
-        marks = _first_ranked_both_ways(edges.rows, seed=len(found))
+        pass_no = len(found)
+        marks = _first_ranked_both_ways(edges.rows, seed=pass_no)
         is_complete = F.col("upstream") == F.col("downstream")
-        found.append(marks.where(is_complete).select("user_id", "upstream"))
+        found.append(_labelled(marks.where(is_complete), pass_no, "upstream"))
         parts = marks.where(~is_complete).select("user_id", F.struct("upstream", "downstream"))
         marked = lookup(edges.rows, parts.toDF("src", "src_part"), "src")
         marked = lookup(marked, parts.toDF("dst", "dst_part"), "dst", skewed_like=edges.rows)
@@ -64,6 +67,12 @@ def strong_groups(follows: DataFrame) -> DataFrame:
     return _describe(users, reduce(DataFrame.union, found))
 
 
+def _labelled(users: DataFrame, pass_no: int, mark: str) -> DataFrame:
+    """Label users by a mark, which tells groups apart only within its own pass."""
+    label = F.struct(F.lit(pass_no).alias("pass_no"), F.col(mark).alias("mark"))
+    return users.select("user_id", label.alias("label"))
+
+
 def _rank(user: str, seed: int) -> Column:
     """A random order without ties: for a fixed seed the hash is a permutation of the ids."""
     return Dice(F.col(user), seed).bits("rank")
@@ -83,31 +92,44 @@ def _first_ranked_neighbours(pairs: DataFrame, seed: int) -> DataFrame:
 
 def _first_ranked_both_ways(directed: DataFrame, seed: int) -> DataFrame:
     """The lowest rank that reaches each user, ``upstream``, and that it reaches, ``downstream``."""
-    rank, way = _rank("user_id", seed), F.col("way")
-    sides = {"upstream": way >= 0, "downstream": way <= 0}
-    users = materialize(degrees(directed, "n_links"))
-    ways = fan_out(["src", "dst", "way"], ["src", "dst", F.lit(1)], ["dst", "src", F.lit(-1)])
-    lowest = {side: F.min(F.when(carries, F.col(side))) for side, carries in sides.items()}
-    fell = [lowest[side] < F.min(F.when(way == 0, F.col(side))) for side in sides]
-    update = [*(lowest[side].alias(side) for side in sides), F.greatest(*fell).alias("fell")]
+    n_links = F.struct("n_links", "user_id")
+    users = SavedTable(degrees(directed, "n_links"), hub=F.max_by(_rank("user_id", seed), n_links))
+    # Flipping the same bits in all ranks puts the best connected user first, whose mark spreads
+    # fastest and who is most likely in the largest group.
+    rank = _rank("user_id", seed).bitwiseXOR(users.measures["hub"] ^ _LOWEST_RANK)
 
-    marks = SavedTable(users.select("user_id", *(rank.alias(side) for side in sides)))
-    with EdgeSet(directed.select(ways).union(loops(users, F.lit(0)))) as edges:
+    way = F.col("way")
+    ways = fan_out(["src", "dst", "way"], ["src", "dst", F.lit(1)], ["dst", "src", F.lit(-1)])
+    carries = dict(zip(_SIDES, [way >= 0, way <= 0]))
+    lowest = {side: F.min(F.when(carries[side], F.col(side))) for side in _SIDES}
+    fell = F.greatest(*(lowest[side] < F.min(F.when(way == 0, F.col(side))) for side in _SIDES))
+    update = [*(lowest[side].alias(side) for side in _SIDES), fell.alias("is_news")]
+
+    own_marks = {**dict.fromkeys(_SIDES, rank), "is_news": F.lit(True)}
+    marks = SavedTable(users.rows.select("user_id").withColumns(own_marks))
+    with EdgeSet(directed.select(ways).union(loops(users.rows, F.lit(0)))) as edges:
         for pass_no in itertools.count():
-            current = marks.rows
-            if pass_no >= _PASSES_BEFORE_JUMPING:
-                # Taking over the mark of the user one is marked with crosses long paths in leaps.
-                for side in sides:
-                    leaps = marks.rows.select(rank, side).toDF(side, "further")
-                    current = lookup(current, leaps, side, skewed_like=marks.rows)
-                    current = current.drop(side).withColumnRenamed("further", side)
+            current = marks.rows if pass_no < _PASSES_BEFORE_LEAPING else _leap(marks.rows, rank)
             for _ in range(_STEPS_PER_PASS):
-                current = edges.send(current).groupBy("user_id").agg(*update)
-            marks.replace(current, n_fell=F.count_if("fell"))
-            if not marks.measures["n_fell"]:
+                received = edges.send(current).where(F.col("is_news") | (way == 0))
+                current = received.groupBy("user_id").agg(*update)
+            marks.replace(current, n_news=F.count_if("is_news"))
+            if not marks.measures["n_news"]:
                 return marks.rows
 
 
+def _leap(marks: DataFrame, rank: Column) -> DataFrame:
+    """Take over the marks of the users one is marked with, to cross long paths in few passes."""
+    leapt = marks
+    for side in _SIDES:
+        further = marks.select(rank, side).toDF(side, "further")
+        leapt = lookup(leapt, further, side, skewed_like=marks).withColumns(
+            {"is_news": F.col("is_news") | (F.col("further") < F.col(side)), side: F.col("further")}
+        )
+        leapt = leapt.drop("further")
+    return leapt
+
+
 def _describe(users: DataFrame, labels: DataFrame) -> DataFrame:
     """Name each label's group after its lowest member. A user without a label stands alone."""
     groups = materialize(

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.graph.edges import EdgeSet, degrees, loops
+from kithwork.graph.edges import EdgeSet, degrees, is_own, loops
 from kithwork.operators.links import links
 from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
@@ -34,23 +34,13 @@ def hops_to(stored_links: DataFrame, targets: DataFrame) -> DataFrame:
     reached, depth = [frontier], 0
     backward = stored_links.select("followee_id", "follower_id").toDF("src", "dst")
     remainder = SavedTable(_not_into(backward, frontier))
-    is_own = F.col("src") == F.col("user_id")
     while True:
         n_steps = min(3 ** len(reached), _MAX_STEPS_PER_PASS)
         depth += n_steps
         waiting = remainder.rows.select(F.col("dst").alias("user_id")).distinct()
         with EdgeSet(remainder.rows.union(loops(waiting))) as edges:
             for _ in range(n_steps):
-                frontier = (
-                    edges.send(frontier)
-                    .groupBy("user_id")
-                    .agg(
-                        F.min(F.col("hops") + (~is_own).cast("int")).alias("hops"),
-                        F.coalesce(F.min(F.when(is_own, F.col("next_id"))), F.min("src")).alias(
-                            "next_id"
-                        ),
-                    )
-                )
+                frontier = _advance(edges, frontier)
             layers = SavedTable(frontier, deepest=F.max("hops"))
         reached.append(layers.rows)
         if layers.measures["deepest"] != depth:
@@ -62,6 +52,13 @@ def hops_to(stored_links: DataFrame, targets: DataFrame) -> DataFrame:
     return users.join(reduce(DataFrame.union, reached), "user_id", "left")
 
 
+def _advance(edges: EdgeSet, reached: DataFrame) -> DataFrame:
+    """Take one more hop. All who first reach a user in the same step are equally near."""
+    hops = F.min(F.col("hops") + (~is_own()).cast("int"))
+    next_id = F.coalesce(F.min(F.when(is_own(), F.col("next_id"))), F.min("src"))
+    return edges.send(reached).groupBy("user_id").agg(hops.alias("hops"), next_id.alias("next_id"))
+
+
 def _not_into(edges: DataFrame, users: DataFrame) -> DataFrame:
     done = users.select(F.col("user_id").alias("dst"))
     return lookup(edges, done, "dst", "left_anti").select("src", "dst")

@@ -6,22 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.functions.rows import fan_out
 from kithwork.functions.text import field, has_fields, to_integer
 from kithwork.sources.feeds import ACTIVITY, FEEDS, FOLLOWS, PROFILES, Feed
-from kithwork.sources.records import check_lines
+from kithwork.sources.records import check_lines, invalid_lines
 
 # A line is of the first kind whose integer fields it has.
 _KINDS = {"follow": FOLLOWS, "activity": ACTIVITY, "profile": PROFILES}
 _N_FIELDS = 5
 
 
-def invalid_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that break their feed's schema, unchanged, with ``reason`` and ``bad_field``."""
-    faulty = check_lines(lines, feed).where(F.col("reason").isNotNull())
-    return faulty.select(*lines.columns, "reason", "bad_field")
-
-
 def malformed_lines(lines_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     """``invalid_lines`` of several feeds in one table, told apart by ``feed``."""
     faults = (
@@ -49,18 +42,15 @@ def file_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
 def with_kind(lines: DataFrame) -> DataFrame:
     """Add ``kind``: what sort of record each line looks like, wherever it came from."""
     line = F.col("line")
-    flags = {
-        f"is_integer_{no}": to_integer(field(line, no)).isNotNull()
-        for no in range(1, _N_FIELDS + 1)
-    }
+    texts = {f"field_{no}": field(line, no) for no in range(1, _N_FIELDS + 1)}
+    flags = {name: to_integer(F.col(name)).isNotNull() for name in texts}
 
     def fits(feed: Feed) -> Column:
-        needed = (F.col(f"is_integer_{feed.field_no(name)}") for name in feed.integer_columns)
-        return F.least(has_fields(line, _N_FIELDS), *needed)
+        return F.least(*(f"field_{feed.field_no(name)}" for name in feed.integer_columns))
 
-    kind = F.coalesce(*(F.when(fits(feed), name) for name, feed in _KINDS.items()), F.lit("other"))
-    shaped = lines.select("*", fan_out(list(flags), list(flags.values())))
-    return shaped.select(*lines.columns, kind.alias("kind"))
+    first_fit = F.coalesce(*(F.when(fits(feed), name) for name, feed in _KINDS.items()))
+    kind = F.coalesce(F.when(has_fields(line, _N_FIELDS), first_fit), F.lit("other"))
+    return lines.withColumns(texts).withColumns(flags).select(*lines.columns, kind.alias("kind"))
 
 
 def kinds_per_file(lines: DataFrame) -> DataFrame:

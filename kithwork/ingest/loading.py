@@ -6,20 +6,15 @@ A load makes one new folder holding ``table`` and ``quarantine``, and publishes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.ingest.inspection import file_verdicts, invalid_lines
+from kithwork.ingest.inspection import file_verdicts
 from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup
 from kithwork.sources.feeds import PROFILES, Feed
 from kithwork.sources.folders import publishing, refuse_existing
-from kithwork.sources.records import check_lines, one_per_key, reject_any
+from kithwork.sources.records import invalid_lines, one_per_key, reject_any, valid_records
 from kithwork.sources.tables import read_table
 
 
-def valid_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that fit their feed's schema, with its typed columns added."""
-    return check_lines(lines, feed).where(F.isnull("reason")).drop("reason", "bad_field")
-
-
 def latest_profiles(lines: DataFrame) -> DataFrame:
     """One profile per id, from its last valid line."""
     return one_per_key(valid_records(lines, PROFILES), "page_id", PROFILES.columns)
@@ -59,6 +54,7 @@ def load_clean_files(lines: DataFrame, feed: Feed, output: str) -> DataFrame:
     accepted = verdicts.where("accepted").select("file_name")
     clean = valid_records(lookup(lines, accepted, "file_name", "left_semi"), feed)
     faults = invalid_lines(lookup(lines, accepted, "file_name", "left_anti"), feed)
-    table = publish_load(clean.drop("line"), faults, output, strict=False)
+    records = clean.select("line_id", "file_name", *feed.columns)
+    table = publish_load(records, faults, output, strict=False)
     loaded = table.groupBy("file_name").agg(F.count("*").alias("n_loaded"))
     return verdicts.join(loaded, "file_name", "left").fillna({"n_loaded": 0})

@@ -7,10 +7,9 @@ Merging the same delivery into the result changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.ingest.inspection import invalid_lines
-from kithwork.ingest.loading import latest_profiles, publish_load, valid_records
+from kithwork.ingest.loading import latest_profiles, publish_load
 from kithwork.sources.feeds import FOLLOWS, PROFILES
-from kithwork.sources.records import one_per_key
+from kithwork.sources.records import invalid_lines, one_per_key, valid_records
 
 
 def upsert_profiles(

@@ -19,5 +19,6 @@ def co_visited_pages(activity: DataFrame, k: int = 5, min_shared: int = 2) -> Da
     """For each page, the ``k`` pages that share the most distinct visitors with it."""
     visit = ["by_who", "what_page"]
     visited = materialize(activity.where(present(*visit)).select(*visit).distinct())
-    best = best_two_hop(visited.select("what_page", "by_who"), visited, k, min_paths=min_shared)
+    visitors = visited.select("what_page", "by_who")
+    best = best_two_hop(visitors, visited, k, min_paths=min_shared, symmetric=True)
     return best.toDF("page_id", "place", "other_page_id", "n_shared")

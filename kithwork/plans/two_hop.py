@@ -14,6 +14,7 @@ the hubs it touches, and the paths through hubs are the bits that two masks shar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.functions.rows import fan_out
 from kithwork.plans.ranking import top_per_group
 from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup, tiled_join
@@ -30,29 +31,35 @@ def best_two_hop(
     *,
     min_paths: int = 1,
     barred: DataFrame | None = None,
+    symmetric: bool = False,
     hub_paths: int = 1_000_000,
 ) -> DataFrame:
     """``source``, ``place``, ``target`` and ``n_paths`` for the ``k`` best targets of each source.
 
     ``first`` holds the distinct steps (source, via) and ``second`` the distinct steps (via,
     target), by position and as stored tables. Ties go to the lower target. A source is never its
-    own target, nor is it given a (source, target) pair in ``barred``. A node on ``hub_paths``
-    paths or more may be treated as a hub, which changes the cost but not the result.
+    own target, nor is it given a (source, target) pair in ``barred``.
+
+    Two arguments change the cost but not the result. ``symmetric`` says that ``second`` is
+    ``first`` reversed, so that half of the paths will do. A node on ``hub_paths`` paths or more may
+    be treated as a hub.
     """
     first, second = first.toDF("source", "via"), second.toDF("via", "target")
     barred = None if barred is None else barred.toDF(*_PAIR)
     depth = k + 1 if barred is None else _SHORTLIST_FACTOR * k
     hubs = _find_hubs(first, second, hub_paths, depth)
+    count_paths = _count_half_and_mirror if symmetric else _count_paths
     if not hubs:
-        return _best(_count_paths(first, second), k, min_paths, barred)
+        return _best(count_paths(tiled_join(first, second, "via")), k, min_paths, barred)
 
     is_hub = F.col("via").isin(hubs)
     sources, targets = _masks(first, "source", hubs), _masks(second, "target", hubs)
-    counted = _count_paths(
+    paths = tiled_join(
         lookup(first.where(~is_hub), sources, "source", "left"),
         lookup(second.where(~is_hub), targets, "target", "left"),
-        bonus=F.bit_count(_shared_hubs()),
+        "via",
     )
+    counted = count_paths(paths, bonus=F.bit_count(_shared_hubs()))
     leaders = materialize(_best(counted, k, min_paths, barred))
 
     # A source needs more candidates only if its hubs alone could match its weakest leader.
@@ -70,7 +77,8 @@ def best_two_hop(
         starved = starved.where(F.col("count") >= depth - k)
         steps = materialize(first.where(is_hub).join(starved, "source", "left_semi"))
         if not steps.isEmpty():
-            candidates = candidates.unionByName(_count_paths(steps, second.where(is_hub)))
+            hub_paths_in_full = tiled_join(steps, second.where(is_hub), "via")
+            candidates = candidates.unionByName(_count_paths(hub_paths_in_full))
     merged = candidates.groupBy(*_PAIR).agg(F.max("n_paths").alias("n_paths"))
     return _best(merged, k, min_paths, barred)
 
@@ -95,9 +103,14 @@ def _shared_hubs() -> Column:
     return F.col("source_mask").bitwiseAND(F.col("target_mask"))
 
 
-def _count_paths(first: DataFrame, second: DataFrame, bonus: Column | int = 0) -> DataFrame:
-    n_paths = F.count("*") + F.max(F.lit(bonus))
-    return tiled_join(first, second, "via").groupBy(*_PAIR).agg(n_paths.alias("n_paths"))
+def _count_paths(paths: DataFrame, bonus: Column | int = 0) -> DataFrame:
+    n_paths = F.count("*") + F.max(F.coalesce(F.lit(bonus), F.lit(0)))
+    return paths.groupBy(*_PAIR).agg(n_paths.alias("n_paths"))
+
+
+def _count_half_and_mirror(paths: DataFrame, bonus: Column | int = 0) -> DataFrame:
+    ascending = _count_paths(paths.where(F.col("source") < F.col("target")), bonus)
+    return ascending.select(fan_out(_PAIR, _PAIR, _PAIR[::-1]), "n_paths")
 
 
 def _best(counted: DataFrame, k: int, min_paths: int, barred: DataFrame | None) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.functions.rows import present
+from kithwork.functions.rows import fan_out, present
 from kithwork.functions.text import field, has_fields, to_integer, trimmed
 from kithwork.sources.feeds import Feed
 
@@ -19,6 +19,9 @@ BLANK = "blank"
 SHORT = "short"
 BAD_NUMBER = "bad_number"
 
+# Patterns of fields that are valid for each type without a closer look.
+_PLAIN_FIELD = {"bigint": "[0-9]{1,18}+", "int": "[0-9]{1,9}+", "string": "[^,]*+"}
+
 
 class MalformedInput(ValueError):
     """A strict job met input that a lenient one would have skipped."""
@@ -27,22 +30,23 @@ class MalformedInput(ValueError):
 def parse_lines(
     lines: DataFrame, feed: Feed, columns: Sequence[str], min_fields: int, keep_trailing: bool
 ) -> DataFrame:
-    """Add the typed ``columns``, null where missing or unreadable, and the flag ``is_short``.
+    """Add the flag ``is_short`` and the typed ``columns``, null if short or unreadable.
 
     Unless ``keep_trailing`` is set, empty fields at the end of a line do not count as fields.
     """
-    body = F.col("body")
+    body = F.col("line") if keep_trailing else F.rtrim("line", F.lit(","))
+    long_enough = ~F.col("is_short")
+    texts = {c: F.when(long_enough, field(F.col("line"), feed.field_no(c))) for c in columns}
+    cut = lines.withColumn("is_short", ~has_fields(body, min_fields)).withColumns(texts)
 
     def typed(name: str) -> Column:
-        text = field(body, feed.field_no(name))
+        text = F.col(name)
         return text if name in feed.text_columns else to_integer(text, feed.schema[name].dataType)
 
-    is_short = ~has_fields(body, min_fields)
-    record = F.struct(is_short.alias("is_short"), *(typed(c).alias(c) for c in columns))
-    cut = lines.withColumn("body", F.col("line") if keep_trailing else F.rtrim("line", F.lit(",")))
     # Filters are not pushed through a generator. Through a plain projection they would be, and
     # every condition would read its fields again.
-    return cut.select(*lines.columns, F.inline(F.array(record)))
+    record = fan_out(["is_short", *columns], ["is_short", *map(typed, columns)])
+    return cut.select(*lines.columns, record)
 
 
 def usable_records(
@@ -50,7 +54,7 @@ def usable_records(
     feed: Feed,
     columns: Sequence[str],
     *,
-    min_fields: int | None = None,
+    min_fields: int = 1,
     keep_trailing: bool = False,
     fail_on: Collection[str] = (),
 ) -> DataFrame:
@@ -60,7 +64,7 @@ def usable_records(
     ``fail_on`` names the faults that raise ``MalformedInput`` instead of being skipped: ``SHORT``,
     and integer columns that may not be unreadable in a line that is long enough.
     """
-    min_fields = min_fields or max(map(feed.field_no, columns))
+    min_fields = max(min_fields, *map(feed.field_no, columns))
     parsed = parse_lines(lines, feed.widened(), columns, min_fields, keep_trailing)
     short = F.col("is_short")
     if fail_on:
@@ -90,6 +94,22 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def valid_records(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines that fit their feed's schema, with its typed columns added."""
+    return check_lines(lines, feed).where(F.isnull("reason")).drop("reason", "bad_field")
+
+
+def invalid_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines that break their feed's schema, unchanged, with ``reason`` and ``bad_field``.
+
+    Nearly all lines are plainly right. One pattern clears those, and only the rest are parsed.
+    """
+    plain_fields = (_PLAIN_FIELD[column.dataType.simpleString()] for column in feed.schema)
+    doubtful = lines.where(~F.col("line").rlike(rf"\A{','.join(plain_fields)}(?:,|\z)"))
+    faulty = check_lines(doubtful, feed).where(present("reason"))
+    return faulty.select(*lines.columns, "reason", "bad_field")
+
+
 def one_per_key(
     records: DataFrame, key: str, columns: Sequence[str], *, latest: bool = True
 ) -> DataFrame:

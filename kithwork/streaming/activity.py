@@ -10,7 +10,7 @@ from kithwork.operators.pages import rank_pages
 from kithwork.operators.profiles import with_region
 from kithwork.plans.skew import lookup
 from kithwork.sources.feeds import ACTIVITY
-from kithwork.sources.records import check_lines
+from kithwork.sources.records import invalid_lines, valid_records
 from kithwork.streaming.job import LiveJob, first_arrivals
 from kithwork.streaming.tables import WITHDRAWN, AppendTable, KeyedTable, latest
 
@@ -20,20 +20,18 @@ class ActivityIngest(LiveJob):
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
         super().__init__(lines, folder)
-        faults = f"{lines.schema.toDDL()}, reason string, bad_field int, n_copies bigint"
+        faults = f"{lines.schema.toDDL()}, reason string, bad_field int"
         self.table = AppendTable(self.spark, f"{folder}/table", ACTIVITY.schema.toDDL())
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", faults)
 
     def updates(self) -> DataFrame:
-        fault = F.struct(*self.source.columns, "reason", "bad_field")
-        checked = check_lines(self.source, ACTIVITY).select(
-            *ACTIVITY.columns, F.when(F.col("reason").isNotNull(), fault).alias("fault")
-        )
-        return first_arrivals(checked)
+        records = valid_records(self.source, ACTIVITY).select(*ACTIVITY.columns)
+        faults = invalid_lines(self.source, ACTIVITY).select(F.struct("*").alias("fault"))
+        return first_arrivals(records).unionByName(faults, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_valid = F.isnull("fault")
-        self.quarantine.append(batch_id, batch.where(~is_valid).select("fault.*", "n_copies"))
+        self.quarantine.append(batch_id, batch.where(~is_valid).select("fault.*"))
         self.table.append(batch_id, batch.where(is_valid).select(*ACTIVITY.columns))
 
     def read(self) -> DataFrame:
@@ -112,13 +110,12 @@ class UserActivity(LiveJob):
 class RegionTraffic(LiveJob):
     """Keeps the actions and distinct users per day and visitor region.
 
-    The users already counted are stored in day order, and a batch reads only the days it touches.
+    Every row adds an action, and the first sighting of a user on a day adds a user.
     """
 
     def __init__(self, activity: DataFrame, profiles: DataFrame, folder: str) -> None:
         super().__init__(activity, folder)
         self.profiles = profiles
-        self.counted = AppendTable(self.spark, f"{folder}/counted", "day_no bigint, by_who bigint")
         self.table = KeyedTable(
             self.spark,
             f"{folder}/table",
@@ -128,27 +125,20 @@ class RegionTraffic(LiveJob):
 
     def updates(self) -> DataFrame:
         dated = self.source.where(present("action_time"))
-        return dated.select(span_no("action_time", DAY).alias("day_no"), "by_who")
+        actions = dated.select(span_no("action_time", DAY).alias("day_no"), "by_who")
+        users = first_arrivals(actions.where(present("by_who"))).select("*", F.lit(0), F.lit(1))
+        entries = actions.select("*", F.lit(1), F.lit(0)).union(users)
+        return entries.toDF("day_no", "by_who", "n_actions", "n_users")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("day_no", "by_who").agg(F.count("*").alias("n_actions"))
+        return self._totals(batch, "by_who")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        user_day = ["day_no", "by_who"]
-        days = batch.agg(F.collect_set("day_no")).first()[0]
-        known = self.counted.read(before=batch_id).where(F.col("day_no").isin(days))
-        newcomers = batch.where(present("by_who")).join(known, user_day, "left_anti")
-        self.counted.append(batch_id, newcomers.select(*user_day).sortWithinPartitions("day_no"))
-
-        entries = batch.withColumn("n_users", F.lit(0)).union(
-            self.counted.batches([batch_id]).select(*user_day, F.lit(0), F.lit(1))
-        )
-        changes = (
-            with_region(entries, self.profiles, "by_who")
-            .groupBy("day_no", "region_code")
-            .agg(F.sum("n_actions").alias("n_actions"), F.sum("n_users").alias("n_users"))
-        )
-        self.table.upsert(batch_id, changes)
+        located = with_region(batch, self.profiles, "by_who")
+        self.table.upsert(batch_id, self._totals(located, "region_code"))
+
+    def _totals(self, entries: DataFrame, key: str) -> DataFrame:
+        return entries.groupBy("day_no", key).agg(*(F.sum(n).alias(n) for n in self.table.merge))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -14,6 +14,9 @@ from kithwork.sources.tables import read_table
 from kithwork.streaming.job import LiveJob, first_arrivals, start_query
 from kithwork.streaming.tables import WITHDRAWN, AppendTable, KeyedTable, latest
 
+# A follow is remembered once for each span that its time window touches.
+_WINDOWS_PER_SPAN = 4
+
 
 class OneWayFollows(LiveJob):
     """Keeps the unreturned follows within a region, and withdraws each as soon as it is returned.
@@ -56,7 +59,7 @@ class DistinctVisits(LiveJob):
         self.table = AppendTable(self.spark, f"{folder}/table", self.source.schema.toDDL())
 
     def updates(self) -> DataFrame:
-        return first_arrivals(self.source).drop("n_copies")
+        return first_arrivals(self.source)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch_id, batch)
@@ -69,8 +72,9 @@ class VisitsAfterFollow:
     """Appends each visit that a new follower pays the page within ``hours`` of following it.
 
     One query takes the copies out of the log and a second joins its output to the follows. The join
-    key is the pair, the span of the clock and one of ``n_lanes`` lanes. So a visit is compared only
-    with follows near it in time, and a pair with very many visits does not fall to one task.
+    key is the pair and a span of a few days, so a visit is compared only with follows near it in
+    time and a busy pair is split over many tasks. Should one pair flood a single span, ``n_lanes``
+    splits it further, at the price of remembering every follow that many times.
     """
 
     def __init__(
@@ -79,7 +83,7 @@ class VisitsAfterFollow:
         activity: DataFrame,
         folder: str,
         hours: int = DAY,
-        n_lanes: int = 4,
+        n_lanes: int = 1,
     ) -> None:
         self.spark, self.folder = follows.sparkSession, folder
         self.follows, self.hours, self.n_lanes = follows, hours, n_lanes
@@ -105,11 +109,14 @@ class VisitsAfterFollow:
         return start_query(self.spark, writer, f"{self.folder}/checkpoint", every)
 
     def _matches(self) -> DataFrame:
-        length = max(self.hours, 1)
-        follows = dated_follows(self.follows)
-        follows = follows.withColumn("lane", F.explode(F.lit(list(range(self.n_lanes)))))
-        span = span_no("follow_time", length)
-        follows = follows.withColumn("span_no", F.explode(F.array(span, span + 1)))
+        length = _WINDOWS_PER_SPAN * (self.hours + 1)
+        spans = F.sequence(span_no("follow_time", length), span_no("deadline", length))
+        follows = (
+            dated_follows(self.follows)
+            .withColumn("deadline", F.col("follow_time") + self.hours)
+            .withColumn("span_no", F.explode(spans))
+            .withColumn("lane", F.explode(F.lit(list(range(self.n_lanes)))))
+        )
         visits = self.visits.table.stream().withColumns(
             {
                 "lane": F.pmod(F.hash("action_id"), F.lit(self.n_lanes)),

@@ -32,7 +32,7 @@ def start_query(
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first appears, with its ``n_copies`` there.
+    """Each distinct row once, in the batch in which it first appears.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
     the shuffle. The timestamp is that of the batch, and stays the same when a batch is replayed.
@@ -41,7 +41,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(is_new.alias("is_new"), F.count("*").alias("n_copies"))
+        .agg(is_new.alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )

@@ -1,0 +1,31 @@
+"""Intermediate tables live in the shared folder and are removed only by their maker."""
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from kithwork.plans.scratch import SavedTable, shared_folder
+from tests.support import rows
+
+
+def folder_of(frame):
+    return Path(frame.inputFiles()[0].removeprefix("file://")).parent
+
+
+def test_a_replaced_table_is_measured_and_its_predecessor_removed(spark):
+    other, table = SavedTable(spark.range(1)), SavedTable(spark.range(3))
+    first = folder_of(table.rows)
+    table.replace(table.rows.selectExpr("id + 1 AS id"), total=F.sum("id"))
+    assert (rows(table.rows), table.measures) == ([(1,), (2,), (3,)], {"total": 6})
+    assert folder_of(table.rows).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert not first.exists()
+    assert rows(other.rows) == [(0,)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results with DuckDB."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -62,6 +64,12 @@ def rows(frame):
     return _sorted(map(tuple, frame.collect()))
 
 
+def plan_of(frame, mode="simple"):
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def text_of(folder):
     """The lines of a folder's part files, in name order."""
     parts = sorted(Path(folder).glob("part-*"))
