@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithwork.functions.draws import Dice
 from kithwork.functions.numbers import ceil_div
 from kithwork.operators.links import links
 from kithwork.plans.scratch import materialize
@@ -23,31 +24,63 @@ def lookalike_followers(
     Two sets that overlap this much must meet among their rarest pages (Bayardo, Ma and Srikant,
     "Scaling up all pairs similarity search", 2007). Candidates come from those pages alone, so
     following a popular page pairs nobody up, and yet no qualifying pair is missed. Each candidate
-    is then counted over all of its links.
+    is then counted over all of its links. Accounts with identical sets are compared as one, so a
+    farm of copies costs no more than its rows in the result.
     """
     threshold = Fraction(min_similarity).limit_denominator(1000)
     every_link = materialize(links(follows).toDF("user_id", "page_id"))
-    sizes = every_link.groupBy("user_id").agg(F.count("*").alias("n"))
+    copies = materialize(_copies(every_link, min_links))
+    is_original = F.col("user_id") == F.col("original_id")
+
     tie_break = F.pmod(F.xxhash64("page_id"), F.lit(_TIE_BREAKS))
     fame = every_link.groupBy("page_id").agg((F.count("*") * _TIE_BREAKS + tie_break).alias("fame"))
-    sets = lookup(every_link, sizes.where(F.col("n") >= min_links), "user_id")
+    sets = lookup(every_link, copies.where(is_original).select("user_id", "n"), "user_id")
     sets = materialize(lookup(sets, fame, "page_id", skewed_like=every_link))
-
     n_meetings = 2 if threshold * min_links > 1 else 1
-    candidates = materialize(_candidates(sets, threshold, n_meetings))
+    overlaps = _overlaps(materialize(_candidates(sets, threshold, n_meetings)), sets)
+
+    alike = overlaps.where(F.col("n_shared") >= _at_least(threshold, F.col("n_either")))
+    identical = copies.where(~is_original).select("original_id", "n").distinct()
+    matches = alike.union(identical.select("original_id", "original_id", "n", "n"))
+    return _between_copies(materialize(matches), copies.select("original_id", "user_id"))
+
+
+def _copies(every_link: DataFrame, min_links: int) -> DataFrame:
+    """Each account with ``n`` links, if enough, and the lowest id that has the very same ones."""
+    digest = (F.bit_xor(Dice(F.col("page_id")).bits(half)) for half in ("high", "low"))
+    accounts = materialize(
+        every_link.groupBy("user_id")
+        .agg(F.count("*").alias("n"), F.array(*digest).alias("digest"))
+        .where(F.col("n") >= min_links)
+    )
+    originals = accounts.groupBy("n", "digest").agg(F.min("user_id").alias("original_id"))
+    return lookup(accounts, originals, ["n", "digest"]).drop("digest")
+
+
+def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Count each candidate pair's shared pages link by link, so that no set has to fit a row."""
     members = sets.select("user_id", "page_id")
-    n_shared, n_either = F.col("count"), F.col("small_n") + F.col("large_n") - F.col("count")
+    n_either = F.col("small_n") + F.col("large_n") - F.col("n_shared")
     return (
         tiled_join(candidates, members.toDF("small_id", "page_id"), "small_id")
         .join(members.toDF("large_id", "page_id"), ["large_id", "page_id"], "left_semi")
         .groupBy(*_PAIR)
-        .count()
-        .where(n_shared >= _at_least(threshold, n_either))
+        .agg(F.count("*").alias("n_shared"))
+        .select("small_id", "large_id", "n_shared", n_either.alias("n_either"))
+    )
+
+
+def _between_copies(matches: DataFrame, copies: DataFrame) -> DataFrame:
+    """Turn each match of two sets into the pairs of accounts that have them."""
+    half = materialize(tiled_join(matches, copies.toDF("small_id", "one"), "small_id"))
+    return (
+        tiled_join(half, copies.toDF("large_id", "other"), "large_id")
+        .where((F.col("small_id") != F.col("large_id")) | (F.col("one") < F.col("other")))
         .select(
-            F.least("small_id", "large_id").alias("lo_id"),
-            F.greatest("small_id", "large_id").alias("hi_id"),
-            n_shared.alias("n_shared"),
-            (n_shared / n_either).alias("similarity"),
+            F.least("one", "other").alias("lo_id"),
+            F.greatest("one", "other").alias("hi_id"),
+            "n_shared",
+            (F.col("n_shared") / F.col("n_either")).alias("similarity"),
         )
     )
 

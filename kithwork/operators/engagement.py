@@ -4,11 +4,12 @@ Windows here run over a user's distinct hours, days or periods and never over th
 size is therefore bounded by the calendar, however busy the user is and however the log grows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.functions.clock import DAY, PERIOD, span_no
-from kithwork.functions.rows import present
+from kithwork.functions.numbers import floor_div
+from kithwork.functions.rows import fan_out, present
 from kithwork.plans.skew import lookup
 
 
@@ -60,31 +61,31 @@ def rolling_active_users(activity: DataFrame, spans: tuple[int, ...] = (30, 90))
 
     Each active day keeps its user in a span's count until the span has passed or their next active
     day takes over. The counts are running sums of these entries and exits, which avoids copying
-    each user into every day of the span. The final window has one row per calendar day.
+    each user into every day of the span. The sums start afresh in each block of days.
     """
-    day = F.col("day_no")
+    names = {length: f"n_users_{length}d" for length in sorted({1, *spans})}
+    longest, day, block = max(names), F.col("day_no"), F.col("block")
     next_day = F.lead(day).over(Window.partitionBy("by_who").orderBy(day))
-    lengths = sorted({1, *spans})
+    leaves_on = day + F.least("span", "days_to_next")
+    blocks = F.sequence(floor_div(day, longest), floor_div(leaves_on - 1, longest))
     stays = (
         active_spans(activity, DAY, "day_no")
-        .select(day, F.least(next_day - day, F.lit(lengths[-1])).alias("days_to_next"))
+        .select(day, F.least(next_day - day, F.lit(longest)).alias("days_to_next"))
         .groupBy(day, "days_to_next")
         .count()
-        .withColumn("span", F.explode(F.lit(lengths)))
-        .withColumn("is_entry", F.explode(F.lit([True, False])))
+        .withColumn("span", F.explode(F.lit(list(names))))
+        .withColumn("block", F.explode(blocks))
     )
-    is_entry = F.col("is_entry")
-    moved_on = F.when(is_entry, day).otherwise(day + F.least("span", "days_to_next"))
-    change = F.when(is_entry, F.col("count")).otherwise(-F.col("count"))
-    names = {length: f"n_users_{length}d" for length in lengths}
-
-    def net_change(length: int) -> Column:
-        return F.sum(F.when(F.col("span") == length, change)).alias(names[length])
-
-    to_date = Window.orderBy(day)
+    moves = fan_out(
+        ["day_no", "change"],
+        [F.greatest(day, block * longest), "count"],
+        [leaves_on, -F.col("count")],
+    )
+    to_date = Window.partitionBy(block).orderBy(day)
     return (
-        stays.groupBy(moved_on.alias("day_no"))
-        .agg(*map(net_change, lengths))
+        stays.select(block, "span", moves)
+        .groupBy(block, day)
+        .agg(*(F.sum(F.when(F.col("span") == n, F.col("change"))).alias(names[n]) for n in names))
         .select(day, *(F.sum(name).over(to_date).alias(name) for name in names.values()))
         .where(F.col(names[1]) > 0)
     )

@@ -27,26 +27,25 @@ def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFram
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: each row's position from 1 across the files of a scan, taken in name order.
+def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add ``name``: each row's position from 1 in ``order``, which must have no ties."""
+    return number_runs(rows.orderBy(*order), F.spark_partition_id(), name)
 
-    A first pass counts the rows of each file split. A row's number is then its split's offset plus
-    its position in the split, so the rows themselves are not sorted. A split is always read front
-    to back, which gives a retried task the same numbers.
-    """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    rows = scan.withColumn("_split", split).withColumn("_at", F.monotonically_increasing_id())
-    sizes = rows.groupBy("_split").agg(F.count("*").alias("n"), F.min("_at").alias("first"))
-    # One row per file split: no longer than the scan's own list of tasks.
-    rows_before = F.sum("n").over(Window.orderBy("_split")) - F.col("n")
-    offsets = materialize(sizes.select("_split", (rows_before - F.col("first")).alias("_offset")))
-    number = F.col("_offset") + F.col("_at") + 1
-    return rows.join(offsets, "_split").select(number.alias(name), *scan.columns)
 
+def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
+    """Number rows from 1 that already come as ordered runs, such as the splits of text files.
 
-def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """A stored copy of ``rows`` with ``name``, each one's position from 1 in ``order``."""
-    return materialize(number_in_file_order(materialize(rows.orderBy(*order)), name))
+    ``run`` names a row's run and sorts the runs. A row's number is its run's offset plus its
+    position in the run. Positions are stored before they are counted, because a second scan might
+    be split differently if the cluster has grown or shrunk in between.
+    """
+    placed = materialize(rows.withColumns({"_run": run, "_at": F.monotonically_increasing_id()}))
+    sizes = placed.groupBy("_run").agg(F.count("*").alias("n"), F.min("_at").alias("first"))
+    # One row per run: no longer than the job's own list of tasks.
+    rows_before = F.sum("n").over(Window.orderBy("_run")) - F.col("n")
+    offsets = materialize(sizes.select("_run", (rows_before - F.col("first")).alias("_offset")))
+    number = F.col("_offset") + F.col("_at") + 1
+    return placed.join(offsets, "_run").select(number.alias(name), *rows.columns)
 
 
 def above_mean(rows: DataFrame, count: str) -> Column:

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_session(
     app_name: str = "kithwork",
@@ -18,13 +20,25 @@ def start_session(
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the configured shuffle partitions, else all cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """How many tasks to spread work over: the configured shuffle partitions, else one per core.
+
+    A cluster may still be starting its executors, so it never gets fewer than Spark's default.
+    """
+    width, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return width
+    return cores if is_local(spark) else max(cores, width)
 
 
 @contextmanager

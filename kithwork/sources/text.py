@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithwork.functions.text import joined
-from kithwork.plans.ranking import number_in_file_order
+from kithwork.plans.ranking import number_runs
 from kithwork.sources.folders import publishing
 
 Paths = str | list[str]
@@ -24,7 +24,8 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``read_lines`` with ``line_id``, the position from 1 across the files in name order."""
-    return number_in_file_order(read_lines(spark, paths), "line_id")
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return number_runs(read_lines(spark, paths), split, "line_id")
 
 
 class TextFiles:

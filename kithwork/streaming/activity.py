@@ -53,12 +53,14 @@ class TopPages(LiveJob):
     def updates(self) -> DataFrame:
         return self.source.where(present("what_page")).groupBy("what_page").count()
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.orderBy(F.desc("count"), "what_page").limit(self.k)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        risers = batch.orderBy(F.desc("count"), "what_page").limit(self.k)
         counts = (
             self.lists.newest(before=batch_id)
             .select("page_id", "n_accesses")
-            .union(risers)
+            .union(batch)
             .groupBy("page_id")
             .agg(F.max("n_accesses").alias("n_accesses"))
         )

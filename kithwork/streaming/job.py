@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kithwork.plans.scratch import ScratchFolder
-from kithwork.session import shuffle_width, using_settings
+from kithwork.session import SHUFFLE_PARTITIONS, shuffle_width, using_settings
 from kithwork.sources.tables import read_table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -25,7 +25,7 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query that polls at the interval ``every``, or else ends once it has caught up."""
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
+    settings[SHUFFLE_PARTITIONS] = str(shuffle_width(spark))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with using_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -10,6 +10,8 @@ from kithwork.sources.tables import SCHEMAS, Tables
 from kithwork.sources.text import source_file
 
 _BATCH_BYTES_PER_TASK = 128 * 2**20
+# By default Spark ignores a file that arrives with a modification time over a week old.
+_FOR_EVER = "36500d"
 
 
 def stream_parquet(
@@ -33,7 +35,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _FOR_EVER)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    batch_bytes = shuffle_width(spark) * _BATCH_BYTES_PER_TASK
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BATCH_BYTES_PER_TASK)

@@ -70,6 +70,14 @@ def test_two_friends_end_up_together(spark):
     assert rows(result) == [(1, 1, 1), (2, 1, 1)]
 
 
+def test_farms_of_identical_accounts_pair_up_within_and_between(spark):
+    lists = [range(10), range(12), range(50, 60), range(9)]
+    links = {(user, page) for user in range(1000, 1080) for page in lists[user % 4]}
+    result = rows(lookalikes.lookalike_followers(make_follows(spark, links)))
+    assert result == brute_force.lookalikes(links)
+    assert len(result) == 40 * 39 // 2 + 20 * 19 // 2
+
+
 @pytest.mark.parametrize(("threshold", "min_links"), [(Fraction(3, 5), 10), (Fraction(1, 2), 1)])
 def test_lookalikes_near_the_threshold_are_all_found(spark, threshold, min_links):
     dice = random.Random(3)

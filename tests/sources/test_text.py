@@ -18,7 +18,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, no_broadcas
     (tmp_path / "z.txt.gz").write_bytes(gzip.compress(b"3000\n3001\n"))
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = text.read_numbered_lines(spark, [f"{tmp_path}/z.txt.gz", f"{tmp_path}/in"])
-        result = rows(lines)
+    # The numbers hold even though the files would now be split differently.
+    result = rows(lines)
     assert [(no, line) for no, _, line in result] == [(n, str(n)) for n in range(1, 3002)]
     assert result[0][1].endswith("/in/a.txt")
 

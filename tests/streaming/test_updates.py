@@ -1,5 +1,7 @@
 """How single batches change the live tables."""
 
+import os
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ class Inbox:
     def deliver(self, records):
         draft = self.folder / "_draft"
         pq.write_table(arrow_table(self.name, records), draft)
-        draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        return draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 def test_a_late_action_splits_shortens_and_removes_spells(spark, tmp_path):
@@ -73,6 +75,15 @@ def test_a_list_is_published_after_every_batch(spark, tmp_path):
     assert rows(lists) == [(0, 8, 2), (1, 8, 4), (2, 8, 6)]
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    log = Inbox(spark, tmp_path, "activity_log")
+    job = TopPages(log.stream, make_profiles(spark, []), f"{tmp_path}/live")
+    log.deliver(action_records([(1, 7)]))
+    job.catch_up()
+    os.utime(log.deliver(action_records([(1, 7)])), (1, 1))
+    assert rows(job.catch_up().select("page_id", "n_accesses")) == [(7, 2)]
+
+
 def test_lanes_do_not_change_the_matches(spark, awkward_data, tmp_path):
     tables = Tables(spark, awkward_data)
     follows, log = stream_table(tables, "follow_edges"), stream_table(tables, "activity_log")
