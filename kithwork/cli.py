@@ -9,7 +9,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from kithwork import catalog
-from kithwork.ingest import exporting, inspection, loading, merging
+from kithwork.ingest import inspection, loading, merging
 from kithwork.ingest.page_counts import SavedPageCounts
 from kithwork.reports.catalog import REPORTS
 from kithwork.reports.running import Options, RawFeeds, run_report
@@ -17,9 +17,9 @@ from kithwork.reports.suite import FAILED, run_suite
 from kithwork.session import start_session
 from kithwork.sources import synthetic
 from kithwork.sources.feeds import ACTIVITY, FEEDS, FOLLOWS, PROFILES
-from kithwork.sources.folders import refuse_existing
+from kithwork.sources.folders import publishing, refuse_existing
 from kithwork.sources.tables import Tables, read_table, write_table
-from kithwork.sources.text import TextFiles, read_lines, read_numbered_lines
+from kithwork.sources.text import TextFiles, read_lines, read_numbered_lines, write_delimited
 from kithwork.streaming.activity import ActivityIngest
 from kithwork.streaming.sources import stream_lines
 
@@ -114,7 +114,9 @@ def generate(spark: SparkSession, args: Namespace) -> None:
         FOLLOWS.name: synthetic.generate_follows(spark, args.users, args.follows, args.seed),
         ACTIVITY.name: synthetic.generate_activity(spark, args.users, args.actions, args.seed),
     }
-    exporting.export_feeds(spark, network, args.output)
+    with publishing(spark, args.output) as draft:
+        for name, rows in network.items():
+            write_delimited(rows, f"{draft}/{name}")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -36,9 +36,10 @@ class Dice:
         return F.get(F.lit(list(options)), position)
 
     def token(self, label: str, length: int) -> Column:
-        """A string of ``length`` ASCII letters and digits, for lengths up to 60."""
+        """A string of ``length`` ASCII letters and digits, for lengths up to 50."""
         digest = F.base64(F.unhex(F.sha2(self.bits(label).cast("string"), 512)))
-        return F.substring(F.regexp_replace(digest, "[^A-Za-z0-9]", ""), 1, length)
+        alphanumeric = F.replace(F.replace(digest, F.lit("+")), F.lit("/"))
+        return F.substring(alphanumeric, 1, length)
 
     def other_id(self, label: str, own_id: Column, n_ids: int) -> Column:
         """An id from 1 to ``n_ids`` other than ``own_id``: a step of less than a full turn."""

@@ -6,23 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithwork.functions.text import field, joined, to_integer
+from kithwork.functions.text import field, to_integer
 from kithwork.sources.feeds import FEEDS
 from kithwork.sources.folders import publishing
-from kithwork.sources.text import read_lines
+from kithwork.sources.text import read_lines, write_delimited
 
 
 def export_feeds(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Write each feed's table to ``<output>/<feed>``, and return the lines as read back.
 
     The format has no quoting, so rows whose text holds a comma or a line break go to the Parquet
-    table ``<output>/set_aside/<feed>`` instead. A null is written as an empty field.
+    table ``<output>/set_aside/<feed>`` instead.
     """
     with publishing(spark, output) as draft:
         for name, table in tables.items():
             feed = FEEDS[name]
             unfit = F.concat_ws("", *feed.text_columns).rlike("[,\r\n]")
-            table.where(~unfit).select(joined(",", *feed.columns)).write.text(f"{draft}/{name}")
+            write_delimited(table.where(~unfit).select(*feed.columns), f"{draft}/{name}")
             table.where(unfit).write.parquet(f"{draft}/set_aside/{name}")
     record_id = to_integer(field(F.col("line"), 1)).alias("record_id")
     written = (

@@ -73,6 +73,11 @@ def write_lines(
         (rows.orderBy(*order) if order else rows).select(line).write.text(draft)
 
 
+def write_delimited(rows: DataFrame, path: str) -> None:
+    """Write all columns with commas between them, unquoted. A null becomes an empty field."""
+    write_lines(rows, joined(",", *rows.columns), path)
+
+
 def write_key_value(rows: DataFrame, key: str, value: str, path: str) -> None:
     """Write ``key<TAB>value`` lines in byte order of the key. Line breaks become spaces."""
     line = F.translate(joined("\t", key, value), "\r\n", "  ")
