@@ -46,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         args = build_parser().parse_args(argv)
     except SystemExit as stop:
         return 1 if stop.code else 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("kithwork").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         args.command(start_session(f"kithwork {args.command.__name__}"), args)
     except (CommandFailed, OSError, ValueError) as error:
@@ -139,6 +141,7 @@ def build_parser() -> ArgumentParser:
         sub = commands.add_parser(command.__name__, help=summary, description=summary)
         sub.set_defaults(command=command)
         sub.add_argument("--output", required=True, metavar="FOLDER")
+        sub.add_argument("--verbose", action="store_true", help="log each intermediate table")
         if reads_text:
             sub.add_argument("--input", required=True, nargs="+", metavar="PATH")
         return sub

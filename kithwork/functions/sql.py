@@ -32,7 +32,7 @@ def trim(text: str) -> str:
 
 def span(hour: str, length: int) -> str:
     """An expression for the span of ``length`` hours that ``hour`` falls in."""
-    return f"CAST(floor({hour} / {length}) AS BIGINT)"
+    return f"({hour} // {length} - CAST({hour} % {length} < 0 AS BIGINT))"
 
 
 def cut(table: str, keep_trailing: bool = True) -> str:

@@ -1,6 +1,7 @@
 """Close-knit communities among users who follow each other."""
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +28,25 @@ def friend_communities(follows: DataFrame, min_gain: float = 0.005) -> DataFrame
         return users.withColumn("community_id", F.col("user_id"))
 
     ties = lookup(both_ways(pairs.rows), users.toDF("dst", "n_friends"), "dst")
-    members, modularity = SavedTable(users.withColumn("label", F.col("user_id"))), -1.0
+    # Labels break ties, so they are random: ids might rise along a chain and only shift along it.
+    alone = SavedTable(users.withColumn("label", Dice(F.col("user_id")).bits("label")))
     with EdgeSet(ties.unionByName(loops(users, "n_friends"))) as edges:
-        for pass_no in itertools.count():
-            moved = SavedTable(_move(members.rows, edges, n_ends, pass_no), total=F.sum("surplus"))
-            gain = moved.measures["total"] / n_ends - modularity
-            if gain < min_gain:
-                break
-            members.discard()
-            members, modularity = moved, modularity + gain
+        members = _improve(alone, edges, n_ends, min_gain)
+    names = members.groupBy("label").agg(F.min("user_id").alias("community_id"))
+    return lookup(members, names, "label").select("user_id", "n_friends", "community_id")
 
-    names = members.rows.groupBy("label").agg(F.min("user_id").alias("community_id"))
-    return lookup(members.rows, names, "label").select("user_id", "n_friends", "community_id")
+
+def _improve(members: SavedTable, edges: EdgeSet, n_ends: int, min_gain: float) -> DataFrame:
+    """Move users until modularity stalls, and return the better of the last two divisions."""
+    previous, modularity = None, -math.inf
+    for pass_no in itertools.count():
+        moved = SavedTable(_move(members.rows, edges, n_ends, pass_no), total=F.sum("surplus"))
+        before, modularity = modularity, moved.measures["total"] / n_ends
+        if modularity <= before + min_gain:
+            return (members if modularity >= before else previous).rows
+        if previous:
+            previous.discard()
+        previous, members = members, moved
 
 
 def _move(members: DataFrame, edges: EdgeSet, n_ends: int, pass_no: int) -> DataFrame:

@@ -28,6 +28,8 @@ def influence_rank(
     What users without links would hand out to everyone only scales all scores alike. It is left
     out and made up for by normalising at the end, so that no step needs a global total.
     """
+    if not (0 <= damping < 1 and accuracy > 0):
+        raise ValueError("PageRank converges only for 0 <= damping < 1 and accuracy > 0")
     shares, users = _walk(follows)
     scores = SavedTable(users.select("user_id", F.lit(1.0).alias("score")), n=F.count("*"))
     if not scores.measures["n"]:

@@ -4,6 +4,8 @@ Every question starts from one row per pair of users. A popular user's follows f
 pairs as they have followers, so no step groups by a single user before it has aggregated.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from kithwork.functions.rows import fan_out
 from kithwork.operators import links
 from kithwork.operators.links import ENDS
 from kithwork.operators.profiles import NO_REGION, nicknames, stated_regions, with_region
-from kithwork.plans.skew import lookup
+from kithwork.plans.skew import fits_broadcast, lookup
 
 
 def pair_edge_counts(follows: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def within_one_region(
 
 def same_region_edges(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The distinct follows within a region, self-follows included."""
-    return within_one_region(follows.select(*ENDS).distinct(), profiles, skewed_like=follows)
+    return _within_regions(DataFrame.distinct, follows, profiles)
 
 
 def unreturned(follows: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def unreturned(follows: DataFrame) -> DataFrame:
 
 def one_way_edges(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The distinct follows within a region that were never returned."""
-    return within_one_region(unreturned(follows), profiles, skewed_like=follows)
+    return _within_regions(unreturned, follows, profiles)
 
 
 def same_region_follows(follows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -133,6 +135,20 @@ def region_follow_matrix(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _within_regions(
+    condense: Callable[[DataFrame], DataFrame], follows: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """Aggregate the follows by pair and test their regions, in whichever order shuffles less.
+
+    Broadcast regions filter the records during the scan. Otherwise the joins shuffle, and repeated
+    records should be gone by then.
+    """
+    edges = follows.select(*ENDS)
+    if fits_broadcast(stated_regions(profiles, "page_id")):
+        return condense(within_one_region(edges, profiles))
+    return within_one_region(condense(edges), profiles, skewed_like=edges)
+
+
 def _located_pairs(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     records = links.pair_records(follows)
     pairs = with_region(links.pairs(follows), profiles, "lo_id", "lo_region", skewed_like=records)

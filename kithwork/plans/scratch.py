@@ -4,6 +4,7 @@ Writing a table cuts its lineage in a way that survives the loss of any executor
 the planner the table's true size, on which the choice of a broadcast then rests.
 """
 
+import logging
 import tempfile
 import uuid
 from typing import Any
@@ -14,6 +15,8 @@ from kithwork.session import is_local
 from kithwork.sources.folders import locate
 from kithwork.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -78,6 +81,7 @@ class SavedTable:
         rows.write.mode("append").parquet(self._folder.path)
         self.rows = read_table(spark, self._folder.path, rows.schema)
         self.measures = observation.get if measures else {}
+        logger.info("stored %s in %s %s", rows.columns, self._folder.path, self.measures)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithwork.sources import folders
 from kithwork.sources.text import read_lines
 
 FINISHED = "_FINISHED"
+_INPUTS = "_INPUTS-"
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,18 @@ class Stages:
     spark: SparkSession
     folder: str
 
+    def bind_to(self, *inputs: DataFrame) -> None:
+        """Note which files the stages are made from, and refuse to continue with different ones."""
+        paths = [path for rows in inputs for path in rows.inputFiles()]
+        listing = self.spark.read.format("binaryFile").load(paths)
+        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        note = f"{_INPUTS}{listing.select(digest).first()[0]}"
+        noted = [n for n in folders.child_names(self.spark, self.folder) if n.startswith(_INPUTS)]
+        if not noted:
+            folders.write_note(self.spark, f"{self.folder}/{note}")
+        elif noted != [note]:
+            raise ValueError(f"the stages in {self.folder} were made from other input files")
+
     def finished_path(self, name: str) -> str | None:
         """Where the stage's result lies, if an attempt has finished."""
         stage = f"{self.folder}/{name}"

@@ -1,7 +1,5 @@
 """The unreturned-follower report on typed tables, as a job that can be stopped and continued."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from kithwork.operators import reciprocity
@@ -10,20 +8,16 @@ from kithwork.sources.folders import exists
 from kithwork.sources.tables import write_table
 
 
-@dataclass(frozen=True)
 class OneWayFollowersJob:
     """Three stages under ``folder``. Asking for one runs those before it that have not finished.
 
-    Finished stages are trusted, so a folder belongs to one snapshot of the inputs.
+    A folder belongs to the input files that it was started with.
     """
 
-    follows: DataFrame
-    profiles: DataFrame
-    folder: str
-
-    @property
-    def stages(self) -> Stages:
-        return Stages(self.follows.sparkSession, f"{self.folder}/stages")
+    def __init__(self, follows: DataFrame, profiles: DataFrame, folder: str) -> None:
+        self.follows, self.profiles, self.folder = follows, profiles, folder
+        self.stages = Stages(follows.sparkSession, f"{folder}/stages")
+        self.stages.bind_to(follows, profiles)
 
     def same_region_follows(self) -> DataFrame:
         """Stage one: the distinct follows within a region."""

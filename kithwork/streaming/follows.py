@@ -16,6 +16,7 @@ from kithwork.streaming.tables import WITHDRAWN, AppendTable, KeyedTable, latest
 
 # A follow is remembered once for each span that its time window touches.
 _WINDOWS_PER_SPAN = 4
+_LAST_HOUR = 2**63 - 1
 
 
 class OneWayFollows(LiveJob):
@@ -111,9 +112,10 @@ class VisitsAfterFollow:
     def _matches(self) -> DataFrame:
         length = _WINDOWS_PER_SPAN * (self.hours + 1)
         spans = F.sequence(span_no("follow_time", length), span_no("deadline", length))
+        deadline = F.coalesce(F.try_add("follow_time", F.lit(self.hours)), F.lit(_LAST_HOUR))
         follows = (
             dated_follows(self.follows)
-            .withColumn("deadline", F.col("follow_time") + self.hours)
+            .withColumn("deadline", deadline)
             .withColumn("span_no", F.explode(spans))
             .withColumn("lane", F.explode(F.lit(list(range(self.n_lanes)))))
         )

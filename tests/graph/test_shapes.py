@@ -65,6 +65,12 @@ def test_a_friend_of_everyone_does_not_merge_the_communities(spark):
     assert len(set(community.values())) >= len(cliques)
 
 
+def test_a_chain_of_friends_with_rising_ids_is_cut_into_runs(spark):
+    links = set(pairwise(range(1000))) | set(pairwise(range(999, -1, -1)))
+    result = rows(communities.friend_communities(make_follows(spark, links)))
+    assert brute_force.modularity(links, {user: name for user, _, name in result}) >= 0.6
+
+
 def test_two_friends_end_up_together(spark):
     result = communities.friend_communities(make_follows(spark, [(1, 2), (2, 1), (2, 3)]))
     assert rows(result) == [(1, 1, 1), (2, 1, 1)]

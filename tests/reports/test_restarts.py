@@ -12,7 +12,14 @@ from kithwork.reports.suite import run_suite
 from kithwork.sources.tables import Tables
 from kithwork.sources.text import TextFiles
 from tests.small_network import write_feeds
-from tests.support import assert_matches_sql, rows, sql_rows, text_of
+from tests.support import (
+    assert_matches_sql,
+    follow_records,
+    rows,
+    sql_rows,
+    text_of,
+    write_data_folder,
+)
 
 
 def unreadable(follows):
@@ -37,6 +44,17 @@ def test_a_half_written_stage_is_computed_again(spark, small_data, tmp_path):
     assert_matches_sql(job.result(), small_data, sql.ONE_WAY_FOLLOWS_PER_USER)
 
 
+def test_stages_of_changed_input_are_not_reused(spark, tmp_path):
+    def start(edges):
+        data = write_data_folder(tmp_path / "data", follow_edges=follow_records(edges))
+        tables = Tables(spark, data)
+        OneWayFollowersJob(tables.follows, tables.profiles, f"{tmp_path}/job").same_region_follows()
+
+    start([(1, 2)])
+    with pytest.raises(ValueError, match="other input"):
+        start([(1, 2), (2, 1)])
+
+
 def test_a_failed_stage_ends_the_run(spark, small_data, tmp_path):
     tables = Tables(spark, small_data)
     with pytest.raises(Exception, match="was read"):

@@ -84,6 +84,24 @@ def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
     assert rows(job.catch_up().select("page_id", "n_accesses")) == [(7, 2)]
 
 
+def test_a_visit_may_arrive_before_its_follow(spark, tmp_path):
+    follows, log = Inbox(spark, tmp_path, "follow_edges"), Inbox(spark, tmp_path, "activity_log")
+    job = VisitsAfterFollow(follows.stream, log.stream, f"{tmp_path}/live")
+    running = job.start(every="50 milliseconds")
+    try:
+        for inbox, records, expected in [
+            (log, action_records((1, 2, hour) for hour in (89, 90, 114, 115)), []),
+            (follows, follow_records([(1, 2, 90)]), [(1, 2, 1, 2, 0), (1, 3, 1, 2, 24)]),
+        ]:
+            inbox.deliver(records)
+            for query in running:
+                query.processAllAvailable()
+            assert rows(job.read()) == expected
+    finally:
+        for query in running:
+            query.stop()
+
+
 def test_lanes_do_not_change_the_matches(spark, awkward_data, tmp_path):
     tables = Tables(spark, awkward_data)
     follows, log = stream_table(tables, "follow_edges"), stream_table(tables, "activity_log")
