@@ -12,7 +12,7 @@ from kithwork.functions.rows import present
 from kithwork.graph.edges import EdgeSet, degrees, loops
 from kithwork.operators.followers import in_degrees
 from kithwork.operators.links import links
-from kithwork.operators.profiles import with_region
+from kithwork.operators.profiles import NO_REGION, stated_regions
 from kithwork.plans.scratch import materialize
 
 
@@ -30,15 +30,18 @@ def page_visitors(activity: DataFrame, precision: int = 12) -> DataFrame:
 def region_summaries(
     activity: DataFrame, profiles: DataFrame, period: int = PERIOD, precision: int = 13
 ) -> DataFrame:
-    """One sketch, ``visitors``, for each period and each region of the visited pages."""
-    logged = activity.where(present("by_who", "what_page", "action_time"))
-    visits = logged.select(
-        "by_who", "what_page", span_no("action_time", period).alias("period_no")
-    ).distinct()
+    """One sketch, ``visitors``, for each period and each region of the visited pages.
+
+    Pages are sketched first, so even the hottest brings only one row per period to the join.
+    """
     return (
-        with_region(visits, profiles, "what_page", skewed_like=logged)
-        .groupBy("region_code", "period_no")
+        activity.where(present("by_who", "what_page", "action_time"))
+        .groupBy("what_page", span_no("action_time", period).alias("period_no"))
         .agg(F.hll_sketch_agg("by_who", precision).alias("visitors"))
+        .join(stated_regions(profiles, "what_page"), "what_page", "left")
+        .fillna({"region_code": NO_REGION})
+        .groupBy("region_code", "period_no")
+        .agg(F.hll_union_agg("visitors").alias("visitors"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.functions.rows import present
-from kithwork.operators.profiles import with_region
+from kithwork.operators.profiles import NO_REGION, stated_regions
 
 _N_MERGERS = 256
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -47,8 +47,8 @@ def return_gap_quantiles(
 ) -> DataFrame:
     """Per region, the number of gaps between a user's active hours and three quantiles of them.
 
-    The window runs over a user's distinct hours, so the calendar bounds it. Each task summarises
-    its own gaps, so a large region is never sorted in one place.
+    The window runs over a user's distinct hours, so the calendar bounds it, and the join reuses its
+    partitioning. Each task summarises its own gaps, so no region is sorted in one place.
     """
     previous = F.lag("action_time").over(Window.partitionBy("by_who").orderBy("action_time"))
     gaps = (
@@ -60,7 +60,8 @@ def return_gap_quantiles(
     )
     estimates = F.percentile_approx("gap", list(_QUANTILES.values()), math.ceil(1 / rank_error))
     return (
-        with_region(gaps, profiles, "by_who", skewed_like=activity)
+        gaps.join(stated_regions(profiles, "by_who"), "by_who", "left")
+        .fillna({"region_code": NO_REGION})
         .groupBy("region_code")
         .agg(
             F.count("*").alias("n_gaps"),

@@ -75,7 +75,7 @@ class VisitsAfterFollow:
     One query takes the copies out of the log and a second joins its output to the follows. The join
     key is the pair and a span of a few days, so a visit is compared only with follows near it in
     time and a busy pair is split over many tasks. Should one pair flood a single span, ``n_lanes``
-    splits it further, at the price of remembering every follow that many times.
+    cuts it into that many tiles squared, at the price of remembering each row that many times.
     """
 
     def __init__(
@@ -117,17 +117,17 @@ class VisitsAfterFollow:
             dated_follows(self.follows)
             .withColumn("deadline", deadline)
             .withColumn("span_no", F.explode(spans))
-            .withColumn("lane", F.explode(F.lit(list(range(self.n_lanes)))))
-        )
-        visits = self.visits.table.stream().withColumns(
-            {
-                "lane": F.pmod(F.hash("action_id"), F.lit(self.n_lanes)),
-                "span_no": span_no("action_time", length),
-            }
         )
+        visits = self.visits.table.stream().withColumn("span_no", span_no("action_time", length))
+        follows = self._tiled(follows, "rel_id", "follow_lane", "visit_lane")
+        visits = self._tiled(visits, "action_id", "visit_lane", "follow_lane")
         hours_after = F.col("action_time") - F.col("follow_time")
         return (
-            follows.join(visits, [*ENDS, "span_no", "lane"])
+            follows.join(visits, [*ENDS, "span_no", "follow_lane", "visit_lane"])
             .where(hours_after.between(0, self.hours))
             .select("rel_id", "action_id", *ENDS, hours_after.alias("hours_after"))
         )
+
+    def _tiled(self, rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(row_id), F.lit(self.n_lanes)))
+        return placed.withColumn(other, F.explode(F.lit(list(range(self.n_lanes)))))
