@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
-PACKAGES = ("reports", "ingest", "operators", "streaming", "graph", "sketches", "learning")
+PACKAGES = (
+    "reports",
+    "ingest",
+    "operators",
+    "streaming",
+    "graph",
+    "sketches",
+    "learning",
+    "sources",
+)
 
 
 def queries_of(package: str) -> dict[str, Query]:

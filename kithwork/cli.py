@@ -9,6 +9,8 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from kithwork import catalog
+from kithwork.files.folders import publishing, refuse_existing
+from kithwork.files.parquet import read_table, write_table
 from kithwork.ingest import inspection, loading, merging
 from kithwork.ingest.page_counts import SavedPageCounts
 from kithwork.reports.catalog import REPORTS
@@ -17,8 +19,7 @@ from kithwork.reports.suite import FAILED, run_suite
 from kithwork.session import start_session
 from kithwork.sources import synthetic
 from kithwork.sources.feeds import ACTIVITY, FEEDS, FOLLOWS, PROFILES
-from kithwork.sources.folders import publishing, refuse_existing
-from kithwork.sources.tables import Tables, read_table, write_table
+from kithwork.sources.tables import Tables
 from kithwork.sources.text import TextFiles, read_lines, read_numbered_lines, write_delimited
 from kithwork.streaming.activity import ActivityIngest
 from kithwork.streaming.sources import stream_lines

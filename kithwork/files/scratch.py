@@ -11,9 +11,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from kithwork.files.folders import locate
+from kithwork.files.parquet import read_table
 from kithwork.session import is_local
-from kithwork.sources.folders import locate
-from kithwork.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithwork.sources import folders
-from kithwork.sources.text import read_lines
+from kithwork.files import folders
 
 FINISHED = "_FINISHED"
 _INPUTS = "_INPUTS-"
@@ -49,7 +48,7 @@ class Stages:
 
     def lines(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Like ``table``, for a single text column that is kept as plain text."""
-        return read_lines(self.spark, self._run(name, build, "text"))
+        return self.spark.read.text(self._run(name, build, "text")).toDF("line")
 
     def _run(self, name: str, build: Callable[[], DataFrame], file_format: str) -> str:
         path = self.finished_path(name)

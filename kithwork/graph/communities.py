@@ -6,10 +6,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import SavedTable, materialize
 from kithwork.functions.draws import Dice
 from kithwork.graph.edges import EdgeSet, both_ways, degrees, is_own, loops
 from kithwork.operators.links import friends
-from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
 
 

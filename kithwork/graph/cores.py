@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import SavedTable, materialize
 from kithwork.graph.edges import EdgeSet, both_ways, degrees, is_own, loops
 from kithwork.operators.links import neighbours
-from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
 
 _OPENING_STEPS = 6

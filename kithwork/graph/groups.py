@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import SavedTable, materialize
 from kithwork.functions.draws import Dice
 from kithwork.functions.rows import fan_out
 from kithwork.graph.edges import EdgeSet, degrees, loops
 from kithwork.operators.links import ENDS, links, mentioned_users, neighbours
-from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
 
 _STEPS_PER_PASS = 4

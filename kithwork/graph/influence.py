@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import SavedTable, materialize
 from kithwork.functions.rows import fan_out
 from kithwork.graph.edges import EdgeSet, loops
 from kithwork.operators.links import links
 from kithwork.operators.profiles import DEFAULT_HOBBY
-from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
 
 DAMPING = 0.85

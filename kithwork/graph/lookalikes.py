@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.draws import Dice
 from kithwork.functions.numbers import ceil_div
 from kithwork.operators.links import links
-from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup, tiled_join
 
 _PAIR = ["small_id", "small_n", "large_id", "large_n"]

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import SavedTable, materialize
 from kithwork.graph.edges import EdgeSet, degrees, is_own, loops
 from kithwork.operators.links import links
-from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
 
 _MAX_STEPS_PER_PASS = 16

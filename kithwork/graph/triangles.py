@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.graph.edges import degrees
 from kithwork.operators.links import neighbours
-from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup
 
 

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.files.folders import publishing
 from kithwork.functions.text import field, to_integer
 from kithwork.sources.feeds import FEEDS
-from kithwork.sources.folders import publishing
 from kithwork.sources.text import read_lines, write_delimited
 
 

@@ -6,13 +6,13 @@ A load makes one new folder holding ``table`` and ``quarantine``, and publishes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.folders import publishing, refuse_existing
+from kithwork.files.parquet import read_table
+from kithwork.files.scratch import materialize
 from kithwork.ingest.inspection import file_verdicts
-from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup
 from kithwork.sources.feeds import PROFILES, Feed
-from kithwork.sources.folders import publishing, refuse_existing
 from kithwork.sources.records import invalid_lines, one_per_key, reject_any, valid_records
-from kithwork.sources.tables import read_table
 
 
 def latest_profiles(lines: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.files.folders import child_numbers, publishing
+from kithwork.files.parquet import read_table
 from kithwork.operators.pages import page_access_counts
 from kithwork.plans.skew import lookup
 from kithwork.sources.feeds import ACTIVITY
-from kithwork.sources.folders import child_numbers, publishing
 from kithwork.sources.records import usable_records
-from kithwork.sources.tables import read_table
 
 _COUNTS = "page_id bigint, n_before bigint, n_added bigint, n_accesses bigint"
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithwork.files.parquet import write_table
+from kithwork.files.scratch import scratch_path
 from kithwork.ingest import exporting, inspection, loading, merging
 from kithwork.ingest.page_counts import SavedPageCounts
-from kithwork.plans.scratch import scratch_path
 from kithwork.sources.feeds import ACTIVITY, FOLLOWS, PROFILES
-from kithwork.sources.tables import Tables, write_table
+from kithwork.sources.tables import Tables
 from kithwork.sources.text import read_key_value, write_key_value
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.plans.scratch import SavedTable
+from kithwork.files.scratch import SavedTable
 
 
 def learn_probability(examples: DataFrame, outcome: str, features: Mapping[str, Column]) -> Column:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.draws import Dice
 from kithwork.functions.rows import fan_out
 from kithwork.graph.edges import EdgeSet, loops
 from kithwork.operators.links import ENDS, between_two_users, mentioned_users, pairs
-from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.clock import IDLE_CUTOFF, IDLE_HOURS
 from kithwork.functions.rows import fan_out, present
 from kithwork.learning.classifier import learn_probability
 from kithwork.operators.links import ENDS, between_two_users, timed_pairs
 from kithwork.operators.profiles import NO_REGION
-from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup
 
 

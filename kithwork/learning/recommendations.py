@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import SavedTable, materialize
 from kithwork.functions.clock import IDLE_CUTOFF, IDLE_HOURS
 from kithwork.learning.classifier import learn_probability
 from kithwork.plans.ranking import numbered, top_per_group
-from kithwork.plans.scratch import SavedTable, materialize
 from kithwork.plans.skew import lookup
 from kithwork.plans.two_hop import best_two_hop
 

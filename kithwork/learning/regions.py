@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.rows import fan_out, present
 from kithwork.graph.edges import degrees
 from kithwork.operators.links import between_two_users, pairs
 from kithwork.operators.profiles import NO_REGION, stated_regions
-from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup
 
 _TIE_KIND = ["follows_contact", "is_followed", "contact_fame"]

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.operators.scorecard import role_counts
-from kithwork.plans.scratch import materialize
 
 _COUNTS = {
     "n_as_followee": "n_followers",

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.numbers import ceil_div
 from kithwork.functions.rows import fan_out, present
 from kithwork.operators.links import ENDS
-from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup
 
 _LISTS = ["following_ids", "follower_ids"]

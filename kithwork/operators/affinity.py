@@ -1,10 +1,13 @@
-"""What is two steps away: pages to follow next, and pages with a common audience."""
+"""What goes together: pages to follow next, pages with one audience, and shared hobbies."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kithwork.functions.rows import present
-from kithwork.operators.links import links
-from kithwork.plans.scratch import materialize
+from kithwork.files.scratch import materialize
+from kithwork.functions.rows import fan_out, present
+from kithwork.functions.text import trimmed
+from kithwork.operators.links import ENDS, links
+from kithwork.plans.skew import lookup
 from kithwork.plans.two_hop import best_two_hop
 
 
@@ -22,3 +25,28 @@ def co_visited_pages(activity: DataFrame, k: int = 5, min_shared: int = 2) -> Da
     visitors = visited.select("what_page", "by_who")
     best = best_two_hop(visitors, visited, k, min_paths=min_shared, symmetric=True)
     return best.toDF("page_id", "place", "other_page_id", "n_shared")
+
+
+def hobby_affinity(follows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per hobby, the links that its fans make, receive and keep among themselves, and their lift.
+
+    Only links between two users with a hobby count. A ``lift`` of 1 is what chance would give, and
+    it is null for a hobby whose fans make or receive no link.
+    """
+    labelled = links(follows)
+    hobbies = profiles.where(present("hobby")).select("page_id", trimmed("hobby"))
+    for end, hobby in zip(ENDS, ["from_hobby", "to_hobby"]):
+        labelled = lookup(labelled, hobbies.toDF(end, hobby), end, skewed_like=follows)
+    ends = fan_out(["hobby", "is_made"], ["from_hobby", F.lit(True)], ["to_hobby", F.lit(False)])
+    is_made, is_within = F.col("is_made"), F.col("from_hobby") == F.col("to_hobby")
+    counts = materialize(
+        labelled.select("*", ends)
+        .groupBy("hobby")
+        .agg(
+            F.count_if(is_made).alias("n_made"),
+            F.count_if(~is_made).alias("n_received"),
+            F.count_if(is_made & is_within).alias("n_within"),
+        )
+    )
+    by_chance = F.col("n_made") * (F.col("n_received") / counts.select(F.sum("n_made")).scalar())
+    return counts.withColumn("lift", F.try_divide("n_within", by_chance))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithwork.files.parquet import write_table
+from kithwork.files.scratch import scratch_path
 from kithwork.operators import (
     adjacency,
     affinity,
@@ -13,8 +15,7 @@ from kithwork.operators import (
     reciprocity,
     scorecard,
 )
-from kithwork.plans.scratch import scratch_path
-from kithwork.sources.tables import Tables, write_table
+from kithwork.sources.tables import Tables
 
 
 def page_access_counts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -104,6 +105,12 @@ def one_way_follows(spark: SparkSession, data: str) -> DataFrame:
     return reciprocity.one_way_follows(tables.follows, tables.profiles)
 
 
+def one_way_rule_differences(spark: SparkSession, data: str) -> DataFrame:
+    """Show who enters or leaves the unreturned-follower report when its rule is switched."""
+    tables = Tables(spark, data)
+    return reciprocity.one_way_rule_differences(tables.follows, tables.profiles)
+
+
 def region_follow_matrix(spark: SparkSession, data: str) -> DataFrame:
     """Count the links between regions and the share that is returned."""
     tables = Tables(spark, data)
@@ -170,6 +177,12 @@ def co_visited_pages(spark: SparkSession, data: str) -> DataFrame:
     return affinity.co_visited_pages(Tables(spark, data).activity)
 
 
+def hobby_affinity(spark: SparkSession, data: str) -> DataFrame:
+    """Measure how strongly the fans of each hobby prefer to follow each other."""
+    tables = Tables(spark, data)
+    return affinity.hobby_affinity(tables.follows, tables.profiles)
+
+
 def dangling_references(spark: SparkSession, data: str) -> DataFrame:
     """Find the ids that are mentioned but have no profile."""
     tables = Tables(spark, data)

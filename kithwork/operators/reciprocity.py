@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.functions.rows import fan_out
+from kithwork.functions.rows import fan_out, present
 from kithwork.operators import links
 from kithwork.operators.links import ENDS
 from kithwork.operators.profiles import NO_REGION, nicknames, stated_regions, with_region
@@ -118,6 +118,20 @@ def one_way_followers_counted(follows: DataFrame, profiles: DataFrame) -> DataFr
     return tally_followers(counted_pair_followers(follows, profiles), profiles).drop("n_one_way")
 
 
+def one_way_rule_differences(follows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The users whom only one of the two rules reports, and which: ``links`` or ``counted``."""
+    by_links = one_way_edges(follows, profiles).select("follower_id", F.lit("links").alias("rule"))
+    by_counts = counted_pair_followers(follows, profiles).withColumn("rule", F.lit("counted"))
+    is_links = F.col("rule") == "links"
+    sole_rule = F.when(F.bool_and(is_links), "links").when(~F.bool_or(is_links), "counted")
+    return (
+        by_links.union(by_counts)
+        .groupBy(F.col("follower_id").alias("user_id"))
+        .agg(sole_rule.alias("only_rule"), F.count("*").alias("n_pairs"))
+        .where(present("only_rule"))
+    )
+
+
 def region_follow_matrix(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The links from each region to each other, and how many of them are returned."""
     directions = fan_out(

@@ -1,13 +1,6 @@
 """The operators' results in plain DuckDB SQL, for cross-checking."""
 
-from kithwork.functions.sql import (
-    LINKS,
-    ONE_WAY_EDGES,
-    SAME_REGION_EDGES,
-    TIMED_LINKS,
-    span,
-    trim,
-)
+from kithwork.functions.sql import LINKS, ONE_WAY_EDGES, SAME_REGION_EDGES, TIMED_LINKS, span, trim
 
 _DATED = "(FROM activity_log WHERE by_who IS NOT NULL AND action_time IS NOT NULL)"
 _ACTIVE = f"(SELECT by_who FROM {_DATED} WHERE action_time > 997840)"
@@ -112,6 +105,21 @@ SAME_REGION_FOLLOWS = SAME_REGION_EDGES
 
 ONE_WAY_FOLLOWS = ONE_WAY_EDGES
 
+ONE_WAY_RULE_DIFFERENCES = f"""
+    WITH edges AS (SELECT follower_id, followee_id, count(*) AS n FROM follow_edges GROUP BY ALL),
+    known AS (FROM user_profiles WHERE region_code <> 0),
+    named AS (
+        SELECT follower_id, 'links' AS rule FROM ({ONE_WAY_EDGES})
+        UNION ALL
+        SELECT e.follower_id, 'counted' FROM edges e
+        JOIN known a ON a.page_id = e.follower_id
+        LEFT JOIN known b ON b.page_id = e.followee_id
+        LEFT JOIN edges r ON r.follower_id = e.followee_id AND r.followee_id = e.follower_id
+        WHERE e.n = 1 AND (a.page_id = b.page_id OR (a.region_code = b.region_code AND r.n IS NULL)
+                           OR (b.page_id IS NULL AND r.n = 1)))
+    SELECT follower_id AS user_id, min(rule) AS only_rule, count(*) AS n_pairs
+    FROM named GROUP BY follower_id HAVING count(DISTINCT rule) = 1"""
+
 REGION_FOLLOW_MATRIX = f"""
     WITH links AS ({LINKS})
     SELECT coalesce(a.region_code, 0) AS follower_region,
@@ -215,6 +223,20 @@ CO_VISITED_PAGES = f"""
     SELECT page_id, {_place("page_id", "n_shared DESC, other_page_id")}, other_page_id, n_shared
     FROM shared WHERE n_shared >= 2 QUALIFY place <= 5"""
 
+HOBBY_AFFINITY = f"""
+    WITH fans AS (SELECT page_id, {trim("hobby")} AS hobby FROM user_profiles),
+    labelled AS (
+        SELECT a.hobby AS from_hobby, b.hobby AS to_hobby FROM ({LINKS})
+        JOIN fans a ON a.page_id = follower_id JOIN fans b ON b.page_id = followee_id
+        WHERE a.hobby IS NOT NULL AND b.hobby IS NOT NULL)
+    SELECT *, n_within * (SELECT count(*) FROM labelled) / nullif(n_made * n_received, 0) AS lift
+    FROM (
+        SELECT hobby, (SELECT count(*) FROM labelled WHERE from_hobby = hobby) AS n_made,
+               (SELECT count(*) FROM labelled WHERE to_hobby = hobby) AS n_received,
+               (SELECT count(*) FROM labelled WHERE from_hobby = hobby AND to_hobby = hobby)
+                   AS n_within
+        FROM (SELECT from_hobby AS hobby FROM labelled UNION SELECT to_hobby FROM labelled))"""
+
 DANGLING_REFERENCES = """
     SELECT user_id, count(*) FILTER (role = 1) AS n_as_follower,
            count(*) FILTER (role = 2) AS n_as_followee,

@@ -1 +1 @@
-"""Plan shapes that many jobs share: skew-proof joins, rankings, stages and saved steps."""
+"""Plan shapes that many jobs share: skew-proof joins, rankings and two-step paths."""

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.numbers import floor_div
-from kithwork.plans.scratch import materialize
 
 Order = Sequence[Column | str]
 

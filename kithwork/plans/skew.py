@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.numbers import ceil_div
-from kithwork.plans.scratch import materialize
 from kithwork.session import shuffle_width
 
 LANE = "_lane"

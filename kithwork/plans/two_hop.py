@@ -14,9 +14,9 @@ the hubs it touches, and the paths through hubs are the bits that two masks shar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.rows import fan_out
 from kithwork.plans.ranking import top_per_group
-from kithwork.plans.scratch import materialize
 from kithwork.plans.skew import lookup, tiled_join
 
 _PAIR = ["source", "target"]

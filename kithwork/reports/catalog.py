@@ -6,6 +6,7 @@ A report checks only the fields it needs, so a line that one report skips may co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.text import joined
 from kithwork.operators import (
     engagement,
@@ -16,7 +17,6 @@ from kithwork.operators import (
     reciprocity,
     words,
 )
-from kithwork.plans.scratch import materialize
 from kithwork.reports.running import Report, Run
 from kithwork.sources.feeds import ACTIVITY, FOLLOWS, PROFILES
 from kithwork.sources.records import SHORT, one_per_key, reject_any, usable_records

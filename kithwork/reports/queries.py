@@ -5,7 +5,7 @@ Each function writes its report to ``output``, by default in scratch space, and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithwork.plans.scratch import scratch_path
+from kithwork.files.scratch import scratch_path
 from kithwork.reports import catalog
 from kithwork.reports.resumable import OneWayFollowersJob
 from kithwork.reports.running import Report, run_report

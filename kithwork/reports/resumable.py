@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from kithwork.files.folders import exists
+from kithwork.files.parquet import write_table
+from kithwork.files.stages import Stages
 from kithwork.operators import reciprocity
-from kithwork.plans.stages import Stages
-from kithwork.sources.folders import exists
-from kithwork.sources.tables import write_table
 
 
 class OneWayFollowersJob:

@@ -7,12 +7,12 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.folders import refuse_existing
+from kithwork.files.scratch import materialize, scratch_path
+from kithwork.files.stages import Stages
 from kithwork.functions.clock import DAY, IDLE_DAYS, NOW
 from kithwork.functions.text import joined
 from kithwork.operators.profiles import DEFAULT_HOBBY
-from kithwork.plans.scratch import materialize, scratch_path
-from kithwork.plans.stages import Stages
-from kithwork.sources.folders import refuse_existing
 from kithwork.sources.tables import Tables
 from kithwork.sources.text import TextFiles, write_lines
 

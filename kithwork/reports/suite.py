@@ -8,9 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+from kithwork.files import folders
 from kithwork.reports.catalog import REPORTS
 from kithwork.reports.running import Options, RawFeeds, Report, run_report
-from kithwork.sources import folders
 
 SUCCEEDED = "succeeded"
 FAILED = "failed"

@@ -7,13 +7,13 @@ set is kept as a short list, which is nearly exact and makes the long tail of pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.clock import PERIOD, span_no
 from kithwork.functions.rows import present
 from kithwork.graph.edges import EdgeSet, degrees, loops
 from kithwork.operators.followers import in_degrees
 from kithwork.operators.links import links
 from kithwork.operators.profiles import NO_REGION, stated_regions
-from kithwork.plans.scratch import materialize
 
 
 def page_visitors(activity: DataFrame, precision: int = 12) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithwork.plans.scratch import scratch_path
+from kithwork.files.parquet import write_table
+from kithwork.files.scratch import scratch_path
 from kithwork.sketches import audience, frequencies
-from kithwork.sources.tables import Tables, write_table
+from kithwork.sources.tables import Tables
 
 
 def approx_page_visitors(spark: SparkSession, data: str) -> DataFrame:

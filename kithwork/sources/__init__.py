@@ -1 +1 @@
-"""Getting rows in and out: schemas, text feeds, Parquet tables, folders and synthetic data."""
+"""Where the records come from and go to: schemas, text feeds, data folders, synthetic data."""

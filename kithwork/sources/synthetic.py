@@ -1,7 +1,9 @@
-"""A made-up network of any size, for load tests and demonstrations.
+"""Made-up networks for load tests and demonstrations.
 
-Ids and hours are uniform. Half of the rows take their text from a short vocabulary and the others
-carry random tokens. The rows depend on the seed alone, not on how the work is partitioned.
+The ``generate_*`` functions make one of any size, with uniform ids and hours. The ``*_like``
+functions make one with the size and skew of real tables, which uniform ids lack. In both, half of
+the rows take their text from a short vocabulary and the others carry random tokens. The rows
+depend on the seed, and not on how the work is partitioned.
 """
 
 from collections.abc import Sequence
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kithwork.functions.clock import NOW
 from kithwork.functions.draws import Dice
+from kithwork.plans.ranking import numbered
 
 N_USERS = 200_000
 N_FOLLOWS = 20_000_000
@@ -63,15 +66,9 @@ _ROWS_PER_TASK = 2_000_000
 
 def generate_profiles(spark: SparkSession, n_users: int = N_USERS, seed: int = 0) -> DataFrame:
     """Profiles with ids from 1 to ``n_users``."""
-    dice = Dice(F.col("id"), seed)
-    stock = dice.coin("stock_profile")
-    return _ids(spark, n_users).select(
-        F.col("id").alias("page_id"),
-        _text(dice, "nickname", stock, NICKNAMES, _PROFILE_TOKEN_LENGTH),
-        _text(dice, "job_title", stock, JOB_TITLES, _PROFILE_TOKEN_LENGTH),
-        dice.integer("region_code", 1, N_REGIONS).cast("int").alias("region_code"),
-        _text(dice, "hobby", stock, HOBBIES, _PROFILE_TOKEN_LENGTH),
-    )
+    region = Dice(F.col("id"), seed).integer("region_code", 1, N_REGIONS).cast("int")
+    users = _ids(spark, n_users).select("id", region).toDF("page_id", "region_code")
+    return profiles_like(users, seed)
 
 
 def generate_follows(
@@ -83,7 +80,7 @@ def generate_follows(
         F.col("id").alias("rel_id"),
         *_two_users(dice, "follower_id", "followee_id", n_users),
         _hour(dice, "follow_time"),
-        _text(dice, "description", dice.coin("stock_follow"), DESCRIPTIONS, _EVENT_TOKEN_LENGTH),
+        _description(dice),
     )
 
 
@@ -95,11 +92,46 @@ def generate_activity(
     return _ids(spark, n_actions).select(
         F.col("id").alias("action_id"),
         *_two_users(dice, "by_who", "what_page", n_users),
-        _text(dice, "action_type", dice.coin("stock_action"), ACTION_TYPES, _EVENT_TOKEN_LENGTH),
+        _action_type(dice),
         _hour(dice, "action_time"),
     )
 
 
+def profiles_like(profiles: DataFrame, seed: int = 0) -> DataFrame:
+    """The same ids and regions with made-up text."""
+    dice = Dice(F.col("page_id"), seed)
+    stock = dice.coin("stock_profile")
+    return profiles.select(
+        "page_id",
+        _text(dice, "nickname", stock, NICKNAMES, _PROFILE_TOKEN_LENGTH),
+        _text(dice, "job_title", stock, JOB_TITLES, _PROFILE_TOKEN_LENGTH),
+        "region_code",
+        _text(dice, "hobby", stock, HOBBIES, _PROFILE_TOKEN_LENGTH),
+    )
+
+
+def follows_like(follows: DataFrame, seed: int = 0) -> DataFrame:
+    """Everyone follows and is followed as often as before, but chance decides who follows whom."""
+    dice = Dice(F.col("rel_id"), seed)
+    mixed = _dealt_anew(follows.drop("description"), "followee_id", dice)
+    return mixed.select("rel_id", "follower_id", "followee_id", "follow_time", _description(dice))
+
+
+def activity_like(activity: DataFrame, seed: int = 0) -> DataFrame:
+    """Each distinct action once, by the same user at the same hour, on a page dealt by chance."""
+    dice = Dice(F.col("action_id"), seed)
+    actions = activity.select("action_id", "by_who", "what_page", "action_time").distinct()
+    mixed = _dealt_anew(actions, "what_page", dice)
+    return mixed.select("action_id", "by_who", "what_page", _action_type(dice), "action_time")
+
+
+def _dealt_anew(rows: DataFrame, column: str, dice: Dice) -> DataFrame:
+    """Permute one column, by matching the positions in two independent random orders."""
+    hands = numbered(rows.drop(column), [dice.bits("hand")], "position")
+    cards = numbered(rows.select(dice.key, column), [dice.bits("card")], "position")
+    return hands.join(cards.select("position", column), "position")
+
+
 def _ids(spark: SparkSession, n_rows: int) -> DataFrame:
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
     return spark.range(1, n_rows + 1, numPartitions=n_tasks)
@@ -116,5 +148,13 @@ def _hour(dice: Dice, name: str) -> Column:
     return dice.integer(name, 1, NOW + 1).alias(name)
 
 
+def _description(dice: Dice) -> Column:
+    return _text(dice, "description", dice.coin("stock_follow"), DESCRIPTIONS, _EVENT_TOKEN_LENGTH)
+
+
+def _action_type(dice: Dice) -> Column:
+    return _text(dice, "action_type", dice.coin("stock_action"), ACTION_TYPES, _EVENT_TOKEN_LENGTH)
+
+
 def _text(dice: Dice, name: str, stock: Column, options: Sequence[str], length: int) -> Column:
     return F.when(stock, dice.choice(name, options)).otherwise(dice.token(name, length)).alias(name)

@@ -1,12 +1,11 @@
-"""Parquet tables: the seven that make up a data folder, and writing new ones."""
+"""The seven Parquet tables that make up a data folder."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from kithwork.files.parquet import read_table
 from kithwork.sources.feeds import ACTIVITY, FOLLOWS, LINES, PROFILES
-from kithwork.sources.folders import publishing
 
 SCHEMAS = {
     "user_profiles": PROFILES.schema,
@@ -59,15 +58,3 @@ class Tables:
     @property
     def text_lines(self) -> DataFrame:
         return self.read("text_lines")
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read Parquet with a known schema, which saves the job that would infer it."""
-    return spark.read.schema(schema).parquet(path)
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as stored. The folder appears only when whole."""
-    with publishing(rows.sparkSession, path) as draft:
-        rows.write.parquet(draft)
-    return read_table(rows.sparkSession, path, rows.schema)

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.files.folders import publishing
 from kithwork.functions.text import joined
 from kithwork.plans.ranking import number_runs
-from kithwork.sources.folders import publishing
 
 Paths = str | list[str]
 

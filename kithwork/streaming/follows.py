@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kithwork.files.parquet import read_table
 from kithwork.functions.clock import DAY, span_no
 from kithwork.functions.rows import fan_out
 from kithwork.operators import links
 from kithwork.operators.attribution import dated_follows, dated_visits
 from kithwork.operators.links import ENDS
 from kithwork.operators.reciprocity import within_one_region
-from kithwork.sources.tables import read_table
 from kithwork.streaming.job import LiveJob, first_arrivals, start_query
 from kithwork.streaming.tables import WITHDRAWN, AppendTable, KeyedTable, latest
 

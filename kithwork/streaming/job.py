@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kithwork.plans.scratch import ScratchFolder
+from kithwork.files.parquet import read_table
+from kithwork.files.scratch import ScratchFolder
 from kithwork.session import SHUFFLE_PARTITIONS, shuffle_width, using_settings
-from kithwork.sources.tables import read_table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
 _STATE_SETTINGS = {

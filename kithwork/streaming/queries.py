@@ -5,7 +5,7 @@ Given the same ``output`` again, a job processes only the files that have arrive
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithwork.plans.scratch import scratch_path
+from kithwork.files.scratch import scratch_path
 from kithwork.sources.tables import Tables
 from kithwork.streaming.activity import (
     ActivityIngest,

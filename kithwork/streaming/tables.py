@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithwork.sources.folders import child_numbers, exists
-from kithwork.sources.tables import write_table
+from kithwork.files.folders import child_numbers, exists
+from kithwork.files.parquet import write_table
 from kithwork.streaming.sources import stream_parquet
 
 Merge = Callable[[str], Column]

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from kithwork.plans.scratch import SavedTable, shared_folder
+from kithwork.files.scratch import SavedTable, shared_folder
 from tests.support import rows
 
 

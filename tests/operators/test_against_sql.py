@@ -19,6 +19,7 @@ CASES = {
     queries.mutual_follows: sql.MUTUAL_FOLLOWS,
     queries.same_region_follows: sql.SAME_REGION_FOLLOWS,
     queries.one_way_follows: sql.ONE_WAY_FOLLOWS,
+    queries.one_way_rule_differences: sql.ONE_WAY_RULE_DIFFERENCES,
     queries.region_follow_matrix: sql.REGION_FOLLOW_MATRIX,
     queries.last_activity: sql.LAST_ACTIVITY,
     queries.inactive_users_all: sql.INACTIVE_USERS_ALL,
@@ -31,6 +32,7 @@ CASES = {
     queries.visit_before_follow: sql.VISIT_BEFORE_FOLLOW,
     queries.follow_suggestions: sql.FOLLOW_SUGGESTIONS,
     queries.co_visited_pages: sql.CO_VISITED_PAGES,
+    queries.hobby_affinity: sql.HOBBY_AFFINITY,
     queries.dangling_references: sql.DANGLING_REFERENCES,
     queries.user_scorecard: sql.USER_SCORECARD,
 }

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from kithwork.plans.scratch import materialize
+from kithwork.files.scratch import materialize
 from kithwork.plans.two_hop import best_two_hop
 from tests.support import make_follows, rows
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kithwork.plans.stages import FINISHED
+from kithwork.files.stages import FINISHED
 from kithwork.reports import queries, sql
 from kithwork.reports.catalog import REPORTS
 from kithwork.reports.resumable import OneWayFollowersJob

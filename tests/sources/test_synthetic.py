@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from kithwork.sources import synthetic
+from kithwork.sources import queries, synthetic
 from kithwork.sources.feeds import ACTIVITY, FOLLOWS, PROFILES
+from kithwork.sources.tables import Tables
 from tests.support import rows
 
 
@@ -54,3 +55,27 @@ def test_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):
 def test_one_user_has_nobody_to_follow(spark):
     with pytest.raises(ValueError, match="two users"):
         synthetic.generate_follows(spark, 1, 10)
+
+
+def test_stand_in_profiles_keep_ids_and_regions(spark, data):
+    real, made_up = Tables(spark, data).profiles, queries.synthetic_profiles(spark, data)
+    assert made_up.dtypes == real.dtypes
+    kept = PROFILES.integer_columns
+    assert rows(made_up.select(*kept)) == rows(real.select(*kept))
+    assert made_up.join(real, "nickname").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "feed"),
+    [
+        (queries.synthetic_follows, "follow_edges", FOLLOWS),
+        (queries.synthetic_activity, "activity_log", ACTIVITY),
+    ],
+)
+def test_stand_in_events_keep_every_degree_but_not_the_pairs(spark, data, query, table, feed):
+    record_id, actor, target, hour = feed.integer_columns
+    real, made_up = Tables(spark, data).read(table).distinct(), query(spark, data)
+    assert made_up.dtypes == real.dtypes
+    for kept in ([record_id, actor, hour], [target]):
+        assert rows(made_up.select(*kept)) == rows(real.select(*kept))
+    assert made_up.join(real, [record_id, target]).count() <= real.count() / 4
