@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from kithwork import catalog
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("kithwork").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         args.command(start_session(f"kithwork {args.command.__name__}"), args)
-    except (CommandFailed, OSError, ValueError) as error:
+    except (AnalysisException, CommandFailed, OSError, ValueError) as error:
         print(f"kithwork: {error}", file=sys.stderr)
         return 1
     except Exception:

@@ -123,9 +123,9 @@ def word_count(run: Run) -> DataFrame:
 
 
 def _latest_profiles(run: Run, details: list[str], also_fail_on: tuple[str, ...] = ()) -> DataFrame:
-    columns = ["page_id", *details]
+    lines, columns = run.feeds.read_numbered("profile_lines"), ["page_id", *details]
     faults = run.if_strict("page_id", *also_fail_on)
-    records = usable_records(run.feeds.read("profile_lines"), PROFILES, columns, fail_on=faults)
+    records = usable_records(lines, PROFILES, columns, fail_on=faults)
     return one_per_key(records, "page_id", columns)
 
 

@@ -31,6 +31,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), SCHEMAS[name])
 
+    def read_numbered(self, name: str) -> DataFrame:
+        """A line table, which unlike text files has its ``line_id`` already."""
+        return self.read(name)
+
     @property
     def profiles(self) -> DataFrame:
         return self.read("user_profiles")

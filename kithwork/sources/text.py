@@ -1,6 +1,7 @@
 """Reading and writing plain text files."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from kithwork.plans.ranking import number_runs
 Paths = str | list[str]
 
 
-def source_file() -> Column:
-    """The full path of the file that a row was read from."""
-    return F.col("_metadata.file_path").alias("file_name")
+def as_lines(text: DataFrame) -> DataFrame:
+    """A scan or stream of text files as ``file_name``, the file's full path, and ``line``."""
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    return text.select(file_name, F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files, folders or globs as one input: ``file_name`` and ``line``."""
-    return spark.read.text(paths).select(source_file(), F.col("value").alias("line"))
+    """Read files, globs or folders of any depth as one input: ``file_name`` and ``line``."""
+    return as_lines(spark.read.text(paths, recursiveFileLookup=True))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -28,22 +30,26 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return number_runs(read_lines(spark, paths), split, "line_id")
 
 
+@dataclass(frozen=True)
 class TextFiles:
     """Raw feeds in text files, read by the same names as the line tables of a data folder."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, Paths | None]) -> None:
-        self.spark = spark
-        self._paths = paths
-        self._opened: dict[str, DataFrame] = {}
+    spark: SparkSession
+    paths: Mapping[str, Paths | None]
 
     def read(self, name: str) -> DataFrame:
-        """A feed's lines. Only profiles are numbered, since only there does a later line win."""
-        if not self._paths.get(name):
+        """A feed's lines."""
+        return read_lines(self.spark, self._paths_of(name))
+
+    def read_numbered(self, name: str) -> DataFrame:
+        """A feed's lines with ``line_id``, which costs a further pass."""
+        return read_numbered_lines(self.spark, self._paths_of(name))
+
+    def _paths_of(self, name: str) -> Paths:
+        paths = self.paths.get(name)
+        if not paths:
             raise ValueError(f"no path was given for {name}")
-        if name not in self._opened:
-            reader = read_numbered_lines if name == "profile_lines" else read_lines
-            self._opened[name] = reader(self.spark, self._paths[name])
-        return self._opened[name]
+        return paths
 
 
 def split_key_value(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Reading arriving files as a stream, in batches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kithwork.session import shuffle_width
 from kithwork.sources.tables import SCHEMAS, Tables
-from kithwork.sources.text import source_file
+from kithwork.sources.text import as_lines
 
 _BATCH_BYTES_PER_TASK = 128 * 2**20
 # By default Spark ignores a file that arrives with a modification time over a week old.
@@ -30,8 +29,7 @@ def stream_table(tables: Tables, name: str, files_per_batch: int | None = None)
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``file_name`` and ``line`` from the text files that arrive in a folder."""
-    text = _reader(spark, files_per_batch).text(folder)
-    return text.select(source_file(), F.col("value").alias("line"))
+    return as_lines(_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

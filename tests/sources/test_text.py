@@ -11,8 +11,8 @@ from tests.support import rows, text_of
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, no_broadcast):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "b.txt").write_text("".join(f"{n}\n" for n in range(4, 3000)))
+    (tmp_path / "in" / "b").mkdir(parents=True)
+    (tmp_path / "in" / "b" / "deep.txt").write_text("".join(f"{n}\n" for n in range(4, 3000)))
     (tmp_path / "in" / "a.txt").write_bytes(b"1\r\n2\r3")
     (tmp_path / "in" / "c.txt").write_text("")
     (tmp_path / "z.txt.gz").write_bytes(gzip.compress(b"3000\n3001\n"))
