@@ -28,40 +28,44 @@ class SavedPageCounts:
 
     def start(self, activity: DataFrame) -> None:
         """Save the counts of the existing log as ``n_before``, unless that was done already."""
-        if self._latest() is None:
+        if not self._versions():
             counts = page_access_counts(activity).select(
                 "page_id", F.col("n_accesses").alias("n_before"), F.lit(0).alias("n_added")
             )
-            self._publish(0, counts, counts.limit(0).select(F.lit("").alias("file_name")))
+            no_files = self.spark.range(0).select(F.lit("").alias("file_name"))
+            self._publish(0, counts, no_files)
 
     def apply(self, lines: DataFrame) -> None:
         """Add the accesses of those files in ``lines`` that have not been applied before."""
-        applied = self._table("applied_files", "file_name string")
+        version = self._latest()
+        applied = self._table(version, "applied_files", "file_name string")
         fresh = lookup(lines, applied, "file_name", "left_anti")
         if fresh.isEmpty():
             return
         accesses = usable_records(fresh, ACTIVITY, ["what_page"])
         counts = (
-            self.read()
-            .drop("n_accesses")
+            self._table(version, "counts", _COUNTS)
+            .select("page_id", "n_before", "n_added")
             .union(accesses.select("what_page", F.lit(0), F.lit(1)))
             .groupBy("page_id")
             .agg(F.sum("n_before").alias("n_before"), F.sum("n_added").alias("n_added"))
         )
-        files = applied.union(fresh.select("file_name")).distinct()
-        self._publish(self._latest() + 1, counts, files)
+        self._publish(version + 1, counts, applied.union(fresh.select("file_name")).distinct())
 
     def read(self) -> DataFrame:
         """The current counts."""
-        return self._table("counts", _COUNTS)
+        return self._table(self._latest(), "counts", _COUNTS)
 
-    def _latest(self) -> int | None:
-        return max(child_numbers(self.spark, self.folder, "version-"), default=None)
+    def _versions(self) -> list[int]:
+        return child_numbers(self.spark, self.folder, "version-")
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        version = self._latest()
-        if version is None:
+    def _latest(self) -> int:
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"no saved page counts in {self.folder}")
+        return versions[-1]
+
+    def _table(self, version: int, name: str, schema: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/version-{version}/{name}", schema)
 
     def _publish(self, version: int, counts: DataFrame, files: DataFrame) -> None:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize
 from kithwork.functions.clock import WEEK, span_no
 from kithwork.functions.rows import fan_out, present
 from kithwork.functions.text import or_unknown
 from kithwork.operators.followers import count_per_page
 from kithwork.operators.profiles import nicknames, stated_regions
 from kithwork.plans.ranking import top, top_per_group
-from kithwork.plans.skew import lookup
+from kithwork.plans.skew import lookup, lookup_few
 
 
 def page_access_counts(activity: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def top_pages_by_region(activity: DataFrame, profiles: DataFrame, k: int = 10) -
         .groupBy("region_code", F.col("what_page").alias("page_id"))
         .agg(F.sum("count").alias("n_accesses"))
     )
+    leaders = top_per_group(counts, "region_code", [F.desc("n_accesses"), "page_id"], k)
     return (
-        top_per_group(counts, "region_code", [F.desc("n_accesses"), "page_id"], k)
-        .join(nicknames(profiles, "page_id"), "page_id", "left")
+        lookup_few(materialize(leaders), nicknames(profiles, "page_id"), "page_id")
         .withColumn("nickname", or_unknown("nickname"))
         .select("region_code", "place", "page_id", "nickname", "n_accesses")
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kithwork.functions.rows import present
 from kithwork.functions.text import joined, trimmed
-from kithwork.plans.skew import lookup
 
 DEFAULT_HOBBY = "Hockey"
 NO_REGION = 0
@@ -39,19 +38,6 @@ def stated_regions(profiles: DataFrame, key: str, region: str = "region_code") -
     )
 
 
-def with_region(
-    rows: DataFrame,
-    profiles: DataFrame,
-    key: str,
-    region: str = "region_code",
-    *,
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add the region of the user in column ``key``, or ``NO_REGION`` if there is none to find."""
-    regions = stated_regions(profiles, key, region)
-    return lookup(rows, regions, key, "left", skewed_like=skewed_like).fillna({region: NO_REGION})
-
-
 def nicknames(profiles: DataFrame, key: str) -> DataFrame:
     """Every profile's id, as ``key``, and its nickname."""
     return profiles.select(F.col("page_id").alias(key), "nickname")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kithwork.functions.rows import fan_out, present
 from kithwork.operators import links
 from kithwork.operators.links import ENDS
-from kithwork.operators.profiles import NO_REGION, nicknames, stated_regions, with_region
+from kithwork.operators.profiles import NO_REGION, nicknames, stated_regions
 from kithwork.plans.skew import fits_broadcast, lookup
 
 
@@ -164,9 +164,12 @@ def _within_regions(
 
 
 def _located_pairs(follows: DataFrame, profiles: DataFrame) -> DataFrame:
-    records = links.pair_records(follows)
-    pairs = with_region(links.pairs(follows), profiles, "lo_id", "lo_region", skewed_like=records)
-    return with_region(pairs, profiles, "hi_id", "hi_region", skewed_like=records)
+    """``links.pairs`` with ``lo_region`` and ``hi_region``, ``NO_REGION`` where none is stated."""
+    pairs, records = links.pairs(follows), links.pair_records(follows)
+    for end, region in [("lo_id", "lo_region"), ("hi_id", "hi_region")]:
+        regions = stated_regions(profiles, end, region)
+        pairs = lookup(pairs, regions, end, "left", skewed_like=records).fillna({region: NO_REGION})
+    return pairs
 
 
 def _with_nickname(edges: DataFrame, profiles: DataFrame, follows: DataFrame) -> DataFrame:

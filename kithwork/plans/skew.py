@@ -90,6 +90,15 @@ def lookup(
     return hot.scatter(facts).join(hot.replicate(dimension), [*keys, LANE], how).drop(LANE)
 
 
+def lookup_few(few: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
+    """Left join a stored table without hot keys to a ``dimension`` that may be far larger.
+
+    Spark cannot broadcast the kept side of an outer join, and would shuffle the whole dimension.
+    It can for a semi-join, which first cuts the dimension down to the rows that are needed.
+    """
+    return few.join(dimension.join(few, on, "left_semi"), on, "left")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 1024) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 

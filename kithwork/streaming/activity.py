@@ -7,8 +7,8 @@ from kithwork.functions.clock import DAY, IDLE_HOURS, NOW, span_no
 from kithwork.functions.rows import fan_out, present
 from kithwork.operators.inactivity import action_times
 from kithwork.operators.pages import rank_pages
-from kithwork.operators.profiles import with_region
-from kithwork.plans.skew import lookup
+from kithwork.operators.profiles import NO_REGION, stated_regions
+from kithwork.plans.skew import lookup, lookup_few
 from kithwork.sources.feeds import ACTIVITY
 from kithwork.sources.records import invalid_lines, valid_records
 from kithwork.streaming.job import LiveJob, first_arrivals
@@ -136,15 +136,16 @@ class RegionTraffic(LiveJob):
         return self._totals(batch, "by_who")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        located = with_region(batch, self.profiles, "by_who")
+        regions = stated_regions(self.profiles, "by_who")
+        located = lookup_few(batch, regions, "by_who").fillna({"region_code": NO_REGION})
         self.table.upsert(batch_id, self._totals(located, "region_code"))
 
-    def _totals(self, entries: DataFrame, key: str) -> DataFrame:
-        return entries.groupBy("day_no", key).agg(*(F.sum(n).alias(n) for n in self.table.merge))
-
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _totals(self, entries: DataFrame, key: str) -> DataFrame:
+        return entries.groupBy("day_no", key).agg(*(F.sum(n).alias(n) for n in self.table.merge))
+
 
 class InactivitySpells(LiveJob):
     """Keeps every silence of ``idle_hours`` or more: its ``last_time`` and any ``returned_at``.

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kithwork.plans.skew import lookup, tiled_join
+from kithwork.plans.skew import lookup, lookup_few, tiled_join
 from kithwork.session import using_settings
 from tests.support import plan_of, rows
 
@@ -41,6 +41,13 @@ def test_a_small_dimension_is_broadcast_and_a_large_one_is_not(spark, facts, dim
     assert "Broadcast" not in plan_of(lookup(facts, large, "key", "left"))
 
 
+def test_few_facts_do_not_make_the_dimension_shuffle_whole(spark, dimension):
+    few = spark.range(498, 502).toDF("key")
+    assert rows(lookup_few(few, dimension, "key")) == rows(few.join(dimension, "key", "left"))
+    plan = plan_of(lookup_few(few, spark.range(10**10).toDF("key"), "key"))
+    assert "LeftSemi, BuildRight" in plan
+
+
 def test_a_key_that_is_large_on_both_sides_is_cut_into_tiles(spark):
     left = spark.range(600).selectExpr("if(id < 500, 7, id % 10) AS key", "id AS a")
     right = spark.range(300).selectExpr("if(id < 200, 7, id % 20) AS key", "id AS b")

@@ -15,6 +15,8 @@ from tests.small_network import write_feeds
 from tests.support import (
     assert_matches_sql,
     follow_records,
+    make_follows,
+    make_profiles,
     rows,
     sql_rows,
     text_of,
@@ -55,6 +57,11 @@ def test_stages_of_changed_input_are_not_reused(spark, tmp_path):
         start([(1, 2), (2, 1)])
 
 
+def test_inputs_need_not_be_files(spark, tmp_path):
+    follows, profiles = make_follows(spark, [(1, 1)]), make_profiles(spark, [(1, None, "", 5, "")])
+    assert rows(OneWayFollowersJob(follows, profiles, str(tmp_path)).result()) == [(1, None, 1)]
+
+
 def test_a_failed_stage_ends_the_run(spark, small_data, tmp_path):
     tables = Tables(spark, small_data)
     with pytest.raises(Exception, match="was read"):
