@@ -81,6 +81,8 @@ def lookup(
     enough is broadcast; otherwise the hot keys are salted. Finding them takes a pass over the
     keys, so if ``facts`` is costly to compute, give the table it comes from as ``skewed_like``.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the dimension's copies")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)

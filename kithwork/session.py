@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs build long plans many times over. These make that cheaper.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     app_name: str = "kithwork",
@@ -14,12 +22,7 @@ def start_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session. Cluster size, memory and folders are left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
     return spark

@@ -58,7 +58,3 @@ class Tables:
     @property
     def activity_lines(self) -> DataFrame:
         return self.read("activity_lines")
-
-    @property
-    def text_lines(self) -> DataFrame:
-        return self.read("text_lines")

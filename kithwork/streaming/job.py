@@ -58,9 +58,9 @@ class LiveJob(ABC):
         self.source = source
         self.folder = folder
 
+    @abstractmethod
     def updates(self) -> DataFrame:
         """The streaming part of the work, which may keep state."""
-        return self.source
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """Shrink one batch of ``updates`` to what ``apply`` needs."""

@@ -1,4 +1,7 @@
-"""What the loads, merges and exports leave on disk, and that repeating them is harmless."""
+"""What the loads, merges and exports leave on disk, and that repeating them is harmless.
+
+The damaged lines are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -30,6 +30,11 @@ def test_salted_lookup_equals_a_plain_join(no_broadcast, facts, dimension, how):
     assert rows(lookup(facts, dimension, "key", how)) == rows(facts.join(dimension, "key", how))
 
 
+def test_joins_that_keep_the_dimension_are_refused(facts, dimension):
+    with pytest.raises(ValueError, match="full join"):
+        lookup(facts, dimension, "key", "full")
+
+
 def test_hot_and_null_keys_are_spread_over_the_tasks(no_broadcast, facts, dimension):
     assert busiest_share(facts.join(dimension, "key", "left")) > 1 / 3
     assert busiest_share(lookup(facts, dimension, "key", "left")) < 0.2

@@ -83,6 +83,7 @@ def test_the_suite_reruns_only_what_did_not_finish(spark, tmp_path):
         outcomes = run_suite(feeds, f"{tmp_path}/out", names, Options(strict=True))
         return rows(outcomes.select("run_no", "report", "status", F.left("error", F.lit(14))))
 
+    # The extra profile line is made up to fail a strict run.
     assert run(write_feeds(tmp_path, profile_lines="damaged,on purpose")) == [
         (1, "inactive_users", "failed", "MalformedInput"),
         (1, "word_count", "succeeded", None),

@@ -1,5 +1,9 @@
 """The commands do their work and report it in their exit code."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from kithwork.cli import main
@@ -23,12 +27,33 @@ def test_a_report_exits_with_0_once_and_then_with_1(tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "command",
-    ["report word_count", "report word_count --text /no/such/file", "report nothing", "suite"],
+    [
+        "report word_count",
+        "report word_count --text /no/such/file",
+        "report word_count --text one --data other",
+        "report nothing",
+        "suite",
+    ],
 )
 def test_wrong_arguments_exit_with_1(tmp_path, command):
     assert run(f"{command} --output {tmp_path}/out") == 1
 
 
+def test_the_process_exits_with_1_when_a_strict_load_fails(tmp_path):
+    follows = write_feeds(tmp_path, follow_lines="damaged on purpose")["follow_lines"]
+    command = f"load follows --input {follows} --output {tmp_path}/out"
+    process = subprocess.run(
+        [sys.executable, "-m", "kithwork", *command.split(), "--strict"],
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert process.returncode == 1
+    assert "damaged on purpose" in process.stderr
+    assert run(command) == 0
+
+
 def test_generated_text_feeds_the_reports(tmp_path):
     assert run(f"generate --users 50 --follows 300 --actions 200 --output {tmp_path}/in") == 0
     feeds = " ".join(f"--{x} {tmp_path}/in/{x}" for x in ("profiles", "follows", "activity"))
