@@ -1,5 +1,7 @@
 """Recommending pages that a user has not visited yet."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,28 +61,31 @@ def popular_unseen(seen: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     return lookup(firsts, pages.select("page_id", "rank"), "rank").select(*_VISIT)
 
 
-def _nominees(visited: DataFrame, k: int) -> DataFrame:
+def _nominees(visits: DataFrame, k: int) -> DataFrame:
     """The pages worth scoring for each user, with the evidence for each."""
-    saved = SavedTable(visited, n=F.count("*"))
-    visited = saved.rows
-    pages = numbered(visited.groupBy("page_id").count(), [F.desc("count"), "page_id"], "rank")
-    own_pages = visited.select("user_id", F.col("user_id").alias("page_id")).distinct()
-    seen = materialize(visited.union(own_pages))
+    saved = SavedTable(visits, n=F.count("*"))
+    visited, by_fame = saved.rows, [F.desc("count"), "page_id"]
+    pages = materialize(numbered(visited.groupBy("page_id").count(), by_fame, "rank"))
+    users = materialize(visited.select("user_id").distinct())
+    seen = visited.union(users.select("user_id", "user_id"))
 
-    popular = popular_unseen(seen, pages, k)
     onward = best_two_hop(visited, visited, 2 * k, min_paths=2, barred=visited)
-    visitors = lookup(visited.toDF("page_id", "user_id"), own_pages.select("user_id"), "user_id")
-    evidence = (
-        popular.unionByName(onward.toDF("user_id", "place", "page_id", "n_paths"), True)
-        .unionByName(visitors.withColumn("is_visitor", F.lit(True)), True)
-        .unionByName(seen.withColumn("is_seen", F.lit(True)), True)
+    visitors = lookup(visited.toDF("page_id", "user_id"), users, "user_id", "left_semi")
+    sources = [
+        popular_unseen(seen, pages, k),
+        onward.drop("place").toDF(*_VISIT, "n_paths"),
+        visitors.withColumn("is_visitor", F.lit(True)),
+        seen.withColumn("is_seen", F.lit(True)),
+    ]
+    evidence = materialize(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
         .groupBy(*_VISIT)
         .agg(*(F.max(name).alias(name) for name in ("n_paths", "is_visitor", "is_seen")))
         .where(F.isnull("is_seen"))
         .fillna({"n_paths": 0, "is_visitor": False})
     )
     share = F.col("count") / max(saved.measures["n"], 1)
-    return lookup(materialize(evidence), pages, "page_id").withColumn("share", share)
+    return lookup(evidence, pages, "page_id").withColumn("share", share)
 
 
 def _features() -> dict[str, Column]:

@@ -94,6 +94,12 @@ def test_recommendations(spark, data):
         assert hits >= 1.15 * popular_hits
 
 
+def test_recommendations_ignore_the_future(spark, small_data):
+    log = Tables(spark, small_data).activity
+    past = log.where(F.col("action_time") <= IDLE_CUTOFF)
+    assert rows(recommendations.recommend_pages(log)) == rows(recommendations.recommend_pages(past))
+
+
 def test_a_user_who_has_seen_nearly_everything_is_offered_the_rest(spark):
     visits = [(1, page) for page in range(100, 200)] + [(2, 1), (2, 300), (2, 301)]
     result = rows(recommendations.recommend_pages(make_activity(spark, visits)))
