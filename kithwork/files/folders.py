@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_CLAIM = "_MADE_FROM-"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
@@ -44,6 +46,19 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str, *signature: object) -> None:
+    """Note what the state in a folder is made from, or check that it was made from the same.
+
+    Continuing with other inputs or parameters would give wrong results without any error.
+    """
+    note = _CLAIM + "-".join(map(str, signature))
+    noted = [name for name in child_names(spark, folder) if name.startswith(_CLAIM)]
+    if not noted:
+        write_note(spark, f"{folder}/{note}")
+    elif noted != [note]:
+        raise ValueError(f"{folder} was made from other inputs or parameters: see {noted[0]}")
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` rather than let a job write over earlier output."""
     if exists(spark, path):

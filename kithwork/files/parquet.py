@@ -16,3 +16,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     with publishing(rows.sparkSession, path) as draft:
         rows.write.parquet(draft)
     return read_table(rows.sparkSession, path, rows.schema)
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Regroup the few rows that a filter kept, which would fill one tiny file per input split."""
+    return rows.hint("rebalance")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kithwork.files import folders
 
 FINISHED = "_FINISHED"
-_INPUTS = "_INPUTS-"
 
 
 @dataclass(frozen=True)
@@ -29,12 +28,7 @@ class Stages:
         paths = [path for rows in inputs for path in rows.inputFiles()]
         listing = self.spark.read.format("binaryFile").load(paths)
         digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        note = f"{_INPUTS}{listing.select(digest).first()[0]}"
-        noted = [n for n in folders.child_names(self.spark, self.folder) if n.startswith(_INPUTS)]
-        if not noted:
-            folders.write_note(self.spark, f"{self.folder}/{note}")
-        elif noted != [note]:
-            raise ValueError(f"the stages in {self.folder} were made from other input files")
+        folders.claim(self.spark, self.folder, "files", listing.select(digest).first()[0])
 
     def finished_path(self, name: str) -> str | None:
         """Where the stage's result lies, if an attempt has finished."""

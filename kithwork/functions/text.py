@@ -31,6 +31,11 @@ def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
+def without_trailing_commas(line: Column) -> Column:
+    """Drop the empty fields at a line's end. ``rtrim`` walks the whole line, hence the test."""
+    return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+
+
 def has_fields(line: Column, n_fields: int) -> Column:
     """Whether a comma-separated line has at least ``n_fields`` fields. There is no quoting."""
     if n_fields <= 1:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.rows import fan_out
-from kithwork.plans.skew import LANE, HotKeys
+from kithwork.plans.skew import SALT, HotKeys
 from kithwork.session import shuffle_width
 
 
@@ -45,7 +45,7 @@ class EdgeSet:
 
     def __init__(self, edges: DataFrame) -> None:
         self._hot = HotKeys.of(edges, ["src"])
-        self._keys = ["src", LANE] if self._hot.hashes else ["src"]
+        self._keys = ["src", SALT] if self._hot.hashes else ["src"]
         self._rows = (
             (self._hot.scatter(edges) if self._hot.hashes else edges)
             .repartition(shuffle_width(edges.sparkSession), *self._keys)
@@ -72,4 +72,4 @@ class EdgeSet:
         """
         senders = values.withColumnRenamed("user_id", "src")
         senders = self._hot.replicate(senders) if self._hot.hashes else senders
-        return self._rows.join(senders, self._keys).drop(LANE).withColumnRenamed("dst", "user_id")
+        return self._rows.join(senders, self._keys).drop(SALT).withColumnRenamed("dst", "user_id")

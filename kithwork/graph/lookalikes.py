@@ -32,10 +32,8 @@ def lookalike_followers(
     copies = materialize(_copies(every_link, min_links))
     is_original = F.col("user_id") == F.col("original_id")
 
-    tie_break = F.pmod(F.xxhash64("page_id"), F.lit(_TIE_BREAKS))
-    fame = every_link.groupBy("page_id").agg((F.count("*") * _TIE_BREAKS + tie_break).alias("fame"))
     sets = lookup(every_link, copies.where(is_original).select("user_id", "n"), "user_id")
-    sets = materialize(lookup(sets, fame, "page_id", skewed_like=every_link))
+    sets = materialize(lookup(sets, _popularity(every_link), "page_id", skewed_like=every_link))
     n_meetings = 2 if threshold * min_links > 1 else 1
     overlaps = _overlaps(materialize(_candidates(sets, threshold, n_meetings)), sets)
 
@@ -57,6 +55,13 @@ def _copies(every_link: DataFrame, min_links: int) -> DataFrame:
     return lookup(accounts, originals, ["n", "digest"]).drop("digest")
 
 
+def _popularity(every_link: DataFrame) -> DataFrame:
+    """A number for each page that grows with its followers."""
+    tie_break = F.pmod(F.xxhash64("page_id"), F.lit(_TIE_BREAKS))
+    popularity = F.count("*") * _TIE_BREAKS + tie_break
+    return every_link.groupBy("page_id").agg(popularity.alias("popularity"))
+
+
 def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """Count each candidate pair's shared pages link by link, so that no set has to fit a row."""
     members = sets.select("user_id", "page_id")
@@ -95,26 +100,27 @@ def _candidates(sets: DataFrame, threshold: Fraction, n_meetings: int) -> DataFr
     A set that must share s of its n pages has ``n_meetings`` of those among its rarest
     n - s + ``n_meetings``. The smaller set of a pair must share the greater part of itself.
     """
-    n = F.col("n")
+    n, popularity = F.col("n"), F.col("popularity")
     shares = {"small": 2 * threshold / (1 + threshold), "large": threshold}
-    # The window sees one row per degree of fame, of which E links allow only O(sqrt(E)).
-    n_rarer = F.sum("count").over(Window.partitionBy("user_id").orderBy("fame")) - F.col("count")
+    # The window sees one row per degree of popularity, of which E links allow only O(sqrt(E)).
+    rarest_first = Window.partitionBy("user_id").orderBy("popularity")
+    n_rarer = F.sum("count").over(rarest_first) - F.col("count")
 
     def limit(side: str) -> Column:
         is_rare = F.col("n_rarer") < n - _at_least(shares[side], n) + n_meetings
-        return F.max(F.when(is_rare, F.col("fame"))).alias(f"{side}_limit")
+        return F.max(F.when(is_rare, popularity)).alias(f"{side}_limit")
 
     limits = (
-        sets.groupBy("user_id", "n", "fame")
+        sets.groupBy("user_id", "n", "popularity")
         .count()
         .withColumn("n_rarer", n_rarer)
         .groupBy("user_id")
         .agg(*map(limit, shares))
     )
-    rare = materialize(lookup(sets, limits, "user_id").where(F.col("fame") <= F.col("large_limit")))
+    rare = materialize(lookup(sets, limits, "user_id").where(popularity <= F.col("large_limit")))
 
     def rare_part(side: str) -> DataFrame:
-        part = rare.where(F.col("fame") <= F.col(f"{side}_limit"))
+        part = rare.where(popularity <= F.col(f"{side}_limit"))
         return part.select("user_id", "n", "page_id").toDF(f"{side}_id", f"{side}_n", "page_id")
 
     small_n, large_n = F.col("small_n"), F.col("large_n")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithwork.files.folders import publishing
+from kithwork.files.parquet import compacted
 from kithwork.functions.text import field, to_integer
 from kithwork.sources.feeds import FEEDS
 from kithwork.sources.text import read_lines, write_delimited
@@ -23,7 +24,7 @@ def export_feeds(spark: SparkSession, tables: Mapping[str, DataFrame], output: s
             feed = FEEDS[name]
             unfit = F.concat_ws("", *feed.text_columns).rlike("[,\r\n]")
             write_delimited(table.where(~unfit).select(*feed.columns), f"{draft}/{name}")
-            table.where(unfit).write.parquet(f"{draft}/set_aside/{name}")
+            compacted(table.where(unfit)).write.parquet(f"{draft}/set_aside/{name}")
     record_id = to_integer(field(F.col("line"), 1)).alias("record_id")
     written = (
         read_lines(spark, f"{output}/{name}").select(F.lit(name).alias("feed"), record_id, "line")

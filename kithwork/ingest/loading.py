@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.files.folders import publishing, refuse_existing
-from kithwork.files.parquet import read_table
+from kithwork.files.parquet import compacted, read_table
 from kithwork.files.scratch import materialize
 from kithwork.ingest.inspection import file_verdicts
 from kithwork.plans.skew import lookup
@@ -30,7 +30,7 @@ def publish_load(table: DataFrame, quarantine: DataFrame, output: str, strict: b
         if strict:
             reject_any(quarantine, "invalid line")
             quarantine = quarantine.limit(0)
-        quarantine.write.parquet(f"{draft}/quarantine")
+        compacted(quarantine).write.parquet(f"{draft}/quarantine")
         table.write.parquet(f"{draft}/table")
     return read_table(spark, f"{output}/table", table.schema)
 

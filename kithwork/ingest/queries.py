@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithwork.files.parquet import write_table
+from kithwork.files.parquet import compacted, write_table
 from kithwork.files.scratch import scratch_path
 from kithwork.ingest import exporting, inspection, loading, merging
 from kithwork.ingest.page_counts import SavedPageCounts
@@ -38,7 +38,7 @@ def malformed_lines(spark: SparkSession, data: str, output: str | None = None) -
         ACTIVITY.name: tables.activity_lines,
     }
     output = output or scratch_path(spark, "quarantine")
-    return write_table(inspection.malformed_lines(lines), output)
+    return write_table(compacted(inspection.malformed_lines(lines)), output)
 
 
 def strict_file_load(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

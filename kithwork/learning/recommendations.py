@@ -64,8 +64,8 @@ def popular_unseen(seen: DataFrame, pages: DataFrame, k: int) -> DataFrame:
 def _nominees(visits: DataFrame, k: int) -> DataFrame:
     """The pages worth scoring for each user, with the evidence for each."""
     saved = SavedTable(visits, n=F.count("*"))
-    visited, by_fame = saved.rows, [F.desc("count"), "page_id"]
-    pages = materialize(numbered(visited.groupBy("page_id").count(), by_fame, "rank"))
+    visited, by_popularity = saved.rows, [F.desc("count"), "page_id"]
+    pages = materialize(numbered(visited.groupBy("page_id").count(), by_popularity, "rank"))
     users = materialize(visited.select("user_id").distinct())
     seen = visited.union(users.select("user_id", "user_id"))
 
@@ -89,14 +89,14 @@ def _nominees(visits: DataFrame, k: int) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    fame, paths = F.log("share"), F.log1p("n_paths")
+    popularity, paths = F.log("share"), F.log1p("n_paths")
     is_visitor = F.col("is_visitor").cast("double")
     is_onward = (F.col("n_paths") > 0).cast("double")
     return {
-        "fame": fame,
-        "great_fame": F.sqrt("share"),
+        "popularity": popularity,
+        "great_popularity": F.sqrt("share"),
         "paths": paths,
-        "paths_by_fame": paths * fame,
+        "paths_by_popularity": paths * popularity,
         "is_onward": is_onward,
         "is_visitor": is_visitor,
         "is_both": is_visitor * is_onward,

@@ -10,7 +10,7 @@ from kithwork.operators.links import between_two_users, pairs
 from kithwork.operators.profiles import NO_REGION, stated_regions
 from kithwork.plans.skew import lookup
 
-_TIE_KIND = ["follows_contact", "is_followed", "contact_fame"]
+_TIE_KIND = ["follows_contact", "is_followed", "contact_popularity"]
 
 
 def infer_region(profiles: DataFrame, follows: DataFrame) -> DataFrame:
@@ -45,18 +45,18 @@ def infer_region(profiles: DataFrame, follows: DataFrame) -> DataFrame:
 def _ties(follows: DataFrame, stated: DataFrame) -> DataFrame:
     """One row per user and contact who states a region."""
     joined = materialize(pairs(between_two_users(follows)))
-    fame = F.floor(F.log2("n_contacts")).alias("fame")
+    popularity = F.floor(F.log2("n_contacts")).alias("popularity")
     located = degrees(joined.select("lo_id", "hi_id"), "n_contacts").join(stated, "user_id")
-    located = materialize(located.select("user_id", "region", fame))
+    located = materialize(located.select("user_id", "region", popularity))
     described = joined
     for end in ("lo", "hi"):
-        side = located.toDF(f"{end}_id", f"{end}_region", f"{end}_fame")
+        side = located.toDF(f"{end}_id", f"{end}_region", f"{end}_popularity")
         described = lookup(described, side, f"{end}_id", "left", skewed_like=joined)
     up, down = F.col("n_up") > 0, F.col("n_down") > 0
     both_views = fan_out(
         ["page_id", "own_region", "contact_region", *_TIE_KIND],
-        ["lo_id", "lo_region", "hi_region", up, down, "hi_fame"],
-        ["hi_id", "hi_region", "lo_region", down, up, "lo_fame"],
+        ["lo_id", "lo_region", "hi_region", up, down, "hi_popularity"],
+        ["hi_id", "hi_region", "lo_region", down, up, "lo_popularity"],
     )
     return described.select(both_views).where(present("contact_region"))
 

@@ -2,8 +2,8 @@
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, which is
 not so when one of them was just aggregated on the join key. That is the usual case here, so hot
-keys are spread over *lanes* explicitly. A row's lane is a hash of its content, and so is the same
-when a task is retried. Exact copies would share a lane: aggregate them before joining.
+keys are salted explicitly. A row's salt is a hash of its content, and so is the same when a task is
+retried. Exact copies would share a salt: aggregate them before joining.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from kithwork.files.scratch import materialize
 from kithwork.functions.numbers import ceil_div
 from kithwork.session import shuffle_width
 
-LANE = "_lane"
+SALT = "_salt"
 
 # A key that is not among the 1000 most frequent has under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -39,7 +39,7 @@ class HotKeys:
 
     key_types: dict[str, str]
     hashes: list[int]
-    n_lanes: int
+    n_salts: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -53,14 +53,14 @@ class HotKeys:
         return cls(dict(rows.select(*keys).dtypes), hashes, 4 * width)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row of a hot key in one of the lanes, and all other rows in lane 0."""
-        lane = F.when(self._is_hot(), _content_lane(rows, F.lit(self.n_lanes))).otherwise(0)
-        return rows.withColumn(LANE, lane)
+        """Give each row of a hot key one of the salts, and all other rows salt 0."""
+        salt = F.when(self._is_hot(), _content_salt(rows, F.lit(self.n_salts))).otherwise(0)
+        return rows.withColumn(SALT, salt)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row of a hot key into every lane, and put all other rows in lane 0."""
-        n_lanes = F.when(self._is_hot(), self.n_lanes).otherwise(1)
-        return rows.withColumn(LANE, _every_lane(n_lanes))
+        """Copy each row of a hot key once per salt, and give all other rows salt 0."""
+        n_salts = F.when(self._is_hot(), self.n_salts).otherwise(1)
+        return rows.withColumn(SALT, _every_salt(n_salts))
 
     def _is_hot(self) -> Column:
         keys = (F.col(name).cast(data_type) for name, data_type in self.key_types.items())
@@ -89,7 +89,7 @@ def lookup(
     hot = HotKeys.of(facts if skewed_like is None else skewed_like, keys)
     if not hot.hashes:
         return facts.join(dimension, keys, how)
-    return hot.scatter(facts).join(hot.replicate(dimension), [*keys, LANE], how).drop(LANE)
+    return hot.scatter(facts).join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT)
 
 
 def lookup_few(few: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
@@ -108,37 +108,37 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 1024
     different tasks. Both inputs are read more than once, so they should be stored tables.
     """
     width = shuffle_width(left.sparkSession)
-    tile = [on, "_left_lane", "_right_lane"]
+    tile = [on, "_left_salt", "_right_salt"]
     is_left = F.col("is_left")
 
-    def n_lanes(side: Column) -> Column:
+    def n_salts(side: Column) -> Column:
         return F.least(ceil_div(F.count_if(side), tile_rows), F.lit(width)).cast("int")
 
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
     large = materialize(
         sides.groupBy(on)
-        .agg(n_lanes(is_left).alias("_left_lane"), n_lanes(~is_left).alias("_right_lane"))
-        .where(F.greatest("_left_lane", "_right_lane") > 1)
+        .agg(n_salts(is_left).alias("_left_salt"), n_salts(~is_left).alias("_right_salt"))
+        .where(F.greatest("_left_salt", "_right_salt") > 1)
     )
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(name, F.lit(1)) for name in (own, other))
         return (
             lookup(rows, large, on, "left")
-            .withColumn(own, _content_lane(rows, n_own))
-            .withColumn(other, _every_lane(n_other))
+            .withColumn(own, _content_salt(rows, n_own))
+            .withColumn(other, _every_salt(n_other))
             # A fixed width: the output is far larger than the input that coalescing would go by.
             .repartition(width, *tile)
         )
 
-    left_tiles = placed(left, "_left_lane", "_right_lane")
-    right_tiles = placed(right, "_right_lane", "_left_lane")
-    return left_tiles.join(right_tiles, tile).drop("_left_lane", "_right_lane")
+    left_tiles = placed(left, "_left_salt", "_right_salt")
+    right_tiles = placed(right, "_right_salt", "_left_salt")
+    return left_tiles.join(right_tiles, tile).drop("_left_salt", "_right_salt")
 
 
-def _content_lane(rows: DataFrame, n_lanes: Column) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), n_lanes).cast("int")
+def _content_salt(rows: DataFrame, n_salts: Column) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int")
 
 
-def _every_lane(n_lanes: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), n_lanes - 1))
+def _every_salt(n_salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_salts - 1))

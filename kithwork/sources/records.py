@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.rows import fan_out, present
-from kithwork.functions.text import field, has_fields, to_integer, trimmed
+from kithwork.functions.text import field, has_fields, to_integer, trimmed, without_trailing_commas
 from kithwork.sources.feeds import Feed
 
 # What can be wrong with a line.
@@ -34,9 +34,9 @@ def parse_lines(
 
     Unless ``keep_trailing`` is set, empty fields at the end of a line do not count as fields.
     """
-    body = F.col("line") if keep_trailing else F.rtrim("line", F.lit(","))
-    long_enough = ~F.col("is_short")
-    texts = {c: F.when(long_enough, field(F.col("line"), feed.field_no(c))) for c in columns}
+    line, long_enough = F.col("line"), ~F.col("is_short")
+    body = line if keep_trailing else without_trailing_commas(line)
+    texts = {c: F.when(long_enough, field(line, feed.field_no(c))) for c in columns}
     cut = lines.withColumn("is_short", ~has_fields(body, min_fields)).withColumns(texts)
 
     def typed(name: str) -> Column:

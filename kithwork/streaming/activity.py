@@ -45,7 +45,7 @@ class TopPages(LiveJob):
     """
 
     def __init__(self, activity: DataFrame, profiles: DataFrame, folder: str, k: int = 10) -> None:
-        super().__init__(activity, folder)
+        super().__init__(activity, folder, k)
         self.profiles, self.k = profiles, k
         columns = "place int, page_id bigint, nickname string, job_title string, n_accesses bigint"
         self.lists = AppendTable(self.spark, f"{folder}/lists", columns)
@@ -157,7 +157,7 @@ class InactivitySpells(LiveJob):
     def __init__(
         self, activity: DataFrame, folder: str, now: int = NOW, idle_hours: int = IDLE_HOURS
     ) -> None:
-        super().__init__(activity, folder)
+        super().__init__(activity, folder, now, idle_hours)
         self.now, self.idle_hours = now, idle_hours
         self.spans = KeyedTable(
             self.spark,

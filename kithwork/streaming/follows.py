@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kithwork.files.folders import claim
 from kithwork.files.parquet import read_table
 from kithwork.functions.clock import DAY, span_no
 from kithwork.functions.rows import fan_out
@@ -74,7 +75,7 @@ class VisitsAfterFollow:
 
     One query takes the copies out of the log and a second joins its output to the follows. The join
     key is the pair and a span of a few days, so a visit is compared only with follows near it in
-    time and a busy pair is split over many tasks. Should one pair flood a single span, ``n_lanes``
+    time and a busy pair is split over many tasks. Should one pair flood a single span, ``n_salts``
     cuts it into that many tiles squared, at the price of remembering each row that many times.
     """
 
@@ -84,10 +85,11 @@ class VisitsAfterFollow:
         activity: DataFrame,
         folder: str,
         hours: int = DAY,
-        n_lanes: int = 1,
+        n_salts: int = 1,
     ) -> None:
         self.spark, self.folder = follows.sparkSession, folder
-        self.follows, self.hours, self.n_lanes = follows, hours, n_lanes
+        self.follows, self.hours, self.n_salts = follows, hours, n_salts
+        claim(self.spark, folder, type(self).__name__, hours, n_salts)
         self.visits = DistinctVisits(activity, f"{folder}/visits")
 
     def start(self, every: str) -> list[StreamingQuery]:
@@ -119,15 +121,15 @@ class VisitsAfterFollow:
             .withColumn("span_no", F.explode(spans))
         )
         visits = self.visits.table.stream().withColumn("span_no", span_no("action_time", length))
-        follows = self._tiled(follows, "rel_id", "follow_lane", "visit_lane")
-        visits = self._tiled(visits, "action_id", "visit_lane", "follow_lane")
+        follows = self._tiled(follows, "rel_id", "follow_salt", "visit_salt")
+        visits = self._tiled(visits, "action_id", "visit_salt", "follow_salt")
         hours_after = F.col("action_time") - F.col("follow_time")
         return (
-            follows.join(visits, [*ENDS, "span_no", "follow_lane", "visit_lane"])
+            follows.join(visits, [*ENDS, "span_no", "follow_salt", "visit_salt"])
             .where(hours_after.between(0, self.hours))
             .select("rel_id", "action_id", *ENDS, hours_after.alias("hours_after"))
         )
 
     def _tiled(self, rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash(row_id), F.lit(self.n_lanes)))
-        return placed.withColumn(other, F.explode(F.lit(list(range(self.n_lanes)))))
+        placed = rows.withColumn(own, F.pmod(F.hash(row_id), F.lit(self.n_salts)))
+        return placed.withColumn(other, F.explode(F.lit(list(range(self.n_salts)))))

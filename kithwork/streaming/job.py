@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kithwork.files.folders import claim
 from kithwork.files.parquet import read_table
 from kithwork.files.scratch import ScratchFolder
 from kithwork.session import SHUFFLE_PARTITIONS, shuffle_width, using_settings
@@ -50,13 +51,15 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 class LiveJob(ABC):
     """A stream that keeps a stored table current. Table and checkpoint lie under ``folder``.
 
-    A job made again with the same folder continues where the last one stopped.
+    A job made again with the same folder continues where the last one stopped. It must have the
+    same ``parameters``, which are the values that its state depends on.
     """
 
-    def __init__(self, source: DataFrame, folder: str) -> None:
+    def __init__(self, source: DataFrame, folder: str, *parameters: int) -> None:
         self.spark = source.sparkSession
         self.source = source
         self.folder = folder
+        claim(self.spark, folder, type(self).__name__, *parameters)
 
     @abstractmethod
     def updates(self) -> DataFrame:

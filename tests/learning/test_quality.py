@@ -75,8 +75,9 @@ def test_recommendations(spark, data):
     visits = "SELECT DISTINCT by_who, what_page FROM activity_log WHERE by_who <> what_page AND "
     history = sql_rows(data, f"{visits} action_time <= {IDLE_CUTOFF}")
     later = set(sql_rows(data, f"{visits} action_time > {IDLE_CUTOFF}"))
-    fame, seen, offers = Counter(page for _, page in history), defaultdict(set), defaultdict(list)
-    by_fame = sorted(fame, key=lambda page: (-fame[page], page))
+    popularity = Counter(page for _, page in history)
+    seen, offers = defaultdict(set), defaultdict(list)
+    by_popularity = sorted(popularity, key=lambda page: (-popularity[page], page))
     for user, page in history:
         seen[user] |= {user, page}
     for user, place, page in rows(queries.recommend_pages(spark, data)):
@@ -86,7 +87,7 @@ def test_recommendations(spark, data):
     assert offers.keys() <= seen.keys()
     hits = popular_hits = 0
     for user in seen:
-        unseen = [page for page in by_fame if page not in seen[user]]
+        unseen = [page for page in by_popularity if page not in seen[user]]
         assert len(offers[user]) == len(set(offers[user]) & set(unseen)) == min(10, len(unseen))
         hits += any((user, page) in later for page in offers[user])
         popular_hits += any((user, page) in later for page in unseen[:10])

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from kithwork.sources.tables import Tables
@@ -102,13 +103,20 @@ def test_a_visit_may_arrive_before_its_follow(spark, tmp_path):
             query.stop()
 
 
-def test_lanes_do_not_change_the_matches(spark, awkward_data, tmp_path):
+def test_salts_do_not_change_the_matches(spark, awkward_data, tmp_path):
     tables = Tables(spark, awkward_data)
     follows, log = stream_table(tables, "follow_edges"), stream_table(tables, "activity_log")
-    matches = VisitsAfterFollow(follows, log, str(tmp_path), n_lanes=3).catch_up()
+    matches = VisitsAfterFollow(follows, log, str(tmp_path), n_salts=3).catch_up()
     assert_matches_sql(matches, awkward_data, sql.STREAM_VISITS_AFTER_FOLLOW)
 
 
+def test_a_job_does_not_continue_with_other_parameters(spark, tmp_path):
+    log = Inbox(spark, tmp_path, "activity_log")
+    assert rows(InactivitySpells(log.stream, f"{tmp_path}/live").catch_up()) == []
+    with pytest.raises(ValueError, match="other inputs or parameters"):
+        InactivitySpells(log.stream, f"{tmp_path}/live", idle_hours=24)
+
+
 def test_snapshots_and_replays_leave_a_keyed_table_unchanged(spark, tmp_path):
     schema, merge = f"id bigint, n bigint, {WITHDRAWN} boolean", {"n": F.sum, WITHDRAWN: latest}
     table = KeyedTable(spark, str(tmp_path), schema, merge, snapshot_every=2)
