@@ -19,6 +19,20 @@ def ring(ids):
     return set(pairwise([*ids, ids[0]]))
 
 
+def test_hundreds_of_small_random_graphs_side_by_side(spark):
+    dice, ids = random.Random(1), shuffled(range(3000))
+    links = brute_force.links_of(
+        dice.choices(ids[start : start + 12], k=2)
+        for start in range(0, 3000, 12)
+        for _ in range(dice.choice([6, 12, 18, 25, 60]))
+    )
+    follows, users = make_follows(spark, links), brute_force.users_of(links)
+    connected = groups.connected_groups(follows, make_profiles(spark, []))
+    assert rows(connected) == brute_force.connected_groups(links, users)
+    assert rows(groups.strong_groups(follows)) == brute_force.strong_groups(links)
+    assert rows(cores.core_numbers(follows)) == brute_force.core_numbers(links)
+
+
 def test_a_long_chain_is_one_connected_group(spark):
     follows = make_follows(spark, pairwise(range(3000)))
     result = groups.connected_groups(follows, make_profiles(spark, []))
