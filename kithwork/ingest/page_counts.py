@@ -39,9 +39,11 @@ class SavedPageCounts:
         """Add the accesses of those files in ``lines`` that have not been applied before."""
         version = self._latest()
         applied = self._table(version, "applied_files", "file_name string")
-        fresh = lookup(lines, applied, "file_name", "left_anti")
-        if fresh.isEmpty():
+        delivered = lines.select("file_name").distinct()
+        new_files = materialize(delivered.join(applied, "file_name", "left_anti"))
+        if new_files.isEmpty():
             return
+        fresh = lookup(lines, new_files, "file_name", "left_semi")
         accesses = usable_records(fresh, ACTIVITY, ["what_page"])
         counts = (
             self._table(version, "counts", _COUNTS)
@@ -50,7 +52,7 @@ class SavedPageCounts:
             .groupBy("page_id")
             .agg(F.sum("n_before").alias("n_before"), F.sum("n_added").alias("n_added"))
         )
-        self._publish(version + 1, counts, applied.union(fresh.select("file_name")).distinct())
+        self._publish(version + 1, counts, applied.union(new_files))
 
     def read(self) -> DataFrame:
         """The current counts."""

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import SavedTable, materialize
 from kithwork.functions.numbers import floor_div
 
 Order = Sequence[Column | str]
 
+# At 16 bytes a run this is 32 MB, enough to number 250 TB of text without shuffling it.
+_MAX_BROADCAST_RUNS = 2_000_000
+
 
 def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with ``place`` from 1. Each task passes on only its own first ``k``."""
@@ -43,9 +46,11 @@ def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
     sizes = placed.groupBy("_run").agg(F.count("*").alias("n"), F.min("_at").alias("first"))
     # One row per run: no longer than the job's own list of tasks.
     rows_before = F.sum("n").over(Window.orderBy("_run")) - F.col("n")
-    offsets = materialize(sizes.select("_run", (rows_before - F.col("first")).alias("_offset")))
-    number = F.col("_offset") + F.col("_at") + 1
-    return placed.join(offsets, "_run").select(number.alias(name), *rows.columns)
+    run_id, offset = F.xxhash64("_run").alias("_run_id"), rows_before - F.col("first")
+    saved = SavedTable(sizes.select(run_id, offset.alias("_offset")), n=F.count("*"))
+    offsets = F.broadcast(saved.rows) if saved.measures["n"] <= _MAX_BROADCAST_RUNS else saved.rows
+    number = (F.col("_offset") + F.col("_at") + 1).alias(name)
+    return placed.select("*", run_id).join(offsets, "_run_id").select(number, *rows.columns)
 
 
 def above_mean(rows: DataFrame, count: str) -> Column:

@@ -1,5 +1,6 @@
 """Rankings and row numbers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kithwork.plans import ranking
@@ -13,7 +14,11 @@ def test_groups_are_cut_to_k_rows_before_the_shuffle(spark):
     assert "Partial" in plan_of(ranked).partition("Exchange")[2]
 
 
-def test_numbers_follow_the_order_across_partitions(spark):
+@pytest.mark.parametrize("max_broadcast_runs", [0, 100])
+def test_numbers_follow_the_order_across_partitions(
+    spark, no_broadcast, monkeypatch, max_broadcast_runs
+):
+    monkeypatch.setattr(ranking, "_MAX_BROADCAST_RUNS", max_broadcast_runs)
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ranking.numbered(spark.range(5000), [F.desc("id")], "no")
     assert rows(numbered) == [(no, 5000 - no) for no in range(1, 5001)]
