@@ -54,8 +54,8 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts, and all other rows salt 0."""
-        salt = F.when(self._is_hot(), _content_salt(rows, F.lit(self.n_salts))).otherwise(0)
-        return rows.withColumn(SALT, salt)
+        salt = F.when(self._is_hot(), _content_salt(rows, F.lit(self.n_salts)))
+        return rows.withColumn(SALT, F.coalesce(salt, F.lit(0)))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of a hot key once per salt, and give all other rows salt 0."""
