@@ -31,7 +31,8 @@ def recommend_pages(
         return history.where(condition).select("by_who", "what_page").distinct().toDF(*_VISIT)
 
     outcomes = visited(hour > cutoff - horizon).withColumn("was_tried", F.lit(True))
-    examples = _nominees(visited(hour <= cutoff - horizon), k).join(outcomes, _VISIT, "left")
+    earlier = _nominees(visited(hour <= cutoff - horizon), k)
+    examples = earlier.join(outcomes.hint("merge"), _VISIT, "left")
     chance = learn_probability(examples.fillna({"was_tried": False}), "was_tried", _features())
 
     scored = _nominees(visited(hour <= cutoff), k).withColumn("chance", chance)

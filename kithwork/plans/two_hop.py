@@ -45,7 +45,8 @@ def best_two_hop(
     be treated as a hub.
     """
     first, second = first.toDF("source", "via"), second.toDF("via", "target")
-    barred = None if barred is None else barred.toDF(*_PAIR)
+    # Pairs of ids are far larger as a hash table than as Parquet, so they are never broadcast.
+    barred = None if barred is None else barred.toDF(*_PAIR).hint("merge")
     depth = k + 1 if barred is None else _SHORTLIST_FACTOR * k
     hubs = _find_hubs(first, second, hub_paths, depth)
     count_paths = _count_half_and_mirror if symmetric else _count_paths
