@@ -4,11 +4,15 @@ Writing a table cuts its lineage in a way that survives the loss of any executor
 the planner the table's true size, on which the choice of a broadcast then rests.
 """
 
+import functools
 import logging
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from typing import Any, ParamSpec, TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kithwork.files.folders import locate
@@ -17,6 +21,11 @@ from kithwork.session import is_local
 
 logger = logging.getLogger(__name__)
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+_made_in_call: ContextVar[list["ScratchFolder"]] = ContextVar("made_in_call")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -31,13 +40,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A folder made for this run under the shared folder. It goes when the application ends."""
+    """A folder made for this run under the shared folder. It never outlives the application."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self.path = f"{shared_folder(spark).rstrip('/')}/kithwork-{uuid.uuid4().hex}"
+        self.name = f"kithwork-{uuid.uuid4().hex}"
+        self.path = f"{shared_folder(spark).rstrip('/')}/{self.name}"
         self._file_system, self._made = locate(spark, self.path)
         self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
+        _made_in_call.get([]).append(self)
 
     def discard(self) -> None:
         """Remove the folder now, once nothing will read it again."""
@@ -87,3 +98,49 @@ class SavedTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table, for plans that use them twice."""
     return SavedTable(rows).rows
+
+
+def tidy(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a job free the scratch folders that it made and that its result does not read.
+
+    The job returns a DataFrame, a tuple of them, or nothing. The folders that stay are handed on
+    to the tidy job that called it, if there is one.
+    """
+
+    @functools.wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        made: list[ScratchFolder] = []
+        caller = _made_in_call.set(made)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _made_in_call.reset(caller)
+        frames = () if result is None else result if isinstance(result, tuple) else (result,)
+        paths = [path for rows in frames for path in _paths_read(rows)] if made else []
+        for folder in made:
+            if any(path is None or folder.name in path for path in paths):
+                _made_in_call.get([]).append(folder)
+            else:
+                folder.discard()
+        return result
+
+    return run
+
+
+def _paths_read(rows: DataFrame) -> Iterator[str | None]:
+    """The folders that a plan and its subqueries scan; None for a source that may read any."""
+    plan = rows._jdf.queryExecution().analyzed()
+    for part in (plan, *_items(plan.subqueriesAll())):
+        for leaf in _items(part.collectLeaves()):
+            if leaf.nodeName() == "LogicalRelation" and _is_files(leaf.relation()):
+                yield from map(str, _items(leaf.relation().location().rootPaths()))
+            elif leaf.nodeName() not in ("LocalRelation", "OneRowRelation", "Range"):
+                yield None
+
+
+def _is_files(relation: JavaObject) -> bool:
+    return relation.getClass().getSimpleName() == "HadoopFsRelation"
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(at) for at in range(sequence.size())]

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import SavedTable, materialize
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.draws import Dice
 from kithwork.functions.rows import fan_out
 from kithwork.graph.edges import EdgeSet, degrees, loops
@@ -20,14 +20,21 @@ _LOWEST_RANK = -(2**63)
 
 
 def connected_groups(follows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every user's group of people joined by follows in any direction, and its size.
+    """Every user's group of people joined by follows in any direction, and its size."""
+    users = mentioned_users(follows).union(profiles.select("page_id")).distinct()
+    return _describe(users, component_labels(follows.select(*ENDS)))
 
-    Each pass merges the users who have the same first-ranked neighbour, under a fresh random
+
+@tidy
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """Each id that is paired with another, as ``user_id``, and a ``label`` for its component.
+
+    Each pass merges the ids that have the same first-ranked neighbour, under a fresh random
     ranking (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
     graph shrinks by a constant factor each time, so even a long chain takes few passes.
     """
     merges = []
-    edges = SavedTable(neighbours(follows), n=F.count("*"))
+    edges = SavedTable(neighbours(pairs.toDF(*ENDS)), n=F.count("*"))
     while edges.measures["n"]:
         merges.append(materialize(_first_ranked_neighbours(edges.rows, seed=len(merges))))
         renamed = edges.rows
@@ -35,12 +42,12 @@ def connected_groups(follows: DataFrame, profiles: DataFrame) -> DataFrame:
             renamed = lookup(renamed, merges[-1].toDF(end, name), end, skewed_like=edges.rows)
         edges.replace(neighbours(renamed), n=F.count("*"))
 
-    labels = edges.rows.toDF("user_id", "label")
+    labels = merges.pop() if merges else edges.rows.toDF("user_id", "label")
     for merge in reversed(merges):
         followed = lookup(merge, labels.toDF("label", "final"), "label", "left")
         last_name = F.coalesce("final", "label").alias("label")
         labels = materialize(followed.select("user_id", last_name))
-    return _describe(mentioned_users(follows).union(profiles.select("page_id")).distinct(), labels)
+    return labels
 
 
 def strong_groups(follows: DataFrame) -> DataFrame:
