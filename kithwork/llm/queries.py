@@ -3,8 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithwork.llm import near_duplicates, vector_search
-from kithwork.llm.corpus import read
+from kithwork.functions.rows import fan_out
+from kithwork.llm import near_duplicates
+from kithwork.llm.corpus import fold, read
+from kithwork.llm.decontamination import contained_items
+from kithwork.llm.language import fit_language_model
+from kithwork.llm.line_dedup import drop_repeated_runs
+from kithwork.llm.packing import pack_documents
+from kithwork.llm.tokens import Tokenizer
+from kithwork.llm.toxicity import fit_toxicity_model
+from kithwork.llm.url_rules import ALLOW, BLOCK, judge_urls
+from kithwork.llm.vector_search import top_inner_products
+
+# The crawl policy: verdict, host and path prefix.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,6 +30,13 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_groups(read(spark, folder, "documents"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, holding a fifth of them out of training."""
+    docs = read(spark, folder, "documents").withColumn("held_out", fold(5) == 0)
+    model = fit_language_model(docs.where("NOT held_out"))
+    return model.label(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 highest inner products for every 20th embedding, in steps of 1/64."""
 
@@ -22,5 +47,35 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
     embeddings = read(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", quantized).alias("embedding"))
-    found = vector_search.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
     return found.withColumn("score", F.col("score").try_cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, holding a quarter of the labels out of training."""
+    docs, held_out = read(spark, folder, "documents"), fold(4) == 2
+    model = fit_toxicity_model(docs, read(spark, folder, "labels").where(~held_out))
+    return model.label(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place all documents in sequences of 2,048 tokens, keeping sources and copies apart."""
+    return pack_documents(read(spark, folder, "documents"), Tokenizer.from_file())
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete from every document the runs of lines that have occurred before."""
+    cleaned = drop_repeated_runs(read(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL by the crawl policy."""
+    listed = fan_out(["verdict", "host", "path"], *([*map(F.lit, rule)] for rule in URL_RULES))
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, spark.range(1).select(listed)).drop("url")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the documents that contain a benchmark item, with the item and how much of it."""
+    return contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
