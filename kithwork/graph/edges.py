@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.rows import fan_out
-from kithwork.plans.skew import SALT, HotKeys
+from kithwork.plans.skew import SALT, HotKeys, lookup
 from kithwork.session import shuffle_width
 
 
@@ -44,10 +44,10 @@ class EdgeSet:
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        self._hot = HotKeys.of(edges, ["src"])
-        self._keys = ["src", SALT] if self._hot.hashes else ["src"]
+        self._hot = HotKeys(edges.select("src"))
+        self._keys = ["src", SALT] if self._hot.salts else ["src"]
         self._rows = (
-            (self._hot.scatter(edges) if self._hot.hashes else edges)
+            (self._hot.scatter(edges, ["src"]) if self._hot.salts else edges)
             .repartition(shuffle_width(edges.sparkSession), *self._keys)
             .sortWithinPartitions(*self._keys)
         )
@@ -71,5 +71,13 @@ class EdgeSet:
         In the result, ``user_id`` is the receiver and ``src`` the sender.
         """
         senders = values.withColumnRenamed("user_id", "src")
-        senders = self._hot.replicate(senders) if self._hot.hashes else senders
+        senders = self._hot.replicate(senders, ["src"]) if self._hot.salts else senders
         return self._rows.join(senders, self._keys).drop(SALT).withColumnRenamed("dst", "user_id")
+
+    def fetch(self, askers: DataFrame, values: DataFrame) -> DataFrame:
+        """What ``send(values)`` would deliver to ``askers``, going over their edges alone.
+
+        The askers' columns are added. Every edge must have its reverse.
+        """
+        asked = self.send(askers).withColumns({"src": F.col("user_id"), "user_id": F.col("src")})
+        return lookup(asked, values.withColumnRenamed("user_id", "src"), "src", skewed_like=self._hot)

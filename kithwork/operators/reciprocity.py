@@ -1,7 +1,8 @@
 """Which follows are returned, within and between regions.
 
 Every question starts from one row per pair of users. A popular user's follows fall into as many
-pairs as they have followers, so no step groups by a single user before it has aggregated.
+pairs as they have followers, so no step groups by a single user before it has aggregated. The
+joins to the profiles share one probe for ``hot_users``, which a caller may pass on as ``hot``.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from kithwork.functions.rows import fan_out, present
 from kithwork.operators import links
 from kithwork.operators.links import ENDS
 from kithwork.operators.profiles import NO_REGION, nicknames, stated_regions
-from kithwork.plans.skew import fits_broadcast, lookup
+from kithwork.plans.skew import HotKeys, fits_broadcast, lookup
 
 
 def pair_edge_counts(follows: DataFrame) -> DataFrame:
@@ -37,21 +38,32 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
     )
 
 
+def hot_users(follows: DataFrame) -> HotKeys:
+    """The users at either end of very many follows. They are sought only if a join needs them."""
+    return HotKeys.at_either_end(follows.select(*ENDS))
+
+
+def regions_fit_broadcast(profiles: DataFrame) -> bool:
+    """Whether regions can be joined to follows during their scan, without probe or shuffle."""
+    return fits_broadcast(stated_regions(profiles, "page_id"))
+
+
 def within_one_region(
-    edges: DataFrame, profiles: DataFrame, *, skewed_like: DataFrame | None = None
+    edges: DataFrame, profiles: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """The ``edges`` whose follower and followee state the same region."""
-    source = edges if skewed_like is None else skewed_like
-    located = edges
+    located, hot = edges, hot or hot_users(edges)
     for end, region in zip(ENDS, ["follower_region", "followee_region"]):
-        located = lookup(located, stated_regions(profiles, end, region), end, skewed_like=source)
+        located = lookup(located, stated_regions(profiles, end, region), end, skewed_like=hot)
     same = F.col("follower_region") == F.col("followee_region")
     return located.where(same).select(*edges.columns)
 
 
-def same_region_edges(follows: DataFrame, profiles: DataFrame) -> DataFrame:
+def same_region_edges(
+    follows: DataFrame, profiles: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The distinct follows within a region, self-follows included."""
-    return _within_regions(DataFrame.distinct, follows, profiles)
+    return _within_regions(DataFrame.distinct, follows, profiles, hot or hot_users(follows))
 
 
 def unreturned(follows: DataFrame) -> DataFrame:
@@ -59,19 +71,21 @@ def unreturned(follows: DataFrame) -> DataFrame:
     return links.pairs(follows).where(~links.is_mutual()).select(*links.sole_direction())
 
 
-def one_way_edges(follows: DataFrame, profiles: DataFrame) -> DataFrame:
+def one_way_edges(follows: DataFrame, profiles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The distinct follows within a region that were never returned."""
-    return _within_regions(unreturned, follows, profiles)
+    return _within_regions(unreturned, follows, profiles, hot or hot_users(follows))
 
 
 def same_region_follows(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """``same_region_edges`` with the follower's nickname."""
-    return _with_nickname(same_region_edges(follows, profiles), profiles, follows)
+    hot = hot_users(follows)
+    return _with_nickname(same_region_edges(follows, profiles, hot), profiles, hot)
 
 
 def one_way_follows(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """``one_way_edges`` with the follower's nickname."""
-    return _with_nickname(one_way_edges(follows, profiles), profiles, follows)
+    hot = hot_users(follows)
+    return _with_nickname(one_way_edges(follows, profiles, hot), profiles, hot)
 
 
 def tally_followers(edges: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -89,7 +103,9 @@ def one_way_followers(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     return tally_followers(one_way_edges(follows, profiles), profiles).drop("n_one_way")
 
 
-def counted_pair_followers(follows: DataFrame, profiles: DataFrame) -> DataFrame:
+def counted_pair_followers(
+    follows: DataFrame, profiles: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """``follower_id`` of each pair that looks unreturned when judged by its number of records.
 
     The follower must state a region and have followed exactly once. The followee must then share
@@ -105,7 +121,7 @@ def counted_pair_followers(follows: DataFrame, profiles: DataFrame) -> DataFrame
     ignored_by_local = (other_region == region) & (n_back == 0)
     answered_by_unknown = (other_region == NO_REGION) & (n_back == 1)
     return (
-        _located_pairs(follows, profiles)
+        _located_pairs(follows, profiles, hot or hot_users(follows))
         .select(sides)
         .where((region != NO_REGION) & (F.col("n_made") == 1))
         .where(ignored_by_local | answered_by_unknown)
@@ -120,8 +136,9 @@ def one_way_followers_counted(follows: DataFrame, profiles: DataFrame) -> DataFr
 
 def one_way_rule_differences(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The users whom only one of the two rules reports, and which: ``links`` or ``counted``."""
-    by_links = one_way_edges(follows, profiles).select("follower_id", F.lit("links").alias("rule"))
-    by_counts = counted_pair_followers(follows, profiles).withColumn("rule", F.lit("counted"))
+    hot = hot_users(follows)
+    by_links = one_way_edges(follows, profiles, hot).selectExpr("follower_id", "'links' AS rule")
+    by_counts = counted_pair_followers(follows, profiles, hot).withColumn("rule", F.lit("counted"))
     is_links = F.col("rule") == "links"
     sole_rule = F.when(F.bool_and(is_links), "links").when(~F.bool_or(is_links), "counted")
     return (
@@ -140,7 +157,7 @@ def region_follow_matrix(follows: DataFrame, profiles: DataFrame) -> DataFrame:
         ["hi_region", "lo_region", "n_down"],
     )
     return (
-        _located_pairs(links.between_two_users(follows), profiles)
+        _located_pairs(links.between_two_users(follows), profiles, hot_users(follows))
         .select(directions, links.is_mutual().alias("is_returned"))
         .where(F.col("n_records") > 0)
         .groupBy("follower_region", "followee_region")
@@ -150,7 +167,10 @@ def region_follow_matrix(follows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _within_regions(
-    condense: Callable[[DataFrame], DataFrame], follows: DataFrame, profiles: DataFrame
+    condense: Callable[[DataFrame], DataFrame],
+    follows: DataFrame,
+    profiles: DataFrame,
+    hot: HotKeys,
 ) -> DataFrame:
     """Aggregate the follows by pair and test their regions, in whichever order shuffles less.
 
@@ -158,19 +178,19 @@ def _within_regions(
     records should be gone by then.
     """
     edges = follows.select(*ENDS)
-    if fits_broadcast(stated_regions(profiles, "page_id")):
+    if regions_fit_broadcast(profiles):
         return condense(within_one_region(edges, profiles))
-    return within_one_region(condense(edges), profiles, skewed_like=edges)
+    return within_one_region(condense(edges), profiles, hot)
 
 
-def _located_pairs(follows: DataFrame, profiles: DataFrame) -> DataFrame:
+def _located_pairs(follows: DataFrame, profiles: DataFrame, hot: HotKeys) -> DataFrame:
     """``links.pairs`` with ``lo_region`` and ``hi_region``, ``NO_REGION`` where none is stated."""
-    pairs, records = links.pairs(follows), links.pair_records(follows)
+    pairs = links.pairs(follows)
     for end, region in [("lo_id", "lo_region"), ("hi_id", "hi_region")]:
         regions = stated_regions(profiles, end, region)
-        pairs = lookup(pairs, regions, end, "left", skewed_like=records).fillna({region: NO_REGION})
+        pairs = lookup(pairs, regions, end, "left", skewed_like=hot).fillna({region: NO_REGION})
     return pairs
 
 
-def _with_nickname(edges: DataFrame, profiles: DataFrame, follows: DataFrame) -> DataFrame:
-    return lookup(edges, nicknames(profiles, "follower_id"), "follower_id", skewed_like=follows)
+def _with_nickname(edges: DataFrame, profiles: DataFrame, hot: HotKeys) -> DataFrame:
+    return lookup(edges, nicknames(profiles, "follower_id"), "follower_id", skewed_like=hot)

@@ -6,8 +6,9 @@ keys are salted explicitly. A row's salt is a hash of its content, and so is the
 retried. Exact copies would share a salt: aggregate them before joining.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ from kithwork.session import shuffle_width
 
 SALT = "_salt"
 
-# A key that is not among the 1000 most frequent has under a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+_SHARES_PER_TASK = 4
 _PROBED_SHARE = 0.01
 _MIN_SIGHTINGS = 20
 
@@ -30,41 +30,55 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys with more rows than one task should get.
+    """The keys with more rows than one task should get, and over how many salts to spread each.
 
-    The list only decides which task handles a row. The join is whole with any list.
+    ``keys`` has a row for each occurrence of a key. It is sampled once, when first needed, so one
+    object can serve several joins on the same kind of key. The sample only decides which task
+    handles a row: a join is whole with any salts.
     """
 
-    key_types: dict[str, str]
-    hashes: list[int]
-    n_salts: int
+    def __init__(self, keys: DataFrame) -> None:
+        self._keys = keys
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate which keys hold over a quarter of a task's even share of ``rows``."""
-        width = shuffle_width(rows.sparkSession)
-        seen = rows.select(F.xxhash64(*keys).alias("hash")).sample(_PROBED_SHARE, seed=0)
-        counts = seen.groupBy("hash").count()
-        limit = counts.select(F.sum("count") / (4 * width)).scalar()
-        hot = counts.where(F.col("count") >= F.greatest(limit, F.lit(_MIN_SIGHTINGS)))
-        hashes = [row.hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
-        return cls(dict(rows.select(*keys).dtypes), hashes, 4 * width)
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the salts, and all other rows salt 0."""
-        salt = F.when(self._is_hot(), _content_salt(rows, F.lit(self.n_salts)))
+    def at_either_end(cls, pairs: DataFrame) -> "HotKeys":
+        """The hot ids of both columns of ``pairs``, from one pass."""
+        return cls(pairs.select(F.explode(F.array(*pairs.columns))))
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """The number of salts by hash of the key: a power of two that follows the key's rows.
+
+        A key is hot from a quarter of a task's even share. So there are at most four hot keys per
+        task, and together they have at most eight salts per task.
+        """
+        most = _SHARES_PER_TASK * shuffle_width(self._keys.sparkSession)
+        hashes = self._keys.select(F.xxhash64(*self._keys.columns).alias("hash"))
+        counts = hashes.sample(_PROBED_SHARE, seed=0).groupBy("hash").count()
+        share, n = counts.select(F.sum("count") / most).scalar(), F.col("count")
+        hot = counts.where(n > F.greatest(share, F.lit(_MIN_SIGHTINGS)))
+        found = hot.select("hash", F.ceil(F.log2(n / share))).collect()
+        return {key: 2**power for key, power in found}
+
+    def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give each row of a hot key one of its salts, and all other rows salt 0."""
+        n_salts = self._n_salts(keys)
+        salt = F.when(n_salts > 1, _content_salt(rows, n_salts))
         return rows.withColumn(SALT, F.coalesce(salt, F.lit(0)))
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
+    def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy each row of a hot key once per salt, and give all other rows salt 0."""
-        n_salts = F.when(self._is_hot(), self.n_salts).otherwise(1)
-        return rows.withColumn(SALT, _every_salt(n_salts))
+        return rows.withColumn(SALT, _every_salt(self._n_salts(keys)))
 
-    def _is_hot(self) -> Column:
-        keys = (F.col(name).cast(data_type) for name, data_type in self.key_types.items())
-        return F.xxhash64(*keys).isin(self.hashes)
+    def _n_salts(self, keys: Sequence[str]) -> Column:
+        # As SQL text, since thousands of literals would each take a call into the JVM.
+        typed = (f"CAST(`{key}` AS {kind})" for key, (_, kind) in zip(keys, self._keys.dtypes))
+        key_hash, listed = f"xxhash64({', '.join(typed)})", defaultdict(list)
+        for hashed, n_salts in self.salts.items():
+            listed[n_salts].append(f"{hashed}L")
+        cases = (f"WHEN {key_hash} IN ({', '.join(group)}) THEN {n}" for n, group in listed.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if listed else F.lit(1)
 
 
 def lookup(
@@ -73,23 +87,26 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts``, which may have hot keys, to a ``dimension`` that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A dimension that is small
     enough is broadcast; otherwise the hot keys are salted. Finding them takes a pass over the
-    keys, so if ``facts`` is costly to compute, give the table it comes from as ``skewed_like``.
+    keys, so if ``facts`` is costly to compute, give the table it comes from as ``skewed_like``,
+    or ``HotKeys`` that several lookups share.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the dimension's copies")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = HotKeys.of(facts if skewed_like is None else skewed_like, keys)
-    if not hot.hashes:
+    probed = facts if skewed_like is None else skewed_like
+    hot = probed if isinstance(probed, HotKeys) else HotKeys(probed.select(keys))
+    if not hot.salts:
         return facts.join(dimension, keys, how)
-    return hot.scatter(facts).join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT)
+    salted = hot.scatter(facts, keys).join(hot.replicate(dimension, keys), [*keys, SALT], how)
+    return salted.drop(SALT)
 
 
 def lookup_few(few: DataFrame, dimension: DataFrame, on: str) -> DataFrame:

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -31,13 +32,20 @@ def no_broadcast(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_data(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kithwork.plans.skew import lookup, lookup_few, tiled_join
-from kithwork.session import using_settings
-from tests.support import plan_of, rows
+from kithwork.plans.skew import HotKeys, lookup, lookup_few, tiled_join
+from tests.support import busiest_share, plan_of, recorded_plans, rows
 
 
 @pytest.fixture
@@ -19,12 +18,6 @@ def dimension(spark):
     return spark.range(500).selectExpr("CAST(id AS INT) AS key", "-id AS value")
 
 
-def busiest_share(frame):
-    with using_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = [n for _, n in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(no_broadcast, facts, dimension, how):
     assert rows(lookup(facts, dimension, "key", how)) == rows(facts.join(dimension, "key", how))
@@ -59,3 +52,17 @@ def test_a_key_that_is_large_on_both_sides_is_cut_into_tiles(spark):
     tiled = tiled_join(left, right, "key", tile_rows=20)
     assert rows(tiled) == rows(left.join(right, "key"))
     assert busiest_share(tiled) < 0.3
+
+
+def test_a_key_gets_salts_in_proportion_to_its_rows(spark):
+    keys = spark.range(200_000).selectExpr("if(id % 10 < 4, -1, if(id % 10 = 4, -2, id)) AS key")
+    copies = HotKeys(keys).replicate(spark.range(-2, 1).toDF("key"), ["key"])
+    assert rows(copies.groupBy("key").count()) == [(-2, 4), (-1, 16), (0, 1)]
+
+
+def test_lookups_can_share_one_probe(spark, no_broadcast, facts, dimension):
+    with recorded_plans(spark) as probes:
+        hot = HotKeys.at_either_end(facts)
+        for end in facts.columns:
+            lookup(facts, dimension.toDF(end, "value"), end, skewed_like=hot)
+    assert len(probes) == 1

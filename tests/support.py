@@ -1,7 +1,7 @@
 """Building small tables, and comparing results with DuckDB."""
 
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -9,8 +9,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from kithwork.session import using_settings
 from kithwork.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint>"}
@@ -70,6 +72,33 @@ def plan_of(frame, mode="simple"):
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Yield a list that, after the block, holds the physical plan of every action run in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        stored = store.executionsList()
+        return -1 if stored.isEmpty() else stored.last().executionId()
+
+    before = newest()
+    yield plans
+    runs = (store.execution(number) for number in range(before + 1, newest() + 1))
+    plans.extend(run.get().physicalPlanDescription() for run in runs if run.isDefined())
+
+
+def busiest_share(frame):
+    """The share of a DataFrame's rows that its fullest task makes."""
+    with using_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = [n for _, n in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def scratch_folders(spark):
+    return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).glob("kithwork-*")}
+
+
 def text_of(folder):
     """The lines of a folder's part files, in name order."""
     parts = sorted(Path(folder).glob("part-*"))
