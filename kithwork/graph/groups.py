@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.draws import Dice
 from kithwork.functions.rows import fan_out
-from kithwork.graph.edges import EdgeSet, degrees, loops
+from kithwork.graph.edges import EdgeSet, both_ways, degrees, loops
 from kithwork.operators.links import ENDS, links, mentioned_users, neighbours
-from kithwork.plans.skew import lookup
+from kithwork.plans.skew import HotKeys, lookup
 
 _STEPS_PER_PASS = 4
 _PASSES_BEFORE_LEAPING = 2
@@ -19,6 +19,7 @@ _SIDES = ("upstream", "downstream")
 _LOWEST_RANK = -(2**63)
 
 
+@tidy
 def connected_groups(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every user's group of people joined by follows in any direction, and its size."""
     users = mentioned_users(follows).union(profiles.select("page_id")).distinct()
@@ -37,9 +38,9 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     edges = SavedTable(neighbours(pairs.toDF(*ENDS)), n=F.count("*"))
     while edges.measures["n"]:
         merges.append(materialize(_first_ranked_neighbours(edges.rows, seed=len(merges))))
-        renamed = edges.rows
+        renamed, hot = edges.rows, HotKeys.at_either_end(edges.rows)
         for end, name in zip(edges.rows.columns, ENDS):
-            renamed = lookup(renamed, merges[-1].toDF(end, name), end, skewed_like=edges.rows)
+            renamed = lookup(renamed, merges[-1].toDF(end, name), end, skewed_like=hot)
         edges.replace(neighbours(renamed), n=F.count("*"))
 
     labels = merges.pop() if merges else edges.rows.toDF("user_id", "label")
@@ -50,6 +51,7 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     return labels
 
 
+@tidy
 def strong_groups(follows: DataFrame) -> DataFrame:
     """Every linked user's group of people who can all reach each other along follows.
 
@@ -67,8 +69,9 @@ def strong_groups(follows: DataFrame) -> DataFrame:
         is_complete = F.col("upstream") == F.col("downstream")
         found.append(_labelled(marks.where(is_complete), pass_no, "upstream"))
         parts = marks.where(~is_complete).select("user_id", F.struct("upstream", "downstream"))
-        marked = lookup(edges.rows, parts.toDF("src", "src_part"), "src")
-        marked = lookup(marked, parts.toDF("dst", "dst_part"), "dst", skewed_like=edges.rows)
+        marked, hot = edges.rows, HotKeys.at_either_end(edges.rows)
+        for end in edges.rows.columns:
+            marked = lookup(marked, parts.toDF(end, f"{end}_part"), end, skewed_like=hot)
         uncut = marked.where(F.col("src_part") == F.col("dst_part"))
         edges.replace(uncut.select("src", "dst"), n=F.count("*"))
     return _describe(users, reduce(DataFrame.union, found))
@@ -86,17 +89,23 @@ def _rank(user: str, seed: int) -> Column:
 
 
 def _first_ranked_neighbours(pairs: DataFrame, seed: int) -> DataFrame:
-    lo_first = _rank("lo_id", seed) < _rank("hi_id", seed)
+    """Label each user with the first-ranked among their neighbours and themselves.
+
+    In every other pass, a user with a single neighbour takes that one, whatever their ranks. The
+    many leaves of a star then merge at once, where chance would take only half of them.
+    """
+    is_leaf = (F.count("*") == 1) & F.lit(seed % 2 == 0)
+    gives_way = F.col("is_leaf") | (_rank("first", seed) < _rank("user_id", seed))
+    label = F.when(gives_way, F.col("first")).otherwise(F.col("user_id"))
     return (
-        pairs.select(
-            F.explode(F.array("lo_id", "hi_id")).alias("user_id"),
-            F.when(lo_first, F.col("lo_id")).otherwise(F.col("hi_id")).alias("label"),
-        )
-        .groupBy("user_id")
-        .agg(F.min_by("label", _rank("label", seed)).alias("label"))
+        both_ways(pairs)
+        .groupBy(F.col("src").alias("user_id"))
+        .agg(F.min_by("dst", _rank("dst", seed)).alias("first"), is_leaf.alias("is_leaf"))
+        .select("user_id", label.alias("label"))
     )
 
 
+@tidy
 def _first_ranked_both_ways(directed: DataFrame, seed: int) -> DataFrame:
     """The lowest rank that reaches each user, ``upstream``, and that it reaches, ``downstream``."""
     n_links = F.struct("n_links", "user_id")
