@@ -1,29 +1,31 @@
-"""Each source's best targets by the number of two-step paths, exactly, without expanding hubs.
+"""Two-step paths from sources to targets, exactly, without expanding the hubs between them.
 
-A node with a million sources before it and a million targets after it lies on 10^12 paths. The
-largest such *hubs* are never expanded. Each gets one bit, every source and target gets the mask of
-the hubs it touches, and the paths through hubs are the bits that two masks share. Then:
+A node with a million sources before it and a million targets after it lies on 10^12 paths. A *hub*
+is a node on more paths than the graph has steps. E steps allow at most sqrt(E) hubs, and leave at
+most E^1.5 paths through the other nodes. Every source and target gets the *mask* of the hubs that it
+touches, of any length, and the paths through hubs are what two masks share. To rank targets:
 
-1. Paths through the other nodes are expanded and counted, and the shared bits are added. This is
+1. Paths through the other nodes are expanded and counted, and the shared hubs are added. This is
    the exact count for every target that such a path reaches.
 2. A target reached only through hubs scores by its mask alone. Sources with the same mask share
-   one shortlist of these, made by comparing masks with masks.
+   one shortlist of these. A cheap first pass gives each mask a score that its shortlist is sure to
+   reach, and only the masks that could reach it are then compared.
 3. The rare source that may not use enough of its shortlist has its hubs expanded after all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.rows import fan_out
 from kithwork.plans.ranking import top_per_group
-from kithwork.plans.skew import lookup, tiled_join
+from kithwork.plans.skew import HotKeys, lookup, tiled_join
 
 _PAIR = ["source", "target"]
-_MASK_BITS = 63
 _SHORTLIST_FACTOR = 4
 
 
+@tidy
 def best_two_hop(
     first: DataFrame,
     second: DataFrame,
@@ -32,7 +34,7 @@ def best_two_hop(
     min_paths: int = 1,
     barred: DataFrame | None = None,
     symmetric: bool = False,
-    hub_paths: int = 1_000_000,
+    hub_paths: int | None = None,
 ) -> DataFrame:
     """``source``, ``place``, ``target`` and ``n_paths`` for the ``k`` best targets of each source.
 
@@ -41,26 +43,31 @@ def best_two_hop(
     own target, nor is it given a (source, target) pair in ``barred``.
 
     Two arguments change the cost but not the result. ``symmetric`` says that ``second`` is
-    ``first`` reversed, so that half of the paths will do. A node on ``hub_paths`` paths or more may
-    be treated as a hub.
+    ``first`` reversed, so that half of the paths will do. ``hub_paths`` overrides the number of
+    paths that make a node a hub.
     """
     first, second = first.toDF("source", "via"), second.toDF("via", "target")
     # Pairs of ids are far larger as a hash table than as Parquet, so they are never broadcast.
     barred = None if barred is None else barred.toDF(*_PAIR).hint("merge")
     depth = k + 1 if barred is None else _SHORTLIST_FACTOR * k
-    hubs = _find_hubs(first, second, hub_paths, depth)
+    hubs = find_hubs(first, second, depth, hub_paths)
     count_paths = _count_half_and_mirror if symmetric else _count_paths
-    if not hubs:
+    if not hubs.measures["n"]:
         return _best(count_paths(tiled_join(first, second, "via")), k, min_paths, barred)
 
-    is_hub = F.col("via").isin(hubs)
-    sources, targets = _masks(first, "source", hubs), _masks(second, "target", hubs)
+    first, sources = _marked(first, "source", hubs.rows)
+    if symmetric:
+        second, targets = (_as_targets(rows) for rows in (first, sources))
+    else:
+        second, targets = _marked(second, "target", hubs.rows)
+    is_hub = F.col("hub_no").isNotNull()
     paths = tiled_join(
-        lookup(first.where(~is_hub), sources, "source", "left"),
-        lookup(second.where(~is_hub), targets, "target", "left"),
+        lookup(first.where(~is_hub).drop("hub_no"), sources, "source", "left"),
+        lookup(second.where(~is_hub).drop("hub_no"), targets, "target", "left"),
         "via",
     )
-    counted = count_paths(paths, bonus=F.bit_count(_shared_hubs()))
+    may_share = F.col("source_bits").bitwiseAND(F.col("target_bits")) != 0
+    counted = count_paths(paths, bonus=F.when(may_share, _n_shared_hubs()))
     leaders = materialize(_best(counted, k, min_paths, barred))
 
     # A source needs more candidates only if its hubs alone could match its weakest leader.
@@ -68,7 +75,7 @@ def best_two_hop(
     unsettled = (
         sources.join(weakest, "source", "left")
         .fillna({"bar": min_paths})
-        .where(F.bit_count("source_mask") >= F.col("bar"))
+        .where(F.size("source_mask") >= F.col("bar"))
     )
     offered = lookup(unsettled, _shortlists(unsettled, targets, depth), "source_mask")
     candidates = leaders.drop("place").unionByName(offered.select(*_PAIR, "n_paths"))
@@ -76,7 +83,7 @@ def best_two_hop(
         # Up to one further entry is the source itself.
         starved = offered.join(barred, _PAIR, "left_semi").groupBy("source").count()
         starved = starved.where(F.col("count") >= depth - k)
-        steps = materialize(first.where(is_hub).join(starved, "source", "left_semi"))
+        steps = materialize(first.where(is_hub).drop("hub_no").join(starved, "source", "left_semi"))
         if not steps.isEmpty():
             hub_paths_in_full = tiled_join(steps, second.where(is_hub), "via")
             candidates = candidates.unionByName(_count_paths(hub_paths_in_full))
@@ -84,24 +91,61 @@ def best_two_hop(
     return _best(merged, k, min_paths, barred)
 
 
-def _find_hubs(first: DataFrame, second: DataFrame, hub_paths: int, depth: int) -> list[int]:
-    """The nodes on the most paths, largest first, where a shortlist is less than their targets."""
+def find_hubs(
+    first: DataFrame, second: DataFrame, depth: int, hub_paths: int | None = None
+) -> SavedTable:
+    """Each hub's ``via`` and a ``hub_no`` that rises with its targets; ``n`` measures their count.
+
+    A node with no more targets than the ``depth`` of a shortlist is as cheap to expand.
+    """
     ends = first.select("via", F.lit(True).alias("is_in")).union(second.select("via", F.lit(False)))
     n_in, n_out = F.count_if("is_in"), F.count_if(~F.col("is_in"))
     sizes = ends.groupBy("via").agg(n_out.alias("n_out"), (n_in.cast("double") * n_out).alias("n"))
-    large = sizes.where((F.col("n") >= hub_paths) & (F.col("n_out") > depth))
-    return [row.via for row in large.orderBy(F.desc("n"), "via").take(_MASK_BITS)]
+    least = ends.select(F.count("*")).scalar() if hub_paths is None else hub_paths
+    hubs = sizes.where((F.col("n") >= least) & (F.col("n_out") > depth)).orderBy("n_out", "via")
+    numbered = hubs.select("via", F.monotonically_increasing_id().alias("hub_no"))
+    return SavedTable(numbered, n=F.count("*"))
+
+
+@tidy
+def paths_between(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+    """A row for each ``via`` that leads from the ``source`` to the ``target`` of one of ``pairs``.
+
+    ``first`` has the distinct steps from ``source`` to ``via`` and ``second`` those from ``via`` to
+    ``target``. All are stored tables, and their further columns are carried along. Each pair is
+    walked from the end that has fewer steps, so a popular page's followers are not gone through.
+    """
+    sized = pairs
+    hot = HotKeys.at_either_end(pairs.select(_PAIR))
+    for end, steps in zip(_PAIR, (first, second)):
+        counts = materialize(steps.groupBy(end).agg(F.count("*").alias(f"n_{end}")))
+        sized = lookup(sized, counts, end, skewed_like=hot)
+    sized = materialize(sized.select(*pairs.columns, F.expr("n_source <= n_target AS is_forward")))
+    forward = tiled_join(sized.where("is_forward"), first, "source")
+    backward = tiled_join(sized.where("NOT is_forward"), second, "target")
+    return (
+        forward.join(second.hint("merge"), ["via", "target"])
+        .unionByName(backward.join(first.hint("merge"), ["source", "via"]))
+        .drop("is_forward")
+    )
 
 
-def _masks(steps: DataFrame, end: str, hubs: list[int]) -> DataFrame:
-    bit_no = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("via")).cast("int") - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no)
-    touching = steps.where(F.col("via").isin(hubs))
-    return materialize(touching.groupBy(end).agg(F.bit_or(bit).alias(f"{end}_mask")))
+def _marked(steps: DataFrame, end: str, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The steps with any ``hub_no``, and each end's mask, both whole and folded into 64 bits."""
+    steps = materialize(lookup(steps, hubs, "via", "left"))
+    masks = steps.where("hub_no IS NOT NULL").groupBy(end).agg(
+        F.sort_array(F.collect_list("hub_no")).alias(f"{end}_mask"),
+        F.bit_or(F.expr("shiftleft(1L, int(hub_no % 63))")).alias(f"{end}_bits"),
+    )
+    return steps, materialize(masks)
+
 
+def _as_targets(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name.replace("source", "target") for name in rows.columns))
 
-def _shared_hubs() -> Column:
-    return F.col("source_mask").bitwiseAND(F.col("target_mask"))
+
+def _n_shared_hubs() -> Column:
+    return F.size(F.array_intersect("source_mask", "target_mask")).cast("bigint")
 
 
 def _count_paths(paths: DataFrame, bonus: Column | int = 0) -> DataFrame:
@@ -122,33 +166,46 @@ def _best(counted: DataFrame, k: int, min_paths: int, barred: DataFrame | None)
     return ranked.select("source", "place", "target", "n_paths")
 
 
+@tidy
 def _shortlists(unsettled: DataFrame, targets: DataFrame, depth: int) -> DataFrame:
-    """For each source mask, the ``depth`` best targets when only paths through hubs count."""
+    """For each source mask, the ``depth`` best targets when only paths through hubs count.
+
+    On the way, a mask goes by the lowest source or target that has it.
+    """
     order = [F.desc("n_paths"), "target"]
     members = materialize(top_per_group(targets, "target_mask", ["target"], depth))
-    lowest = members.where(F.col("place") == 1).drop("place")
-    asking = materialize(unsettled.groupBy("source_mask").agg(F.min("bar").alias("bar")))
-
-    # Masks that share `bar` hubs still meet when the source's `bar - 1` largest are left out.
-    probes = F.slice(_bit_numbers("source_mask"), F.col("bar").cast("int"), _MASK_BITS)
-    meetings = tiled_join(
-        asking.withColumn("bit_no", F.explode(probes)),
-        lowest.withColumn("bit_no", F.explode(_bit_numbers("target_mask"))),
-        "bit_no",
-    )
-    at_last_shared_bit = F.call_function("shiftright", _shared_hubs(), F.col("bit_no")) == 1
+    masks = unsettled.groupBy("source_mask", "source_bits")
+    asking = materialize(masks.agg(F.min("source").alias("source"), F.min("bar").alias("bar")))
+    asking = _raise_bars(asking, members, depth)
+
+    # Masks that share `bar` hubs first meet at a hub with `bar - 1` more after it, on both sides.
+    size, bar = F.size("source_mask"), F.col("bar")
+    probes = asking.withColumn("hub_no", F.explode(F.slice("source_mask", 1, size - bar + 1)))
+    postings = members.where("place = 1").select("*", F.posexplode(F.reverse("target_mask")))
+    n_lacking = F.bit_count(F.col("source_bits").bitwiseAND(F.bitwise_not("target_bits")))
     scored = (
-        meetings.where(at_last_shared_bit)
-        .withColumn("n_paths", F.bit_count(_shared_hubs()).cast("bigint"))
-        .where(F.col("n_paths") >= F.col("bar"))
+        tiled_join(probes, postings.withColumnRenamed("col", "hub_no"), "hub_no")
+        .where((F.col("pos") + 1 >= bar) & (size - n_lacking >= bar))
+        .withColumn("shared", F.explode(F.array(F.array_intersect("source_mask", "target_mask"))))
+        .where((F.array_min("shared") == F.col("hub_no")) & (F.size("shared") >= bar))
+        .select("source", "target", F.size("shared").cast("bigint").alias("n_paths"))
+    )
+    best_masks = materialize(top_per_group(scored, "source", order, depth).drop("place"))
+    alike = members.groupBy("target_mask").agg(
+        F.min("target").alias("target"), F.collect_list("target").alias("alike")
     )
-    best_masks = top_per_group(scored, "source_mask", order, depth)
-    best_masks = materialize(best_masks.select("source_mask", "target_mask", "n_paths"))
-    listed = lookup(best_masks, members.drop("place"), "target_mask")
-    shortlists = top_per_group(listed, "source_mask", order, depth)
+    listed = lookup(best_masks, alike.drop("target_mask"), "target")
+    listed = listed.select("source", F.explode("alike").alias("target"), "n_paths")
+    shortlists = top_per_group(listed, "source", order, depth).join(asking, "source")
     return materialize(shortlists.select("source_mask", "target", "n_paths"))
 
 
-def _bit_numbers(mask: str) -> Column:
-    every_bit = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
-    return F.filter(every_bit, lambda bit_no: F.bit_get(mask, bit_no) == 1)
+def _raise_bars(asking: DataFrame, members: DataFrame, depth: int) -> DataFrame:
+    """Raise each ``bar`` to the ``depth``-th score among the widest targets of the mask's hubs."""
+    by_hub = members.select("target", "target_mask", F.explode("target_mask").alias("hub_no"))
+    widest = materialize(top_per_group(by_hub, "hub_no", [-F.size("target_mask"), "target"], depth))
+    tried = lookup(asking.withColumn("hub_no", F.explode("source_mask")), widest, "hub_no")
+    scores = F.collect_set(F.struct(_n_shared_hubs().alias("n_paths"), "target"))
+    reached = F.get(F.sort_array(scores, asc=False), depth - 1)["n_paths"]
+    bar = F.greatest(F.min("bar"), reached).cast("int").alias("bar")
+    return materialize(asking.drop("bar").join(tried.groupBy("source").agg(bar), "source"))

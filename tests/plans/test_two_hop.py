@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithwork.files.scratch import materialize
-from kithwork.plans.two_hop import best_two_hop
+from kithwork.plans.two_hop import best_two_hop, find_hubs, paths_between
 from tests.support import make_follows, rows
 
 
@@ -71,3 +71,36 @@ def test_hubs_on_billions_of_paths_are_not_expanded(spark):
         (500, 1, 10, 2),
         (500, 2, 11, 2),
     ]
+
+
+def test_two_hundred_hubs_are_not_expanded(spark):
+    # Expanding even the 137 hubs that one 64-bit mask leaves out would take 1.2 billion paths.
+    pages = spark.range(1000, 4000).select(F.col("id").alias("source"))
+    first = materialize(pages.withColumn("via", F.explode(F.expr("sequence(0L, 199L)"))))
+    second = first.select("via", F.col("source").alias("target"))
+    assert find_hubs(first, second, depth=3).measures == {"n": 200}
+    result = best_two_hop(first, second, 2, symmetric=True).where("source IN (1001, 3999)")
+    assert rows(result) == [
+        (1001, 1, 1000, 200),
+        (1001, 2, 1002, 200),
+        (3999, 1, 1000, 200),
+        (3999, 2, 1001, 200),
+    ]
+
+
+@pytest.mark.parametrize("n_hubs", [12, 90])
+def test_hubs_whose_masks_all_differ(spark, n_hubs):
+    dice = random.Random(n_hubs)
+    links = {(hub, page) for hub in range(n_hubs) for page in range(300) if dice.random() < 0.3}
+    back = {(b, a) for a, b in links}
+    result = best_two_hop(steps(spark, back), steps(spark, links), 5, symmetric=True, hub_paths=1)
+    assert rows(result) == brute_force(back, links, 5, 1, set())
+
+
+def test_paths_between_given_pairs(spark, no_broadcast):
+    links = network(7, 4)
+    stored = steps(spark, links)
+    ends = ["source", "target"], ["source", "via"], ["via", "target"]
+    found = paths_between(*(stored.toDF(*names) for names in ends))
+    expected = [(a, b, c) for a, b in links for via, c in links if via == b and (a, c) in links]
+    assert rows(found.select("source", "via", "target")) == sorted(expected) != []
