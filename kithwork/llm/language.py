@@ -7,6 +7,7 @@ Nyström method restricts the solutions to combinations of a few *landmark* text
 reduce the training texts to sums of a fixed size.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,11 +37,11 @@ class Spectrum:
 
     def presence(self, texts: pa.Array) -> np.ndarray:
         """A row per text that says which n-grams occur in it, ignoring case."""
-        padded = [f" {(text or '').lower()} " for text in texts.to_pylist()]
-        gap = "\0" * self.max_n
-        codes = np.frombuffer((gap.join(padded) + gap).encode("utf-32-le"), np.uint32)
-        lengths = [len(text) + len(gap) for text in padded]
-        row_start = np.repeat(np.arange(len(padded)) << self.bits, lengths)[: -len(gap)]
+        # Blanks stand around every text, so that its last n-grams do not reach into the next one.
+        filler = " " * max(self.max_n - 1, 1)
+        padded = [filler + (text or "").lower() for text in texts.to_pylist()]
+        codes = np.frombuffer("".join([*padded, filler]).encode("utf-32-le"), np.uint32)
+        row_start = np.repeat(np.arange(len(padded)) << self.bits, [len(text) for text in padded])
         present = np.zeros(len(padded) << self.bits, np.bool_)
         grams = np.zeros(len(row_start), np.uint32)
         for n in range(self.max_n):
@@ -110,7 +111,7 @@ def fit_language_model(
     chosen, languages = _sample(examples, max_per_language, n_landmarks)
     if not languages:
         return LanguageModel(spectrum, (), np.zeros((1 << spectrum.bits, 0), np.float32))
-    n_tasks = -(-len(languages) * max_per_language // _TEXTS_PER_TASK)
+    n_tasks = math.ceil(len(languages) * max_per_language / _TEXTS_PER_TASK)
     sample = SavedTable(map_texts(chosen.repartition(n_tasks, "draw"), packed, "features binary"))
     in_turn = top_per_group(sample.rows, "lang", ["draw"], n_landmarks).orderBy("place", "lang")
     landmarks = pa.array([bytes(row.features) for row in in_turn.take(n_landmarks)])
