@@ -1,26 +1,32 @@
 """A second-order factorization machine for two classes (Rendle, "Factorization machines", 2010)."""
 
-import itertools
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+Features = Callable[[np.ndarray], np.ndarray]
+
 # The decay rates of the Adam optimizer's two moving averages.
 _MOMENTUM, _MEMORY = 0.9, 0.999
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit a machine. The penalties are set against the summed loss of all examples."""
+    """How to fit a machine. The penalties are set against the summed loss of all examples.
+
+    Free factors overfit where pairs do not matter, so each of ``factor_l2s`` is tried, and the one
+    that does best on a fifth of the examples is used for the final fit.
+    """
 
     n_factors: int = 8
-    n_steps: int = 1500
+    n_steps: int = 600
     batch_size: int = 256
     rate: float = 0.1
-    factor_rate: float = 0.01
-    weight_l1: float = 0.3
-    factor_l2: float = 2.0
+    factor_rate: float = 0.05
+    weight_l1: float = 0.05
+    factor_l2s: tuple[float, ...] = (10.0, 0.05)
     seed: int = 0
 
 
@@ -34,34 +40,6 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, features_of: Callable[[np.ndarray], np.ndarray], labels: np.ndarray, how: Training
-    ) -> "FactorizationMachine":
-        """Minimise the logistic loss by Adam. ``features_of`` gives the rows at some positions."""
-        random = np.random.default_rng(how.seed)
-        n_features = features_of(np.arange(0)).shape[1]
-        prior = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1))
-        factors = random.normal(0, 0.01, (n_features, how.n_factors)).astype(np.float32)
-        machine = cls(np.array([prior], np.float32), np.zeros(n_features, np.float32), factors)
-        if not n_features or labels.all() or not labels.any():
-            return cls(machine.bias, machine.weights, 0 * factors)
-
-        parameters = (machine.bias, machine.weights, machine.factors)
-        means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-        batches = itertools.islice(_batches(len(labels), how.batch_size, random), how.n_steps)
-        for step, batch in enumerate(batches, 1):
-            slopes = machine.gradient(features_of(batch), labels[batch])
-            slopes[1] += how.weight_l1 / len(labels) * np.sign(machine.weights)
-            slopes[2] += how.factor_l2 / len(labels) * machine.factors
-            pace = (1 - step / how.n_steps) * (1 - _MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
-            rates = (how.rate, how.rate, how.factor_rate)
-            for values, slope, mean, square, rate in zip(parameters, slopes, means, squares, rates):
-                mean += (1 - _MOMENTUM) * (slope - mean)
-                square += (1 - _MEMORY) * (slope**2 - square)
-                values -= rate * pace * mean / (np.sqrt(square) + 1e-8)
-        return machine
-
     def probability(self, features: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row."""
         sums = features @ self.factors
@@ -77,6 +55,46 @@ class FactorizationMachine:
         return [errors.sum(keepdims=True), errors @ features, by_factor]
 
 
-def _batches(n_rows: int, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+def fit_machine(features_of: Features, labels: np.ndarray, how: Training) -> FactorizationMachine:
+    """Fit the boolean ``labels``. ``features_of`` gives the examples at some positions as rows."""
+    rows = np.arange(len(labels))
+    checking, fitting = rows[rows % 5 == 0], rows[rows % 5 != 0]
+
+    def error(factor_l2: float) -> float:
+        machine = _descend(features_of, labels, fitting, factor_l2, how)
+        parts = np.array_split(checking, len(checking) // how.batch_size + 1)
+        return sum(np.square(machine.probability(features_of(p)) - labels[p]).sum() for p in parts)
+
+    return _descend(features_of, labels, rows, min(how.factor_l2s, key=error), how)
+
+
+def _descend(
+    features_of: Features, labels: np.ndarray, rows: np.ndarray, factor_l2: float, how: Training
+) -> FactorizationMachine:
+    """Minimise the penalised logistic loss of ``rows`` by Adam."""
+    random = np.random.default_rng(how.seed)
+    n_features, n_true = features_of(rows[:0]).shape[1], labels[rows].sum()
+    bias = np.log([(n_true + 0.1) / (len(rows) - n_true + 1)], dtype=np.float32)
+    weights = np.zeros(n_features, np.float32)
+    factors = random.normal(0, 0.01, (n_features, how.n_factors)).astype(np.float32)
+    if n_true in (0, len(rows)):
+        return FactorizationMachine(bias, weights, 0 * factors)
+
+    machine, parameters = FactorizationMachine(bias, weights, factors), (bias, weights, factors)
+    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+    rates = (how.rate, how.rate, how.factor_rate)
+    for step, batch in zip(range(1, how.n_steps + 1), _batches(rows, how.batch_size, random)):
+        slopes = machine.gradient(features_of(batch), labels[batch])
+        slopes[1] += how.weight_l1 / len(rows) * np.sign(weights)
+        slopes[2] += factor_l2 / len(rows) * factors
+        pace = (1 - step / how.n_steps) * (1 - _MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
+        for values, slope, mean, square, rate in zip(parameters, slopes, means, squares, rates):
+            mean += (1 - _MOMENTUM) * (slope - mean)
+            square += (1 - _MEMORY) * (slope**2 - square)
+            values -= rate * pace * mean / (np.sqrt(square) + 1e-8)
+    return machine
+
+
+def _batches(rows: np.ndarray, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
     while True:
-        yield from np.array_split(random.permutation(n_rows), -(-n_rows // size))
+        yield from np.array_split(random.permutation(rows), math.ceil(len(rows) / size))

@@ -9,6 +9,7 @@ measures how each term goes with the label. The model keeps the most telling ter
 common ones, which may matter only in pairs, and scales each by its evidence.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from kithwork.files.scratch import SavedTable
 from kithwork.llm.batches import map_texts, slices
 from kithwork.llm.corpus import one_row_per_id
-from kithwork.llm.factorization import FactorizationMachine, Training
+from kithwork.llm.factorization import FactorizationMachine, Training, fit_machine
 from kithwork.llm.hashing import Words, distinct
 
 THRESHOLD = 0.3
@@ -29,7 +30,8 @@ _IN_TERM = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 # Unicode's spaces and general punctuation, which would otherwise count as letters.
 _WIDE_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _COMMON_SHARE = 8
-_LEAST_SCALE = 0.05
+_LEAST_SCALE = 0.07
+_STEM_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -109,20 +111,22 @@ def fit_toxicity_model(
     chosen.discard()
     size = len(vocabulary.terms)
     bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8)
-    bits = bits.reshape(len(rows), -(-size // 8))
+    bits = bits.reshape(len(rows), math.ceil(size / 8))
 
     def features_of(at: np.ndarray) -> np.ndarray:
         return np.unpackbits(bits[at], axis=1, count=size) * vocabulary.scales
 
     is_toxic = np.array([row.toxic for row in rows], np.bool_)
-    return ToxicityModel(vocabulary, FactorizationMachine.fit(features_of, is_toxic, training))
+    return ToxicityModel(vocabulary, fit_machine(features_of, is_toxic, training))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the lower-cased runs of letters and digits, and where each text's begin."""
+    """The hashes of the lower-cased words and of their stems, and where each text's begin."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
     words = Words.of(plain, _IN_TERM)
-    return words.hashes().view(np.int64), words.bounds
+    stems = words._replace(lengths=np.minimum(words.lengths, _STEM_BYTES))
+    hashes = np.column_stack([words.hashes(), stems.hashes()])
+    return hashes.ravel().view(np.int64), 2 * words.bounds
 
 
 def _vocabulary(examples: DataFrame, n_terms: int, n_toxic: int, n_clean: int) -> Vocabulary:
@@ -143,8 +147,8 @@ def _vocabulary(examples: DataFrame, n_terms: int, n_toxic: int, n_clean: int) -
         F.when(seen > 0, seen * F.log(seen / (n * share))).otherwise(0.0)
         for seen, share in ((hits, rate), (n - hits, 1 - rate))
     )
-    # The smoothed share's distance from the overall rate, which is 1 for a sure sign of toxicity.
-    scale = F.abs((hits + 2 * rate) / (n + 2) - rate) / max(rate, 1 - rate)
+    # The smoothed share's squared distance from the overall rate: 1 for a sure sign of toxicity.
+    scale = (((hits + 2 * rate) / (n + 2) - rate) / max(rate, 1 - rate)) ** 2
     rated = counts.rows.select("term", "n", evidence.alias("evidence"), scale.alias("scale"))
     n_common = n_terms // _COMMON_SHARE
     common = rated.orderBy(F.desc("n"), "term").limit(n_common)
