@@ -19,7 +19,7 @@ from kithwork.llm.forest import Forest, fit_forest
 
 CONTEXT_CHARS = 48
 
-_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+={0,2}"
+_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+"
 _ASSIGNED = (
     r"""(?<=[ "'=:])(?<=[=:][ "']{0,2})"""
     r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)[^\s"']{6,}+"""
