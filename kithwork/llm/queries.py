@@ -1,5 +1,7 @@
 """The corpus operators, applied with their production settings to the tables of a corpus folder."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +43,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 highest inner products for every 20th embedding, in steps of 1/64."""
 
     def quantized(component: Column) -> Column:
-        # Rounding down by ``rint`` keeps the type, so that non-finite values stay recognisable.
-        scaled = 64 * component.cast("double")
-        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("int")
+        return F.when(F.abs(component) < math.inf, F.floor(64 * component.cast("double")))
 
     embeddings = read(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", quantized).alias("embedding"))
-    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

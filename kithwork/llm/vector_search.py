@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from kithwork.files.scratch import tidy
 from kithwork.llm.corpus import one_row_per_id
@@ -37,12 +38,14 @@ def top_inner_products(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Ties go to the smaller
     ``vec_id``, and with ``exclude_self`` a query does not find its own id. A row takes no part if
     its id or vector is null or it holds a null or non-finite component. Of rows that share an id,
-    the greatest vector counts. Shorter vectors are padded with zeros. Scores are doubles, so those
-    of integer vectors are exact up to 2^53. A block holds about ``block_values`` components.
+    the greatest vector counts. Shorter vectors are padded with zeros. If both tables hold integers,
+    scores are exact 64-bit integers, else doubles. A block holds about ``block_values`` components.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, vectors = _usable(queries), _usable(vectors)
+    components = (rows.schema["embedding"].dataType.elementType for rows in (queries, vectors))
+    kind = "long" if all(isinstance(given, IntegralType) for given in components) else "double"
+    queries, vectors = _usable(queries, kind), _usable(vectors, kind)
     width = shuffle_width(vectors.sparkSession)
     n_vector_blocks = _n_blocks(vectors, block_values)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
@@ -52,7 +55,7 @@ def top_inner_products(
     def search(query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
         n_dims = max(_n_dims(query_rows), _n_dims(vector_rows))
         block = ColumnBlock(vector_rows["vec_id"].to_numpy(), _matrix(vector_rows, n_dims))
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
         for query_id, query in zip(query_rows["vec_id"].to_numpy(), _matrix(query_rows, n_dims)):
             ids, scores = block.best(query, k + exclude_self)
             found.append((np.full(len(ids), query_id), ids, scores))
@@ -69,28 +72,27 @@ def top_inner_products(
     left = dealt(queries, "query_block", n_query_blocks, "vector_block", n_vector_blocks)
     right = dealt(vectors, "vector_block", n_vector_blocks, "query_block", n_query_blocks)
     tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
+    found = tiles.applyInArrow(search, f"query_id long, vec_id long, score {kind}")
     found = found.where("query_id <> vec_id") if exclude_self else found
     ranked = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 class ColumnBlock:
-    """Vectors stored by dimension, heaviest dimensions first, with the mass left after each step."""
+    """Vectors stored by dimension, heaviest first, with the mass left after each step."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self._ids = ids
-        self._order = np.argsort(-np.square(vectors).sum(axis=0), kind="stable")
-        self._columns = np.ascontiguousarray(vectors.T[self._order])
+        self._ids, self._vectors = ids, vectors
+        self._order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
+        self._columns = np.ascontiguousarray(vectors.T[self._order], float)
         self._cuts = np.unique(np.linspace(0, len(self._order), _N_STEPS + 1).astype(int))
         self._remaining = _remaining_norms(self._columns)[self._cuts]
 
     def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best vectors, in order."""
         alive = self.survivors(query, k)
-        # Summed in the given order of dimensions, so that equal vectors tie in whichever block.
-        vectors = np.ascontiguousarray(self._columns[:, alive][np.argsort(self._order)].T)
-        ids, scores = self._ids[alive], (vectors * query).sum(axis=1)
+        # In the given type and order of dimensions, so that equal vectors tie in whichever block.
+        ids, scores = self._ids[alive], (self._vectors[alive] * query).sum(axis=1)
         best = np.lexsort((ids, -scores))[:k]
         return ids[best], scores[best]
 
@@ -99,7 +101,7 @@ class ColumnBlock:
         positions = np.arange(len(self._ids))
         if len(positions) <= k:
             return positions
-        query = query[self._order]
+        query = query[self._order].astype(float)
         query_left = _remaining_norms(query)[self._cuts]
         slack = _SLACK * query_left[0] * self._remaining[0].max()
         alive, partial, bar = slice(None), np.zeros(len(positions)), -np.inf
@@ -123,11 +125,11 @@ def _remaining_norms(by_dimension: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1])
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame, kind: str) -> DataFrame:
     def is_finite(component: Column) -> Column:
-        return F.coalesce(F.abs(component) < math.inf, F.lit(False))
+        return F.coalesce(F.abs(component.cast("double")) < math.inf, F.lit(False))
 
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
     return one_row_per_id(typed.where(F.forall("embedding", is_finite)), "vec_id", "embedding")
 
 
@@ -143,6 +145,7 @@ def _n_dims(rows: pa.Table) -> int:
 def _matrix(rows: pa.Table, n_dims: int) -> np.ndarray:
     vectors = rows["embedding"].combine_chunks()
     is_given = np.arange(n_dims) < vectors.value_lengths().to_numpy()[:, None]
-    matrix = np.zeros(is_given.shape)
-    matrix[is_given] = vectors.flatten().to_numpy()
+    components = vectors.flatten().to_numpy()
+    matrix = np.zeros(is_given.shape, components.dtype)
+    matrix[is_given] = components
     return matrix

@@ -14,7 +14,8 @@ def vectors_of(spark, records):
 
 
 def test_matches_sql(spark, sample_data):
-    assert_matches_sql(queries.nearest_vectors(spark, sample_data), sample_data, sql.NEAREST_VECTORS)
+    result = queries.nearest_vectors(spark, sample_data)
+    assert_matches_sql(result, sample_data, sql.NEAREST_VECTORS)
 
 
 def test_many_blocks_and_a_flood_of_ties(spark):
@@ -43,6 +44,13 @@ def test_odd_rows(spark):
     assert rows(top_inner_products(vectors, nothing)) == []
 
 
+def test_integer_scores_are_exact_beyond_the_precision_of_a_double(spark):
+    records = [(no, [2**30, no]) for no in range(40)]
+    vectors = table(spark, records, "vec_id long, embedding array<int>")
+    found = top_inner_products(vectors.where("vec_id = 1"), vectors, k=2)
+    assert rows(found) == [(1, 1, 39, 2**60 + 39), (1, 2, 38, 2**60 + 38)]
+
+
 @pytest.mark.parametrize("scale", [1e-12, 1, 1e12])
 def test_bounds_prune_nearly_everything_and_lose_nothing(scale):
     random = np.random.default_rng(2)
