@@ -51,12 +51,15 @@ def claim(spark: SparkSession, folder: str, *signature: object) -> None:
 
     Continuing with other inputs or parameters would give wrong results without any error.
     """
-    note = _CLAIM + "-".join(map(str, signature))
-    noted = [name for name in child_names(spark, folder) if name.startswith(_CLAIM)]
-    if not noted:
-        write_note(spark, f"{folder}/{note}")
-    elif noted != [note]:
-        raise ValueError(f"{folder} was made from other inputs or parameters: see {noted[0]}")
+    if not _claims(spark, folder):
+        write_note(spark, f"{folder}/{_claim_name(signature)}")
+    check_claim(spark, folder, *signature)
+
+
+def check_claim(spark: SparkSession, folder: str, *signature: object) -> None:
+    """Raise ``ValueError`` unless the folder was claimed with this signature."""
+    if _claims(spark, folder) != [_claim_name(signature)]:
+        raise ValueError(f"{folder} was made from other inputs or parameters")
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:
@@ -80,3 +83,15 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     refuse_existing(spark, path)
     if not file_system.rename(locate(spark, draft)[1], location):
         raise OSError(f"could not publish {draft} as {path}")
+
+
+def _claim_name(signature: tuple[object, ...]) -> str:
+    return _CLAIM + "-".join(map(str, signature))
+
+
+def _claims(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    only_claims = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{_CLAIM}*")
+    return [status.getPath().getName() for status in file_system.listStatus(location, only_claims)]

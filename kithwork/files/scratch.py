@@ -8,14 +8,14 @@ import functools
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from contextvars import ContextVar
 from typing import Any, ParamSpec, TypeVar
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kithwork.files.folders import locate
+from kithwork.files.lineage import folders_read
 from kithwork.files.parquet import read_table
 from kithwork.session import is_local
 
@@ -116,31 +116,12 @@ def tidy(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
         finally:
             _made_in_call.reset(caller)
         frames = () if result is None else result if isinstance(result, tuple) else (result,)
-        paths = [path for rows in frames for path in _paths_read(rows)] if made else []
+        read = [folders_read(rows) for rows in frames] if made else []
         for folder in made:
-            if any(path is None or folder.name in path for path in paths):
+            if None in read or any(folder.name in path for paths in read for path in paths):
                 _made_in_call.get([]).append(folder)
             else:
                 folder.discard()
         return result
 
     return run
-
-
-def _paths_read(rows: DataFrame) -> Iterator[str | None]:
-    """The folders that a plan and its subqueries scan; None for a source that may read any."""
-    plan = rows._jdf.queryExecution().analyzed()
-    for part in (plan, *_items(plan.subqueriesAll())):
-        for leaf in _items(part.collectLeaves()):
-            if leaf.nodeName() == "LogicalRelation" and _is_files(leaf.relation()):
-                yield from map(str, _items(leaf.relation().location().rootPaths()))
-            elif leaf.nodeName() not in ("LocalRelation", "OneRowRelation", "Range"):
-                yield None
-
-
-def _is_files(relation: JavaObject) -> bool:
-    return relation.getClass().getSimpleName() == "HadoopFsRelation"
-
-
-def _items(sequence: JavaObject) -> list[JavaObject]:
-    return [sequence.apply(at) for at in range(sequence.size())]

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kithwork.files import folders
+from kithwork.files.lineage import fingerprint
 
 FINISHED = "_FINISHED"
 
@@ -24,11 +24,8 @@ class Stages:
     folder: str
 
     def bind_to(self, *inputs: DataFrame) -> None:
-        """Note which files the stages are made from, and refuse to continue with different ones."""
-        paths = [path for rows in inputs for path in rows.inputFiles()]
-        listing = self.spark.read.format("binaryFile").load(paths)
-        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        folders.claim(self.spark, self.folder, "files", listing.select(digest).first()[0])
+        """Note which rows the stages are made from, and refuse to continue with different ones."""
+        folders.claim(self.spark, self.folder, fingerprint(*inputs))
 
     def finished_path(self, name: str) -> str | None:
         """Where the stage's result lies, if an attempt has finished."""

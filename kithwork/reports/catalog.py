@@ -142,32 +142,44 @@ def _regional_network(run: Run) -> tuple[DataFrame, DataFrame]:
     users = _latest_profiles(run, ["nickname", "region_code"], (SHORT, "region_code"))
     lines, ends = run.feeds.read("follow_lines"), ["follower_id", "followee_id"]
     follows = usable_records(lines, FOLLOWS, ends, fail_on=run.if_strict(SHORT, *ends))
-    return materialize(users), follows
+    users = materialize(users)
+    # Without a broadcast the follows are read twice, and should not be parsed twice.
+    is_read_once = reciprocity.regions_fit_broadcast(users)
+    return users, follows if is_read_once else materialize(follows.select(ends))
 
 
 _BY_ID = ("user_id",)
 _BY_ID_AS_TEXT = ("string(user_id)",)
 
-HOBBY_FREQUENCY = Report(hobby_frequency, "{hobby}\t{n_profiles}", ("hobby",))
-TOP_PAGES = Report(top_pages, "{page_id},{nickname},{job_title}", ("place",))
-PROFILES_BY_HOBBY = Report(profiles_by_hobby, "{hobby}\t{nickname} {job_title}")
-PROFILES_BY_HOBBY_SHORT = Report(profiles_by_hobby_short, "{hobby}\t{short_label}")
+_PROFILES = ("profile_lines",)
+_WITH_FOLLOWS = (*_PROFILES, "follow_lines")
+_WITH_ACTIVITY = (*_PROFILES, "activity_lines")
+
+HOBBY_FREQUENCY = Report(hobby_frequency, _PROFILES, "{hobby}\t{n_profiles}", ("hobby",))
+TOP_PAGES = Report(top_pages, _WITH_ACTIVITY, "{page_id},{nickname},{job_title}", ("place",))
+PROFILES_BY_HOBBY = Report(profiles_by_hobby, _PROFILES, "{hobby}\t{nickname} {job_title}")
+PROFILES_BY_HOBBY_SHORT = Report(profiles_by_hobby_short, _PROFILES, "{hobby}\t{short_label}")
 FOLLOWING_COUNTS = Report(
-    following_counts, "{nickname}\t{n_following}", ("n_following = 0", "string(page_id)")
+    following_counts,
+    _WITH_FOLLOWS,
+    "{nickname}\t{n_following}",
+    ("n_following = 0", "string(page_id)"),
 )
 USER_ACTIVITY_SUMMARY = Report(
-    user_activity_summary, "{user_id}\t{n_actions}, {n_pages}", _BY_ID_AS_TEXT
+    user_activity_summary, ("activity_lines",), "{user_id}\t{n_actions}, {n_pages}", _BY_ID_AS_TEXT
 )
 ABOVE_AVERAGE_OWNERS = Report(
-    above_average_owners, "{page_id},{nickname},{job_title}\t{n_followers}"
+    above_average_owners, _WITH_FOLLOWS, "{page_id},{nickname},{job_title}\t{n_followers}"
+)
+INACTIVE_USERS = Report(inactive_users, _WITH_ACTIVITY, "{user_id},{nickname}", _BY_ID)
+INACTIVE_USERS_FLOOR = Report(inactive_users_floor, _WITH_ACTIVITY, "{user_id},{nickname}", _BY_ID)
+ONE_WAY_FOLLOWERS = Report(
+    one_way_followers, _WITH_FOLLOWS, "{user_id}\t{nickname}", _BY_ID_AS_TEXT
 )
-INACTIVE_USERS = Report(inactive_users, "{user_id},{nickname}", _BY_ID)
-INACTIVE_USERS_FLOOR = Report(inactive_users_floor, "{user_id},{nickname}", _BY_ID)
-ONE_WAY_FOLLOWERS = Report(one_way_followers, "{user_id}\t{nickname}", _BY_ID_AS_TEXT)
 ONE_WAY_FOLLOWERS_COUNTED = Report(
-    one_way_followers_counted, "{user_id}\t{nickname}", _BY_ID_AS_TEXT
+    one_way_followers_counted, _WITH_FOLLOWS, "{user_id}\t{nickname}", _BY_ID_AS_TEXT
 )
-WORD_COUNT = Report(word_count, "{word}\t{n}", ("word",))
+WORD_COUNT = Report(word_count, ("text_lines",), "{word}\t{n}", ("word",))
 
 REPORTS = {
     report.name: report

@@ -11,7 +11,7 @@ from kithwork.operators import reciprocity
 class OneWayFollowersJob:
     """Three stages under ``folder``. Asking for one runs those before it that have not finished.
 
-    A folder belongs to the input files that it was started with.
+    A folder belongs to the inputs that it was started with: the same files, read the same way.
     """
 
     def __init__(self, follows: DataFrame, profiles: DataFrame, folder: str) -> None:

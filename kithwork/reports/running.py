@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.files.folders import refuse_existing
-from kithwork.files.scratch import materialize, scratch_path
+from kithwork.files.scratch import materialize, scratch_path, tidy
 from kithwork.files.stages import Stages
 from kithwork.functions.clock import DAY, IDLE_DAYS, NOW
 from kithwork.functions.text import joined
@@ -53,9 +53,13 @@ class Run:
 
 @dataclass(frozen=True)
 class Report:
-    """How a report's rows are made, how each is written, and the SQL expressions they sort by."""
+    """How a report's rows are made and from which feeds, how each is written, and their order.
+
+    ``order`` holds SQL expressions.
+    """
 
     build: Callable[[Run], DataFrame]
+    reads: tuple[str, ...]
     template: str
     order: tuple[str, ...] = ()
 
@@ -71,6 +75,7 @@ class Report:
         return joined("", *parts)
 
 
+@tidy
 def run_report(
     report: Report,
     feeds: RawFeeds,

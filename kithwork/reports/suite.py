@@ -5,10 +5,13 @@ import logging
 import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from kithwork.files import folders
+from kithwork.files.lineage import fingerprint
+from kithwork.files.scratch import tidy
 from kithwork.reports.catalog import REPORTS
 from kithwork.reports.running import Options, RawFeeds, Report, run_report
 
@@ -30,17 +33,20 @@ def run_suite(
 ) -> DataFrame:
     """Run the named reports, or all, each to ``<output>/<name>``, and return their outcomes.
 
-    A report that finished in an earlier run is skipped, and one that fails does not stop the
-    others. Each outcome is kept as ``<output>/outcomes/run-<N>/<name>.json``. Up to ``parallel``
-    reports share the cluster, so that one's small last stages overlap with another's scan.
+    A report that an earlier run finished from the same files and options is skipped. If they have
+    changed since, it fails and its folder stays as it was. A failure does not stop the others.
+
+    Each outcome is kept as ``<output>/outcomes/run-<N>/<name>.json``. Up to ``parallel`` reports
+    share the cluster, so that one's small last stages overlap with another's scan.
     """
     spark = feeds.spark
     reports = [REPORTS[name] for name in dict.fromkeys(names or REPORTS)]
     run_no = max(folders.child_numbers(spark, f"{output}/outcomes", "run-"), default=0) + 1
     records = f"{output}/outcomes/run-{run_no}"
 
+    @tidy
     def attempt_and_record(report: Report) -> None:
-        outcome = _attempt(report, feeds, f"{output}/{report.name}", options)
+        outcome = _attempt(report, feeds, output, options)
         record = json.dumps({"run_no": run_no, "report": report.name, **outcome})
         folders.write_note(spark, f"{records}/{report.name}.json", record + "\n")
 
@@ -50,14 +56,27 @@ def run_suite(
 
 
 def _attempt(report: Report, feeds: RawFeeds, output: str, options: Options) -> dict[str, object]:
-    if folders.exists(feeds.spark, f"{output}/_SUCCESS"):
-        return {"status": SKIPPED}
     started = time.monotonic()
     try:
-        n_lines = run_report(report, feeds, output, options).count()
-        outcome = {"status": SUCCEEDED, "n_lines": n_lines}
+        outcome = _run_unless_finished(report, feeds, f"{output}/{report.name}", options)
     except Exception as error:
         logger.exception("report %s failed", report.name)
         first_line = str(error).strip().partition("\n")[0]
         outcome = {"status": FAILED, "error": f"{type(error).__name__}: {first_line}"}
     return {**outcome, "seconds": time.monotonic() - started}
+
+
+def _run_unless_finished(
+    report: Report, feeds: RawFeeds, output: str, options: Options
+) -> dict[str, object]:
+    spark = feeds.spark
+    # Strictness decides whether a report finishes, but not what a finished one says.
+    parameters = replace(options, strict=False)
+    made_from = fingerprint(*map(feeds.read, report.reads), parameters=parameters)
+    if folders.exists(spark, output):
+        folders.check_claim(spark, output, made_from)
+        return {"status": SKIPPED, "n_lines": spark.read.text(output).count()}
+    with folders.publishing(spark, output) as draft:
+        n_lines = run_report(report, feeds, draft, options).count()
+        folders.claim(spark, draft, made_from)
+    return {"status": SUCCEEDED, "n_lines": n_lines}

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import SavedTable, shared_folder
-from tests.support import rows
+from kithwork.files.scratch import SavedTable, materialize, shared_folder, tidy
+from tests.support import rows, scratch_folders
 
 
 def folder_of(frame):
@@ -24,6 +24,23 @@ def test_a_replaced_table_is_measured_and_its_predecessor_removed(spark):
     assert rows(other.rows) == [(0,)]
 
 
+def test_a_tidy_job_keeps_only_what_its_result_reads(spark):
+    @tidy
+    def doubled(numbers):
+        return materialize(materialize(numbers).selectExpr("2 * id AS id"))
+
+    @tidy
+    def above_mean(numbers):
+        mean = materialize(doubled(numbers).select(F.avg("id")))
+        return doubled(doubled(numbers)).where(F.col("id") > mean.scalar())
+
+    given = materialize(spark.range(3))
+    before = scratch_folders(spark)
+    assert rows(above_mean(given)) == [(4,), (8,)]
+    assert len(scratch_folders(spark) - before) == 2
+    assert given.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -17,6 +17,7 @@ from tests.support import (
     follow_records,
     make_follows,
     make_profiles,
+    recorded_plans,
     rows,
     sql_rows,
     text_of,
@@ -33,8 +34,10 @@ def test_a_finished_stage_is_not_computed_again(spark, small_data, tmp_path):
     OneWayFollowersJob(tables.follows, tables.profiles, str(tmp_path)).same_region_follows()
     assert not (tmp_path / "result").exists()
     for _ in range(2):
-        job = OneWayFollowersJob(unreadable(tables.follows), tables.profiles, str(tmp_path))
-        assert_matches_sql(job.result(), small_data, sql.ONE_WAY_FOLLOWS_PER_USER)
+        with recorded_plans(spark) as plans:
+            job = OneWayFollowersJob(tables.follows, tables.profiles, str(tmp_path))
+            assert_matches_sql(job.result(), small_data, sql.ONE_WAY_FOLLOWS_PER_USER)
+        assert plans and not any("follow_edges" in p and "Scan parquet" in p for p in plans)
 
 
 def test_a_half_written_stage_is_computed_again(spark, small_data, tmp_path):
@@ -60,6 +63,20 @@ def test_stages_of_changed_input_are_not_reused(spark, tmp_path):
 def test_inputs_need_not_be_files(spark, tmp_path):
     follows, profiles = make_follows(spark, [(1, 1)]), make_profiles(spark, [(1, None, "", 5, "")])
     assert rows(OneWayFollowersJob(follows, profiles, str(tmp_path)).result()) == [(1, None, 1)]
+    OneWayFollowersJob(make_follows(spark, [(1, 1)]), profiles, str(tmp_path))
+    with pytest.raises(ValueError, match="other input"):
+        OneWayFollowersJob(make_follows(spark, [(1, 2)]), profiles, str(tmp_path))
+
+
+def test_stages_of_the_same_files_under_another_filter_are_not_reused(spark, small_data, tmp_path):
+    def start(condition):
+        tables = Tables(spark, small_data)
+        OneWayFollowersJob(tables.follows.where(condition), tables.profiles, str(tmp_path))
+
+    start("rel_id > 5")
+    start("rel_id > 5")
+    with pytest.raises(ValueError, match="other input"):
+        start("rel_id > 6")
 
 
 def test_a_failed_stage_ends_the_run(spark, small_data, tmp_path):
@@ -84,12 +101,32 @@ def test_the_suite_reruns_only_what_did_not_finish(spark, tmp_path):
         return rows(outcomes.select("run_no", "report", "status", F.left("error", F.lit(14))))
 
     # The extra profile line is made up to fail a strict run.
-    assert run(write_feeds(tmp_path, profile_lines="damaged,on purpose")) == [
+    damaged = write_feeds(tmp_path, profile_lines="damaged,on purpose")
+    (tmp_path / "again").mkdir()
+    repaired = damaged | {"profile_lines": write_feeds(tmp_path / "again")["profile_lines"]}
+    assert run(damaged) == [
         (1, "inactive_users", "failed", "MalformedInput"),
         (1, "word_count", "succeeded", None),
     ]
-    assert run(write_feeds(tmp_path)) == [
+    assert run(repaired) == [
         (2, "inactive_users", "succeeded", None),
         (2, "word_count", "skipped", None),
     ]
     assert len(list(tmp_path.glob("out/outcomes/run-*/*.json"))) == 4
+
+
+def test_the_suite_does_not_pass_off_a_report_of_other_inputs(spark, tmp_path):
+    def run(hobby):
+        feeds, names = TextFiles(spark, paths), ["profiles_by_hobby"]
+        outcomes = run_suite(feeds, f"{tmp_path}/out", names, Options(hobby=hobby))
+        return rows(outcomes.select("status", "n_lines", F.col("error").contains("other inputs")))
+
+    paths = write_feeds(tmp_path)
+    first = run("Hockey")
+    written = text_of(tmp_path / "out" / "profiles_by_hobby")
+    assert first == [("succeeded", len(written), None)]
+    assert run("Chess") == [("failed", None, True)]
+    assert run("Hockey") == [("skipped", len(written), None)]
+    write_feeds(tmp_path, profile_lines="99,new,cook,1,Hockey")
+    assert run("Hockey") == [("failed", None, True)]
+    assert text_of(tmp_path / "out" / "profiles_by_hobby") == written
