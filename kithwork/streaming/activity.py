@@ -1,6 +1,6 @@
 """Live tables made from the visit log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.clock import DAY, IDLE_HOURS, NOW, span_no
@@ -8,11 +8,11 @@ from kithwork.functions.rows import fan_out, present
 from kithwork.operators.inactivity import action_times
 from kithwork.operators.pages import rank_pages
 from kithwork.operators.profiles import NO_REGION, stated_regions
-from kithwork.plans.skew import lookup, lookup_few
+from kithwork.plans.skew import lookup_few
 from kithwork.sources.feeds import ACTIVITY
 from kithwork.sources.records import invalid_lines, valid_records
 from kithwork.streaming.job import LiveJob, first_arrivals
-from kithwork.streaming.tables import WITHDRAWN, AppendTable, KeyedTable, latest
+from kithwork.streaming.tables import AppendTable, KeyedTable, latest
 
 
 class ActivityIngest(LiveJob):
@@ -150,8 +150,9 @@ class RegionTraffic(LiveJob):
 class InactivitySpells(LiveJob):
     """Keeps every silence of ``idle_hours`` or more: its ``last_time`` and any ``returned_at``.
 
-    The clock is cut into spans of that length. No spell fits inside a span, so a user's first and
-    last hour in each is all that has to be remembered, even when late rows split old spells.
+    Each user's distinct hours are kept in the state store, so a batch reads only the users that it
+    touches, and a late row can still split an old spell. The calendar bounds them, however busy the
+    user. A user's spells are stored as one row, which the next one replaces.
     """
 
     def __init__(
@@ -159,56 +160,24 @@ class InactivitySpells(LiveJob):
     ) -> None:
         super().__init__(activity, folder, now, idle_hours)
         self.now, self.idle_hours = now, idle_hours
-        self.spans = KeyedTable(
-            self.spark,
-            f"{folder}/spans",
-            "user_id bigint, span_no bigint, first_time bigint, last_time bigint",
-            {"first_time": F.min, "last_time": F.max},
-        )
-        self.table = KeyedTable(
-            self.spark,
-            f"{folder}/table",
-            f"user_id bigint, last_time bigint, returned_at bigint, {WITHDRAWN} boolean",
-            {"returned_at": latest, WITHDRAWN: latest},
-        )
+        columns = "user_id bigint, spells array<struct<last_time: bigint, returned_at: bigint>>"
+        self.table = KeyedTable(self.spark, f"{folder}/table", columns, {"spells": latest})
 
     def updates(self) -> DataFrame:
-        return action_times(self.source)
+        hours = F.sort_array(F.collect_set("action_time")).alias("last_time")
+        return action_times(self.source).groupBy("user_id").agg(hours)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        span = span_no("action_time", self.idle_hours).alias("span_no")
-        return batch.groupBy("user_id", span).agg(
-            F.min("action_time").alias("first_time"), F.max("action_time").alias("last_time")
-        )
+        def is_spell(gap: Column) -> Column:
+            end = F.coalesce(gap["returned_at"], F.lit(self.now))
+            return end - gap["last_time"] >= self.idle_hours
+
+        gaps = batch.withColumn("returned_at", F.slice("last_time", 2, F.size("last_time")))
+        spells = F.filter(F.arrays_zip("last_time", "returned_at"), is_spell)
+        return gaps.select("user_id", spells.alias("spells"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("user_id").distinct()
-        earlier = lookup(self.spans.versions(batch_id).drop("batch"), touched, "user_id")
-        were, are = self._spells(earlier), self._spells(earlier.unionByName(batch))
-        # A spell that is the same before and after cancels out.
-        differences = (
-            were.withColumn("sign", F.lit(-1))
-            .union(are.withColumn("sign", F.lit(1)))
-            .groupBy(*are.columns)
-            .agg(F.sum("sign").alias("sign"))
-            .where(F.col("sign") != 0)
-        )
-        changes = differences.groupBy("user_id", "last_time").agg(
-            F.max_by("returned_at", "sign").alias("returned_at"),
-            (F.max("sign") < 0).alias(WITHDRAWN),
-        )
-        self.table.upsert(batch_id, changes)
-        self.spans.upsert(batch_id, batch)
+        self.table.upsert(batch_id, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _spells(self, spans: DataFrame) -> DataFrame:
-        last_time, returned_at = F.col("last_time"), F.col("returned_at")
-        next_first = F.lead("first_time").over(Window.partitionBy("user_id").orderBy("span_no"))
-        return (
-            spans.groupBy("user_id", "span_no")
-            .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
-            .select("user_id", "last_time", next_first.alias("returned_at"))
-            .where(F.coalesce(returned_at, F.lit(self.now)) - last_time >= self.idle_hours)
-        )
+        return self.table.read().select("user_id", F.inline("spells"))

@@ -2,22 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from kithwork.files.folders import claim
-from kithwork.files.parquet import read_table
+from kithwork.files.scratch import materialize
 from kithwork.functions.clock import DAY, span_no
 from kithwork.functions.rows import fan_out
 from kithwork.operators import links
 from kithwork.operators.attribution import dated_follows, dated_visits
 from kithwork.operators.links import ENDS
 from kithwork.operators.reciprocity import within_one_region
-from kithwork.streaming.job import LiveJob, first_arrivals, start_query
+from kithwork.plans.skew import lookup, tiled_join
+from kithwork.streaming.job import LiveJob, first_arrivals
 from kithwork.streaming.tables import WITHDRAWN, AppendTable, KeyedTable, latest
 
-# A follow is remembered once for each span that its time window touches.
+_MATCH = ["rel_id", "action_id", *ENDS, "hours_after"]
 _WINDOWS_PER_SPAN = 4
-_LAST_HOUR = 2**63 - 1
+_TILE_ROWS = 128
 
 
 class OneWayFollows(LiveJob):
@@ -53,83 +52,69 @@ class OneWayFollows(LiveJob):
         return self.table.read()
 
 
-class DistinctVisits(LiveJob):
-    """Stores each complete log row once, however often and however late it is delivered again."""
-
-    def __init__(self, activity: DataFrame, folder: str) -> None:
-        super().__init__(dated_visits(activity).drop("action_type"), folder)
-        self.table = AppendTable(self.spark, f"{folder}/table", self.source.schema.toDDL())
-
-    def updates(self) -> DataFrame:
-        return first_arrivals(self.source)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch_id, batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class VisitsAfterFollow:
+class VisitsAfterFollow(LiveJob):
     """Appends each visit that a new follower pays the page within ``hours`` of following it.
 
-    One query takes the copies out of the log and a second joins its output to the follows. The join
-    key is the pair and a span of a few days, so a visit is compared only with follows near it in
-    time and a busy pair is split over many tasks. Should one pair flood a single span, ``n_salts``
-    cuts it into that many tiles squared, at the price of remembering each row that many times.
+    Both streams are stored without their copies, and each batch is joined to what is stored of the
+    other side. The key is the pair and a span of a few days, so a visit is compared only with
+    follows near it in time. A pair that floods a span is cut into tiles, and no other is copied.
     """
 
     def __init__(
-        self,
-        follows: DataFrame,
-        activity: DataFrame,
-        folder: str,
-        hours: int = DAY,
-        n_salts: int = 1,
+        self, follows: DataFrame, activity: DataFrame, folder: str, hours: int = DAY
     ) -> None:
-        self.spark, self.folder = follows.sparkSession, folder
-        self.follows, self.hours, self.n_salts = follows, hours, n_salts
-        claim(self.spark, folder, type(self).__name__, hours, n_salts)
-        self.visits = DistinctVisits(activity, f"{folder}/visits")
+        made = dated_follows(follows).select(F.lit(True), "rel_id", *ENDS, "follow_time")
+        paid = dated_visits(activity).select(F.lit(False), "action_id", *ENDS, "action_time")
+        events = made.union(paid).toDF("is_follow", "event_id", *ENDS, "hour")
+        super().__init__(events, folder, hours)
+        self.hours = hours
+        self.events = AppendTable(self.spark, f"{folder}/events", events.schema.toDDL())
+        columns = ", ".join(f"{name} bigint" for name in _MATCH)
+        self.table = AppendTable(self.spark, f"{folder}/table", columns)
 
-    def start(self, every: str) -> list[StreamingQuery]:
-        """Run both queries in the background, polling at the interval ``every``."""
-        return [self.visits.start(every), self._start_join(every)]
+    def updates(self) -> DataFrame:
+        return first_arrivals(self.source)
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
-        self.visits.catch_up()
-        self._start_join(None).awaitTermination()
-        return self.read()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch_id, self._matches(batch, batch_id))
+        # In order of time, so that a later batch can skip most of each file.
+        self.events.append(batch_id, batch.sortWithinPartitions("hour"))
 
     def read(self) -> DataFrame:
-        """The matches found so far."""
-        return read_table(self.spark, f"{self.folder}/table", self._matches().schema)
-
-    def _start_join(self, every: str | None) -> StreamingQuery:
-        table = f"{self.folder}/table"
-        writer = self._matches().writeStream.format("parquet").option("path", table)
-        return start_query(self.spark, writer, f"{self.folder}/checkpoint", every)
+        return self.table.read()
 
-    def _matches(self) -> DataFrame:
-        length = _WINDOWS_PER_SPAN * (self.hours + 1)
-        spans = F.sequence(span_no("follow_time", length), span_no("deadline", length))
-        deadline = F.coalesce(F.try_add("follow_time", F.lit(self.hours)), F.lit(_LAST_HOUR))
-        follows = (
-            dated_follows(self.follows)
-            .withColumn("deadline", deadline)
-            .withColumn("span_no", F.explode(spans))
+    def _matches(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The matches whose follow, visit or both are in ``batch``."""
+        events = self._keyed(batch, is_new=True)
+        if batch_id:
+            first, last = batch.select(F.min("hour"), F.max("hour")).fillna(0).first()
+            near = F.col("hour").between(first - self.hours, last + self.hours)
+            stored = self._keyed(self.events.read(before=batch_id).where(near), is_new=False)
+            keys = materialize(events.select("key").distinct())
+            events = events.union(materialize(lookup(stored, keys, "key", "left_semi")))
+        follows, visits = (
+            events.where(side).select("key", "event_id", "hour", "is_new").toDF("key", *names)
+            for side, names in (
+                ("is_follow", ["rel_id", "follow_time", "is_new_follow"]),
+                ("NOT is_follow", ["action_id", "visit_time", "is_new_visit"]),
+            )
         )
-        visits = self.visits.table.stream().withColumn("span_no", span_no("action_time", length))
-        follows = self._tiled(follows, "rel_id", "follow_salt", "visit_salt")
-        visits = self._tiled(visits, "action_id", "visit_salt", "follow_salt")
-        hours_after = F.col("action_time") - F.col("follow_time")
+        hours_after = F.col("visit_time") - F.col("follow_time")
         return (
-            follows.join(visits, [*ENDS, "span_no", "follow_salt", "visit_salt"])
-            .where(hours_after.between(0, self.hours))
-            .select("rel_id", "action_id", *ENDS, hours_after.alias("hours_after"))
+            tiled_join(follows, visits, "key", _TILE_ROWS)
+            .where(hours_after.between(0, self.hours) & F.expr("is_new_follow OR is_new_visit"))
+            .select("*", "key.*", hours_after.alias("hours_after"))
+            .select(*_MATCH)
         )
 
-    def _tiled(self, rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash(row_id), F.lit(self.n_salts)))
-        return placed.withColumn(other, F.explode(F.lit(list(range(self.n_salts)))))
+    def _keyed(self, events: DataFrame, is_new: bool) -> DataFrame:
+        """A visit under the ``key`` of its span, and a follow under each in its window."""
+        length = _WINDOWS_PER_SPAN * (self.hours + 1)
+        deadline = F.col("hour") + F.when(F.col("is_follow"), self.hours).otherwise(0)
+        spans = F.sequence(span_no("hour", length), span_no("deadline", length))
+        return (
+            events.withColumn("deadline", deadline)
+            .withColumn("span_no", F.explode(spans))
+            .select(F.struct(*ENDS, "span_no").alias("key"), "is_follow", "event_id", "hour")
+            .withColumn("is_new", F.lit(is_new))
+        )

@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from kithwork.files.folders import claim
 from kithwork.files.parquet import read_table
-from kithwork.files.scratch import ScratchFolder
+from kithwork.files.scratch import ScratchFolder, tidy
 from kithwork.session import SHUFFLE_PARTITIONS, shuffle_width, using_settings
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -21,17 +21,6 @@ _STATE_SETTINGS = {
 }
 
 
-def start_query(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    """Start a query that polls at the interval ``every``, or else ends once it has caught up."""
-    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-    settings[SHUFFLE_PARTITIONS] = str(shuffle_width(spark))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with using_settings(spark, settings):
-        return writer.option("checkpointLocation", checkpoint).start()
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first appears.
 
@@ -78,15 +67,24 @@ class LiveJob(ABC):
         """The table as of the last batch."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run in the background, looking for new files at an interval such as ``"1 minute"``."""
+        """Run in the background, looking for new files at an interval such as ``"1 minute"``.
+
+        Without an interval, the query ends once it has caught up.
+        """
+        conf = self.spark.conf
+        settings = {name: conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        settings[SHUFFLE_PARTITIONS] = str(shuffle_width(self.spark))
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates().writeStream.outputMode("update").foreachBatch(self._process)
-        return start_query(self.spark, writer, f"{self.folder}/checkpoint", every)
+        with using_settings(self.spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
         self.start().awaitTermination()
         return self.read()
 
+    @tidy
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch updates the state exactly once, however often `apply` reads it. Read
         # back in the job's own session, it is also planned adaptively, which a stream is not.

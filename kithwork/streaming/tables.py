@@ -5,14 +5,14 @@ crash, that folder is either whole and kept, or absent and written.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithwork.files.folders import child_numbers, exists
+from kithwork.files.folders import child_numbers, exists, locate
 from kithwork.files.parquet import write_table
-from kithwork.streaming.sources import stream_parquet
 
 Merge = Callable[[str], Column]
 
@@ -32,12 +32,20 @@ class AppendTable:
     spark: SparkSession
     folder: str
     schema: str
+    _written: dict[int, str] = field(default_factory=dict, init=False, compare=False)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, unless that batch is stored already."""
         path = f"{self.folder}/batch={batch_id}"
         if not exists(self.spark, path):
             write_table(rows, path)
+            self._written[batch_id] = path
+
+    def expire(self, before: int) -> None:
+        """Remove the batches below ``before`` that this object wrote itself, and no others."""
+        for batch_id in [batch_id for batch_id in self._written if batch_id < before]:
+            file_system, location = locate(self.spark, self._written.pop(batch_id))
+            file_system.delete(location, True)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The stored batches in order, optionally only those below ``before``."""
@@ -59,10 +67,6 @@ class AppendTable:
         """The rows of the last batch, or of the last one before a batch."""
         return self.batches(self.batch_ids(before)[-1:]).drop("batch")
 
-    def stream(self) -> DataFrame:
-        """The present and future rows as the source of a further stream."""
-        return stream_parquet(self.spark, f"{self.folder}/batch=*", self.schema)
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -70,6 +74,9 @@ class KeyedTable:
 
     An upsert writes only the changed keys, so its cost follows the batch and not the table.
     Readers merge the last snapshot with the at most ``snapshot_every`` upserts made since.
+
+    With each snapshot, a running job removes what it wrote before the previous one. A reader thus
+    has ``snapshot_every`` batches in which to finish. What an earlier run left is not touched.
     """
 
     spark: SparkSession
@@ -83,6 +90,9 @@ class KeyedTable:
         self._changes.append(batch_id, changes)
         if (batch_id + 1) % self.snapshot_every == 0:
             self._snapshots.append(batch_id, self._merged(self.versions(batch_id + 1)))
+            previous = batch_id - self.snapshot_every
+            self._snapshots.expire(before=previous)
+            self._changes.expire(before=previous + 1)
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The unmerged rows that make up the table, or made it up before a batch."""
@@ -99,10 +109,10 @@ class KeyedTable:
         merged = versions.groupBy(*keys).agg(*(by(c).alias(c) for c, by in self.merge.items()))
         return merged.where(~F.col(WITHDRAWN)) if WITHDRAWN in self.merge else merged
 
-    @property
+    @cached_property
     def _changes(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/changes", self.schema)
 
-    @property
+    @cached_property
     def _snapshots(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/snapshots", self.schema)

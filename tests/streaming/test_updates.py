@@ -1,13 +1,15 @@
 """How single batches change the live tables."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kithwork.session import shuffle_width
 from kithwork.sources.tables import Tables
-from kithwork.streaming import sql
+from kithwork.streaming import queries
 from kithwork.streaming.activity import InactivitySpells, TopPages
 from kithwork.streaming.follows import OneWayFollows, VisitsAfterFollow
 from kithwork.streaming.sources import stream_table
@@ -15,10 +17,11 @@ from kithwork.streaming.tables import WITHDRAWN, KeyedTable, latest
 from tests.support import (
     action_records,
     arrow_table,
-    assert_matches_sql,
     follow_records,
     make_profiles,
+    recorded_plans,
     rows,
+    scratch_folders,
 )
 
 
@@ -88,26 +91,44 @@ def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
 def test_a_visit_may_arrive_before_its_follow(spark, tmp_path):
     follows, log = Inbox(spark, tmp_path, "follow_edges"), Inbox(spark, tmp_path, "activity_log")
     job = VisitsAfterFollow(follows.stream, log.stream, f"{tmp_path}/live")
-    running = job.start(every="50 milliseconds")
+    query = job.start(every="50 milliseconds")
     try:
         for inbox, records, expected in [
             (log, action_records((1, 2, hour) for hour in (89, 90, 114, 115)), []),
             (follows, follow_records([(1, 2, 90)]), [(1, 2, 1, 2, 0), (1, 3, 1, 2, 24)]),
         ]:
             inbox.deliver(records)
-            for query in running:
-                query.processAllAvailable()
+            query.processAllAvailable()
             assert rows(job.read()) == expected
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
-def test_salts_do_not_change_the_matches(spark, awkward_data, tmp_path):
-    tables = Tables(spark, awkward_data)
-    follows, log = stream_table(tables, "follow_edges"), stream_table(tables, "activity_log")
-    matches = VisitsAfterFollow(follows, log, str(tmp_path), n_salts=3).catch_up()
-    assert_matches_sql(matches, awkward_data, sql.STREAM_VISITS_AFTER_FOLLOW)
+def test_a_pair_that_floods_one_hour_is_spread_over_the_tasks(spark, tmp_path):
+    follows, log = Inbox(spark, tmp_path, "follow_edges"), Inbox(spark, tmp_path, "activity_log")
+    events = [(1, 2, 500)] * 1000 + [(user, 2, 500) for user in range(10, 2010)]
+    follows.deliver(follow_records(events))
+    log.deliver(action_records(events))
+    before = scratch_folders(spark)
+    matches = queries.stream_visits_after_follow(spark, str(tmp_path), f"{tmp_path}/live")
+    per_task = [n for _, n in matches.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == matches.distinct().count() == 1000 * 1000 + 2000
+    assert max(per_task) < 2 * sum(per_task) / shuffle_width(spark)
+    assert scratch_folders(spark) == before
+
+
+def test_a_small_batch_reads_nothing_that_is_stored_for_other_users(spark, tmp_path):
+    log = Inbox(spark, tmp_path, "activity_log")
+    job = InactivitySpells(log.stream, f"{tmp_path}/live")
+    log.deliver(action_records((user, None, 5000) for user in range(1000)))
+    job.catch_up()
+    log.deliver(action_records([(7, None, 9000)]))
+    with recorded_plans(spark) as plans:
+        query = job.start()
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert plans and not any(re.search("Location: .*/live/", plan) for plan in plans)
+    assert rows(job.read().where("user_id = 7")) == [(7, 5000, 9000), (7, 9000, None)]
 
 
 def test_a_job_does_not_continue_with_other_parameters(spark, tmp_path):
@@ -125,3 +146,18 @@ def test_snapshots_and_replays_leave_a_keyed_table_unchanged(spark, tmp_path):
         table.upsert(batch_id, changes)
         assert rows(table.read()) == [(0, batch_id + 1)]
     assert rows(table.versions().select("batch").distinct()) == [(3,), (4,)]
+
+
+def test_a_job_removes_its_own_superseded_batches_and_no_others(spark, tmp_path):
+    def run(batch_ids):
+        table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", {"n": F.sum}, 2)
+        for batch_id in batch_ids:
+            table.upsert(batch_id, spark.range(1).selectExpr("id", "1L AS n"))
+        return rows(table.read())
+
+    def stored(kind):
+        return sorted(int(path.name.partition("=")[2]) for path in tmp_path.glob(f"{kind}/batch=*"))
+
+    assert run([0]) == [(0, 1)]
+    assert run(range(1, 8)) == [(0, 8)]
+    assert (stored("snapshots"), stored("changes")) == ([5, 7], [0, 6, 7])
