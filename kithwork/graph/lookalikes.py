@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.draws import Dice
 from kithwork.functions.numbers import ceil_div
 from kithwork.operators.links import links
@@ -14,18 +14,21 @@ from kithwork.plans.skew import lookup, tiled_join
 _PAIR = ["small_id", "small_n", "large_id", "large_n"]
 # Equally popular pages are told apart by this many hash values, to keep the rare parts short.
 _TIE_BREAKS = 16
+_BITMAP = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
+@tidy
 def lookalike_followers(
     follows: DataFrame, min_similarity: float = 0.6, min_links: int = 10
 ) -> DataFrame:
     """All pairs of accounts whose followee sets have a Jaccard ``similarity`` at least that high.
 
     Two sets that overlap this much must meet among their rarest pages (Bayardo, Ma and Srikant,
-    "Scaling up all pairs similarity search", 2007). Candidates come from those pages alone, so
-    following a popular page pairs nobody up, and yet no qualifying pair is missed. Each candidate
-    is then counted over all of its links. Accounts with identical sets are compared as one, so a
-    farm of copies costs no more than its rows in the result.
+    "Scaling up all pairs similarity search", 2007). Only those pages are joined. Accounts that
+    follow nothing but popular pages still meet there, so each carries a small bitmap of its pages,
+    which rules out most such pairs before they are shuffled. No qualifying pair is missed. Each
+    candidate is then counted over all of its links. Accounts with identical sets are compared as
+    one, so a farm of copies costs no more than its rows in the result.
     """
     threshold = Fraction(min_similarity).limit_denominator(1000)
     every_link = materialize(links(follows).toDF("user_id", "page_id"))
@@ -94,6 +97,16 @@ def _at_least(share: Fraction, total: Column) -> Column:
     return ceil_div(total * share.numerator, share.denominator)
 
 
+def _parity_bitmap() -> list[Column]:
+    """Aggregates in which every page flips the one bit that its hash picks."""
+    bit_no = F.pmod(F.xxhash64(F.lit("bit"), "page_id"), F.lit(64 * len(_BITMAP))).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no % 64)
+    return [
+        F.bit_xor(F.when(F.shiftright(bit_no, 6) == word_no, bit).otherwise(0)).alias(word)
+        for word_no, word in enumerate(_BITMAP)
+    ]
+
+
 def _candidates(sets: DataFrame, threshold: Fraction, n_meetings: int) -> DataFrame:
     """Pairs of comparable size whose rare parts have ``n_meetings`` pages in common.
 
@@ -112,23 +125,27 @@ def _candidates(sets: DataFrame, threshold: Fraction, n_meetings: int) -> DataFr
 
     limits = (
         sets.groupBy("user_id", "n", "popularity")
-        .count()
+        .agg(F.count("*").alias("count"), *_parity_bitmap())
         .withColumn("n_rarer", n_rarer)
         .groupBy("user_id")
-        .agg(*map(limit, shares))
+        .agg(*map(limit, shares), *(F.bit_xor(word).alias(word) for word in _BITMAP))
     )
     rare = materialize(lookup(sets, limits, "user_id").where(popularity <= F.col("large_limit")))
 
     def rare_part(side: str) -> DataFrame:
         part = rare.where(popularity <= F.col(f"{side}_limit"))
-        return part.select("user_id", "n", "page_id").toDF(f"{side}_id", f"{side}_n", "page_id")
+        names = (f"{side}_{name}" for name in ("id", "n", *_BITMAP))
+        return part.select("page_id", "user_id", "n", *_BITMAP).toDF("page_id", *names)
 
     small_n, large_n = F.col("small_n"), F.col("large_n")
     ids_ascend = F.col("small_id") < F.col("large_id")
     in_order = (small_n < large_n) | ((small_n == large_n) & ids_ascend)
+    # Shared pages cancel, so at least this many pages are in only one of the two sets.
+    n_apart = sum(F.bit_count(F.expr(f"small_{word} ^ large_{word}")) for word in _BITMAP)
+    could_qualify = small_n + large_n - n_apart >= _at_least(threshold, small_n + large_n + n_apart)
     return (
         tiled_join(rare_part("small"), rare_part("large"), "page_id")
-        .where(in_order & (small_n >= _at_least(threshold, large_n)))
+        .where(in_order & (small_n >= _at_least(threshold, large_n)) & could_qualify)
         .groupBy(*_PAIR)
         .count()
         .where(F.col("count") >= n_meetings)
