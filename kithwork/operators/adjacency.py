@@ -1,5 +1,7 @@
 """Each user's followers and followees as lists."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,21 @@ from kithwork.operators.links import ENDS
 from kithwork.plans.skew import lookup
 
 _LISTS = ["following_ids", "follower_ids"]
+_LOG_ODDS = math.log(1e9)
 
 
 def adjacency_shards(follows: DataFrame, shard_size: int = 10_000) -> DataFrame:
-    """Each user's sorted lists, cut into ``n_shards`` rows of about ``shard_size`` ids each.
+    """Each user's sorted lists, cut into ``n_shards`` rows of at most ``shard_size`` ids each.
 
     Most users fit in shard 0. This is the form to store and serve, because no row and no task
-    grows with a user's popularity. Repeated follows stay repeated.
+    grows with a user's popularity. Repeated follows stay repeated. Ids are dealt by hash with room
+    to spare, so that fewer than one shard in a billion exceeds the size.
     """
+    # The mean fill m at which Bernstein's inequality, exp(-d^2 / (2m + 2d/3)), gives those odds.
+    spare = math.sqrt(4 * _LOG_ODDS**2 / 9 + 2 * _LOG_ODDS * shard_size) - 2 * _LOG_ODDS / 3
+    fill = int(shard_size - spare)
+    if fill < 1:
+        raise ValueError("shard_size must be at least 18")
     nobody = F.lit(None).cast("bigint")
     sides = fan_out(
         ["user_id", *_LISTS],
@@ -27,8 +36,9 @@ def adjacency_shards(follows: DataFrame, shard_size: int = 10_000) -> DataFrame:
     ends = follows.where(present(*ENDS)).select("rel_id", sides)
     crowded = materialize(
         ends.groupBy("user_id")
-        .agg(ceil_div(F.count("*"), shard_size).alias("n_shards"))
-        .where(F.col("n_shards") > 1)
+        .count()
+        .where(F.col("count") > shard_size)
+        .select("user_id", ceil_div(F.col("count"), fill).alias("n_shards"))
     )
     return (
         lookup(ends, crowded, "user_id", "left")

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.rows import fan_out, present
 from kithwork.functions.text import trimmed
 from kithwork.operators.links import ENDS, links
+from kithwork.operators.reciprocity import hot_users
 from kithwork.plans.skew import lookup
 from kithwork.plans.two_hop import best_two_hop
 
 
+@tidy
 def follow_suggestions(follows: DataFrame, k: int = 5) -> DataFrame:
     """For each user, the ``k`` unfollowed pages that most of their followees follow."""
     steps = materialize(links(follows))
@@ -18,6 +20,7 @@ def follow_suggestions(follows: DataFrame, k: int = 5) -> DataFrame:
     return best.toDF("user_id", "place", "suggested_id", "n_via")
 
 
+@tidy
 def co_visited_pages(activity: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
     """For each page, the ``k`` pages that share the most distinct visitors with it."""
     visit = ["by_who", "what_page"]
@@ -30,13 +33,13 @@ def co_visited_pages(activity: DataFrame, k: int = 5, min_shared: int = 2) -> Da
 def hobby_affinity(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per hobby, the links that its fans make, receive and keep among themselves, and their lift.
 
-    Only links between two users with a hobby count. A ``lift`` of 1 is what chance would give, and
-    it is null for a hobby whose fans make or receive no link.
+    Only links between two users with a hobby count, and blank text is none. A ``lift`` of 1 is what
+    chance would give, and it is null for a hobby whose fans make or receive no link.
     """
-    labelled = links(follows)
-    hobbies = profiles.where(present("hobby")).select("page_id", trimmed("hobby"))
+    labelled, hot = links(follows), hot_users(follows)
+    hobbies = profiles.where(trimmed("hobby") != "").select("page_id", trimmed("hobby"))
     for end, hobby in zip(ENDS, ["from_hobby", "to_hobby"]):
-        labelled = lookup(labelled, hobbies.toDF(end, hobby), end, skewed_like=follows)
+        labelled = lookup(labelled, hobbies.toDF(end, hobby), end, skewed_like=hot)
     ends = fan_out(["hobby", "is_made"], ["from_hobby", F.lit(True)], ["to_hobby", F.lit(False)])
     is_made, is_within = F.col("is_made"), F.col("from_hobby") == F.col("to_hobby")
     counts = materialize(

@@ -228,7 +228,7 @@ HOBBY_AFFINITY = f"""
     labelled AS (
         SELECT a.hobby AS from_hobby, b.hobby AS to_hobby FROM ({LINKS})
         JOIN fans a ON a.page_id = follower_id JOIN fans b ON b.page_id = followee_id
-        WHERE a.hobby IS NOT NULL AND b.hobby IS NOT NULL)
+        WHERE a.hobby <> '' AND b.hobby <> '')
     SELECT *, n_within * (SELECT count(*) FROM labelled) / nullif(n_made * n_received, 0) AS lift
     FROM (
         SELECT hobby, (SELECT count(*) FROM labelled WHERE from_hobby = hobby) AS n_made,
@@ -258,3 +258,29 @@ USER_SCORECARD = f"""
            page_id NOT IN {_ACTIVE} AS inactive,
            n_followers > avg(n_followers) OVER () AS above_average
     FROM {_PROFILE_DEGREES}"""
+
+ACTIVITY_FEED = f"""
+    SELECT follower_id AS user_id,
+           CAST(row_number() OVER (
+               PARTITION BY follower_id ORDER BY action_time DESC, action_id DESC) AS INT) AS place,
+           action_id, by_who, what_page, action_type, action_time
+    FROM ({LINKS}) JOIN (SELECT DISTINCT * FROM {_DATED}) ON by_who = followee_id
+    QUALIFY place <= 10"""
+
+ENGAGEMENT_FUNNEL = f"""
+    WITH viewed AS (
+        SELECT what_page, by_who, min(action_time) AS hour FROM {_DATED}
+        WHERE action_type = 'glance' AND what_page IS NOT NULL GROUP BY ALL),
+    engaged AS (
+        SELECT what_page, by_who, min(action_time) AS hour
+        FROM viewed v JOIN {_DATED} USING (what_page, by_who)
+        WHERE action_type IN ('glance and react', 'glance and message') AND action_time >= v.hour
+        GROUP BY ALL),
+    subscribed AS (
+        SELECT what_page, by_who, min(action_time) AS hour
+        FROM engaged e JOIN {_DATED} USING (what_page, by_who)
+        WHERE action_type = 'glance and subscribe' AND action_time >= e.hour GROUP BY ALL)
+    SELECT what_page AS page_id, count(*) AS n_viewed, count(e.hour) AS n_engaged,
+           count(s.hour) AS n_subscribed, n_subscribed / n_viewed AS conversion
+    FROM viewed LEFT JOIN engaged e USING (what_page, by_who)
+    LEFT JOIN subscribed s USING (what_page, by_who) GROUP BY what_page"""

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.clock import NOW
 from kithwork.functions.draws import Dice
 from kithwork.plans.ranking import numbered
@@ -117,18 +118,29 @@ def follows_like(follows: DataFrame, seed: int = 0) -> DataFrame:
     return mixed.select("rel_id", "follower_id", "followee_id", "follow_time", _description(dice))
 
 
+@tidy
 def activity_like(activity: DataFrame, seed: int = 0) -> DataFrame:
-    """Each distinct action once, by the same user at the same hour, on a page dealt by chance."""
+    """Each log row, by the same user at the same hour, on a page dealt by chance.
+
+    Pages are swapped among actions that were delivered equally often. Copies of a row thus stay
+    copies, and every page keeps its number of rows.
+    """
     dice = Dice(F.col("action_id"), seed)
-    actions = activity.select("action_id", "by_who", "what_page", "action_time").distinct()
-    mixed = _dealt_anew(actions, "what_page", dice)
+    actions = materialize(activity.groupBy("action_id", "what_page").count())
+    dealt = _dealt_anew(actions, "what_page", dice, among="count").select("action_id", "what_page")
+    # Both sides come straight from a scan, so adaptive execution splits a much repeated action.
+    mixed = activity.drop("what_page").join(materialize(dealt).hint("merge"), "action_id")
     return mixed.select("action_id", "by_who", "what_page", _action_type(dice), "action_time")
 
 
-def _dealt_anew(rows: DataFrame, column: str, dice: Dice) -> DataFrame:
-    """Permute one column, by matching the positions in two independent random orders."""
-    hands = numbered(rows.drop(column), [dice.bits("hand")], "position")
-    cards = numbered(rows.select(dice.key, column), [dice.bits("card")], "position")
+def _dealt_anew(rows: DataFrame, column: str, dice: Dice, among: str | None = None) -> DataFrame:
+    """Permute one column, by matching the positions in two independent random orders.
+
+    With ``among``, values move only between rows that agree in that column.
+    """
+    kept = [among] if among else []
+    hands = numbered(rows.drop(column), [*kept, dice.bits("hand")], "position")
+    cards = numbered(rows.select(dice.key, column, *kept), [*kept, dice.bits("card")], "position")
     return hands.join(cards.select("position", column), "position")
 
 

@@ -54,7 +54,7 @@ def test_unvisited_profiles_fill_the_top_list_by_id(spark):
 def test_shards_are_bounded_and_add_up_to_the_whole_lists(spark, awkward_data):
     follows = Tables(spark, awkward_data).follows
     shards = rows(adjacency.adjacency_shards(follows, shard_size=100))
-    assert max(len(following) + len(followed) for *_, following, followed in shards) < 150
+    assert max(len(following) + len(followed) for *_, following, followed in shards) <= 100
     assert len({shard[:2] for shard in shards}) == len(shards)
     whole = rows(adjacency.adjacency_lists(follows, shard_size=10**9))
     assert rows(adjacency.adjacency_lists(follows, shard_size=100)) == whole

@@ -74,8 +74,10 @@ def test_stand_in_profiles_keep_ids_and_regions(spark, data):
 )
 def test_stand_in_events_keep_every_degree_but_not_the_pairs(spark, data, query, table, feed):
     record_id, actor, target, hour = feed.integer_columns
-    real, made_up = Tables(spark, data).read(table).distinct(), query(spark, data)
+    real, made_up = Tables(spark, data).read(table), query(spark, data)
     assert made_up.dtypes == real.dtypes
     for kept in ([record_id, actor, hour], [target]):
         assert rows(made_up.select(*kept)) == rows(real.select(*kept))
+    real, made_up = real.distinct(), made_up.distinct()
+    assert made_up.count() == real.count()
     assert made_up.join(real, [record_id, target]).count() <= real.count() / 4
