@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithwork.graph import communities, cores, groups, influence, lookalikes, paths, triangles
+from kithwork.graph import (
+    cascades,
+    communities,
+    cores,
+    groups,
+    influence,
+    lookalikes,
+    paths,
+    triangles,
+)
 from kithwork.sources.tables import Tables
 
 
@@ -51,3 +60,8 @@ def friend_communities(spark: SparkSession, data: str) -> DataFrame:
 def lookalike_followers(spark: SparkSession, data: str) -> DataFrame:
     """Pair up the accounts that follow nearly the same pages."""
     return lookalikes.lookalike_followers(Tables(spark, data).follows)
+
+
+def follow_cascades(spark: SparkSession, data: str) -> DataFrame:
+    """Trace each follow of a page back through the users who passed it on."""
+    return cascades.follow_cascades(Tables(spark, data).follows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kithwork.files.folders import publishing, refuse_existing
 from kithwork.files.parquet import compacted, read_table
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.ingest.inspection import file_verdicts
 from kithwork.plans.skew import lookup
 from kithwork.sources.feeds import PROFILES, Feed
@@ -44,6 +44,7 @@ def load_feed(lines: DataFrame, feed: Feed, output: str, strict: bool = False) -
     return publish_load(table, invalid_lines(lines, feed), output, strict)
 
 
+@tidy
 def load_clean_files(lines: DataFrame, feed: Feed, output: str) -> DataFrame:
     """Load only the files that have no invalid line.
 

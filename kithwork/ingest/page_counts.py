@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithwork.files.folders import child_numbers, publishing
 from kithwork.files.parquet import read_table
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.operators.pages import page_access_counts
 from kithwork.plans.skew import lookup
 from kithwork.sources.feeds import ACTIVITY
@@ -36,6 +36,7 @@ class SavedPageCounts:
             no_files = self.spark.range(0).select(F.lit("").alias("file_name"))
             self._publish(0, counts, no_files)
 
+    @tidy
     def apply(self, lines: DataFrame) -> None:
         """Add the accesses of those files in ``lines`` that have not been applied before."""
         version = self._latest()

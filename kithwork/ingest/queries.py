@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithwork.files.parquet import compacted, write_table
 from kithwork.files.scratch import scratch_path
-from kithwork.ingest import exporting, inspection, loading, merging
+from kithwork.ingest import exporting, history, inspection, loading, merging, retirement
 from kithwork.ingest.page_counts import SavedPageCounts
 from kithwork.sources.feeds import ACTIVITY, FOLLOWS, PROFILES
 from kithwork.sources.tables import Tables
@@ -56,13 +56,8 @@ def mixed_input_scan(spark: SparkSession, data: str) -> DataFrame:
 
 def export_delimited_text(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Write the typed tables as comma-separated text and read the lines back."""
-    tables = Tables(spark, data)
-    typed = {
-        PROFILES.name: tables.profiles,
-        FOLLOWS.name: tables.follows,
-        ACTIVITY.name: tables.activity,
-    }
-    return exporting.export_feeds(spark, typed, output or scratch_path(spark, "export"))
+    output = output or scratch_path(spark, "export")
+    return exporting.export_feeds(spark, _typed(Tables(spark, data)), output)
 
 
 def key_value_roundtrip(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -91,3 +86,27 @@ def page_counts_refresh(spark: SparkSession, data: str, output: str | None = Non
     counts.start(tables.activity)
     counts.apply(tables.activity_lines)
     return counts.read()
+
+
+def profile_history(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Keep every version of each profile, from the stored row through the profile text."""
+    tables, output = Tables(spark, data), output or scratch_path(spark, "profile_history")
+    stored = history.first_versions(tables.profiles)
+    return history.extend_history(stored, tables.profile_lines, output)
+
+
+def retire_inactive_accounts(
+    spark: SparkSession, data: str, output: str | None = None
+) -> DataFrame:
+    """Archive the accounts that have been inactive for 90 days, and list where each record went."""
+    output = output or scratch_path(spark, "retirement")
+    retirement.retire_inactive_accounts(_typed(Tables(spark, data)), output)
+    return retirement.whereabouts(spark, output)
+
+
+def _typed(tables: Tables) -> dict[str, DataFrame]:
+    return {
+        PROFILES.name: tables.profiles,
+        FOLLOWS.name: tables.follows,
+        ACTIVITY.name: tables.activity,
+    }

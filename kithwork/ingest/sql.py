@@ -102,3 +102,32 @@ PAGE_COUNTS_REFRESH = f"""
         SELECT what_page AS page_id, true AS is_old FROM activity_log
         UNION ALL SELECT n[3], false FROM {cut("activity_lines")})
     WHERE page_id IS NOT NULL GROUP BY page_id"""
+
+PROFILE_HISTORY = f"""
+    WITH states AS (
+        SELECT *, CAST(NULL AS BIGINT) AS from_line_id FROM user_profiles
+        UNION ALL
+        SELECT n[1], f[2], f[3], CAST(n[4] AS INT), f[5], line_id
+        FROM {_PROFILES} WHERE reason IS NULL),
+    changes AS (
+        FROM states WINDOW w AS (PARTITION BY page_id ORDER BY from_line_id NULLS FIRST)
+        QUALIFY (nickname, job_title, region_code, hobby)
+            IS DISTINCT FROM lag((nickname, job_title, region_code, hobby)) OVER w)
+    SELECT page_id, CAST(row_number() OVER w AS INT) AS version_no, nickname, job_title,
+           region_code, hobby, from_line_id, lead(from_line_id) OVER w AS to_line_id
+    FROM changes WINDOW w AS (PARTITION BY page_id ORDER BY from_line_id NULLS FIRST)"""
+
+RETIRE_INACTIVE_ACCOUNTS = """
+    WITH retired AS (
+        SELECT by_who FROM activity_log JOIN user_profiles ON page_id = by_who
+        GROUP BY by_who HAVING max(action_time) <= 997840)
+    SELECT feed, record_id, count(*) FILTER (leaves IS NOT TRUE) AS n_live,
+           count(*) FILTER (leaves) AS n_archived
+    FROM (
+        SELECT 'profiles' AS feed, page_id AS record_id, page_id IN (FROM retired) AS leaves
+        FROM user_profiles
+        UNION ALL
+        SELECT 'follows', rel_id, follower_id IN (FROM retired) OR followee_id IN (FROM retired)
+        FROM follow_edges
+        UNION ALL SELECT 'activity', action_id, by_who IN (FROM retired) FROM activity_log)
+    GROUP BY ALL"""

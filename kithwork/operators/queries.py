@@ -9,7 +9,9 @@ from kithwork.operators import (
     affinity,
     attribution,
     engagement,
+    feeds,
     followers,
+    funnel,
     inactivity,
     pages,
     reciprocity,
@@ -194,3 +196,15 @@ def user_scorecard(spark: SparkSession, data: str, output: str | None = None) ->
     tables = Tables(spark, data)
     rows = scorecard.user_scorecard(tables.profiles, tables.follows, tables.activity)
     return write_table(rows, output or scratch_path(spark, "user_scorecard"))
+
+
+def activity_feed(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Store every user's news feed: the ten latest actions of the people they follow."""
+    tables = Tables(spark, data)
+    rows = feeds.activity_feed(tables.follows, tables.activity)
+    return write_table(rows, output or scratch_path(spark, "activity_feed"))
+
+
+def engagement_funnel(spark: SparkSession, data: str) -> DataFrame:
+    """Count each page's visitors who view it, then react or message, and then subscribe."""
+    return funnel.engagement_funnel(Tables(spark, data).activity)

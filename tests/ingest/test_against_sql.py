@@ -15,6 +15,8 @@ CASES = {
     queries.upsert_profiles: sql.UPSERT_PROFILES,
     queries.merge_follows: sql.MERGE_FOLLOWS,
     queries.page_counts_refresh: sql.PAGE_COUNTS_REFRESH,
+    queries.profile_history: sql.PROFILE_HISTORY,
+    queries.retire_inactive_accounts: sql.RETIRE_INACTIVE_ACCOUNTS,
 }
 
 

@@ -35,6 +35,8 @@ CASES = {
     queries.hobby_affinity: sql.HOBBY_AFFINITY,
     queries.dangling_references: sql.DANGLING_REFERENCES,
     queries.user_scorecard: sql.USER_SCORECARD,
+    queries.activity_feed: sql.ACTIVITY_FEED,
+    queries.engagement_funnel: sql.ENGAGEMENT_FUNNEL,
 }
 
 
