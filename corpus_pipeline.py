@@ -4,17 +4,22 @@ Each stage takes a session, the documents that the stage before it kept, and the
 which it may find side tables. All but the last return documents with the columns they came with.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.files.folders import publishing
+from kithwork.files.parquet import write_table
 from kithwork.files.scratch import materialize, tidy
 from kithwork.llm.corpus import read
 from kithwork.llm.decontamination import drop_contaminated
 from kithwork.llm.line_dedup import drop_repeated_runs
 from kithwork.llm.near_duplicates import drop_duplicates
-from kithwork.llm.packing import pack_documents
+from kithwork.llm.packing import pack_documents, packed_sequences
 from kithwork.llm.tokens import Tokenizer
 from kithwork.llm.toxicity import fit_toxicity_model
+from kithwork.session import start_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,12 +70,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared checkpoint folder and read back, so that a lost
     executor costs at most part of one stage. The result before it is then freed.
     """
+    return output_of(spark, sf_dir, len(STAGES))
+
+
+@tidy
+def output_of(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """The stored result of the first ``n_stages``."""
+    if not n_stages:
+        return read(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
+    return materialize(stage(spark, output_of(spark, sf_dir, n_stages - 1), sf_dir))
+
+
+@tidy
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the cleaned ``documents``, their ``placements`` and the token ``sequences``.
+
+    They appear together, as Parquet tables in the new folder ``output``.
+    """
+    with publishing(spark, output) as draft:
+        docs = write_table(output_of(spark, sf_dir, len(STAGES) - 1), f"{draft}/documents")
+        placements = write_table(pack(spark, docs, sf_dir), f"{draft}/placements")
+        write_table(packed_sequences(docs, placements, Tokenizer.from_file()), f"{draft}/sequences")
+
+
+def main() -> None:
+    """Run ``export`` from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args()
+    export(start_session("corpus-pipeline"), args.corpus, args.output)
 
-    @tidy
-    def output_of(n_stages: int) -> DataFrame:
-        if not n_stages:
-            return read(spark, sf_dir, "documents")
-        _, stage = STAGES[n_stages - 1]
-        return materialize(stage(spark, output_of(n_stages - 1), sf_dir))
 
-    return output_of(len(STAGES))
+if __name__ == "__main__":
+    main()
