@@ -102,7 +102,7 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of ``examples``, skipping nulls and letterless texts.
 
     The model is fitted on at most ``max_per_language`` distinct texts of each language, chosen by
-    their hash. The landmarks are shared evenly between the languages, which must not outnumber them.
+    their hash. The languages share the landmarks evenly, and must not outnumber them.
     """
 
     def packed(texts: pa.Array) -> list[list[bytes]]:

@@ -65,7 +65,9 @@ def _runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     repeats = earlier_repeats(originals).union(copies.select("doc_id", "start", F.size("symbols")))
 
     lines = stretches.select("doc_id", F.inline("lines"))
-    firsts = lines.selectExpr("doc_id", "at", "line_no AS first_line", "chars_to_end - n_chars AS skip")
+    firsts = lines.selectExpr(
+        "doc_id", "at", "line_no AS first_line", "chars_to_end - n_chars AS chars_before"
+    )
     lasts = lines.selectExpr("doc_id", "at AS last", "line_no AS last_line", "chars_to_end")
     return (
         # Of the runs that end together, the one that starts first contains the others.
@@ -73,7 +75,7 @@ def _runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         .agg(F.min("at").alias("at"), F.max("length").alias("n_lines"))
         .join(lasts, ["doc_id", "last"])
         .join(firsts, ["doc_id", "at"])
-        .withColumn("n_chars", F.col("chars_to_end") - F.col("skip"))
+        .withColumn("n_chars", F.col("chars_to_end") - F.col("chars_before"))
         .where((F.col("n_lines") >= min_lines) & (F.col("n_chars") >= min_chars))
         .select("doc_id", "first_line", "last_line", "n_lines", "n_chars")
     )

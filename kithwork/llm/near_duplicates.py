@@ -67,7 +67,7 @@ def similarity_join(
     followers = circles.where(~is_leader)
     to_leader = materialize(_compare(circles.where(is_leader), followers, sets, sketcher, spanning))
     matched = to_leader.select(F.col("one").alias("leader"), F.col("other").alias("doc_id"))
-    unsettled = followers.join(matched, ["leader", "doc_id"], "left_anti") if spanning else followers
+    unsettled = followers.join(matched, matched.columns, "left_anti") if spanning else followers
     among_followers = _compare(materialize(unsettled), followers, sets, sketcher, spanning)
 
     ends = F.least("one", "other").alias("lo_id"), F.greatest("one", "other").alias("hi_id")

@@ -28,7 +28,7 @@ _PLACEMENTS = "doc_id long, first_token int, n_tokens int, bin_id long, offset i
 
 
 class Bin(NamedTuple):
-    """Bins sort by the room they have left. Bit ``i`` of a bitmap stands for source or cluster i."""
+    """Bins sort by the room they have left. The bitmaps have a bit per source and per cluster."""
 
     room: int
     number: int

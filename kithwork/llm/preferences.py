@@ -74,8 +74,9 @@ def format_preferences(
     role and text. Repeated rows count once. A null role is ``unknown``, a null text is empty, and
     a row without ``conv_id`` is left out. A conversation that one table lacks is empty there.
 
-    So that no row grows without bound, part ``n`` holds the turn numbers from ``n * turns_per_row``.
-    A pair's texts are those of its parts, joined in order; nearly all pairs have only part 0.
+    Nearly all pairs are one row, part 0. So that an endless conversation cannot flood a task, part
+    ``n`` holds the turn numbers from ``n * turns_per_row``. A pair's texts are those of its parts,
+    joined in order, while masks and ``status`` describe each part by itself.
     """
     turns = _turns(chosen, "chosen", turns_per_row)
     turns = turns.union(_turns(rejected, "rejected", turns_per_row))

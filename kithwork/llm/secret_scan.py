@@ -93,12 +93,12 @@ def candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
             F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
-    matches = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)
+    entries = F.transform(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0), entry)
     # A long name is a candidate itself, and belongs to the context of the value after it.
     before = F.concat_ws("", F.lag("candidate").over(in_order), "before")
     return (
         texts.withColumn("gaps", F.split("text", _CANDIDATE))
-        .select("doc_id", "path", F.posexplode(F.when(F.size("gaps") > 1, F.transform(matches, entry))))
+        .select("doc_id", "path", F.posexplode(F.when(F.size("gaps") > 1, entries)))
         .select("doc_id", "path", "pos", "col.*")
         .select(
             "doc_id",
@@ -130,17 +130,19 @@ def scan_for_secrets(
 
 @tidy
 def redact(docs: DataFrame, verdicts: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """The documents with ``mask`` in place of each secret that ``scan_for_secrets`` found in them."""
+    """The documents with ``mask`` in place of each secret that ``scan_for_secrets`` found."""
     numbered = verdicts.withColumn(
         "number", F.row_number().over(Window.partitionBy("doc_id").orderBy("start")) - 1
     )
-    secrets = numbered.where("is_secret").groupBy("doc_id").agg(F.collect_set("number").alias("hidden"))
+    hidden = F.collect_set("number").alias("hidden")
+    secrets = numbered.where("is_secret").groupBy("doc_id").agg(hidden)
 
     def shown(candidate: Column, number: Column) -> Column:
         return F.when(F.array_contains("hidden", number), mask).otherwise(candidate)
 
     matches = F.transform(F.regexp_extract_all("row.text", F.lit(_CANDIDATE), 0), shown)
-    pieces = F.zip_with(F.split("row.text", _CANDIDATE), matches, lambda a, b: F.concat_ws("", a, b))
+    gaps = F.split("row.text", _CANDIDATE)
+    pieces = F.zip_with(gaps, matches, lambda gap, match: F.concat_ws("", gap, match))
     text = F.when(F.col("hidden").isNull(), F.col("row.text")).otherwise(F.array_join(pieces, ""))
     return (
         one_row_per_id(docs)

@@ -44,7 +44,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     finished = []
     while True:
         level = len(finished)
-        # The last suffix of its kind already sorts before those that go on, as its ranks are fewer.
+        # A suffix that ends here gets no further rank, and so sorts before those that go on.
         goes_on = (F.col("n_shared") > level) & (F.col("end") - F.col("at") > 2**level)
         halves = F.array_prepend(F.lead("ranks", 2**level).over(sequence), F.get("ranks", level))
         state = SavedTable(
@@ -56,7 +56,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         finished.append(state.rows.where("NOT is_needed").select(suffixes.columns))
         if not state.measures["n_open"]:
             return materialize(reduce(DataFrame.union, finished))
-        suffixes = _doubled(state.rows.where("is_needed"), 2 ** (level + 1)).select(suffixes.columns)
+        doubled = _doubled(state.rows.where("is_needed"), 2 ** (level + 1))
+        suffixes = doubled.select(suffixes.columns)
 
 
 @tidy

@@ -28,7 +28,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Tokenizer":
-        """Read a ``.tiktoken`` rank file, by default the 50k one in the folder ``TOKENIZER_DIR``."""
+        """Read a ``.tiktoken`` rank file, by default the 50k one in ``TOKENIZER_DIR``."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give the path of a rank file, or set TOKENIZER_DIR")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)

@@ -31,7 +31,7 @@ def address(url: Column) -> dict[str, Column]:
 
 @tidy
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to every row with a ``url``.
+    """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to rows with a ``url``.
 
     A rule has ``verdict``, ``host`` and ``path``. It fits its host and all subdomains, where the
     URL's path starts with its own. The longest rule wins; ties go to the longer host and then to
@@ -90,8 +90,9 @@ def sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     events = points.withColumn("is_point", F.lit(True)).unionByName(
         _openings(prefixes).withColumn("is_point", F.lit(False)), allowMissingColumns=True
     )
+    in_ranges = events.repartitionByRange(*order)
     # Stored, because range boundaries are sampled and would differ between two evaluations.
-    ranged = materialize(events.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
 
     # One row per range, which is no more than the job's own list of tasks.
     final = ranged.groupBy("range").agg(
@@ -101,7 +102,9 @@ def sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     earlier_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = final.withColumn("stack", latest.over(earlier_ranges))
 
-    so_far = Window.partitionBy("range").orderBy(order[:2]).rowsBetween(Window.unboundedPreceding, 0)
+    # The stack that is carried in has no key, and so comes first in its range.
+    in_order = Window.partitionBy("range").orderBy("key", "is_point")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     still_open = F.filter("stack", lambda interval: F.col("key").cast("binary") < interval["end"])
     return (
         ranged.unionByName(carried_in, allowMissingColumns=True)

@@ -13,7 +13,8 @@ def items_of(spark, records):
 
 
 def test_matches_sql(spark, sample_data):
-    assert_matches_sql(queries.benchmark_leaks(spark, sample_data), sample_data, sql.BENCHMARK_LEAKS)
+    result = queries.benchmark_leaks(spark, sample_data)
+    assert_matches_sql(result, sample_data, sql.BENCHMARK_LEAKS)
 
 
 @pytest.mark.parametrize("percent", [50, 80])

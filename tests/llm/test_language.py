@@ -26,7 +26,8 @@ def labelled(spark, examples):
 
 def test_held_out_accuracy(spark, sample_data):
     result = queries.document_languages(spark, sample_data)
-    found = rows(result.join(read(spark, sample_data, "documents").select("doc_id", "lang"), "doc_id"))
+    truth = read(spark, sample_data, "documents").select("doc_id", "lang")
+    found = rows(result.join(truth, "doc_id"))
     assert len(found) == 1000
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held_out, *_ in found)
     assert all(0 <= score <= 1 for *_, score, _ in found)

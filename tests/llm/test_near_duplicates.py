@@ -1,5 +1,6 @@
 """The sketch join finds exactly the links that comparing all pairs would."""
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -28,10 +29,11 @@ def is_similar(one, other):
 def texts():
     """Odd texts, and pairs on either side of the threshold and of the size bands' borders."""
     writer = Writer(1)
-    made = [None, "", " \t\n", None, "one", "ONE\n", "Äb cd", "äb cd", "a\u00a0b", "a b", "x " * 900]
+    made = [None, "", " \t\n", None, "one", "ONE\n", "Äb cd", "äb cd", "a\u00a0b", "a b"]
+    made.append("x " * 900)
     for n_words in (8, 9, 13, 20, 36, 37, 68, 70, 132, 260, 30_000):
         words = writer.words(n_words)
-        least = 4 + -(-(n_words - 4) * 4 // 5)
+        least = 4 + math.ceil((n_words - 4) * 4 / 5)
         made += [" ".join(words[:n]) for n in (least - 1, n_words, least)]
     drifting, base, passage = writer.prose(150), writer.prose(200), writer.prose(100)
     for _ in range(12):
@@ -78,7 +80,8 @@ def test_a_large_group_of_near_copies_is_spanned_by_few_links(spark):
 
 
 def test_repeated_rows_null_ids_and_extra_columns(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "A"), (None, "b"), (3, None), (3, "c"), (4, "")])
+    odd = [(1, "a"), (1, "a"), (2, "A"), (None, "b"), (3, None), (3, "c"), (4, "")]
+    docs = documents(spark, odd)
     kept = drop_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert rows(kept.select("doc_id", "text")) == [(1, "a"), (3, "c"), (4, "")]
@@ -89,7 +92,8 @@ def test_an_empty_table(spark):
 
 
 def test_matches_sql(spark, sample_data):
-    assert_matches_sql(queries.duplicate_groups(spark, sample_data), sample_data, sql.DUPLICATE_GROUPS)
+    result = queries.duplicate_groups(spark, sample_data)
+    assert_matches_sql(result, sample_data, sql.DUPLICATE_GROUPS)
 
 
 @given(st.lists(st.none() | st.text("aA \n\x0b\x1c\0é", max_size=60), min_size=2, max_size=5))

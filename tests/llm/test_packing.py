@@ -15,6 +15,7 @@ from kithwork.llm.tokens import Tokenizer
 from tests.llm.support import Writer, table, with_clashes
 from tests.support import rows
 
+DOCUMENTS = "doc_id long, text string, source string"
 LENGTHS = "doc_id long, n_tokens int, source string, cluster long"
 
 
@@ -53,11 +54,9 @@ def test_a_hot_source_and_cluster_over_many_shards(spark):
         (no, dice.randint(1, 130), dice.choice(["hot"] * 4 + [*"abcdefg", None]), no % 3 and no)
         for no in range(6000)
     ]
-    placed = pack_lengths(with_clashes(table(spark, docs, LENGTHS).drop("cluster"), "shard"), 100)
-    assert placed.select("bin_id").distinct().count() == placed.count()
-
+    placed = pack_lengths(table(spark, docs, LENGTHS), capacity=100, shard_pieces=500)
     bins, spans = defaultdict(list), defaultdict(list)
-    for doc_id, first, size, bin_id, offset in rows(pack_lengths(table(spark, docs, LENGTHS), 100, 500)):
+    for doc_id, first, size, bin_id, offset in rows(placed):
         bins[bin_id].append((offset, size, *docs[doc_id][2:]))
         spans[doc_id] += range(first, first + size)
     assert [spans[doc_id] for doc_id, *_ in docs] == [list(range(n)) for _, n, *_ in docs]
@@ -68,11 +67,17 @@ def test_a_hot_source_and_cluster_over_many_shards(spark):
     assert sum(n for _, n, *_ in docs) / (100 * len(bins)) > 0.9
 
 
+def test_one_cluster_for_all_leaves_every_piece_alone(spark):
+    lengths = table(spark, [(1, 5), (2, 5), (3, 0), (4, None), (5, 105)], LENGTHS).drop("cluster")
+    placed = rows(pack_lengths(with_clashes(lengths, "shard"), capacity=100))
+    assert placed == [(1, 0, 5, 1, 0), (2, 0, 5, 2, 0), (5, 0, 100, 0, 0), (5, 100, 5, 3, 0)]
+
+
 def test_odd_documents_survive_the_round_trip(spark, tokenizer):
     writer = Writer(10)
     texts = [None, "", "<|endoftext|>", "copy", "copy", writer.prose(20_000), *writer.words(30)]
-    records = [(no, text, None) for no, text in enumerate(texts)] + [(3, "copy", None), (None, "x", "")]
-    docs = with_clashes(table(spark, records, "doc_id long, text string, source string"), "n_tokens")
+    records = [(no, text, None) for no, text in [*enumerate(texts), (3, "copy"), (None, "x")]]
+    docs = with_clashes(table(spark, records, DOCUMENTS), "n_tokens")
     placements = pack_documents(docs, tokenizer, capacity=64)
     sequences = {row.bin_id: row for row in packed_sequences(docs, placements, tokenizer).collect()}
 

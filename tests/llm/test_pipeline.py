@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from kithwork.files.scratch import materialize
+from kithwork.llm.corpus import read
 from tests.llm.support import Writer, table, with_clashes
 from tests.support import rows, scratch_folders
 
@@ -40,7 +41,7 @@ def planted(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases(spark, planted):
-    docs = with_clashes(spark.read.parquet(f"{planted}/documents.parquet"), "n_lines_removed", "rest")
+    docs = with_clashes(read(spark, planted, "documents"), "n_lines_removed", "rest")
     removed = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, planted))
@@ -59,6 +60,17 @@ def test_each_stage_removes_its_own_cases(spark, planted):
     assert rows(packed.where("first_token = 0").select("doc_id")) == rows(docs.select("doc_id"))
 
 
+def test_the_export_holds_every_kept_token(spark, planted, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    corpus_pipeline.export(spark, planted, f"{tmp_path}/out")
+    docs, placements, sequences = (
+        spark.read.parquet(f"{tmp_path}/out/{name}").toPandas()
+        for name in ("documents", "placements", "sequences")
+    )
+    assert set(docs.doc_id) == set(sequences.doc_ids.explode()) == {*range(209)} - {200, 205, 206}
+    assert sequences.tokens.map(len).sum() == placements.n_tokens.sum()
+
+
 def test_a_run_on_empty_tables_leaves_only_its_result(spark, tmp_path):
     folder, before = write_corpus(spark, tmp_path, [], [], []), scratch_folders(spark)
     result = corpus_pipeline.run(spark, folder)

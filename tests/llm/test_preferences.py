@@ -30,11 +30,13 @@ def test_round_trip(spark, turns_per_row):
         options = [("user", "why?"), ("assistant", "so 😀"), ("assistant", ""), ("user", "so 😀")]
         return dice.choices(options, k=dice.randint(0, 6))
 
-    pairs = [(start + some_turns(), start + some_turns()) for start in (some_turns() for _ in range(200))]
-    tables = (
-        turns_of(spark, [(no, at, *t) for no, pair in enumerate(pairs) for at, t in enumerate(pair[side])])
-        for side in (0, 1)
-    )
+    def side_of(pairs, side):
+        numbered = ((no, enumerate(pair[side])) for no, pair in enumerate(pairs))
+        return turns_of(spark, [(no, at, *turn) for no, turns in numbered for at, turn in turns])
+
+    starts = [some_turns() for _ in range(200)]
+    pairs = [(start + some_turns(), start + some_turns()) for start in starts]
+    tables = side_of(pairs, 0), side_of(pairs, 1)
     found = sorted(format_preferences(*tables, turns_per_row=turns_per_row).collect())
     for conv_id, pair in enumerate(pairs):
         parts, shared = [row for row in found if row.conv_id == conv_id], commonprefix(pair)
@@ -50,8 +52,8 @@ def test_round_trip(spark, turns_per_row):
 def test_odd_rows_and_their_status(spark):
     very_long = "z" * 1_000_000
     shared = [(1, None, None, None), (1, 5, "u", "b"), (1, 5, "u", "a"), (2, 0, "u", "same")]
-    chosen = [(1, 9, "bot", very_long), (3, 0, "bot", "alone"), (4, 0, "bot", "]"), (None, 0, "", "")]
-    rejected = [(1, 7, "bot", None), (4, 0, "bot", "no")]
+    chosen = [(1, 9, "bot", very_long), (3, 0, "bot", "alone"), (4, 0, "bot", "]")]
+    rejected = [(1, 7, "bot", None), (4, 0, "bot", "no"), (None, 0, "", "")]
     template = ChatTemplate("[", ":", "]", "", trained_role="bot")
     found = format_preferences(
         turns_of(spark, 2 * (shared + chosen)), turns_of(spark, rejected + shared), template

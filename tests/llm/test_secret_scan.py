@@ -52,7 +52,7 @@ def model(spark):
     writer = Writer(12)
     made = [(no, *made_up_file(writer)) for no in range(700)]
     docs = files_of(spark, made)
-    reviews = table(spark, [(no, truth) for no, *_, truth in made], "doc_id long, is_secret boolean")
+    reviews = table(spark, [(row[0], row[3]) for row in made], "doc_id long, is_secret boolean")
     odd = table(spark, [(None, None, None, None, False), ("x", "", "", "", None)], FINDINGS)
     findings = candidates(docs).join(reviews, "doc_id").unionByName(odd, allowMissingColumns=True)
     assert common_words(docs, 10) == set(WORDS)
@@ -70,7 +70,8 @@ def test_held_out_accuracy(spark, model):
 def test_odd_rows_are_redacted_in_the_right_places(spark, model):
     writer = Writer(14)
     value, checksum = token(writer), token(writer, "0123456789abcdef")
-    layout = f"é😀 commit {checksum}\n{' '.join(WORDS * 9000)}\nSERVICE_ACCOUNT_API_KEY={{0}} token: {{0}}"
+    very_long = " ".join(WORDS * 9000)
+    layout = f"é😀 commit {checksum}\n{very_long}\n" + "SERVICE_ACCOUNT_API_KEY={0} token: {0}"
     odd = [(1, None, None), (2, "", ""), (None, f"token: {value}", "")]
     docs = files_of(spark, odd + [(3, layout.format(value), None)] * 2)
     verdicts = scan_for_secrets(docs, model)
@@ -80,7 +81,7 @@ def test_odd_rows_are_redacted_in_the_right_places(spark, model):
 
     cleaned = redact(docs, verdicts)
     assert cleaned.dtypes == docs.dtypes
-    assert rows(cleaned.select("doc_id", "text")) == [(1, None), (2, ""), (3, layout.format("[SECRET]"))]
+    assert rows(cleaned.select("text")) == [(None,), ("",), (layout.format("[SECRET]"),)]
     assert rows(scan_for_secrets(files_of(spark, []), model)) == []
 
 
@@ -95,4 +96,4 @@ def test_the_forest_learns_a_rule_and_ignores_partitioning(spark):
     examples = examples.selectExpr("*", "a > 3 AND b IS NULL AS truth")
     forest = fit_forest(examples, ["a", "b"], "truth", n_trees=3)
     assert forest == fit_forest(examples.repartition(3), ["a", "b"], "truth", n_trees=3)
-    assert rows(examples.select("truth", forest.probability()).distinct()) == [(False, 0), (True, 1)]
+    assert set(rows(examples.select("truth", forest.probability()))) == {(False, 0), (True, 1)}

@@ -47,9 +47,10 @@ def test_pairs_are_learned_where_no_single_term_tells_anything(spark):
 def test_odd_rows(spark):
     writer = Writer(9)
     texts = [writer.prose(8) + " soggy" * (no % 5 == 0) for no in range(300)]
-    labels = [(no, int(no % 5 == 0)) for no in range(300)] + [(None, 1), (1, None), (0, 0), (999, 1)]
+    labels = [(no, int(no % 5 == 0)) for no in range(300)]
+    labels += [(None, 1), (1, None), (0, 0), (999, 1), (301, 0)]
     training = documents(spark, [*texts, (0, texts[0]), (None, "x"), (301, None)])
-    model = fit_toxicity_model(training, labels_of(spark, [*labels, (301, 0)]), max_examples=200)
+    model = fit_toxicity_model(training, labels_of(spark, labels), max_examples=200)
 
     very_long = writer.prose(60_000)
     odd = [None, "", very_long, f"{very_long} «Soggy»", (None, "soggy"), (1, "")]
@@ -72,4 +73,5 @@ def test_the_machine_adds_up_every_pair():
     bias, weights, factors, x = (random.normal(0, 0.5, shape) for shape in (1, 6, (6, 3), 6))
     pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in combinations(range(6), 2))
     expected = 1 / (1 + np.exp(-(bias + weights @ x + pairs)))
-    assert FactorizationMachine(bias, weights, factors).probability(x[None]) == pytest.approx(expected)
+    machine = FactorizationMachine(bias, weights, factors)
+    assert machine.probability(x[None]) == pytest.approx(expected)

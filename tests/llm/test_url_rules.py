@@ -30,8 +30,8 @@ def test_nested_rules_across_many_ranges(spark, no_broadcast):
     dice = random.Random(4)
 
     def address(depth):
-        host = ".".join(dice.choices(["a", "ab", "a-b", "é", "\U0010ffff"], k=dice.randint(1, depth)))
-        return host, "/" + "".join(dice.choices("ab/.", k=dice.randint(0, depth)))
+        labels = dice.choices(["a", "ab", "a-b", "é", "\U0010ffff"], k=dice.randint(1, depth))
+        return ".".join(labels), "/" + "".join(dice.choices("ab/.", k=dice.randint(0, depth)))
 
     rules = [(dice.choice(["allow", "block"]), *address(3)) for _ in range(150)]
     addresses = [address(4) for _ in range(2000)] + [("a.a", address(9)[1]) for _ in range(1000)]
@@ -43,7 +43,8 @@ def test_nested_rules_across_many_ranges(spark, no_broadcast):
 
 
 def test_odd_rows(spark):
-    rules = [("allow", "Shop.TEST", None), ("block", "test", "/x"), (None, "test", "/"), ("allow", None, "")]
+    rules = [("allow", "Shop.TEST", None), ("block", "test", "/x")]
+    rules += [(None, "test", "/"), ("allow", None, "")]
     cases = [
         (None, "", "", None, "block"),
         ("", "", "", None, "block"),
