@@ -1,43 +1,104 @@
-"""Recommending pages that a user has not visited yet."""
+"""Recommending pages that a user has not visited yet.
 
-from functools import partial, reduce
+There are three reasons to offer a page: it is popular; many *paths* lead to it, each a page that
+the user visits and whose owner visits it; or its owner is one of the user's visitors. A model is
+learned for each reason, and a page's chance is the greatest that any of them gives.
+
+The first two chances never fall as their evidence grows. So a page that is not among the user's k
+most popular, nor among their k with the most paths, nor a visitor's, has k others at least as good.
+Scoring those lists gives the same k best chances as scoring every page would.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import SavedTable, materialize
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.clock import IDLE_CUTOFF, IDLE_HOURS
 from kithwork.learning.classifier import learn_probability
 from kithwork.plans.ranking import numbered, top_per_group
 from kithwork.plans.skew import lookup
-from kithwork.plans.two_hop import best_two_hop
+from kithwork.plans.two_hop import best_two_hop, paths_between
 
 _VISIT = ["user_id", "page_id"]
 
 
+@tidy
 def recommend_pages(
     activity: DataFrame, k: int = 10, cutoff: int = IDLE_CUTOFF, horizon: int = IDLE_HOURS
 ) -> DataFrame:
     """For everyone who had visited a page by ``cutoff``, the ``k`` they are likeliest to try next.
 
-    Three sources nominate pages: popularity, the user's own visitors, and what the owners of the
-    pages they visit go on to visit. A learned model then ranks the nominees. Popularity alone fills
-    all ``k`` places whenever that many pages are left to offer.
+    All ``k`` places are filled whenever that many pages are left to offer.
     """
-    hour = F.col("action_time")
-    history = activity.where((F.col("by_who") != F.col("what_page")) & (hour <= cutoff))
+    chance = learn_chance(activity, k, cutoff, horizon)
+    scored = nominees(visits_until(activity, cutoff), k).withColumn("chance", chance)
+    ranked = top_per_group(scored, "user_id", [F.desc("chance"), F.desc("n_paths"), "rank"], k)
+    return ranked.select("user_id", "place", "page_id")
 
-    def visited(condition: Column) -> DataFrame:
-        return history.where(condition).select("by_who", "what_page").distinct().toDF(*_VISIT)
 
-    outcomes = visited(hour > cutoff - horizon).withColumn("was_tried", F.lit(True))
-    earlier = _nominees(visited(hour <= cutoff - horizon), k)
-    examples = earlier.join(outcomes.hint("merge"), _VISIT, "left")
-    chance = learn_probability(examples.fillna({"was_tried": False}), "was_tried", _features())
+def visits_until(activity: DataFrame, cutoff: int) -> DataFrame:
+    """The distinct ``user_id`` and ``page_id`` of the visits to others' pages up to an hour."""
+    is_past_visit = (F.col("by_who") != F.col("what_page")) & (F.col("action_time") <= cutoff)
+    return activity.where(is_past_visit).select("by_who", "what_page").distinct().toDF(*_VISIT)
 
-    scored = _nominees(visited(hour <= cutoff), k).withColumn("chance", chance)
-    ranked = top_per_group(scored, "user_id", [F.desc("chance"), "rank"], k)
-    return ranked.select("user_id", "place", "page_id")
+
+def learn_chance(
+    activity: DataFrame, k: int, cutoff: int, horizon: int, max_training_users: int = 5000
+) -> Column:
+    """The chance that one of the ``nominees`` is tried, learned over the last ``horizon`` hours.
+
+    The models are fitted on the nominees of at most ``max_training_users`` users, chosen by a hash
+    of their id. The evidence for those nominees comes from all visits.
+    """
+    examples = _examples(activity, k, cutoff - horizon, cutoff, max_training_users)
+    strangers = examples.where("NOT is_visitor")
+    popularity = {"popularity": F.log("share"), "great_popularity": F.sqrt("share")}
+    paths = {"paths": F.log1p("n_paths")}
+    # Popularity is learned from the leading pages, and paths from the others.
+    by_popularity = strangers.where(F.col("rank") <= 2 * k), popularity
+    by_paths = strangers.where((F.col("rank") > 2 * k) & (F.col("n_paths") > 0)), paths
+    reasons = (
+        learn_probability(rows, "was_tried", features, rising=True)
+        for rows, features in (by_popularity, by_paths)
+    )
+    returned = learn_probability(examples.where("is_visitor"), "was_tried", popularity | paths)
+    return F.greatest(*reasons, F.when(F.col("is_visitor"), returned))
+
+
+@tidy
+def nominees(visits: DataFrame, k: int, max_users: int | None = None) -> DataFrame:
+    """The pages that can be among a user's best ``k``, with their exact evidence.
+
+    That is ``n_paths``, ``is_visitor``, and the page's ``rank`` and ``share`` by distinct visitors.
+    """
+    saved = SavedTable(visits, n=F.count("*"))
+    visited, by_popularity = saved.rows, [F.desc("count"), "page_id"]
+    pages = materialize(numbered(visited.groupBy("page_id").count(), by_popularity, "rank"))
+    users, own = visited.select("user_id").distinct(), visited
+    if max_users is None:
+        users = materialize(users)
+    else:
+        users = materialize(users.orderBy(F.xxhash64("user_id")).limit(max_users))
+        own = materialize(lookup(visited, users, "user_id", "left_semi"))
+    seen = own.union(users.select("user_id", "user_id"))
+
+    onward = best_two_hop(own, visited, k, barred=own).select("source", "target")
+    visitors = lookup(visited.toDF("page_id", "user_id"), users, "user_id", "left_semi")
+    is_visitor = F.lit(False).alias("is_visitor")
+    nominated = materialize(
+        popular_unseen(seen, pages, k)
+        .union(onward)
+        .select(*_VISIT, is_visitor)
+        .union(visitors.select(*_VISIT, F.lit(True)).join(seen.hint("merge"), _VISIT, "left_anti"))
+        .groupBy(*_VISIT)
+        .agg(F.max("is_visitor").alias("is_visitor"))
+    )
+    pairs = nominated.select(*_VISIT).toDF("source", "target")
+    paths = paths_between(pairs, own.toDF("source", "via"), visited.toDF("via", "target"))
+    counts = paths.groupBy("source", "target").count().toDF(*_VISIT, "n_paths")
+    evidence = materialize(nominated.join(counts.hint("merge"), _VISIT, "left").fillna(0))
+    share = F.col("count") / max(saved.measures["n"], 1)
+    return lookup(evidence, pages, "page_id").withColumn("share", share).drop("count")
 
 
 def popular_unseen(seen: DataFrame, pages: DataFrame, k: int) -> DataFrame:
@@ -62,43 +123,10 @@ def popular_unseen(seen: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     return lookup(firsts, pages.select("page_id", "rank"), "rank").select(*_VISIT)
 
 
-def _nominees(visits: DataFrame, k: int) -> DataFrame:
-    """The pages worth scoring for each user, with the evidence for each."""
-    saved = SavedTable(visits, n=F.count("*"))
-    visited, by_popularity = saved.rows, [F.desc("count"), "page_id"]
-    pages = materialize(numbered(visited.groupBy("page_id").count(), by_popularity, "rank"))
-    users = materialize(visited.select("user_id").distinct())
-    seen = visited.union(users.select("user_id", "user_id"))
-
-    onward = best_two_hop(visited, visited, 2 * k, min_paths=2, barred=visited)
-    visitors = lookup(visited.toDF("page_id", "user_id"), users, "user_id", "left_semi")
-    sources = [
-        popular_unseen(seen, pages, k),
-        onward.drop("place").toDF(*_VISIT, "n_paths"),
-        visitors.withColumn("is_visitor", F.lit(True)),
-        seen.withColumn("is_seen", F.lit(True)),
-    ]
-    evidence = materialize(
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
-        .groupBy(*_VISIT)
-        .agg(*(F.max(name).alias(name) for name in ("n_paths", "is_visitor", "is_seen")))
-        .where(F.isnull("is_seen"))
-        .fillna({"n_paths": 0, "is_visitor": False})
-    )
-    share = F.col("count") / max(saved.measures["n"], 1)
-    return lookup(evidence, pages, "page_id").withColumn("share", share)
-
-
-def _features() -> dict[str, Column]:
-    popularity, paths = F.log("share"), F.log1p("n_paths")
-    is_visitor = F.col("is_visitor").cast("double")
-    is_onward = (F.col("n_paths") > 0).cast("double")
-    return {
-        "popularity": popularity,
-        "great_popularity": F.sqrt("share"),
-        "paths": paths,
-        "paths_by_popularity": paths * popularity,
-        "is_onward": is_onward,
-        "is_visitor": is_visitor,
-        "is_both": is_visitor * is_onward,
-    }
+@tidy
+def _examples(activity: DataFrame, k: int, start: int, end: int, max_users: int) -> DataFrame:
+    """The nominees as of the hour ``start``, and whether each ``was_tried`` by ``end``."""
+    earlier = nominees(visits_until(activity, start), k, max_users)
+    later = visits_until(activity.where(F.col("action_time") > start), end)
+    outcomes = later.withColumn("was_tried", F.lit(True)).hint("merge")
+    return materialize(earlier.join(outcomes, _VISIT, "left").fillna(False))

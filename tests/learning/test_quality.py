@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kithwork.functions.clock import IDLE_CUTOFF
+from kithwork.functions.clock import IDLE_CUTOFF, IDLE_HOURS
 from kithwork.functions.sql import LINKS, TIMED_LINKS
 from kithwork.learning import churn, embeddings, follow_back, queries, recommendations, regions
 from kithwork.learning.segments import user_segments
 from kithwork.operators.sql import USER_SCORECARD
+from kithwork.plans.ranking import top_per_group
 from kithwork.sources.tables import Tables
 from tests.support import make_activity, make_follows, make_profiles, rows, sql_rows
 
@@ -95,6 +96,35 @@ def test_recommendations(spark, data):
         assert hits >= 1.15 * popular_hits
 
 
+def test_nominees_hold_the_best_of_all_pages_with_their_true_paths(spark, small_data):
+    log = Tables(spark, small_data).activity
+    visits = recommendations.visits_until(log, IDLE_CUTOFF)
+    history, visited = rows(visits), defaultdict(set)
+    for user, page in history:
+        visited[user].add(page)
+    popularity, every_page = Counter(page for _, page in history), []
+    for user, pages in list(visited.items()):
+        paths = Counter(onward for page in pages for onward in visited[page])
+        every_page += [
+            (user, page, paths[page], user in visited[page], n_visitors / len(history))
+            for page, n_visitors in popularity.items()
+            if page != user and page not in pages
+        ]
+    assert max(Counter(user for user, _, n_paths, *_ in every_page if n_paths).values()) > 20
+
+    columns = ["user_id", "page_id", "n_paths", "is_visitor", "share"]
+    nominees = recommendations.nominees(visits, 10).select(columns)
+    assert set(rows(nominees)) < set(every_page)
+    chance = recommendations.learn_chance(log, 10, IDLE_CUTOFF, IDLE_HOURS).alias("chance")
+
+    def best_chances(pages):
+        scored = pages.select("user_id", chance)
+        return rows(top_per_group(scored, "user_id", [F.desc("chance")], 10))
+
+    everything = spark.createDataFrame(pd.DataFrame(every_page, columns=columns))
+    assert best_chances(nominees) == best_chances(everything)
+
+
 def test_recommendations_ignore_the_future(spark, small_data):
     log = Tables(spark, small_data).activity
     past = log.where(F.col("action_time") <= IDLE_CUTOFF)
