@@ -3,43 +3,43 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import SavedTable, materialize
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.graph.edges import EdgeSet, both_ways, degrees, is_own, loops
 from kithwork.operators.links import neighbours
-from kithwork.plans.skew import lookup
+from kithwork.session import short_steps
 
 _OPENING_STEPS = 6
 _DOMINO_BLOCKS = 4
 _STEPS_PER_BLOCK = 10
 
 
+@tidy
 def core_numbers(follows: DataFrame) -> DataFrame:
     """The exact ``core_number`` and ``n_neighbours`` of every user who has a neighbour.
 
     Each user starts from their degree and repeatedly takes the h-index of their neighbours'
     levels, which falls to the core number and no further (Montresor, De Pellegrini and Miorandi,
     "Distributed k-core decomposition", 2013). Large drops come in the first steps. What remains is
-    a long domino run of drops by one, which ``_topple`` follows at a fraction of the cost.
+    a long domino run of drops by one, which ``_topple`` follows at a fraction of the cost. From
+    then on, only the users who fell and those who lost a supporter are assessed again.
     """
-    pairs = materialize(neighbours(follows))
-    users = materialize(degrees(pairs, "n_neighbours"))
+    spark, pairs = follows.sparkSession, SavedTable(neighbours(follows), n=F.count("*"))
+    users = materialize(degrees(pairs.rows, "n_neighbours"))
     n_short = F.count_if(F.col("spare") < 0)
-    with EdgeSet(both_ways(pairs).union(loops(users))) as edges:
+    every_edge = both_ways(pairs.rows).union(loops(users))
+    with short_steps(spark, 2 * pairs.measures["n"]), EdgeSet(every_edge) as edges:
         levels = users.toDF("user_id", "level")
         for _ in range(_OPENING_STEPS):
-            levels = _assess(edges, levels).select("user_id", "level")
-        state = SavedTable(_assess(edges, levels), n_short=n_short)
+            levels = _assess(edges.send(levels)).select("user_id", "level")
+        state = SavedTable(_assess(edges.send(levels)), n_short=n_short)
         while state.measures["n_short"]:
             fallen = _topple(edges, state.rows)
-            lowered = F.least("level", F.col("held") - F.col("drop"))
-            levels = state.rows.join(fallen.rows.withColumn("drop", F.lit(1)), "user_id", "left")
-            state.replace(_assess(edges, levels.withColumn("level", lowered)), n_short=n_short)
-            fallen.discard()
+            state.replace(_reassess(edges, state.rows, fallen), n_short=n_short)
     cores = state.rows.select("user_id", F.col("level").cast("int").alias("core_number"))
     return users.join(cores, "user_id")
 
 
-def _assess(edges: EdgeSet, levels: DataFrame) -> DataFrame:
+def _assess(received: DataFrame) -> DataFrame:
     """Each user's new ``level``, the one they ``held``, and their ``spare`` support for that one.
 
     The new level is the largest h such that h neighbours are on level h or higher. The window sees
@@ -48,8 +48,7 @@ def _assess(edges: EdgeSet, levels: DataFrame) -> DataFrame:
     level, support, is_held = F.col("level"), F.col("support"), F.col("is_held")
     from_the_top = Window.partitionBy("user_id").orderBy(level.desc())
     return (
-        edges.send(levels.select("user_id", "level"))
-        .groupBy("user_id", "level")
+        received.groupBy("user_id", "level")
         .agg(F.count_if(~is_own()).alias("n"), F.bool_or(is_own()).alias("is_held"))
         .withColumn("support", F.sum("n").over(from_the_top))
         .groupBy("user_id")
@@ -61,28 +60,49 @@ def _assess(edges: EdgeSet, levels: DataFrame) -> DataFrame:
     )
 
 
-def _topple(edges: EdgeSet, assessed: DataFrame) -> SavedTable:
+def _reassess(edges: EdgeSet, assessed: DataFrame, fallen: DataFrame) -> DataFrame:
+    """Lower the ``fallen``, and assess the users whom that concerns. The others are left alone."""
+    lowered = F.least("level", F.col("held") - F.col("drop"))
+    marked = assessed.join(fallen.withColumn("drop", F.lit(1)), "user_id", "left")
+    levels = marked.select("user_id", lowered.alias("level"), "held", "spare")
+    falls = levels.where("level < held").selectExpr("user_id", "level AS bottom", "held AS top")
+    concerned = materialize(
+        edges.send(falls)
+        .select("user_id", "bottom", "top", is_own().alias("is_own"))
+        .distinct()
+        .join(levels, "user_id")
+        .where("is_own OR (bottom < level AND level <= top)")
+        .select("user_id")
+        .distinct()
+    )
+    renewed = _assess(edges.fetch(concerned, levels.select("user_id", "level")))
+    return renewed.union(assessed.join(concerned, "user_id", "left_anti"))
+
+
+@tidy
+def _topple(edges: EdgeSet, assessed: DataFrame) -> DataFrame:
     """The users who cannot hold their level, and those whom they bring down in the next steps.
 
     A drop by one takes support only from neighbours on the same level. So only edges within the
     affected levels take part, and only the fallen send anything.
     """
     short = assessed.where(F.col("spare") < 0)
-    at_risk = materialize(lookup(assessed.drop("level"), short.select("held").distinct(), "held"))
-    received = edges.send(at_risk.select("user_id", "held"))
-    peers = lookup(received, at_risk, ["user_id", "held"])
-    peers = SavedTable(peers.select("src", F.col("user_id").alias("dst"), "spare"))
+    # A graph of E edges has only O(sqrt(E)) different levels.
+    shaky = [row.held for row in short.select("held").distinct().collect()]
+    at_risk = assessed.where(F.col("held").isin(shaky)).drop("level")
+    received = edges.fetch(at_risk, at_risk.selectExpr("user_id", "held AS peer_held"))
+    same_level = received.where("held = peer_held").selectExpr("src", "user_id AS dst", "spare")
+    peers = SavedTable(same_level, n=F.count("*"))
 
     fallen = SavedTable(short.select("user_id"), n=F.count("*"))
-    with EdgeSet(peers.rows) as peer_edges:
+    with short_steps(assessed.sparkSession, peers.measures["n"]), EdgeSet(peers.rows) as dominoes:
         for _ in range(_DOMINO_BLOCKS):
             current, n_before = fallen.rows, fallen.measures["n"]
             for _ in range(_STEPS_PER_BLOCK):
                 left = (F.max("spare") - F.count("*")).alias("left")
-                hit = peer_edges.send(current).groupBy("user_id").agg(left)
+                hit = dominoes.send(current).groupBy("user_id").agg(left)
                 current = hit.where(F.col("left") < 0).select("user_id")
             fallen.replace(current, n=F.count("*"))
             if fallen.measures["n"] == n_before:
                 break
-    peers.discard()
-    return fallen
+    return fallen.rows

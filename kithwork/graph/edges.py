@@ -80,4 +80,5 @@ class EdgeSet:
         The askers' columns are added. Every edge must have its reverse.
         """
         asked = self.send(askers).withColumns({"src": F.col("user_id"), "user_id": F.col("src")})
-        return lookup(asked, values.withColumnRenamed("user_id", "src"), "src", skewed_like=self._hot)
+        senders = values.withColumnRenamed("user_id", "src")
+        return lookup(asked, senders, "src", skewed_like=self._hot)

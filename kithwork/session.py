@@ -1,12 +1,13 @@
 """Starting a Spark session and reading the settings that the jobs size themselves by."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_ROWS_PER_SHORT_TASK = 50_000
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -58,3 +59,18 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def short_steps(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Settings for a long chain of small shuffles over about ``n_rows`` rows with salted keys.
+
+    Adaptive planning and broadcasts would each interrupt the chain for longer than a step takes.
+    The rows are known beforehand, so the number of tasks is fixed to suit them.
+    """
+    width = min(shuffle_width(spark), n_rows // _ROWS_PER_SHORT_TASK + 1)
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        SHUFFLE_PARTITIONS: str(width),
+    }
+    return using_settings(spark, settings)
