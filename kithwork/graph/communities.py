@@ -6,13 +6,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import SavedTable, materialize
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.draws import Dice
 from kithwork.graph.edges import EdgeSet, both_ways, degrees, is_own, loops
 from kithwork.operators.links import friends
 from kithwork.plans.skew import lookup
 
 
+@tidy
 def friend_communities(follows: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """``n_friends`` and ``community_id``, its lowest member, for everyone with a mutual follow.
 
@@ -36,6 +37,7 @@ def friend_communities(follows: DataFrame, min_gain: float = 0.005) -> DataFrame
     return lookup(members, names, "label").select("user_id", "n_friends", "community_id")
 
 
+@tidy
 def _improve(members: SavedTable, edges: EdgeSet, n_ends: int, min_gain: float) -> DataFrame:
     """Move users until modularity stalls, and return the better of the last two divisions."""
     previous, modularity = None, -math.inf

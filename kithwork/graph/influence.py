@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import SavedTable, materialize
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.rows import fan_out
 from kithwork.graph.edges import EdgeSet, loops
 from kithwork.operators.links import links
@@ -20,6 +20,7 @@ _STEPS_PER_PASS = 4
 _INERTIA = 0.1
 
 
+@tidy
 def influence_rank(
     follows: DataFrame, damping: float = DAMPING, accuracy: float = 0.01
 ) -> DataFrame:
@@ -56,6 +57,7 @@ def influence_rank(
     return scores.rows.select("user_id", (F.col("score") / scores.measures["total"]).alias("score"))
 
 
+@tidy
 def hobby_influence(
     follows: DataFrame,
     profiles: DataFrame,

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import SavedTable, materialize
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.graph.edges import EdgeSet, degrees, is_own, loops
 from kithwork.operators.links import links
 from kithwork.plans.skew import lookup
@@ -13,6 +13,7 @@ from kithwork.plans.skew import lookup
 _MAX_STEPS_PER_PASS = 16
 
 
+@tidy
 def hops_to_top_owner(follows: DataFrame) -> DataFrame:
     """``hops_to`` the page with the most distinct followers; ties go to the lowest id."""
     stored = materialize(links(follows))
@@ -20,6 +21,7 @@ def hops_to_top_owner(follows: DataFrame) -> DataFrame:
     return hops_to(stored, top.select(F.col("followee_id").alias("user_id")))
 
 
+@tidy
 def hops_to(stored_links: DataFrame, targets: DataFrame) -> DataFrame:
     """Each linked user's fewest ``hops`` to any of ``targets``, and the ``next_id`` on the way.
 

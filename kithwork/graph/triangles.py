@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.graph.edges import degrees
 from kithwork.operators.links import neighbours
 from kithwork.plans.skew import lookup
 
 
+@tidy
 def triangle_counts(follows: DataFrame) -> DataFrame:
     """Each user's neighbours, exact triangles and local clustering coefficient.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.draws import Dice
 from kithwork.functions.rows import fan_out
 from kithwork.graph.edges import EdgeSet, loops
@@ -11,6 +11,7 @@ from kithwork.operators.links import ENDS, between_two_users, mentioned_users, p
 from kithwork.plans.skew import lookup
 
 
+@tidy
 def user_embeddings(
     follows: DataFrame, activity: DataFrame, size: int = 32, steps: int = 4, seed: int = 0
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.clock import IDLE_CUTOFF, IDLE_HOURS
 from kithwork.functions.rows import fan_out, present
 from kithwork.learning.classifier import learn_probability
@@ -12,6 +12,7 @@ from kithwork.operators.profiles import NO_REGION
 from kithwork.plans.skew import lookup
 
 
+@tidy
 def predict_follow_back(
     follows: DataFrame, profiles: DataFrame, cutoff: int = IDLE_CUTOFF, horizon: int = IDLE_HOURS
 ) -> DataFrame:

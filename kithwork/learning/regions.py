@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.rows import fan_out, present
 from kithwork.graph.edges import degrees
 from kithwork.operators.links import between_two_users, pairs
@@ -13,6 +13,7 @@ from kithwork.plans.skew import lookup
 _TIE_KIND = ["follows_contact", "is_followed", "contact_popularity"]
 
 
+@tidy
 def infer_region(profiles: DataFrame, follows: DataFrame) -> DataFrame:
     """Every profile's ``stated_region`` and the ``likely_region`` that its contacts point to.
 

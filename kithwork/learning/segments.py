@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.operators.scorecard import role_counts
 
 _COUNTS = {
@@ -16,6 +16,7 @@ _COUNTS = {
 }
 
 
+@tidy
 def user_segments(
     profiles: DataFrame, follows: DataFrame, activity: DataFrame, k: int = 8, seed: int = 0
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithwork.files.parquet import write_table
-from kithwork.files.scratch import scratch_path
+from kithwork.files.scratch import scratch_path, tidy
 from kithwork.operators import (
     adjacency,
     affinity,
@@ -198,6 +198,7 @@ def user_scorecard(spark: SparkSession, data: str, output: str | None = None) ->
     return write_table(rows, output or scratch_path(spark, "user_scorecard"))
 
 
+@tidy
 def activity_feed(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Store every user's news feed: the ten latest actions of the people they follow."""
     tables = Tables(spark, data)

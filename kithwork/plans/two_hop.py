@@ -2,8 +2,8 @@
 
 A node with a million sources before it and a million targets after it lies on 10^12 paths. A *hub*
 is a node on more paths than the graph has steps. E steps allow at most sqrt(E) hubs, and leave at
-most E^1.5 paths through the other nodes. Every source and target gets the *mask* of the hubs that it
-touches, of any length, and the paths through hubs are what two masks share. To rank targets:
+most E^1.5 paths through the other nodes. Every source and target gets the *mask* of the hubs that
+it touches, of any length, and the paths through hubs are what two masks share. To rank targets:
 
 1. Paths through the other nodes are expanded and counted, and the shared hubs are added. This is
    the exact count for every target that such a path reaches.

@@ -7,7 +7,7 @@ set is kept as a short list, which is nearly exact and makes the long tail of pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.clock import PERIOD, span_no
 from kithwork.functions.rows import present
 from kithwork.graph.edges import EdgeSet, degrees, loops
@@ -64,6 +64,7 @@ def region_audience(summaries: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def follower_reach(follows: DataFrame, hops: int = 3, precision: int = 11) -> DataFrame:
     """For each followed page, about how many users have a path of at most ``hops`` links to it.
 

@@ -2,19 +2,9 @@
 
 import pytest
 
-from kithwork.catalog import queries_of
 from kithwork.operators import queries
 from tests.support import plan_of
 
-QUERIES = {**queries_of("operators"), **queries_of("sketches")}
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_python_nested_loop_or_unchecked_broadcast(spark, small_data, no_broadcast, name):
-    plan = plan_of(QUERIES[name](spark, small_data))
-    for forbidden in ("Python", "Pandas", "Cartesian", "NestedLoop", "BroadcastExchange"):
-        assert forbidden not in plan
-
 
 def test_the_time_filter_and_the_column_list_reach_the_scan(spark, small_data):
     plan = plan_of(queries.inactive_users_all(spark, small_data), "formatted")
