@@ -8,6 +8,11 @@ partition has signatures of its own length (Zhu, Nargesian, Pu and Miller, "LSH
 An item's signature is its smallest shingle hashes. It is longer than the number of shingles that
 the partition's largest item may miss, so a document that contains the item must have the surplus,
 whatever its length. No match is lost, and candidates are then verified on the whole sets.
+
+Odd input: A null or wordless text or item matches nothing, and a text of any length is read whole.
+A row without an id takes no part, and of rows that share one the greatest text counts. If either
+table is empty, nothing is found. Other columns, whatever their names, are ignored or passed
+through.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -5,6 +5,10 @@ lengths up to a limit blended (Popescu and Ionescu, "The story of the characters
 native language", 2013). One kernel ridge regression per language tells it from the rest. The
 Nyström method restricts the solutions to combinations of a few *landmark* texts, so that tasks
 reduce the training texts to sums of a fixed size.
+
+Odd input: Every row is labelled by its whole text alone, so repeated rows and null ids stay as they
+are. A null, empty or letterless text is ``und``. An empty table gives no rows. Other columns pass
+through, except that ``lang_pred`` and ``score`` are replaced.
 """
 
 import math

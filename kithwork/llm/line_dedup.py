@@ -4,6 +4,11 @@ Every distinct line gets an id. A line that occurs once cannot be part of a repe
 fall apart into *stretches* of repeated lines. A later copy of a whole stretch is a repeat as it
 stands. The distinct stretches go into the suffix array, which finds the longest earlier match at
 every line. Only hashes and ids are shuffled on the way.
+
+Odd input: Null and empty texts stay as they are, and a text of any length is read whole. Of equal
+runs, the one with the least id and line stays. A row without an id takes no part, and of rows that
+share one the greatest text counts. An empty table gives no rows. Other columns pass through, except
+that ``n_lines_removed`` is replaced.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -9,6 +9,10 @@
    rest are compared with the other members. A large group of near copies thus takes linear work.
 
 Comparisons run in tiles of bounded size, by Hamming distance first and then by intersection.
+
+Odd input: A null or blank text is a group of its own, and a text of any length is read whole. A row
+without an id takes no part, and of rows that share one the greatest text counts. An empty table
+gives no rows. Other columns, whatever their names, are ignored or passed through.
 """
 
 from hashlib import blake2b

@@ -6,6 +6,11 @@ among those that hold nothing of its source or its cluster of duplicates.
 
 Pieces are dealt by hash into shards of a fixed size, which are packed independently. A source or
 cluster of any size thus spreads over all shards, and only lengths are shuffled.
+
+Odd input: A null or empty text is one end-of-text token, and a long text is cut into as many pieces
+as it needs. A null source conflicts with nothing. A row without an id takes no part, and of rows
+that share one the greatest text counts. An empty table gives no rows. Other columns are ignored,
+whatever their names.
 """
 
 import math

@@ -3,6 +3,10 @@
 The turns that both conversations begin with are rendered once, as the prompt. What follows on each
 side is a completion, with a mask of the characters that the loss applies to: the assistant's words
 and the marker that ends its turn.
+
+Odd input: ``format_preferences`` says how nulls, ties and repeated rows are read. Texts of any
+length are rendered whole, and empty ones as empty turns. Empty tables give no rows. Other columns
+are ignored, whatever their names.
 """
 
 from dataclasses import dataclass

@@ -4,6 +4,11 @@ A generous pattern nominates every long token and every value assigned to a name
 Most of those are words, checksums, ids or placeholders. A forest that was trained on reviewed
 findings tells them from secrets by their length, the transitions between kinds of characters, how
 much of them a dictionary covers, the path of their file and the words around them.
+
+Odd input: A null or empty text has no candidates, a null path is no evidence, and a text of any
+length is read whole. A row without an id takes no part, and of rows that share one the greatest
+text counts. A score equal to the threshold counts as a secret. An empty table gives no rows. Other
+columns, whatever their names, are ignored or passed through.
 """
 
 import re

@@ -7,6 +7,11 @@ while neither is alone, which added weights cannot express.
 Most terms of a long text say nothing about it, and would drown the few that do. So Spark first
 measures how each term goes with the label. The model keeps the most telling terms and the most
 common ones, which may matter only in pairs, and scales each by its evidence.
+
+Odd input: Every row is scored by its whole text alone, so repeated rows and null ids stay as they
+are. A null or empty text gets the score of one without any known term. Null labels are skipped. An
+empty table gives no rows. Other columns pass through, except that ``score`` and ``predicted`` are
+replaced.
 """
 
 import math

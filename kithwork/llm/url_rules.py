@@ -7,6 +7,11 @@ URLs are sorted together, and a sweep keeps the stack of the intervals that are
 One sweep finds the rule hosts above each URL's host, and a second the rule paths on those hosts.
 Nothing of either table is broadcast, and a stack is only as deep as the rules are nested, so a
 list may have millions of rules, even on one host.
+
+Odd input: A null, empty or malformed URL has an empty host and path, and one of any length is read
+whole. Every row gets a verdict, repeated or not, and a repeated rule counts once. No pages give no
+rows, and no rules give the default. Other columns pass through, except those named like the four
+that are added.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -5,6 +5,10 @@ vectors lie dimension by dimension. A query's scores are accumulated a few dimen
 and a vector drops out once the mass that remains in its other dimensions cannot lift it to the
 k-th best score (de Vries, Mamoulis, Nes and Kersten, "Efficient k-NN search on vertically
 decomposed data", 2002).
+
+Odd input: Rows with a null id, or a null or non-finite value, take no part, and an empty vector
+scores 0. A repeated row counts once, and ties go to the smaller id. If either table is empty there
+are no rows. Other columns are ignored, whatever their names.
 """
 
 import math
