@@ -2,6 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, in
 which it may find side tables. All but the last return documents with the columns they came with.
+
+Odd input: Null and empty texts pass every filter and are packed as one end-of-text token. Texts of
+any length are read whole, and nulls in other columns do no harm. The first stage judges each row by
+itself. The later ones leave out rows without an id and keep one row per id, and ties between
+documents go to the least id. An empty table stays empty. Extra columns, whatever their names, pass
+through all stages but the last.
 """
 
 import argparse
