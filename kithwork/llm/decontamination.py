@@ -6,8 +6,10 @@ MinHash agreement depends on the sets' sizes, so the index is partitioned by siz
 partition has signatures of its own length (Zhu, Nargesian, Pu and Miller, "LSH Ensemble", 2016).
 
 An item's signature is its smallest shingle hashes. It is longer than the number of shingles that
-the partition's largest item may miss, so a document that contains the item must have the surplus,
-whatever its length. No match is lost, and candidates are then verified on the whole sets.
+the partition's largest item may miss, so a document that contains the item must have the surplus.
+A document's sketch is its hashes up to the highest signature value in the partitions that fit into
+it. It thus grows with the document, where a sketch of fixed length would lose a short item. No
+match is missed, and candidates are then verified on the whole sets.
 
 Odd input: A null or wordless text or item matches nothing, and a text of any length is read whole.
 A row without an id takes no part, and of rows that share one the greatest text counts. If either
@@ -15,6 +17,8 @@ table is empty, nothing is found. Other columns, whatever their names, are ignor
 through.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,7 @@ from kithwork.llm.corpus import one_row_per_id, side_table, without
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Asking for several agreeing values keeps a stock phrase in an item from nominating documents.
 _SURPLUS = 4
+_LOWEST_HASH = -(2**63)
 
 
 @tidy
@@ -47,7 +52,10 @@ def contained_items(
     signatures = side_table(index.select("entry", "n_needed", F.explode("signature").alias("hash")))
     candidates = (
         _shingled(texts, shingle_words)
-        .select("doc_id", F.explode_outer("shingles").alias("hash"))
+        .withColumn("sketch_limit", _sketch_limit(index))
+        .select("doc_id", "sketch_limit", F.explode_outer("shingles").alias("hash"))
+        .where("hash <= sketch_limit")
+        .select("doc_id", "hash")
         .join(signatures, "hash")
         .groupBy("doc_id", "entry", "n_needed")
         .agg(F.size(F.collect_set("hash")).alias("n_agreeing"))
@@ -97,19 +105,33 @@ def _shingled(rows: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _sketch_limit(index: DataFrame) -> Column:
+    """The highest hash in a document's sketch. An index has at most 32 partitions to consider."""
+    extents = F.min("least_doc_size"), F.max(F.array_max("signature"))
+    partitions = index.groupBy("partition").agg(*extents).collect()
+    limits = (F.when(F.size("shingles") >= size, highest) for _, size, highest in partitions)
+    # Never null, or the planner would compute the shingles a second time to test for that.
+    return reduce(F.greatest, limits, F.lit(_LOWEST_HASH))
+
+
 def _index(items: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per item: its ``wanted`` shingles, its ``signature``, and how much of that a match has."""
+    """Per item: its ``wanted`` shingles, its ``partition``, ``signature`` and needed agreement.
+
+    A partition is named by the power of two that its items' sizes go up to.
+    """
 
     def may_miss(size: Column) -> Column:
         return floor_div(size.cast("long") * (100 - percent), 100).cast("int")
 
     size = F.size("wanted")
-    partition_limit = F.pow(F.lit(2), F.ceil(F.log2(size)))
+    signature_length = may_miss(F.col("partition")) + _SURPLUS
     return materialize(
         _shingled(items, width)
         .select("item_id", F.sort_array(F.array_distinct("shingles")).alias("wanted"))
         .distinct()
         .withColumn("entry", F.monotonically_increasing_id())
-        .withColumn("signature", F.slice("wanted", F.lit(1), may_miss(partition_limit) + _SURPLUS))
+        .withColumn("partition", F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long"))
+        .withColumn("least_doc_size", size - may_miss(size))
+        .withColumn("signature", F.slice("wanted", F.lit(1), signature_length))
         .withColumn("n_needed", F.size("signature") - may_miss(size))
     ).where("wanted IS NOT NULL")
