@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize
+from kithwork.files.scratch import SavedTable
 from kithwork.functions.numbers import ceil_div
 from kithwork.session import shuffle_width
 
@@ -132,19 +132,23 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 1024
         return F.least(ceil_div(F.count_if(side), tile_rows), F.lit(width)).cast("int")
 
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
-    large = materialize(
+    large = SavedTable(
         sides.groupBy(on)
         .agg(n_salts(is_left).alias("_left_salt"), n_salts(~is_left).alias("_right_salt"))
-        .where(F.greatest("_left_salt", "_right_salt") > 1)
+        .where(F.greatest("_left_salt", "_right_salt") > 1),
+        n=F.count("*"),
     )
+    # A fixed width: the output is far larger than the input that coalescing would go by.
+    if not large.measures["n"]:
+        large.discard()
+        return left.repartition(width, on).join(right.repartition(width, on), on)
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(name, F.lit(1)) for name in (own, other))
         return (
-            lookup(rows, large, on, "left")
+            lookup(rows, large.rows, on, "left")
             .withColumn(own, _content_salt(rows, n_own))
             .withColumn(other, _every_salt(n_other))
-            # A fixed width: the output is far larger than the input that coalescing would go by.
             .repartition(width, *tile)
         )
 
