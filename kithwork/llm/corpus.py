@@ -50,6 +50,18 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def bounded_sample(rows: DataFrame, draw: Column, n_rows: int) -> DataFrame:
+    """The ``n_rows`` distinct rows with the lowest ``draw``, which is a 64-bit hash of each.
+
+    A plain top-k would send that many rows from every task to a single one. So the rows are counted
+    first, and only the share of hashes that holds about twice the sample is passed on.
+    """
+    n_distinct = rows.select(F.approx_count_distinct(draw)).first()[0]
+    share = min(1.0, (2 * n_rows + 100) / max(n_distinct, 1))
+    low = rows.where(draw.cast("double") <= 2.0**64 * (share - 0.5))
+    return low.distinct().orderBy(draw).limit(n_rows)
+
+
 def fold(n_folds: int) -> Column:
     """A document's fold from 0, which depends on its id alone and is the same in any engine."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kithwork.files.scratch import SavedTable
 from kithwork.llm.batches import map_texts, slices
-from kithwork.llm.corpus import one_row_per_id
+from kithwork.llm.corpus import bounded_sample, one_row_per_id
 from kithwork.llm.factorization import FactorizationMachine, Training, fit_machine
 from kithwork.llm.hashing import Words, distinct
 
@@ -102,7 +102,7 @@ def fit_toxicity_model(
     marked = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     known = marked.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = SavedTable(
-        known.orderBy(F.xxhash64("doc_id")).limit(max_examples),
+        bounded_sample(known, F.xxhash64("doc_id"), max_examples),
         n_toxic=F.count_if("toxic"),
         n_clean=F.count_if(~F.col("toxic")),
     )

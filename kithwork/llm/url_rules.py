@@ -5,7 +5,7 @@ keys that start with a rule's key form an interval. Such intervals nest or are d
 URLs are sorted together, and a sweep keeps the stack of the intervals that are open.
 
 One sweep finds the rule hosts above each URL's host, and a second the rule paths on those hosts.
-Nothing of either table is broadcast, and a stack is only as deep as the rules are nested, so a
+Neither table has to fit a broadcast, and a stack is only as deep as the rules are nested, so a
 list may have millions of rules, even on one host.
 
 Odd input: A null, empty or malformed URL has an empty host and path, and one of any length is read
