@@ -158,7 +158,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 1024
 
 
 def _content_salt(rows: DataFrame, n_salts: Column) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int")
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.pmod(F.xxhash64(*hashable), n_salts).cast("int")
 
 
 def _every_salt(n_salts: Column) -> Column:

@@ -66,3 +66,8 @@ def test_lookups_can_share_one_probe(spark, no_broadcast, facts, dimension):
         for end in facts.columns:
             lookup(facts, dimension.toDF(end, "value"), end, skewed_like=hot)
     assert len(probes) == 1
+
+
+def test_facts_with_a_map_column_can_be_salted(no_broadcast, facts, dimension):
+    tagged = facts.withColumn("tags", F.create_map("id", "id"))
+    assert lookup(tagged, dimension, "key", "left").count() == facts.count()
