@@ -20,6 +20,7 @@ from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.rows import fan_out
 from kithwork.plans.ranking import top_per_group
 from kithwork.plans.skew import HotKeys, lookup, tiled_join
+from kithwork.session import shuffle_width
 
 _PAIR = ["source", "target"]
 _SHORTLIST_FACTOR = 4
@@ -204,8 +205,9 @@ def _raise_bars(asking: DataFrame, members: DataFrame, depth: int) -> DataFrame:
     """Raise each ``bar`` to the ``depth``-th score among the widest targets of the mask's hubs."""
     by_hub = members.select("target", "target_mask", F.explode("target_mask").alias("hub_no"))
     widest = materialize(top_per_group(by_hub, "hub_no", [-F.size("target_mask"), "target"], depth))
-    tried = lookup(asking.withColumn("hub_no", F.explode("source_mask")), widest, "hub_no")
-    scores = F.collect_set(F.struct(_n_shared_hubs().alias("n_paths"), "target"))
-    reached = F.get(F.sort_array(scores, asc=False), depth - 1)["n_paths"]
+    spread = asking.repartition(shuffle_width(asking.sparkSession), "source")
+    tried = lookup(spread.withColumn("hub_no", F.explode("source_mask")), widest, "hub_no")
+    scores = tried.select("source", "bar", "target", _n_shared_hubs().alias("n_paths")).distinct()
+    reached = F.get(F.sort_array(F.collect_list("n_paths"), asc=False), depth - 1)
     bar = F.greatest(F.min("bar"), reached).cast("int").alias("bar")
-    return materialize(asking.drop("bar").join(tried.groupBy("source").agg(bar), "source"))
+    return materialize(asking.drop("bar").join(scores.groupBy("source").agg(bar), "source"))

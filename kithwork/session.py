@@ -71,6 +71,9 @@ def short_steps(spark: SparkSession, n_rows: int) -> AbstractContextManager[None
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Equal steps then share one generated class, which is compiled once.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
         SHUFFLE_PARTITIONS: str(width),
     }
     return using_settings(spark, settings)
