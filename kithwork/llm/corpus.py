@@ -57,9 +57,12 @@ def bounded_sample(rows: DataFrame, draw: Column, n_rows: int) -> DataFrame:
     first, and only the share of hashes that holds about twice the sample is passed on.
     """
     n_distinct = rows.select(F.approx_count_distinct(draw)).first()[0]
-    share = min(1.0, (2 * n_rows + 100) / max(n_distinct, 1))
-    low = rows.where(draw.cast("double") <= 2.0**64 * (share - 0.5))
-    return low.distinct().orderBy(draw).limit(n_rows)
+    return rows.where(draw <= draw_limit(n_rows, n_distinct)).distinct().orderBy(draw).limit(n_rows)
+
+
+def draw_limit(n_wanted: int, n_distinct: int) -> float:
+    """A value under which about twice ``n_wanted`` of ``n_distinct`` 64-bit hashes lie."""
+    return 2.0**64 * ((2 * n_wanted + 100) / max(n_distinct, 1) - 0.5)
 
 
 def fold(n_folds: int) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kithwork.files.scratch import SavedTable
 from kithwork.llm.batches import map_texts, slices
+from kithwork.llm.corpus import draw_limit
 from kithwork.plans.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -135,16 +136,17 @@ def _has_letter() -> Column:
 def _sample(
     examples: DataFrame, per_language: int, max_languages: int
 ) -> tuple[DataFrame, tuple[str, ...]]:
-    """Each language's texts with the lowest hashes, found without shuffling the other texts."""
+    """Each language's texts with the lowest hashes. About twice as many are shuffled."""
     drawn = examples.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("draw")
     )
-    lowest = top_per_group(drawn.select("lang", "draw").distinct(), "lang", ["draw"], per_language)
-    limits = dict(lowest.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(max_languages + 1))
-    if len(limits) > max_languages:
+    sizes = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1))
+    if len(sizes) > max_languages:
         raise ValueError(f"{max_languages} landmarks are too few: every language needs one")
-    limit = F.map_from_arrays(F.lit(list(limits)).cast("array<string>"), F.lit([*limits.values()]))
-    return drawn.where(F.col("draw") <= limit[F.col("lang")]).distinct(), tuple(limits)
+    limits = [draw_limit(per_language, size) for size in sizes.values()]
+    limit = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(limits))
+    low = drawn.where(F.col("draw") <= limit[F.col("lang")]).distinct()
+    return top_per_group(low, "lang", ["draw"], per_language).drop("place"), tuple(sorted(sizes))
 
 
 def _normal_equations(
