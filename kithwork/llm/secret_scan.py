@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.files.scratch import tidy
-from kithwork.llm.corpus import one_row_per_id, side_table
+from kithwork.llm.corpus import bounded_sample, one_row_per_id, side_table
 from kithwork.llm.forest import Forest, fit_forest
 
 CONTEXT_CHARS = 48
@@ -74,8 +74,8 @@ def fit_secret_model(
     Without any, every candidate scores 0.5 and is reported.
     """
     columns = ["candidate", "before", "after", "path", "is_secret"]
-    labelled = findings.select(columns).where("is_secret IS NOT NULL").distinct()
-    sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_findings)
+    labelled = findings.select(columns).where("is_secret IS NOT NULL")
+    sample = bounded_sample(labelled, F.xxhash64(*columns), max_findings)
     examples = sample.select(*columns, *_features(dictionary))
     forest = fit_forest(examples, examples.columns[len(columns) :], "is_secret")
     return SecretModel(frozenset(dictionary), forest)
