@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.numbers import ceil_div
+from kithwork.functions.rows import fan_out
 from kithwork.graph.groups import component_labels
 from kithwork.llm.batches import map_texts
 from kithwork.llm.corpus import one_row_per_id, side_table, without
@@ -85,12 +86,25 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     See ``similarity_join`` for what a link is.
     """
-    members, links = similarity_join(docs, shingle_words, min_percent, spanning=True)
-    labels = component_labels(links.select("lo_id", "hi_id")).toDF("set_id", "label")
-    least = materialize(labels.groupBy("label").agg(F.min("set_id").alias("least")))
-    grouped = lookup(members, materialize(lookup(labels, least, "label")), "set_id", "left")
-    component = F.coalesce("least", "set_id").alias("component_id")
-    return grouped.select("doc_id", "n_shingles", component)
+    joined = similarity_join(docs, shingle_words, min_percent, spanning=True)
+    return _with_components(joined).select("doc_id", "n_shingles", "component_id")
+
+
+@tidy
+def link_counts(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """The ``duplicate_groups`` with ``n_links``, how many other documents each one matches.
+
+    Exact copies are counted, never paired. Every link between different texts is found, which in a
+    large group of near copies is far more work than finding the group.
+    """
+    joined = similarity_join(docs, shingle_words, min_percent)
+    copies = materialize(joined.members.groupBy("set_id").agg(F.count("*").alias("n")))
+    ends = joined.links.select(fan_out(["own", "set_id"], ["lo_id", "hi_id"], ["hi_id", "lo_id"]))
+    partners = lookup(ends, copies, "set_id").select("own", "n")
+    matches = copies.withColumn("n", F.col("n") - 1).union(partners)
+    totals = materialize(matches.groupBy("set_id").agg(F.sum("n").alias("n_links")))
+    counted = lookup(_with_components(joined), totals, "set_id", skewed_like=joined.members)
+    return counted.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 @tidy
@@ -101,6 +115,15 @@ def drop_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     return without(docs, groups.where("doc_id <> component_id"))
 
 
+def _with_components(joined: SimilarityJoin) -> DataFrame:
+    """The members with ``component_id``."""
+    labels = component_labels(joined.links.select("lo_id", "hi_id")).toDF("set_id", "label")
+    least = materialize(labels.groupBy("label").agg(F.min("set_id").alias("least")))
+    grouped = lookup(joined.members, materialize(lookup(labels, least, "label")), "set_id", "left")
+    component = F.coalesce("least", "set_id").alias("component_id")
+    return grouped.select(*joined.members.columns, component)
+
+
 def _band() -> Column:
     return F.col("key").bitwiseAND(BAND_BITS).cast("int")
 

@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 
 from kithwork.llm import near_duplicates, queries, sql
 from kithwork.llm.hashing import distinct, mix, shingle_sets
-from kithwork.llm.near_duplicates import drop_duplicates, duplicate_groups, similarity_join
+from kithwork.llm.near_duplicates import (
+    drop_duplicates,
+    duplicate_groups,
+    link_counts,
+    similarity_join,
+)
 from kithwork.llm.parity_sketch import BAND_BITS, ParitySketcher
 from tests.llm.support import Writer, assert_matches_sql, documents, shingles
 from tests.support import rows
@@ -79,6 +84,17 @@ def test_a_large_group_of_near_copies_is_spanned_by_few_links(spark):
     assert len(links) < 10 * 3000
 
 
+def test_links_are_counted_with_every_copy_of_a_partner(spark):
+    words = Writer(3).words(124)
+    short, middle, long = (" ".join(words[:n]) for n in (89, 104, 124))
+    texts = [short, middle, long, middle.upper(), long, long, None, "", "", "alone"]
+    sets = [shingle_set(text) for text in texts]
+    n_links = [sum(is_similar(own, other) for other in sets) - bool(own) for own in sets]
+    assert n_links == [2, 5, 4, 5, 4, 4, 0, 0, 0, 0]
+    expected = zip(range(10), map(len, sets), [0] * 6 + [6, 7, 8, 9], n_links)
+    assert rows(link_counts(documents(spark, texts))) == list(expected)
+
+
 def test_repeated_rows_null_ids_and_extra_columns(spark):
     odd = [(1, "a"), (1, "a"), (2, "A"), (None, "b"), (3, None), (3, "c"), (4, "")]
     docs = documents(spark, odd)
@@ -89,6 +105,7 @@ def test_repeated_rows_null_ids_and_extra_columns(spark):
 
 def test_an_empty_table(spark):
     assert rows(duplicate_groups(documents(spark, []))) == []
+    assert rows(link_counts(documents(spark, []))) == []
 
 
 def test_matches_sql(spark, sample_data):
