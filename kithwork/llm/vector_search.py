@@ -6,6 +6,10 @@ and a vector drops out once the mass that remains in its other dimensions cannot
 k-th best score (de Vries, Mamoulis, Nes and Kersten, "Efficient k-NN search on vertically
 decomposed data", 2002).
 
+The bound also carries across blocks. Of B vector blocks, sqrt(B) are searched first, and a query's
+k-th score in those is the bar in all others. A query then sends on about 2 * sqrt(B) * k
+candidates in place of B * k.
+
 Odd input: Rows with a null id, or a null or non-finite value, take no part, and an empty vector
 scores 0. A repeated row counts once, and ties go to the smaller id. If either table is empty there
 are no rows. Other columns are ignored, whatever their names.
@@ -15,11 +19,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kithwork.files.scratch import tidy
+from kithwork.files.scratch import materialize, tidy
 from kithwork.llm.corpus import one_row_per_id
 from kithwork.plans.ranking import top_per_group
 from kithwork.session import shuffle_width
@@ -50,36 +54,25 @@ def top_inner_products(
     components = (rows.schema["embedding"].dataType.elementType for rows in (queries, vectors))
     kind = "long" if all(isinstance(given, IntegralType) for given in components) else "double"
     queries, vectors = _usable(queries, kind), _usable(vectors, kind)
-    width = shuffle_width(vectors.sparkSession)
     n_vector_blocks = _n_blocks(vectors, block_values)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_query_blocks = max(_n_blocks(queries, block_values), math.ceil(cores / n_vector_blocks))
-    tile = ["query_block", "vector_block"]
-
-    def search(query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
-        n_dims = max(_n_dims(query_rows), _n_dims(vector_rows))
-        block = ColumnBlock(vector_rows["vec_id"].to_numpy(), _matrix(vector_rows, n_dims))
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
-        for query_id, query in zip(query_rows["vec_id"].to_numpy(), _matrix(query_rows, n_dims)):
-            ids, scores = block.best(query, k + exclude_self)
-            found.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(parts) for parts in zip(*found)]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            .repartition(min(width, 4 * n_own * n_other), *tile)
-        )
-
-    left = dealt(queries, "query_block", n_query_blocks, "vector_block", n_vector_blocks)
-    right = dealt(vectors, "vector_block", n_vector_blocks, "query_block", n_query_blocks)
-    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    found = tiles.applyInArrow(search, f"query_id long, vec_id long, score {kind}")
-    found = found.where("query_id <> vec_id") if exclude_self else found
-    ranked = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    n_query_blocks, n_opening = _n_blocks(queries, block_values), math.isqrt(n_vector_blocks)
+    vectors = vectors.withColumn("vector_block", _block_no(n_vector_blocks))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        found = found.where("query_id <> vec_id") if exclude_self else found
+        best = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+    unbarred = queries.withColumn("bar", F.lit(None).cast(kind))
+    opening = ranked(_search(unbarred, vectors, n_query_blocks, range(n_opening), k + exclude_self))
+    others = range(n_opening, n_vector_blocks)
+    if not others:
+        return opening
+    opening = materialize(opening)
+    bars = opening.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
+    barred = queries.join(bars, "vec_id", "left")
+    challengers = _search(barred, vectors, n_query_blocks, others, k + exclude_self)
+    return ranked(opening.drop("rank").union(challengers))
 
 
 class ColumnBlock:
@@ -92,23 +85,24 @@ class ColumnBlock:
         self._cuts = np.unique(np.linspace(0, len(self._order), _N_STEPS + 1).astype(int))
         self._remaining = _remaining_norms(self._columns)[self._cuts]
 
-    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors, in order."""
-        alive = self.survivors(query, k)
+    def best(self, query: np.ndarray, k: int, bar: float = -math.inf) -> tuple[np.ndarray, ...]:
+        """The ids and scores of the ``k`` best vectors that reach ``bar``, in order."""
+        alive = self.survivors(query, k, bar)
         # In the given type and order of dimensions, so that equal vectors tie in whichever block.
         ids, scores = self._ids[alive], (self._vectors[alive] * query).sum(axis=1)
         best = np.lexsort((ids, -scores))[:k]
+        best = best[~(scores[best] < bar)]
         return ids[best], scores[best]
 
-    def survivors(self, query: np.ndarray, k: int) -> np.ndarray:
-        """The positions of the vectors that no bound excludes from the best ``k``."""
+    def survivors(self, query: np.ndarray, k: int, bar: float = -math.inf) -> np.ndarray:
+        """The positions of the vectors that may reach ``bar`` and be among the best ``k``."""
         positions = np.arange(len(self._ids))
         if len(positions) <= k:
             return positions
         query = query[self._order].astype(float)
         query_left = _remaining_norms(query)[self._cuts]
         slack = _SLACK * query_left[0] * self._remaining[0].max()
-        alive, partial, bar = slice(None), np.zeros(len(positions)), -np.inf
+        alive, partial, bar = slice(None), np.zeros(len(positions)), bar - slack
         for step in range(1, len(self._cuts)):
             dims = slice(self._cuts[step - 1], self._cuts[step])
             partial += query[dims] @ self._columns[dims, alive]
@@ -116,13 +110,52 @@ class ColumnBlock:
             leaders = positions[np.argpartition(partial, -k)[-k:]]
             bar = max(bar, (query @ self._columns[:, leaders]).min() - slack)
             can_reach = ~(partial + query_left[step] * self._remaining[step, alive] < bar)
+            n_left = np.count_nonzero(can_reach)
+            if n_left <= k:
+                return positions[can_reach]
             # Compacting costs a gather in every later step, so it waits until most have gone.
-            if k <= np.count_nonzero(can_reach) <= len(self._ids) // 4:
+            if n_left <= len(self._ids) // 4:
                 alive = positions = positions[can_reach]
                 partial = partial[can_reach]
         return positions
 
 
+def _search(
+    queries: DataFrame, vectors: DataFrame, n_query_blocks: int, vector_blocks: range, k: int
+) -> DataFrame:
+    """From each of the ``vector_blocks``, a query's ``k`` best that reach its ``bar``, if any."""
+    spark, kind = vectors.sparkSession, queries.schema["bar"].dataType.typeName()
+    cores = spark.sparkContext.defaultParallelism
+    query_blocks = range(max(n_query_blocks, math.ceil(cores / len(vector_blocks))))
+    n_tasks = min(shuffle_width(spark), 4 * len(query_blocks) * len(vector_blocks))
+    tile = ["query_block", "vector_block"]
+
+    def search(query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
+        n_dims = max(_n_dims(query_rows), _n_dims(vector_rows))
+        block = ColumnBlock(vector_rows["vec_id"].to_numpy(), _matrix(vector_rows, n_dims))
+        query_ids, bars = query_rows["vec_id"].to_numpy(), query_rows["bar"].to_pylist()
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
+        for query_id, query, bar in zip(query_ids, _matrix(query_rows, n_dims), bars):
+            ids, scores = block.best(query, k, -math.inf if bar is None else bar)
+            found.append((np.full(len(ids), query_id), ids, scores))
+        columns = [np.concatenate(parts) for parts in zip(*found)]
+        return pa.table(columns, names=["query_id", "vec_id", "score"])
+
+    def sent_to(rows: DataFrame, other: str, blocks: range) -> GroupedData:
+        copies = rows.withColumn(other, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+        return copies.repartition(n_tasks, *tile).groupBy(*tile)
+
+    dealt = queries.withColumn("query_block", _block_no(len(query_blocks)))
+    searched = vectors.where(F.col("vector_block").between(vector_blocks[0], vector_blocks[-1]))
+    left = sent_to(dealt, "vector_block", vector_blocks)
+    right = sent_to(searched, "query_block", query_blocks)
+    return left.cogroup(right).applyInArrow(search, f"query_id long, vec_id long, score {kind}")
+
+
+def _block_no(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
+
+
 def _remaining_norms(by_dimension: np.ndarray) -> np.ndarray:
     """Entry ``d`` is the length of what lies in dimension ``d`` and beyond."""
     squares = np.concatenate([np.square(by_dimension), np.zeros((1, *by_dimension.shape[1:]))])

@@ -59,3 +59,21 @@ def test_bounds_prune_nearly_everything_and_lose_nothing(scale):
     for query in matrix[:20]:
         assert len(block.survivors(query, 10)) < 20
         assert block.best(query, 10)[0].tolist() == np.argsort(-(matrix @ query))[:10].tolist()
+
+
+@pytest.mark.parametrize("n_ahead", [0, 2, 9, 50])
+def test_a_bar_from_other_blocks_keeps_exactly_the_best_that_reach_it(n_ahead):
+    random = np.random.default_rng(7)
+    vectors = random.integers(-2, 3, (500, 16))
+    block = ColumnBlock(np.arange(500), vectors)
+    for query in [*vectors[:40], np.zeros(16, int)]:
+        scores = vectors @ query
+        order = np.argsort(-scores, kind="stable")
+        for bar in (int(scores[order[n_ahead]]), int(scores[order[n_ahead]]) + 1):
+            expected = [at for at in order[:10] if scores[at] >= bar]
+            assert block.best(query, 10, bar)[0].tolist() == expected
+
+
+def test_a_bar_beyond_reach_leaves_nothing_to_score():
+    vectors = np.random.default_rng(8).normal(size=(500, 16))
+    assert len(ColumnBlock(np.arange(500), vectors).survivors(vectors[0], 10, 1000.0)) == 0
