@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,12 +13,24 @@ Features = Callable[[np.ndarray], np.ndarray]
 _MOMENTUM, _MEMORY = 0.9, 0.999
 
 
+class Restraint(NamedTuple):
+    """A penalty on the factors, and the share of the features that each training step hides.
+
+    Where signs of a class usually come several at a time, each learns only a part of the weight,
+    and an example with a single sign is missed. Hiding some makes each sign count by itself (Wager,
+    Wang and Liang, "Dropout training as adaptive regularization", 2013).
+    """
+
+    factor_l2: float
+    dropout: float
+
+
 @dataclass(frozen=True)
 class Training:
     """How to fit a machine. The penalties are set against the summed loss of all examples.
 
-    Free factors overfit where pairs do not matter, so each of ``factor_l2s`` is tried, and the one
-    that does best on a fifth of the examples is used for the final fit.
+    Free factors overfit where pairs do not matter, and dropout breaks pairs up where they do. So
+    each of ``restraints`` is tried, and the best on a fifth of the examples makes the final fit.
     """
 
     n_factors: int = 8
@@ -26,7 +39,7 @@ class Training:
     rate: float = 0.1
     factor_rate: float = 0.05
     weight_l1: float = 0.05
-    factor_l2s: tuple[float, ...] = (10.0, 0.05)
+    restraints: tuple[Restraint, ...] = (Restraint(10.0, 0.3), Restraint(0.05, 0.0))
     seed: int = 0
 
 
@@ -60,16 +73,16 @@ def fit_machine(features_of: Features, labels: np.ndarray, how: Training) -> Fac
     rows = np.arange(len(labels))
     checking, fitting = rows[rows % 5 == 0], rows[rows % 5 != 0]
 
-    def error(factor_l2: float) -> float:
-        machine = _descend(features_of, labels, fitting, factor_l2, how)
+    def error(restraint: Restraint) -> float:
+        machine = _descend(features_of, labels, fitting, restraint, how)
         parts = np.array_split(checking, len(checking) // how.batch_size + 1)
         return sum(np.square(machine.probability(features_of(p)) - labels[p]).sum() for p in parts)
 
-    return _descend(features_of, labels, rows, min(how.factor_l2s, key=error), how)
+    return _descend(features_of, labels, rows, min(how.restraints, key=error), how)
 
 
 def _descend(
-    features_of: Features, labels: np.ndarray, rows: np.ndarray, factor_l2: float, how: Training
+    features_of: Features, labels: np.ndarray, rows: np.ndarray, restraint: Restraint, how: Training
 ) -> FactorizationMachine:
     """Minimise the penalised logistic loss of ``rows`` by Adam."""
     random = np.random.default_rng(how.seed)
@@ -84,9 +97,10 @@ def _descend(
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     rates = (how.rate, how.rate, how.factor_rate)
     for step, batch in zip(range(1, how.n_steps + 1), _batches(rows, how.batch_size, random)):
-        slopes = machine.gradient(features_of(batch), labels[batch])
+        shown = random.random(n_features) >= restraint.dropout
+        slopes = machine.gradient(features_of(batch) * shown, labels[batch])
         slopes[1] += how.weight_l1 / len(rows) * np.sign(weights)
-        slopes[2] += factor_l2 / len(rows) * factors
+        slopes[2] += restraint.factor_l2 / len(rows) * factors
         pace = (1 - step / how.n_steps) * (1 - _MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
         for values, slope, mean, square, rate in zip(parameters, slopes, means, squares, rates):
             mean += (1 - _MOMENTUM) * (slope - mean)

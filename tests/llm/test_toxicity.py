@@ -8,7 +8,7 @@ import pytest
 
 from kithwork.llm import queries
 from kithwork.llm.corpus import read
-from kithwork.llm.factorization import FactorizationMachine
+from kithwork.llm.factorization import FactorizationMachine, Restraint, Training, fit_machine
 from kithwork.llm.toxicity import fit_toxicity_model
 from tests.llm.support import Writer, documents, table
 from tests.support import rows
@@ -44,6 +44,21 @@ def test_pairs_are_learned_where_no_single_term_tells_anything(spark):
     assert rows(model.label(docs).select("doc_id", "predicted"))[900:] == truth[900:]
 
 
+def test_dropout_teaches_a_sign_that_never_came_alone():
+    random = np.random.default_rng(0)
+    labels = np.arange(1000) % 10 == 0
+    six_of_ten = random.permuted(np.tile(np.arange(10) < 6, (1000, 1)), axis=1)
+    features = (six_of_ten & labels[:, None]).astype(np.float32)
+
+    def score_of_a_lone_sign(dropout):
+        how = Training(restraints=(Restraint(10.0, dropout),))
+        machine = fit_machine(lambda at: features[at], labels, how)
+        assert machine.probability(np.zeros((1, 10))) < 0.05
+        return machine.probability(np.eye(10)).mean()
+
+    assert score_of_a_lone_sign(0.0) < 0.3 < score_of_a_lone_sign(0.5)
+
+
 def test_odd_rows(spark):
     writer = Writer(9)
     texts = [writer.prose(8) + " soggy" * (no % 5 == 0) for no in range(300)]
