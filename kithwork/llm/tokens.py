@@ -13,8 +13,11 @@ import pyarrow as pa
 import tiktoken
 
 _DEFAULT_FILE = "byte_bpe_50k.tiktoken"
-# The pattern that cuts text into pieces before the vocabulary's merges apply.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern that cuts text into pieces before the vocabulary's merges apply. White space is first
+# taken in strides. That changes no piece, but the matcher overflows at a million single steps.
+_PIECES = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{2048})*\s+(?!\S)|\s+"""
+)
 # A new piece begins at every space that a word follows, so the parts between count separately.
 _WORD_START = re.compile(r" (?=\S)")
 _REMEMBERED_WORDS = 1 << 18

@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,6 +49,25 @@ def test_counting_by_words_equals_encoding(tokenizer, texts):
     assert tokenizer.count(texts) == [len(tokens) for tokens in tokenizer.encode(texts)]
 
 
+def test_white_space_is_cut_as_by_the_published_pattern(tokenizer):
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    ranks = tokenizer.ranks
+    plain = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    lengths = [stride + more for stride in (2, 2048, 4096) for more in (-1, 0, 1, 2)]
+    texts = [f"a{gap * n}{end}" for gap in " \n\xa0" for n in lengths for end in ("", "b", " b")]
+    found = [tokens[:-1].tolist() for tokens in tokenizer.encode(pa.array(texts))]
+    assert found == [plain.encode_ordinary(text) for text in texts]
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_millions_of_blanks_in_a_row_survive_the_round_trip(tokenizer, blank):
+    text = f"start{blank * 2_000_000}end"
+    (tokens,) = tokenizer.encode(pa.array([text]))
+    spelling = {rank: token for token, rank in tokenizer.ranks.items()}
+    assert b"".join(spelling[rank] for rank in tokens[:-1].tolist()) == text.encode()
+    assert tokenizer.count(pa.array([text])) == [len(tokens)]
+
+
 def test_a_hot_source_and_cluster_over_many_shards(spark):
     dice = random.Random(3)
     docs = [
