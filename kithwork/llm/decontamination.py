@@ -12,9 +12,9 @@ it. It thus grows with the document, where a sketch of fixed length would lose a
 match is missed, and candidates are then verified on the whole sets.
 
 Odd input: A null or wordless text or item matches nothing, and a text of any length is read whole.
-A row without an id takes no part, and of rows that share one the greatest text counts. If either
-table is empty, nothing is found. Other columns, whatever their names, are ignored or passed
-through.
+A document without an id takes no part, and of those that share one the greatest text counts. Every
+distinct item is searched, whatever its id. If either table is empty, nothing is found. Other
+columns, whatever their names, are ignored or passed through.
 """
 
 from functools import reduce
