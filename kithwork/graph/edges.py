@@ -1,14 +1,22 @@
 """Passing per-user values along edges, many times over."""
 
+import math
+from functools import reduce
 from types import TracebackType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.files.scratch import SavedTable
 from kithwork.functions.rows import fan_out
 from kithwork.plans.skew import SALT, HotKeys, lookup
 from kithwork.session import shuffle_width
 
+_LEAST_EDGES_PER_CELL = 100_000
+_BYTES_PER_SIDE = 384 * 2**20
+_BYTES_PER_USER = 56
+_BANDS_PER_PART = 3
+
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """``src`` and ``dst`` in both directions for the two ids in each row."""
@@ -82,3 +90,55 @@ class EdgeSet:
         asked = self.send(askers).withColumns({"src": F.col("user_id"), "user_id": F.col("src")})
         senders = values.withColumnRenamed("user_id", "src")
         return lookup(asked, senders, "src", skewed_like=self._hot)
+
+
+class EdgeGrid:
+    """Edges from ``src`` to ``dst``, laid out for steps that add up what each user receives.
+
+    Over an ``EdgeSet``, a user's senders lie in all tasks, and nearly every edge puts a row into
+    the shuffle. Here senders are cut into a few *parts* and receivers into *bands*, and a task has
+    the edges from one part to one band. A step shuffles each user's values once, for all bands to
+    read, and at most one sum per user and part. A hub's edges are spread over all bands.
+
+    There is a task per core, and more if the ``n_values`` numbers of a part's or a band's share of
+    ``n_users`` would not fit into one. Use it in a ``with`` block.
+    """
+
+    def __init__(self, edges: DataFrame, n_users: int, n_values: int = 1) -> None:
+        self._saved = SavedTable(edges, n=F.count("*"))
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        n_cells = min(cores, self._saved.measures["n"] // _LEAST_EDGES_PER_CELL + 1)
+        least = n_users * (_BYTES_PER_USER + 8 * n_values) // _BYTES_PER_SIDE + 1
+        self._n_parts = max(least, math.ceil(math.sqrt(n_cells / _BANDS_PER_PART)))
+        self.n_bands = max(least, n_cells // self._n_parts)
+        band = F.pmod(F.xxhash64("dst"), F.lit(self.n_bands))
+        self._bands = [
+            self._in_parts(self._saved.rows.where(band == no)).sortWithinPartitions("src")
+            for no in range(self.n_bands)
+        ]
+
+    def __enter__(self) -> "EdgeGrid":
+        reduce(DataFrame.union, [band.persist() for band in self._bands]).count()
+        return self
+
+    def __exit__(
+        self,
+        kind: type[BaseException] | None,
+        error: BaseException | None,
+        traceback: TracebackType | None,
+    ) -> None:
+        for band in self._bands:
+            band.unpersist()
+        self._saved.discard()
+
+    def gather(self, values: DataFrame, *sums: Column) -> DataFrame:
+        """Each receiver's ``user_id``, and ``sums`` over its edges and their senders' ``values``.
+
+        The plan of ``values`` is repeated for every band, so it should be a stored table.
+        """
+        senders = self._in_parts(values.withColumnRenamed("user_id", "src")).hint("merge")
+        received = (band.join(senders, "src").drop("src") for band in self._bands)
+        return reduce(DataFrame.union, received).groupBy(F.col("dst").alias("user_id")).agg(*sums)
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._n_parts, "src")

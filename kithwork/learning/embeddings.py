@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize, tidy
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.draws import Dice
 from kithwork.functions.rows import fan_out
-from kithwork.graph.edges import EdgeSet, loops
+from kithwork.graph.edges import EdgeGrid, loops
 from kithwork.operators.links import ENDS, between_two_users, mentioned_users, pairs
 from kithwork.plans.skew import lookup
+from kithwork.session import freeing_shuffles
 
 
 @tidy
@@ -23,15 +24,20 @@ def user_embeddings(
     the more the two deal with each other, and less the more widely connected the contact is.
     """
     axes = [f"x{no}" for no in range(size)]
-    pulls, users = _pulls(follows, activity)
     dice = Dice(F.col("user_id"), seed)
-    vectors = users.select("user_id", *((dice.bits(axis) / 2.0**63).alias(axis) for axis in axes))
+    draws = [(dice.bits(axis) / 2.0**63).alias(axis) for axis in axes]
     sums = [F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes]
-    with EdgeSet(pulls) as edges:
-        for _ in range(steps):
-            vectors = _unit_length(edges.send(vectors).groupBy("user_id").agg(*sums), axes)
-        embedding = F.array(*axes).cast("array<float>").alias("embedding")
-        return materialize(vectors.select("user_id", embedding))
+    with freeing_shuffles(follows.sparkSession):
+        pulls, users = _pulls(follows, activity)
+        vectors, saved = users.select("user_id", *draws), SavedTable(users.limit(0))
+        with EdgeGrid(pulls, users.count(), size) as edges:
+            for step in range(steps):
+                if step:
+                    saved.replace(vectors)
+                    vectors = saved.rows
+                vectors = _unit_length(edges.gather(vectors, *sums), axes)
+            embedding = F.array(*axes).cast("array<float>").alias("embedding")
+            return materialize(vectors.select("user_id", embedding))
 
 
 def _pulls(follows: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:

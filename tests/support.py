@@ -1,7 +1,7 @@
 """Building small tables, and comparing results with DuckDB."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from io import StringIO
 from pathlib import Path
 
@@ -99,6 +99,16 @@ def scratch_folders(spark):
     return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).glob("kithwork-*")}
 
 
+def shuffle_files(spark):
+    """The size in bytes of each shuffle file that is now on disk, by name."""
+    disks, sizes = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs(), {}
+    for disk in disks:
+        for path in Path(disk.getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path.name] = path.stat().st_size
+    return sizes
+
+
 def text_of(folder):
     """The lines of a folder's part files, in name order."""
     parts = sorted(Path(folder).glob("part-*"))
