@@ -9,8 +9,9 @@ from kithwork.operators.links import neighbours
 from kithwork.session import short_steps
 
 _OPENING_STEPS = 6
-_DOMINO_BLOCKS = 4
-_STEPS_PER_BLOCK = 10
+_DOMINO_STEPS = 40
+# A task reports the metrics of all the steps before it in its plan, so plans are kept short.
+_STEPS_PER_BLOCK = 5
 
 
 @tidy
@@ -28,10 +29,10 @@ def core_numbers(follows: DataFrame) -> DataFrame:
     n_short = F.count_if(F.col("spare") < 0)
     every_edge = both_ways(pairs.rows).union(loops(users))
     with short_steps(spark, 2 * pairs.measures["n"]), EdgeSet(every_edge) as edges:
-        levels = users.toDF("user_id", "level")
+        state = SavedTable(_assess(edges.send(users.toDF("user_id", "level"))))
         for _ in range(_OPENING_STEPS):
-            levels = _assess(edges.send(levels)).select("user_id", "level")
-        state = SavedTable(_assess(edges.send(levels)), n_short=n_short)
+            levels = state.rows.select("user_id", "level")
+            state.replace(_assess(edges.send(levels)), n_short=n_short)
         while state.measures["n_short"]:
             fallen = _topple(edges, state.rows)
             state.replace(_reassess(edges, state.rows, fallen), n_short=n_short)
@@ -96,7 +97,7 @@ def _topple(edges: EdgeSet, assessed: DataFrame) -> DataFrame:
 
     fallen = SavedTable(short.select("user_id"), n=F.count("*"))
     with short_steps(assessed.sparkSession, peers.measures["n"]), EdgeSet(peers.rows) as dominoes:
-        for _ in range(_DOMINO_BLOCKS):
+        for _ in range(_DOMINO_STEPS // _STEPS_PER_BLOCK):
             current, n_before = fallen.rows, fallen.measures["n"]
             for _ in range(_STEPS_PER_BLOCK):
                 left = (F.max("spare") - F.count("*")).alias("left")

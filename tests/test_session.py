@@ -1,6 +1,6 @@
 """Session settings."""
 
-from kithwork.session import SHUFFLE_PARTITIONS, shuffle_width, using_settings
+from kithwork.session import SHUFFLE_PARTITIONS, short_steps, shuffle_width, using_settings
 
 
 def test_the_width_is_the_configured_one_or_else_the_cores(spark):
@@ -15,3 +15,12 @@ def test_settings_are_put_back(spark):
     with using_settings(spark, {SHUFFLE_PARTITIONS: "3", "spark.sql.ansi.enabled": "false"}):
         assert spark.conf.getAll != before
     assert spark.conf.getAll == before
+
+
+def test_short_steps_take_one_task_per_core_until_the_tasks_grow_large(spark):
+    cores = spark.sparkContext.defaultParallelism
+    widths = {10: 1, cores * 900_000: cores, cores * 5_000_000: cores * 5 + 1, 10**12: 5000}
+    with using_settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        for n_rows, width in widths.items():
+            with short_steps(spark, n_rows):
+                assert shuffle_width(spark) == width
