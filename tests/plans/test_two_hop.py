@@ -104,3 +104,23 @@ def test_paths_between_given_pairs(spark, no_broadcast):
     found = paths_between(*(stored.toDF(*names) for names in ends))
     expected = [(a, b, c) for a, b in links for via, c in links if via == b and (a, c) in links]
     assert rows(found.select("source", "via", "target")) == sorted(expected) != []
+
+
+@pytest.mark.parametrize("hub_paths", [1, 10**9], ids=["hubs", "no_hubs"])
+def test_wanted_pairs_are_counted_along_with_the_best(spark, hub_paths):
+    links, dice = network(4, 4), random.Random(0)
+    wanted = [(*dice.choices(range(-20, 270), k=2), dice.randrange(3)) for _ in range(3000)]
+    # One source wants so many pairs that it is spread over tasks.
+    wanted += [(7, target, 1) for target in range(-20, 9000)]
+    ranked = brute_force(links, links, len(links), 1, links)
+    counts = {(source, target): n for source, _, target, n in ranked}
+    tags = {(source, target): None for source, place, target, _ in ranked if place <= 3}
+    tags |= {(a, b): tag for a, b, tag in sorted(wanted) if a != b and (a, b) not in links}
+
+    stored = steps(spark, links)
+    tagged = make_follows(spark, wanted).select("follower_id", "followee_id", "follow_time")
+    result = best_two_hop(
+        stored, stored, 3, barred=stored, wanted=materialize(tagged), hub_paths=hub_paths
+    )
+    assert result.columns == ["source", "target", "n_paths", "tag"]
+    assert rows(result) == [(*pair, counts.get(pair, 0), tags[pair]) for pair in sorted(tags)]
