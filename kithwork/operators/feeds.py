@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.files.scratch import materialize, tidy
+from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.rows import present
 from kithwork.operators.links import links
 from kithwork.plans.ranking import top_per_group
 from kithwork.plans.skew import HotKeys, lookup
+from kithwork.session import bounded_tasks
 from kithwork.sources.feeds import ACTIVITY
 
 
@@ -16,17 +17,26 @@ def activity_feed(follows: DataFrame, activity: DataFrame, k: int = 10) -> DataF
     """Each user's ``k`` latest dated actions by their followees, with ``place`` from 1.
 
     Ties go to the higher ``action_id``. Only an actor's own latest ``k`` can reach a feed, and only
-    if the actor is among the ``k`` followees who acted last. So a feed is drawn from at most ``k``
-    times ``k`` rows, however many the user follows and however busy they are.
+    if the actor is among the ``k`` followees who acted last. Each followee who acted later takes
+    one more place. So a feed is drawn from at most ``k * (k + 1) / 2`` rows, however many the user
+    follows and however busy they are.
     """
-    newest_first = [F.desc("action_time"), F.desc("action_id")]
+    spark, newest_first = follows.sparkSession, [F.desc("action_time"), F.desc("action_id")]
     actions = activity.where(present("by_who", "action_time")).select(*ACTIVITY.columns).distinct()
-    recent = materialize(top_per_group(actions, "by_who", newest_first, k))
-    last = recent.where("place = 1").select("by_who", "action_time", "action_id")
+    hot, followed = HotKeys(follows.select("followee_id")), links(follows).toDF("user_id", "by_who")
+    with bounded_tasks(spark, max(activity.count(), follows.count())):
+        recent = materialize(top_per_group(actions, "by_who", newest_first, k))
+        last = recent.where("place = 1").select("by_who", "action_time", "action_id")
+        followees = lookup(followed, last, "by_who", skewed_like=hot)
+        room = (k + 1 - F.col("place")).alias("room")
+        liveliest = SavedTable(
+            top_per_group(followees, "user_id", newest_first, k).select("user_id", "by_who", room),
+            n_offered=F.coalesce(F.sum("room"), F.lit(0)),
+        )
 
-    hot = HotKeys(follows.select("followee_id"))
-    followees = lookup(links(follows).toDF("user_id", "by_who"), last, "by_who", skewed_like=hot)
-    liveliest = top_per_group(followees, "user_id", newest_first, k).select("user_id", "by_who")
-    offered = lookup(liveliest, recent.drop("place"), "by_who", skewed_like=hot)
-    feeds = top_per_group(offered, "user_id", newest_first, k)
-    return feeds.select("user_id", "place", *ACTIVITY.columns)
+    with bounded_tasks(spark, liveliest.measures["n_offered"]):
+        joined = lookup(liveliest.rows, recent, "by_who", skewed_like=hot)
+        offered = joined.where("place <= room").select("user_id", *ACTIVITY.columns)
+        # No user is hot here, so the join's many rows need no sorting before they are shuffled.
+        feeds = top_per_group(offered.repartition("user_id"), "user_id", newest_first, k)
+        return materialize(feeds.select("user_id", "place", *ACTIVITY.columns))

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with DuckDB."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout, suppress
 from io import StringIO
@@ -88,6 +89,11 @@ def recorded_plans(spark):
     plans.extend(run.get().physicalPlanDescription() for run in runs if run.isDefined())
 
 
+def shuffle_widths(plans, key):
+    """The number of partitions of each shuffle in ``plans`` whose first key is ``key``."""
+    return [int(n) for n in re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", "".join(plans))]
+
+
 def busiest_share(frame):
     """The share of a DataFrame's rows that its fullest task makes."""
     with using_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
