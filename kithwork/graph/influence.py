@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kithwork.files.scratch import SavedTable, materialize, tidy
 from kithwork.functions.rows import fan_out
-from kithwork.graph.edges import EdgeSet, loops
+from kithwork.graph.edges import EdgeGrid, loops
 from kithwork.operators.links import links
 from kithwork.operators.profiles import DEFAULT_HOBBY
 from kithwork.plans.skew import lookup
+from kithwork.session import freeing_shuffles
 
 DAMPING = 0.85
 
@@ -42,12 +43,17 @@ def influence_rank(
     tolerance = accuracy / (1 + lingering_passes)
 
     moving = shares.withColumn("share", F.col("share") * damping * (1 - _INERTIA))
-    with EdgeSet(moving.union(loops(users, F.lit(_INERTIA)))) as edges:
+    spark, passed = follows.sparkSession, SavedTable(scores.rows.limit(0))
+    every_edge = moving.union(loops(users, F.lit(_INERTIA)))
+    received = (F.sum(F.col("score") * F.col("share")) + leak).alias("score")
+    with freeing_shuffles(spark), EdgeGrid(every_edge, scores.measures["n"]) as edges:
         while scores.measures.get("change", math.inf) > tolerance:
             current = scores.rows
-            for _ in range(_STEPS_PER_PASS):
-                received = F.sum(F.col("score") * F.col("share")) + leak
-                current = edges.send(current).groupBy("user_id").agg(received.alias("score"))
+            for step in range(_STEPS_PER_PASS):
+                if step and edges.n_bands > 1:
+                    passed.replace(current)
+                    current = passed.rows
+                current = edges.gather(current, received)
             before = scores.rows.select("user_id", F.col("score").alias("before"))
             scores.replace(
                 current.join(before, "user_id"),
@@ -80,11 +86,12 @@ def hobby_influence(
     if not fans.measures["n"]:
         return scores
     passed = SavedTable(scores.limit(0))
-    with EdgeSet(_walk(follows)[0]) as edges:
+    shares, users = _walk(follows)
+    with freeing_shuffles(follows.sparkSession), EdgeGrid(shares, users.count()) as edges:
         for _ in range(steps):
             received = F.sum(F.col("score") * F.col("share")) * damping
             passed.replace(
-                edges.send(scores).groupBy("user_id").agg(received.alias("score")),
+                edges.gather(scores, received.alias("score")),
                 total=F.coalesce(F.sum("score"), F.lit(0.0)),
             )
             scores = passed.rows.union(shared_among_fans(1 - passed.measures["total"]))
