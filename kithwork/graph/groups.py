@@ -15,8 +15,13 @@ from kithwork.plans.skew import HotKeys, lookup
 
 _STEPS_PER_PASS = 4
 _PASSES_BEFORE_LEAPING = 2
+_SLOW_HUB_PASSES = 4
+_LEAST_GAIN = 0.02
 _SIDES = ("upstream", "downstream")
+_NEWS = {side: f"{side}_is_news" for side in _SIDES}
 _LOWEST_RANK = -(2**63)
+# They differ, so that a user without any mark does not pass for a member of a complete group.
+_UNMARKED = dict(zip(_SIDES, [2**63 - 1, 2**63 - 2]))
 
 
 @tidy
@@ -59,13 +64,16 @@ def strong_groups(follows: DataFrame) -> DataFrame:
     that it reaches. Where the two are the same, that user's group is complete. Members of any
     other group agree on both, so links between users who differ are cut before the next pass.
     That splits the graph as quicksort splits a list, into many independent parts at once.
+
+    The first pass follows only the best connected user's marks, which cross each link once. In a
+    social network that user's group takes most of the links with it.
     """
     edges = SavedTable(links(follows).toDF("src", "dst"), n=F.count("*"))
     users = materialize(degrees(edges.rows, "n_links").select("user_id"))
     found = [_labelled(users.limit(0), 0, "user_id")]
     while edges.measures["n"]:
         pass_no = len(found)
-        marks = _first_ranked_both_ways(edges.rows, seed=pass_no)
+        marks = _first_ranked_both_ways(edges.rows, seed=pass_no, hub_first=pass_no == 1)
         is_complete = F.col("upstream") == F.col("downstream")
         found.append(_labelled(marks.where(is_complete), pass_no, "upstream"))
         parts = marks.where(~is_complete).select("user_id", F.struct("upstream", "downstream"))
@@ -106,8 +114,12 @@ def _first_ranked_neighbours(pairs: DataFrame, seed: int) -> DataFrame:
 
 
 @tidy
-def _first_ranked_both_ways(directed: DataFrame, seed: int) -> DataFrame:
-    """The lowest rank that reaches each user, ``upstream``, and that it reaches, ``downstream``."""
+def _first_ranked_both_ways(directed: DataFrame, seed: int, hub_first: bool) -> DataFrame:
+    """The lowest rank that reaches each user, ``upstream``, and that it reaches, ``downstream``.
+
+    With ``hub_first`` the lowest rank of all spreads alone, and whom it misses is ``_UNMARKED``.
+    If that is slow, as along a chain, the other ranks join in after all, since leaps need them.
+    """
     n_links = F.struct("n_links", "user_id")
     users = SavedTable(degrees(directed, "n_links"), hub=F.max_by(_rank("user_id", seed), n_links))
     # Flipping the same bits in all ranks puts the best connected user first, whose mark spreads
@@ -118,29 +130,49 @@ def _first_ranked_both_ways(directed: DataFrame, seed: int) -> DataFrame:
     ways = fan_out(["src", "dst", "way"], ["src", "dst", F.lit(1)], ["dst", "src", F.lit(-1)])
     carries = dict(zip(_SIDES, [way >= 0, way <= 0]))
     lowest = {side: F.min(F.when(carries[side], F.col(side))) for side in _SIDES}
-    fell = F.greatest(*(lowest[side] < F.min(F.when(way == 0, F.col(side))) for side in _SIDES))
-    update = [*(lowest[side].alias(side) for side in _SIDES), fell.alias("is_news")]
-
-    own_marks = {**dict.fromkeys(_SIDES, rank), "is_news": F.lit(True)}
-    marks = SavedTable(users.rows.select("user_id").withColumns(own_marks))
+    fell = {side: lowest[side] < F.min(F.when(way == 0, F.col(side))) for side in _SIDES}
+    update = [lowest[side].alias(side) for side in _SIDES]
+    update += [fell[side].alias(_NEWS[side]) for side in _SIDES]
+    forth, back = map(F.col, _NEWS.values())
+    is_sent = F.when(way > 0, forth).when(way < 0, back).otherwise(True)
+    n_reached = sum(F.count_if(F.col(side) == _LOWEST_RANK) for side in _SIDES)
+
+    starts = rank == _LOWEST_RANK if hub_first else F.lit(True)
+    first_marks = {side: F.when(starts, rank).otherwise(_UNMARKED[side]) for side in _SIDES}
+    first_marks |= dict.fromkeys(_NEWS.values(), starts)
+    marks = SavedTable(users.rows.select("user_id").withColumns(first_marks), n=F.count("*"))
+    least_gain = _LEAST_GAIN * len(_SIDES) * marks.measures["n"]
     with EdgeSet(directed.select(ways).union(loops(users.rows, F.lit(0)))) as edges:
-        for pass_no in itertools.count():
-            current = marks.rows if pass_no < _PASSES_BEFORE_LEAPING else _leap(marks.rows, rank)
+
+        def settles(current: DataFrame) -> bool:
             for _ in range(_STEPS_PER_PASS):
-                received = edges.send(current).where(F.col("is_news") | (way == 0))
-                current = received.groupBy("user_id").agg(*update)
-            marks.replace(current, n_news=F.count_if("is_news"))
-            if not marks.measures["n_news"]:
+                current = edges.send(current).where(is_sent).groupBy("user_id").agg(*update)
+            marks.replace(current, n_news=F.count_if(forth | back), n_reached=n_reached)
+            return not marks.measures["n_news"]
+
+        if hub_first:
+            n_slow = 0
+            while n_slow < _SLOW_HUB_PASSES:
+                n_before = marks.measures.get("n_reached", 0)
+                if settles(marks.rows):
+                    return marks.rows
+                n_slow += marks.measures["n_reached"] - n_before < least_gain
+            own = {side: F.when(F.col(side) == _UNMARKED[side], rank) for side in _SIDES}
+            news = {_NEWS[side]: F.col(_NEWS[side]) | own[side].isNotNull() for side in _SIDES}
+            ranks = {side: F.coalesce(own[side], side) for side in _SIDES}
+            marks.replace(marks.rows.withColumns(news | ranks))
+        for pass_no in itertools.count():
+            if settles(marks.rows if pass_no < _PASSES_BEFORE_LEAPING else _leap(marks.rows, rank)):
                 return marks.rows
 
 
 def _leap(marks: DataFrame, rank: Column) -> DataFrame:
     """Take over the marks of the users one is marked with, to cross long paths in few passes."""
     leapt = marks
-    for side in _SIDES:
+    for side, is_news in _NEWS.items():
         further = marks.select(rank, side).toDF(side, "further")
         leapt = lookup(leapt, further, side, skewed_like=marks).withColumns(
-            {"is_news": F.col("is_news") | (F.col("further") < F.col(side)), side: F.col("further")}
+            {is_news: F.col(is_news) | (F.col("further") < F.col(side)), side: F.col("further")}
         )
         leapt = leapt.drop("further")
     return leapt
