@@ -13,6 +13,7 @@ from kithwork.files.scratch import materialize, tidy
 from kithwork.functions.clock import IDLE_CUTOFF
 from kithwork.operators.inactivity import inactive_users
 from kithwork.plans.skew import lookup
+from kithwork.session import bounded_tasks
 from kithwork.sources.feeds import ACTIVITY, FOLLOWS, PROFILES, Feed
 
 LIVE, ARCHIVE = "live", "archive"
@@ -42,10 +43,13 @@ def retire_inactive_accounts(
         folders.check_claim(spark, output, made_from)
         return
     inactive = inactive_users(tables[ACTIVITY.name], tables[PROFILES.name], cutoff)
-    retired = materialize(inactive.select("user_id", F.lit(True).alias("is_retired")))
+    sizes = {feed.name: tables[feed.name].count() for feed in _FEEDS}
+    with bounded_tasks(spark, max(sizes[ACTIVITY.name], sizes[PROFILES.name])):
+        retired = materialize(inactive.select("user_id", F.lit(True).alias("is_retired")))
     with folders.publishing(spark, output) as draft:
         for feed in _FEEDS:
-            _split(tables[feed.name], feed, retired, draft)
+            with bounded_tasks(spark, sizes[feed.name]):
+                _split(tables[feed.name], sizes[feed.name], feed, retired, draft)
         folders.claim(spark, draft, made_from)
 
 
@@ -62,16 +66,15 @@ def whereabouts(spark: SparkSession, output: str) -> DataFrame:
         for part in (LIVE, ARCHIVE)
     )
     is_live = F.col("part") == LIVE
-    return (
-        reduce(DataFrame.union, records)
-        .toDF("feed", "record_id", "part")
-        .groupBy("feed", "record_id")
-        .agg(F.count_if(is_live).alias("n_live"), F.count_if(~is_live).alias("n_archived"))
-    )
+    written = reduce(DataFrame.union, records).toDF("feed", "record_id", "part")
+    counts = F.count_if(is_live).alias("n_live"), F.count_if(~is_live).alias("n_archived")
+    # Nearly every row is a group of its own, so a task's hash table is as long as its input.
+    with bounded_tasks(spark, written.count()):
+        return materialize(written.groupBy("feed", "record_id").agg(*counts))
 
 
 @tidy
-def _split(rows: DataFrame, feed: Feed, retired: DataFrame, draft: str) -> None:
+def _split(rows: DataFrame, n_rows: int, feed: Feed, retired: DataFrame, draft: str) -> None:
     marked, owners = rows, _OWNERS[feed.name]
     for owner in owners:
         flags = retired.toDF(owner, f"{owner}_is_retired")
@@ -81,5 +84,5 @@ def _split(rows: DataFrame, feed: Feed, retired: DataFrame, draft: str) -> None:
     for part, condition in ((LIVE, "NOT _leaves"), (ARCHIVE, "_leaves")):
         marked.where(condition).drop("_leaves").write.parquet(f"{draft}/{part}/{feed.name}")
     written = (read_part(rows.sparkSession, draft, part, feed) for part in (LIVE, ARCHIVE))
-    if sum(table.count() for table in written) != rows.count():
+    if sum(table.count() for table in written) != n_rows:
         raise RuntimeError(f"the live and archived {feed.name} do not add up to the input")

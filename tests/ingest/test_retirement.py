@@ -2,11 +2,19 @@
 
 import pytest
 
+from kithwork import session
 from kithwork.ingest import queries, retirement
 from kithwork.ingest.retirement import ARCHIVE, LIVE, read_part, retire_inactive_accounts
 from kithwork.sources.feeds import ACTIVITY, FOLLOWS, PROFILES
 from kithwork.sources.tables import Tables
-from tests.support import rows
+from tests.support import (
+    make_activity,
+    make_follows,
+    make_profiles,
+    recorded_plans,
+    rows,
+    shuffle_widths,
+)
 
 
 def test_rows_keep_their_values_and_a_second_pass_retires_nobody(spark, small_data, tmp_path):
@@ -31,3 +39,20 @@ def test_nothing_is_published_if_rows_go_missing(spark, small_data, tmp_path, mo
     with pytest.raises(RuntimeError, match="do not add up"):
         queries.retire_inactive_accounts(spark, small_data, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
+
+
+def test_more_rows_make_more_tasks(spark, no_broadcast, tmp_path, monkeypatch):
+    users, output = range(1, 301), f"{tmp_path}/out"
+    tables = {
+        PROFILES.name: make_profiles(spark, [(user, "a", "b", 1, "c") for user in users]),
+        FOLLOWS.name: make_follows(spark, [(user, 1) for user in users]),
+        ACTIVITY.name: make_activity(spark, [(user, 1, user % 2 * 10**6) for user in users]),
+    }
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 100, raising=False)
+    one_partition = session.using_settings(spark, {session.SHUFFLE_PARTITIONS: "1"})
+    with one_partition, recorded_plans(spark) as plans:
+        retire_inactive_accounts(tables, output)
+        listed = rows(retirement.whereabouts(spark, output))
+    assert listed == [(feed, no, no % 2, 1 - no % 2) for feed in sorted(tables) for no in users]
+    assert min(shuffle_widths(plans, "feed")) >= 9
+    assert min(shuffle_widths(plans, "by_who") + shuffle_widths(plans, "follower_id")) >= 3
