Shuffle lists of pages instead of single paths in follow_suggestions

Symptom: follow_suggestions wrote 450 MB of shuffle for 24 MB of follows.
Evidence: 21.9 million (user, page) rows were shuffled to be counted (228 MB), since partial counting merged almost none of the 23.5 million paths. Another 9.0 million were shuffled again to be ranked (98 MB).
Fix: Send each followee's pages to the user as short lists, and count, drop followed pages and rank in that one task. Tasks grow in number with the paths, and a user with more than a task's share is still spread by page.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1498 -> 1116 s, shuffle 5.69 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.23 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1023 -> 268 MB; at 6 GB of input CPU 7546 -> 4846 s, shuffle 35.48 -> 17.48 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 7.36 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1359 -> 503 MB; with hot keys, at 1 GB of input CPU 1423 -> 1407 s, shuffle 4.48 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.43 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 956 -> 705 MB.

@@ -6,7 +6,8 @@ most E^1.5 paths through the other nodes. Every source and target gets the *mask
 it touches, of any length, and the paths through hubs are what two masks share. To rank targets:
 
 1. Paths through the other nodes are expanded and counted, and the shared hubs are added. This is
-   the exact count for every target that such a path reaches.
+   the exact count for every target that such a path reaches. The paths travel as lists of targets
+   and are expanded only in the task that counts them.
 2. A target reached only through hubs scores by its mask alone. Sources with the same mask share
    one shortlist of these. A cheap first pass gives each mask a score that its shortlist is sure to
    reach, and only the masks that could reach it are then compared.
@@ -17,13 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.files.scratch import SavedTable, materialize, tidy
+from kithwork.functions.numbers import ceil_div
 from kithwork.functions.rows import fan_out
 from kithwork.plans.ranking import top_per_group
 from kithwork.plans.skew import SALT, HotKeys, lookup, tiled_join
-from kithwork.session import bounded_tasks, shuffle_width
+from kithwork.session import bounded_tasks, bounded_width, shuffle_width
 
 _PAIR = ["source", "target"]
 _SHORTLIST_FACTOR = 4
+_LIST_LENGTH = 128
+# A barred pair's weight outweighs any number of paths.
+_BARRING = -(2**40)
 
 
 @tidy
@@ -57,13 +62,12 @@ def best_two_hop(
     barred = None if barred is None else barred.toDF(*_PAIR).hint("merge")
     wanted = None if wanted is None else wanted.toDF(*_PAIR, "tag").where("tag IS NOT NULL")
     depth = k + 1 if barred is None else _SHORTLIST_FACTOR * k
-    hubs = find_hubs(first, second, depth, hub_paths)
-    count_paths = _count_half_and_mirror if symmetric else _count_paths
+    sizes = _via_sizes(first, second)
+    hubs = find_hubs(first, second, depth, hub_paths, sizes)
     if not hubs.measures["n"]:
-        paths = tiled_join(first, second, "via")
         if wanted is None:
-            return _best(count_paths(paths), k, min_paths, barred)
-        tally = _tally(first, second, paths, wanted, barred, k)
+            return _best(_count_allowed(first, second, sizes.rows, barred, symmetric), k, min_paths)
+        tally = _tally(first, second, tiled_join(first, second, "via"), wanted, barred, k)
         best = top_per_group(tally.where(F.col("n_paths") >= min_paths), "source", _by_paths(), k)
         return best.where("tag IS NULL").drop("place").union(tally.where("tag IS NOT NULL"))
 
@@ -73,20 +77,19 @@ def best_two_hop(
     else:
         second, targets = _marked(second, "target", hubs.rows)
     is_hub = F.col("hub_no").isNotNull()
-    paths = tiled_join(
-        lookup(first.where(~is_hub).drop("hub_no"), sources, "source", "left"),
-        lookup(second.where(~is_hub).drop("hub_no"), targets, "target", "left"),
-        "via",
-    )
+    inward = lookup(first.where(~is_hub).drop("hub_no"), sources, "source", "left")
+    onward = lookup(second.where(~is_hub).drop("hub_no"), targets, "target", "left")
     may_share = F.col("source_bits").bitwiseAND(F.col("target_bits")) != 0
     bonus = F.when(may_share, _n_shared_hubs())
     if wanted is None:
-        counted = count_paths(paths, bonus)
+        non_hubs = sizes.rows.join(hubs.rows, "via", "left_anti")
+        counted = _count_allowed(materialize(inward), onward, non_hubs, barred, symmetric, bonus)
     else:
+        paths = tiled_join(inward, onward, "via")
         masked = lookup(wanted, sources, "source", "left")
         masked = lookup(masked, targets, "target", "left", skewed_like=wanted)
         counted = _tally(first, second, paths, masked, barred, k, bonus)
-    leaders = materialize(_best(counted, k, min_paths, barred))
+    leaders = materialize(_best(counted, k, min_paths))
 
     # A source needs more candidates only if its hubs alone could match its weakest leader.
     weakest = leaders.where(F.col("place") == k).select("source", F.col("n_paths").alias("bar"))
@@ -115,19 +118,22 @@ def best_two_hop(
 
 
 def find_hubs(
-    first: DataFrame, second: DataFrame, depth: int, hub_paths: int | None = None
+    first: DataFrame,
+    second: DataFrame,
+    depth: int,
+    hub_paths: int | None = None,
+    sizes: SavedTable | None = None,
 ) -> SavedTable:
     """Each hub's ``via`` and a ``hub_no`` that rises with its targets; ``n`` measures their count.
 
     A node with no more targets than the ``depth`` of a shortlist is as cheap to expand.
+    ``sizes`` spares a pass over the steps if they have been counted by ``via`` already.
     """
-    ends = first.select("via", F.lit(True).alias("is_in")).union(second.select("via", F.lit(False)))
-    n_in, n_out = F.count_if("is_in"), F.count_if(~F.col("is_in"))
-    sizes = ends.groupBy("via").agg(n_out.alias("n_out"), (n_in.cast("double") * n_out).alias("n"))
-    least = ends.select(F.count("*")).scalar() if hub_paths is None else hub_paths
-    hubs = sizes.where((F.col("n") >= least) & (F.col("n_out") > depth)).orderBy("n_out", "via")
-    numbered = hubs.select("via", F.monotonically_increasing_id().alias("hub_no"))
-    return SavedTable(numbered, n=F.count("*"))
+    sizes = sizes or _via_sizes(first, second)
+    least = sizes.measures["n_steps"] if hub_paths is None else hub_paths
+    hubs = sizes.rows.where((F.col("n_paths") >= least) & (F.col("n_out") > depth))
+    hub_no = F.monotonically_increasing_id().alias("hub_no")
+    return SavedTable(hubs.orderBy("n_out", "via").select("via", hub_no), n=F.count("*"))
 
 
 @tidy
@@ -153,6 +159,16 @@ def paths_between(pairs: DataFrame, first: DataFrame, second: DataFrame) -> Data
     )
 
 
+def _via_sizes(first: DataFrame, second: DataFrame) -> SavedTable:
+    """``n_in``, ``n_out`` and ``n_paths`` of each ``via``; ``n_steps`` measures all steps."""
+    ends = first.select("via", F.lit(True).alias("is_in")).union(second.select("via", F.lit(False)))
+    n_in, n_out = F.count_if("is_in"), F.count_if(~F.col("is_in"))
+    sizes = ends.groupBy("via").agg(
+        n_in.alias("n_in"), n_out.alias("n_out"), (n_in.cast("double") * n_out).alias("n_paths")
+    )
+    return SavedTable(sizes, n_steps=F.zeroifnull(F.sum(F.col("n_in") + F.col("n_out"))))
+
+
 def _marked(steps: DataFrame, end: str, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The steps with any ``hub_no``, and each end's mask, both whole and folded into 64 bits."""
     steps = materialize(lookup(steps, hubs, "via", "left"))
@@ -171,8 +187,66 @@ def _n_shared_hubs() -> Column:
     return F.size(F.array_intersect("source_mask", "target_mask")).cast("bigint")
 
 
+def _count_allowed(
+    first: DataFrame,
+    second: DataFrame,
+    sizes: DataFrame,
+    barred: DataFrame | None,
+    symmetric: bool,
+    bonus: Column | int = 0,
+) -> DataFrame:
+    """``n_paths`` of each pair that a path joins and that is not barred.
+
+    Lists of targets are shuffled to their source, whose task expands, counts and bars them. A
+    source that might have more than a task's share of the paths is spread by target instead.
+    """
+    if symmetric:
+        counted = _count_half_and_mirror(tiled_join(first, second, "via"), bonus)
+        return counted if barred is None else counted.join(barred, _PAIR, "left_anti")
+    n_paths = int(sizes.select(F.sum("n_paths")).first()[0] or 0)
+    width = bounded_width(first.sparkSession, n_paths)
+    long = materialize(sizes.where(F.col("n_out") > _LIST_LENGTH).select("via", "n_out"))
+    wide = _wide_sources(first, long, max(n_paths // width, _LIST_LENGTH**2))
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        if not wide.measures["n"]:
+            return rows.withColumn("is_wide", F.lit(False))
+        return lookup(rows, wide.rows, "source", "left").fillna({"is_wide": False})
+
+    def count(lists: DataFrame) -> DataFrame:
+        return _count_paths(lists.withColumn("target", F.explode("targets")), F.col("bonus"))
+
+    lists = tiled_join(flagged(first), _target_lists(second, long), "via", _LIST_LENGTH)
+    lists = lists.select("source", "is_wide", "targets", F.lit(bonus).alias("bonus"))
+    if barred is not None:
+        bars = flagged(barred).select("source", "is_wide", F.array("target"), F.lit(_BARRING))
+        lists = lists.union(bars)
+    by_source = count(lists.where("NOT is_wide").repartition(width, "source"))
+    return by_source.union(count(lists.where("is_wide"))).where("n_paths > 0")
+
+
+def _target_lists(second: DataFrame, long: DataFrame) -> DataFrame:
+    """The steps with ``targets``: a list of those that agree in ``via`` and all further columns.
+
+    The ``n_out`` targets of a ``long`` node are cut into several lists, so that no row is large.
+    """
+    alike = [name for name in second.columns if name != "target"]
+    list_no = F.pmod(F.xxhash64("target"), ceil_div(F.col("n_out"), _LIST_LENGTH))
+    lists = lookup(second, long, "via", "left").groupBy(*alike, list_no.alias("list_no"))
+    targets = F.sort_array(F.collect_list("target")).alias("targets")
+    return materialize(lists.agg(targets).drop("list_no"))
+
+
+def _wide_sources(first: DataFrame, long: DataFrame, most_paths: int) -> SavedTable:
+    """At least every ``source`` with over ``most_paths`` paths; ``n`` measures their count."""
+    at_most = F.sum(F.coalesce("n_out", F.lit(_LIST_LENGTH)))
+    sources = lookup(first, long, "via", "left").groupBy("source")
+    wide = sources.agg((at_most > most_paths).alias("is_wide")).where("is_wide")
+    return SavedTable(wide, n=F.count("*"))
+
+
 def _count_paths(paths: DataFrame, bonus: Column | int = 0) -> DataFrame:
-    n_paths = F.count("*") + F.max(F.coalesce(F.lit(bonus), F.lit(0)))
+    n_paths = F.count("*") + F.min(F.coalesce(F.lit(bonus), F.lit(0)))
     return paths.groupBy(*_PAIR).agg(n_paths.alias("n_paths"))
 
 
@@ -194,8 +268,7 @@ def _tally(
 
     One shuffle by source serves to count, bar and rank. A hot source is spread by target.
     """
-    # A barred pair's weight outweighs any number of paths.
-    weight, barring = F.col("weight"), F.lit(-(2**40))
+    weight, barring = F.col("weight"), F.lit(_BARRING)
     shared = F.coalesce(F.lit(bonus), F.lit(0)).alias("shared")
     rows = paths.select(*_PAIR, F.lit(1).alias("weight"), shared).unionByName(
         wanted.select(*_PAIR, F.lit(0).alias("weight"), shared, "tag"), allowMissingColumns=True
@@ -225,7 +298,7 @@ def _by_paths() -> list[Column]:
     return [F.desc("n_paths"), F.asc("target")]
 
 
-def _best(counted: DataFrame, k: int, min_paths: int, barred: DataFrame | None) -> DataFrame:
+def _best(counted: DataFrame, k: int, min_paths: int, barred: DataFrame | None = None) -> DataFrame:
     allowed = counted.where((F.col("source") != F.col("target")) & (F.col("n_paths") >= min_paths))
     if barred is not None:
         allowed = allowed.join(barred, _PAIR, "left_anti")

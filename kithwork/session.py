@@ -92,6 +92,11 @@ def short_steps(spark: SparkSession, n_rows: int) -> AbstractContextManager[None
     return using_settings(spark, settings)
 
 
+def bounded_width(spark: SparkSession, n_rows: int) -> int:
+    """The ``shuffle_width``, or more tasks if ``n_rows`` rows would make those too large."""
+    return max(shuffle_width(spark), n_rows // _ROWS_PER_TASK + 1)
+
+
 def bounded_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     """Settings under which ``n_rows`` rows make more tasks as they grow, not larger ones.
 
@@ -99,7 +104,7 @@ def bounded_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[No
     table, and it never splits a shuffle into more than the configured partitions.
     """
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    settings = {SHUFFLE_PARTITIONS: str(max(shuffle_width(spark), n_rows // _ROWS_PER_TASK + 1))}
+    settings = {SHUFFLE_PARTITIONS: str(bounded_width(spark, n_rows))}
     for size in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
         own = spark.conf.get(f"spark.sql.{size}", None) or str(_BYTES_PER_TASK)
         settings[f"spark.sql.{size}"] = str(min(as_bytes(own), _BYTES_PER_TASK))

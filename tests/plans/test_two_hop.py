@@ -60,6 +60,15 @@ def test_symmetric_ranking(spark, no_broadcast, n_hubs, min_paths):
     assert rows(result) == brute_force(back, links, 3, min_paths, set())
 
 
+@pytest.mark.parametrize("hub_paths", [50_000, 10**9], ids=["one_hub", "no_hubs"])
+def test_long_lists_and_sources_with_many_paths(spark, no_broadcast, hub_paths):
+    links = network(4, 4) | {(7, other) for other in range(8, 900)}
+    links |= {(8, other) for other in range(500, 1000)} | {(other, 8) for other in range(9, 300)}
+    stored = steps(spark, links)
+    result = best_two_hop(stored, stored, 3, barred=stored, hub_paths=hub_paths)
+    assert rows(result) == brute_force(links, links, 3, 1, links)
+
+
 def test_hubs_on_billions_of_paths_are_not_expanded(spark):
     fans = spark.range(10, 60_010).select("id", F.explode(F.lit([1, 2]).cast("array<bigint>")))
     links = materialize(fans.union(fans.select("col", "id")))
