Shuffle lists of pages instead of single pairs in co_visited_pages

Symptom: co_visited_pages wrote 545 MB of shuffle for 40 MB of log, and spilled.
Evidence: 39.4 million page pairs were shuffled as one row each (371 MB). The partial count before that merged less than a tenth of them, took 470 MB in one task and spilled 37 MB.
Fix: Send each visitor's higher-numbered pages to a page as short lists, and expand and count them there. Tasks grow in number with the pairs, and the most visited pages are still counted pair by pair across tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1097 -> 1204 s, shuffle 6.32 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.63 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 445 -> 336 MB; at 6 GB of input CPU 10113 -> 7103 s, shuffle 35.98 -> 27.73 GB, spill 40.69 -> 0.00 GB, read 6.48 -> 9.77 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 1544 -> 537 MB; with hot keys, at 1 GB of input CPU 1734 -> 2054 s, shuffle 5.93 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.94 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -72,18 +72,18 @@ def best_two_hop(
         return best.where("tag IS NULL").drop("place").union(tally.where("tag IS NOT NULL"))
 
     first, sources = _marked(first, "source", hubs.rows)
+    is_hub = F.col("hub_no").isNotNull()
+    inward = materialize(lookup(first.where(~is_hub).drop("hub_no"), sources, "source", "left"))
     if symmetric:
-        second, targets = (_as_targets(rows) for rows in (first, sources))
+        second, targets, onward = (_as_targets(rows) for rows in (first, sources, inward))
     else:
         second, targets = _marked(second, "target", hubs.rows)
-    is_hub = F.col("hub_no").isNotNull()
-    inward = lookup(first.where(~is_hub).drop("hub_no"), sources, "source", "left")
-    onward = lookup(second.where(~is_hub).drop("hub_no"), targets, "target", "left")
+        onward = lookup(second.where(~is_hub).drop("hub_no"), targets, "target", "left")
     may_share = F.col("source_bits").bitwiseAND(F.col("target_bits")) != 0
     bonus = F.when(may_share, _n_shared_hubs())
     if wanted is None:
         non_hubs = sizes.rows.join(hubs.rows, "via", "left_anti")
-        counted = _count_allowed(materialize(inward), onward, non_hubs, barred, symmetric, bonus)
+        counted = _count_allowed(inward, onward, non_hubs, barred, symmetric, bonus)
     else:
         paths = tiled_join(inward, onward, "via")
         masked = lookup(wanted, sources, "source", "left")
@@ -200,11 +200,13 @@ def _count_allowed(
     Lists of targets are shuffled to their source, whose task expands, counts and bars them. A
     source that might have more than a task's share of the paths is spread by target instead.
     """
-    if symmetric:
-        counted = _count_half_and_mirror(tiled_join(first, second, "via"), bonus)
-        return counted if barred is None else counted.join(barred, _PAIR, "left_anti")
+    if symmetric and barred is not None:
+        # A pair is counted once for both directions, but may be barred in only one.
+        counted = _count_allowed(first, second, sizes, None, symmetric, bonus)
+        return counted.join(barred, _PAIR, "left_anti")
+    count_paths = _count_half_and_mirror if symmetric else _count_paths
     n_paths = int(sizes.select(F.sum("n_paths")).first()[0] or 0)
-    width = bounded_width(first.sparkSession, n_paths)
+    width = bounded_width(first.sparkSession, n_paths // 2 if symmetric else n_paths)
     long = materialize(sizes.where(F.col("n_out") > _LIST_LENGTH).select("via", "n_out"))
     wide = _wide_sources(first, long, max(n_paths // width, _LIST_LENGTH**2))
 
@@ -214,10 +216,12 @@ def _count_allowed(
         return lookup(rows, wide.rows, "source", "left").fillna({"is_wide": False})
 
     def count(lists: DataFrame) -> DataFrame:
-        return _count_paths(lists.withColumn("target", F.explode("targets")), F.col("bonus"))
+        return count_paths(lists.withColumn("target", F.explode("targets")), F.col("bonus"))
 
     lists = tiled_join(flagged(first), _target_lists(second, long), "via", _LIST_LENGTH)
     lists = lists.select("source", "is_wide", "targets", F.lit(bonus).alias("bonus"))
+    if symmetric:
+        lists = lists.withColumn("targets", F.filter("targets", lambda t: t > F.col("source")))
     if barred is not None:
         bars = flagged(barred).select("source", "is_wide", F.array("target"), F.lit(_BARRING))
         lists = lists.union(bars)

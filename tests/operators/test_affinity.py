@@ -3,8 +3,8 @@
 import re
 
 from kithwork import session
-from kithwork.operators.affinity import follow_suggestions
-from tests.support import make_follows, plan_of, rows, shuffle_widths
+from kithwork.operators.affinity import co_visited_pages, follow_suggestions
+from tests.support import make_activity, make_follows, plan_of, rows, shuffle_widths
 
 # 500 users, each linked to the next ten: 50,000 paths.
 RING = [(user, (user + step) % 500) for user in range(500) for step in range(1, 11)]
@@ -34,3 +34,25 @@ def test_suggestions_ignore_nulls_repeats_and_self_follows(spark):
     follows = make_follows(spark, [(1, 2), (2, 1), (2, 3), (2, 4), (1, 4), *odd] * 2)
     assert rows(follow_suggestions(follows)) == [(1, 1, 3, 1)]
     assert rows(follow_suggestions(make_follows(spark, odd))) == []
+
+
+def test_shared_visitors_are_counted_by_page_in_tasks_that_follow_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 2000)
+    result = co_visited_pages(make_activity(spark, RING), k=3)
+    assert not shuffles_pairs(result)
+    assert 13 in shuffle_widths([plan_of(result)], "source")
+    assert rows(result.where("page_id = 7")) == [(7, 1, 6, 9), (7, 2, 8, 9), (7, 3, 5, 8)]
+
+
+def test_a_page_that_everyone_visits_is_spread_over_the_tasks(spark):
+    visits = RING + [(user, 250) for user in range(500)]
+    result = co_visited_pages(make_activity(spark, visits), k=1)
+    assert shuffles_pairs(result)
+    assert rows(result) == [(page, 1, 0 if page == 250 else 250, 10) for page in range(500)]
+
+
+def test_shared_visitors_ignore_nulls_and_repeats(spark):
+    odd = [(None, 1), (None, 2), (None, 3), (1, None), (2, None), (None, None)]
+    activity = make_activity(spark, [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), *odd] * 2)
+    assert rows(co_visited_pages(activity)) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+    assert rows(co_visited_pages(make_activity(spark, odd))) == []

@@ -69,6 +69,16 @@ def test_long_lists_and_sources_with_many_paths(spark, no_broadcast, hub_paths):
     assert rows(result) == brute_force(links, links, 3, 1, links)
 
 
+def test_a_symmetric_pair_may_be_barred_in_one_direction(spark):
+    links = network(4, 4)
+    back = {(b, a) for a, b in links}
+    stored = steps(spark, links)
+    result = best_two_hop(
+        steps(spark, back), stored, 3, barred=stored, symmetric=True, hub_paths=10**9
+    )
+    assert rows(result) == brute_force(back, links, 3, 1, links)
+
+
 def test_hubs_on_billions_of_paths_are_not_expanded(spark):
     fans = spark.range(10, 60_010).select("id", F.explode(F.lit([1, 2]).cast("array<bigint>")))
     links = materialize(fans.union(fans.select("col", "id")))
